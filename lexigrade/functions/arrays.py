@@ -22,8 +22,13 @@ def one_hot(position: Column, width: int) -> Column:
     return F.array_insert(F.array_repeat(F.lit(0), width - 1), position + 1, F.lit(1))
 
 
-def dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+def norm(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+
+
+def unit_length(vector: Column) -> Column:
+    # The norm is repeated into a list because a lambda would compute it again for every element.
+    return F.zip_with(vector, F.array_repeat(norm(vector), F.size(vector)), lambda value, length: value / length)
 
 
 def seeded_uniform(seed: int, *key: Column | str) -> Column:

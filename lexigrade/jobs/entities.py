@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigrade.functions.labels import LOCATION, NON_LOCATION, location_label
-from lexigrade.jobs.reports import Tables, score_tables, stored_cells
+from lexigrade.jobs.reports import Tables, cells_beside_baseline, score_tables
+from lexigrade.models.baseline import stratified_guess
 from lexigrade.models.networks import Examples, Perceptron, TrainedNetwork, train_network
 from lexigrade.operators import metrics
 from lexigrade.operators.classes import class_counts
@@ -34,14 +35,11 @@ class EntityData:
     def prepare(cls, entities: DataFrame, word_vectors: DataFrame, two_class: bool = False) -> "EntityData":
         gold = location_label(F.col("tag")) if two_class else F.col("tag")
         labelled = entities.select("line_id", "word", gold.alias("gold"))
-        embeddings, classes, sides = concurrently(
-            entities.sparkSession,
-            lambda: Embeddings.validate(word_vectors),
-            lambda: [LOCATION, NON_LOCATION] if two_class else list(class_counts(labelled, "gold")),
-            lambda: ordered_split(labelled, "line_id"),
+        embeddings, sides = concurrently(
+            entities.sparkSession, lambda: Embeddings.validate(word_vectors), lambda: ordered_split(labelled, "line_id")
         )
         rows = embeddings.with_features(use_all_cores(sides, "line_id"), ["word"])
-        return cls(rows, Examples.pack(rows, "line_id", classes, embeddings.width), embeddings)
+        return cls(rows, Examples.pack(rows, "line_id", embeddings.width), embeddings)
 
     def train(self, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = 0) -> TrainedNetwork:
         return train_network(Perceptron(self.examples.width, len(self.examples.classes)), self.examples, epochs, batch_size, seed)
@@ -52,10 +50,20 @@ def run(lines: DataFrame, word_vectors: DataFrame, output: str, two_class: bool
     entities, rejected = parse_entities(lines)
     data = EntityData.prepare(entities, word_vectors, two_class)
     scored = data.train(seed=seed).predict(data.rows.where(F.col("side") == "test"))
-    predictions = write_table(scored.select("line_id", "word", "gold", "outputs", "predicted"), f"{output}/predictions")
-    cells = stored_cells(predictions)
-    confusion = metrics.confusion_matrix(cells, labels=data.examples.classes)
-    return {"predictions": predictions} | write_tables(score_tables(cells) | {"confusion": confusion, "quarantine": rejected}, output)
+    columns = ["line_id", "word", "gold", "outputs", "predicted"]
+    predictions = write_table(scored.select(*columns), f"{output}/predictions")
+
+    baseline = stratified_guess(data.examples.class_sizes, "line_id", seed)
+    cells = cells_beside_baseline(predictions, "network", baseline)
+    own_cells = cells.where(F.col("model") == "network").drop("model")
+    tables = {"confusion": metrics.confusion_matrix(own_cells, labels=data.examples.classes), "quarantine": rejected}
+    return {"predictions": predictions} | write_tables(tables | score_tables(cells, ["model"]), output)
+
+
+def dictionary_types(data: EntityData, seed: int = 0) -> DataFrame:
+    """Every dictionary ``word`` with the type that the trained network ``predicted``, and that output as ``score``."""
+    scored = data.train(seed=seed).predict(data.embeddings.table.withColumnRenamed("vector", "features"))
+    return scored.select("word", "predicted", F.array_max("outputs").alias("score"))
 
 
 def batch_size_sweep(data: EntityData, sizes: Sequence[int] = SWEPT_BATCH_SIZES, seed: int = 0) -> DataFrame:

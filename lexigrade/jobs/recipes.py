@@ -5,12 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigrade.functions.stemming import porter_stems
 from lexigrade.functions.text import normalized_tokens, word_tokens
+from lexigrade.operators.stems import stem_counts, stem_lists
 from lexigrade.operators.tagging import fit_lexicon, tag_tokens
-from lexigrade.operators.terms import analyze, term_counts, without_stop_words
+from lexigrade.operators.terms import analyze, without_stop_words
 from lexigrade.operators.vocabulary import Pruning, Vocabulary
-from lexigrade.runtime.partitioning import by_document, use_all_cores
+from lexigrade.runtime.partitioning import by_document, concurrently, use_all_cores
 from lexigrade.runtime.storage import materialize
 from lexigrade.sources.corpora import check_tagged_sentences
 from lexigrade.sources.tables import in_train
@@ -30,13 +30,13 @@ def article_tokens(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def stemmed_tokens(reviews: DataFrame) -> DataFrame:
     """Replace ``text`` by the stems of its normalised tokens."""
-    return analyze(use_all_cores(reviews, "line_id"), lambda text: porter_stems(normalized_tokens(text)))
+    return stem_lists(_normalized(reviews))
 
 
 def tagged_tokens(reviews: DataFrame, tagged_sentences: DataFrame) -> DataFrame:
     """Replace ``text`` by its normalised tokens, each with the word class that the sentences suggest."""
     lexicon = materialize(fit_lexicon(check_tagged_sentences(tagged_sentences).rows))
-    return tag_tokens(analyze(by_document(reviews, "line_id"), normalized_tokens), lexicon)
+    return tag_tokens(_normalized(reviews), lexicon)
 
 
 def topic_terms(reviews: DataFrame, pruning: Pruning = TOPIC_PRUNING) -> tuple[DataFrame, Vocabulary]:
@@ -44,11 +44,13 @@ def topic_terms(reviews: DataFrame, pruning: Pruning = TOPIC_PRUNING) -> tuple[D
 
     In a corpus so large that the lower bound passes the upper one, the upper bound is lifted.
     """
-    stems = materialize(stemmed_tokens(reviews.select("line_id", "corpus", F.lower("genre").alias("gold"), "text")))
-    n_documents = stems.where(in_train()).count()
+    labelled = use_all_cores(reviews.select("line_id", "corpus", F.lower("genre").alias("gold"), "text"), "line_id")
+    documents = materialize(analyze(labelled, normalized_tokens))
+    counts, n_documents = concurrently(
+        reviews.sparkSession, lambda: stem_counts(by_document(documents, "line_id")), documents.where(in_train()).count
+    )
     if pruning.bounds_cross(n_documents):
         pruning = replace(pruning, max_df=None)
-    counts = term_counts(by_document(stems, "line_id"))
     return counts, Vocabulary.fit(counts.where(in_train()), n_documents, pruning, numbered=True)
 
 
@@ -56,3 +58,7 @@ def topic_vectors(reviews: DataFrame) -> tuple[DataFrame, Vocabulary]:
     """One stored TF-IDF vector per review over the vocabulary of :func:`topic_terms`."""
     counts, vocabulary = topic_terms(reviews)
     return materialize(vocabulary.tfidf_vectors(counts, ["line_id", "corpus", "gold"], TOPIC_SMOOTHING)), vocabulary
+
+
+def _normalized(reviews: DataFrame) -> DataFrame:
+    return analyze(by_document(reviews, "line_id"), normalized_tokens)

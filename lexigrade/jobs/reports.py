@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lexigrade.operators import metrics
 from lexigrade.runtime.storage import materialize
@@ -15,6 +16,12 @@ def stored_cells(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return materialize(metrics.confusion_cells(predictions, by))
 
 
+def cells_beside_baseline(predictions: DataFrame, name: str, baseline: Column) -> DataFrame:
+    """The stored cells of the predictions and of a baseline's guesses for the same rows, told apart by ``model``."""
+    guesses = predictions.select("gold", baseline.alias("baseline"), F.col("predicted").alias(name))
+    return stored_cells(guesses.unpivot("gold", ["baseline", name], "model", "predicted"), ["model"])
+
+
 def score_tables(cells: DataFrame, by: Sequence[str] = (), confusion: bool = False) -> Tables:
     """``accuracy`` with the F1 averages, the per-class ``report``, and on request the ``confusion`` matrix."""
     tables = {"accuracy": metrics.f1_averages(cells, by), "report": metrics.classification_report(cells, by)}

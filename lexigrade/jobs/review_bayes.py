@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from lexigrade.functions.arrays import literal_array
 from lexigrade.functions.labels import GENRES
 from lexigrade.functions.text import whitespace_tokens
-from lexigrade.jobs.reports import Tables, first_best, mean_accuracies, score_tables, stored_cells
+from lexigrade.jobs.reports import Tables, cells_beside_baseline, first_best, mean_accuracies, score_tables, stored_cells
 from lexigrade.models.baseline import stratified_guess
 from lexigrade.models.naive_bayes import EQUAL, FITTED, NaiveBayes, Smoothing, posterior_rows
 from lexigrade.operators import metrics
 from lexigrade.operators.splits import contiguous_folds, ordered_split, stratified_folds
 from lexigrade.operators.terms import analyze, term_counts, term_occurrences
 from lexigrade.operators.vocabulary import Vocabulary
-from lexigrade.runtime.partitioning import by_document, concurrently, use_all_cores
+from lexigrade.runtime.partitioning import concurrently, use_all_cores
 from lexigrade.runtime.storage import materialize
 from lexigrade.sources.corpora import parse_reviews
 from lexigrade.sources.tables import small_table, write_tables
@@ -27,7 +27,10 @@ SMOOTHING_GRID = tuple(Smoothing(alpha, prior_kind) for alpha in (0.1, 1.0) for
 
 
 def run(lines: DataFrame, output: str, target: str = "sentiment", tfidf: bool = False, seed: int = 0) -> Tables:
-    """Learn ``target`` from the first three quarters of the reviews and test on the rest, beside a random baseline."""
+    """Learn ``target`` from the first three quarters of the reviews and test on the rest, beside a random baseline.
+
+    A model of counts is also saved, as ``model``, for scoring reviews that arrive later.
+    """
     prior_kind, matrix_labels = TARGETS[target]
     reviews, rejected = parse_reviews(lines)
     documents = ordered_split(reviews.select("line_id", F.col(target).alias("gold"), "text"), "line_id")
@@ -37,8 +40,7 @@ def run(lines: DataFrame, output: str, target: str = "sentiment", tfidf: bool =
     scored = materialize(model.predict(features, ["line_id", "side", "gold"], Smoothing(1.0, prior_kind)))
 
     held_out = scored.where(~trains)
-    guesses = held_out.select("gold", stratified_guess(model.class_sizes, "line_id", seed).alias("baseline"), F.col("predicted").alias("bayes"))
-    cells = stored_cells(guesses.unpivot("gold", ["baseline", "bayes"], "model", "predicted"), ["model"])
+    cells = cells_beside_baseline(held_out, "bayes", stratified_guess(model.class_sizes, "line_id", seed))
     model_cells = cells.where(F.col("model") == "bayes").drop("model")
     shares = metrics.class_shares(held_out.select(F.col("gold").alias(target)), [target])
     tables = {
@@ -49,6 +51,8 @@ def run(lines: DataFrame, output: str, target: str = "sentiment", tfidf: bool =
         "class_shares": shares.where(F.col("label").isin(*matrix_labels)) if matrix_labels else shares,
         "quarantine": rejected,
     }
+    if not tfidf:
+        tables |= {f"model/{name}": table for name, table in model.tables().items()}
     return write_tables(tables | score_tables(cells, ["model"]), output)
 
 
@@ -98,7 +102,7 @@ def token_features(documents: DataFrame, key: str) -> DataFrame:
 
 def _tfidf_features(documents: DataFrame) -> DataFrame:
     trains = F.col("side") == "train"
-    counts = term_counts(analyze(by_document(documents, "line_id"), whitespace_tokens))
+    counts = term_counts(analyze(use_all_cores(documents, "line_id"), whitespace_tokens))
     vocabulary = Vocabulary.fit(counts.where(trains), documents.where(trains).count())
     weighted = vocabulary.tfidf(counts, "line_id", keep_unknown=True)
     return materialize(weighted.select("line_id", "side", "gold", "term", "weight"))

@@ -4,8 +4,8 @@ Every feature is ``document scale * count * term scale``. Counts and TF-IDF, and
 different folds, differ only in the two scales, so ten folds share one copy of the counts.
 
 Terms fall in three groups. *Head* terms are the most frequent, up to a fixed number. *Tail* terms are the
-other ones that documents share. Most terms occur in one document only; all that matters about those is
-their summed squares, so Spark reduces them to a few numbers per document before packing.
+other ones that documents share. Most terms are *private* to one document; all that matters about those is
+their summed squares, so they shrink to one number per document.
 """
 
 from collections.abc import Sequence
@@ -22,10 +22,10 @@ from lexigrade.models.linear.tasks import LinearTask
 from lexigrade.operators.joins import lookup
 from lexigrade.operators.ordering import with_position
 from lexigrade.operators.vocabulary import TFIDF
-from lexigrade.runtime.blocks import Block, Blocks, block_count, flat_values, parent_rows
+from lexigrade.runtime.blocks import Block, Blocks, as_matrix, block_count
 
 # A term in fewer documents than this gains nothing from a place in the head.
-MIN_HEAD_DF = 3
+MIN_HEAD_DF = 6
 
 # The least and the most numbers that one block works on.
 SMALLEST_BLOCK, LARGEST_BLOCK = 2**19, 2**26
@@ -73,82 +73,102 @@ def shared_terms(counts: DataFrame, parts: Sequence[int]) -> DataFrame:
 
 
 def pack_documents(
-    counts: DataFrame, columns: Sequence[str], key: Sequence[str], terms: DataFrame, layout: Layout, size: int
+    documents: DataFrame, key: Sequence[str], counts: DataFrame, terms: DataFrame, layout: Layout, size: int
 ) -> Blocks:
-    """Pack the documents, whose own ``columns`` travel along, into blocks for ``size`` numbers in all."""
-    shared = F.col("term_id").isNotNull()
-    private = F.when(~shared & F.col("term").isNotNull(), F.col("n").cast("double")).otherwise(0.0)
-    documents = (
-        lookup(counts, terms.drop("df"), "term", demand="uses")
-        .groupBy(*columns)
-        .agg(
-            F.collect_list(F.when(shared, F.struct("term_id", "n", "dfs"))).alias("_shared"),
-            F.count_if(private > 0).alias("_private_terms"),
-            F.sum(private).alias("_private_sum"),
-            F.sum(private * private).alias("_private_squares"),
-        )
-    )
-    count = block_count(counts.sparkSession, size, SMALLEST_BLOCK, LARGEST_BLOCK)
-    return Blocks.pack(documents, key, count, lambda table: _build_block(table, list(columns), layout))
+    """Pack the documents' own columns and their term counts into enough blocks for ``size`` numbers."""
+    present = counts.where(F.col("term").isNotNull()).select(*key, "term", F.col("n").alias("_n"))
+    numbers = terms.select("term", "uses", F.col("term_id").alias("_term_id"), F.col("dfs").alias("_dfs"))
+    entries = lookup(present, numbers, "term", demand="uses").drop("term", "uses")
+    count, columns = block_count(counts.sparkSession, size, SMALLEST_BLOCK, LARGEST_BLOCK), documents.columns
+
+    def build(table: pa.Table) -> Block:
+        # The table is sorted by key, so a document's own row and its entries form one run.
+        starts_run = np.any([pc.not_equal(table[column][1:], table[column][:-1]).to_numpy() for column in key], axis=0)
+        numbered = table.append_column("_row", pa.array(np.append(0, np.cumsum(starts_run))))
+        is_entry = table["_n"].is_valid()
+        own_rows = table.select(columns).filter(pc.invert(is_entry))
+        return _build_block(own_rows, numbered.drop_columns(columns).filter(is_entry), layout)
+
+    return Blocks.pack(documents.unionByName(entries, allowMissingColumns=True), key, count, build)
+
+
+def term_scale(block: Block, df: np.ndarray) -> np.ndarray:
+    """(term, split) document frequencies as (term, split, kind) scales; 0 where a split lacks the term."""
+    idf = np.log((block["split_sizes"] + 1) / (df.astype(np.float32) + 1)) + 1
+    return np.stack([idf * (df > 0) if is_tfidf else df > 0 for is_tfidf in block["is_tfidf"]], axis=2, dtype=np.float32)
 
 
 def to_documents(block: Block, group: str, weights: np.ndarray, power: int = 1) -> np.ndarray:
     """Features times ``weights`` (term, model, kind) over the ``head`` or ``tail``, as (document, model)."""
     terms = block[group]
-    scaled = weights * (terms["scale"] ** power)[:, block["split_of_model"]]
-    sums = sparse.multiply(terms["by_document"], len(block["signs"]), scaled, power)
-    return np.einsum("dmk,dmk->dm", sums, block["scale"] ** power)
+    sums = sparse.multiply(terms["by_document"], len(block["signs"]), weights * _model_scale(block, terms, power), power)
+    return _add_kinds(sums * block["scale"] ** power)
 
 
 def to_terms(block: Block, group: str, coefficients: np.ndarray, power: int = 1) -> np.ndarray:
     """The transpose of :func:`to_documents`: ``coefficients`` (document, model) summed into the terms."""
     terms = block[group]
     scaled = coefficients.astype(np.float32)[:, :, None] * block["scale"] ** power
-    sums = sparse.multiply(terms["by_term"], len(terms["ids"]), scaled, power)
-    return sums * (terms["scale"] ** power)[:, block["split_of_model"]]
+    return sparse.multiply(terms["by_term"], len(terms["ids"]), scaled, power) * _model_scale(block, terms, power)
 
 
-def _build_block(table: pa.Table, columns: list[str], layout: Layout) -> Block:
-    n, split_of_model = len(table), layout.split_of_model
-    is_tfidf = np.array([kind == TFIDF for kind in layout.kinds])
-    split_sizes = np.array([layout.n_documents(split) for split in layout.splits])
+def _model_scale(block: Block, terms: dict, power: int) -> np.ndarray:
+    return (term_scale(block, terms["df"]) ** power).take(block["split_of_model"], axis=1)
 
-    def term_scale(df: np.ndarray) -> np.ndarray:
-        """(term, split) frequencies to (term, split, kind) scales; 0 where the split lacks the term."""
-        idf = np.log((split_sizes + 1) / (df + 1)) + 1
-        return (np.where(is_tfidf, idf[..., None], 1) * (df > 0)[..., None]).astype(np.float32)
 
-    entries, rows = flat_values(table["_shared"]), parent_rows(table["_shared"])
-    term_ids, counts = entries.field("term_id").to_numpy(), entries.field("n").to_numpy()
-    part_dfs = flat_values(entries.field("dfs")).to_numpy().reshape(len(entries), len(layout.parts))
-    membership = np.array([[part in split for split in layout.splits] for part in layout.parts], float)
+def _add_kinds(values: np.ndarray) -> np.ndarray:
+    return sum(np.moveaxis(values, 2, 0))
+
+
+def _build_block(documents: pa.Table, entries: pa.Table, layout: Layout) -> Block:
+    n, split_of_model = len(documents), layout.split_of_model
+    block: Block = {
+        "documents": documents,
+        "split_of_model": split_of_model,
+        "split_sizes": np.array([layout.n_documents(split) for split in layout.splits], np.float32),
+        "is_tfidf": np.array([kind == TFIDF for kind in layout.kinds]),
+        "dense": [],
+    }
+    trains = np.stack([np.isin(documents["part"].to_numpy(), split) for split in layout.splits], axis=1)
+    positive = [pc.equal(documents[task.label], task.positive).fill_null(False).to_numpy() for task in layout.tasks]
+    block["signs"] = (np.where(np.stack(positive, axis=1), 1, -1) * trains[:, split_of_model]).astype(np.int8)
 
-    block: Block = {"documents": table.select(columns), "split_of_model": split_of_model}
     squares = {}
-    for group, chosen in (("head", term_ids < layout.head_size), ("tail", term_ids >= layout.head_size)):
-        ids, first, local = np.unique(term_ids[chosen], return_index=True, return_inverse=True)
-        df = part_dfs[np.flatnonzero(chosen)[first]] @ membership
-        by_document = sparse.slabs(rows[chosen], local, counts[chosen])
-        by_term = sparse.slabs(local, rows[chosen], counts[chosen])
-        block[group] = {"ids": ids, "df": df.astype(np.float32), "scale": term_scale(df), "by_document": by_document, "by_term": by_term}
-        squares[group] = sparse.multiply(by_document, n, block[group]["scale"] ** 2, power=2)
-
-    # A document's private terms are in the vocabulary of exactly those splits that train on it.
-    trains = np.stack([np.isin(table["part"].to_numpy(), split) for split in layout.splits], axis=1)
-    private_scale = term_scale(trains.astype(float))
-    squares["private"] = table["_private_squares"].to_numpy()[:, None, None] * private_scale**2
+    in_head = pc.less(entries["_term_id"], layout.head_size)
+    for group, chosen in (("head", in_head), ("tail", pc.invert(in_head))):
+        block[group] = terms = _pack_terms(entries.filter(chosen), layout)
+        squares[group] = sparse.multiply(terms["by_document"], n, term_scale(block, terms["df"]) ** 2, power=2)
+
+    # A document's private terms are in the vocabulary of exactly those splits that train on it, with df 1.
+    private = entries.filter(entries["_term_id"].is_null())
+    private_rows, private_counts = private["_row"].to_numpy(), private["_n"].to_numpy()
+
+    def private_sums(power: int) -> np.ndarray:
+        return np.bincount(private_rows, private_counts**power, n)[:, None, None] * term_scale(block, trains) ** power
+
+    squares["private"] = private_sums(2)
     length = np.sqrt(sum(squares.values()))
-    unit = np.where(is_tfidf, 1 / np.where(length > 0, length, 1), 1)
+    unit = np.where(block["is_tfidf"], 1 / np.where(length > 0, length, 1), 1)
     used = np.array([[kind in task.blocks for kind in layout.kinds] for task in layout.tasks])
-    block["scale"] = (unit[:, split_of_model] * used).astype(np.float32)
+    block["scale"] = (unit.take(split_of_model, axis=1) * used).astype(np.float32)
 
     def per_model(values: np.ndarray, power: int) -> np.ndarray:
-        return np.einsum("dmk,dmk->dm", values[:, split_of_model], block["scale"] ** power).astype(np.float32)
+        return _add_kinds(values.take(split_of_model, axis=1) * block["scale"] ** power).astype(np.float32)
 
     block["squares"] = {group: per_model(values, 2) for group, values in squares.items()}
-    block["private_sum"] = per_model(table["_private_sum"].to_numpy()[:, None, None] * private_scale, 1).sum(0, float)
-    block["private_terms"] = (table["_private_terms"].to_numpy() @ trains)[split_of_model]
-    positive = [pc.fill_null(pc.equal(table[task.label], task.positive), False).to_numpy() for task in layout.tasks]
-    block["signs"] = (np.where(np.stack(positive, axis=1), 1, -1) * trains[:, split_of_model]).astype(np.int8)
-    block["dense"] = []
+    block["private_sum"] = per_model(private_sums(1), 1).sum(0, float)
+    block["private_terms"] = trains[private_rows].sum(0)[split_of_model]
     return block
+
+
+def _pack_terms(entries: pa.Table, layout: Layout) -> dict:
+    rows, counts = entries["_row"].to_numpy(), entries["_n"].to_numpy()
+    ids, first, columns = np.unique(entries["_term_id"].to_numpy(), return_index=True, return_inverse=True)
+    membership = np.array([[part in split for split in layout.splits] for part in layout.parts], float)
+    df = as_matrix(entries["_dfs"].take(first), len(layout.parts)) @ membership
+    return {
+        "ids": ids,
+        "df": sparse.compact(df.astype(np.int64)),
+        "by_document": sparse.slabs(rows, columns, counts),
+        "by_term": sparse.slabs(columns, rows, counts),
+    }

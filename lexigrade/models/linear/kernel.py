@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 
 from lexigrade.models.linear import sparse
-from lexigrade.models.linear.design import Layout, to_documents
+from lexigrade.models.linear.design import Layout, term_scale, to_documents
 from lexigrade.runtime.blocks import Block, Blocks
 from lexigrade.runtime.randomness import keyed_normal
 
@@ -56,7 +56,7 @@ def _feature_moments(block: Block, _: None) -> dict:
         group = block[name]
         total = total + (to_documents(block, name, np.float32(1)) * trains).sum(0, float)
         # Each of a term's df training documents counts for 1/df of it.
-        holders = [(rows, columns, (values > 0).astype(np.float32)) for rows, columns, values in group["by_term"]]
+        holders = [(rows, columns, values > 0) for rows, columns, values in group["by_term"]]
         local_df = sparse.multiply(holders, len(group["ids"]), trains)
         terms = terms + (local_df / np.maximum(group["df"][:, block["split_of_model"]], 1.0, dtype=float)).sum(0)
     return {"sum": total, "squares": (sum(block["squares"].values()) * trains).sum(0, float), "terms": terms}
@@ -74,7 +74,7 @@ def _map_features(block: Block, groups: list[dict[float, list[int]]], seed: int)
         squared_length = sum(squares[:, model] for squares in block["squares"].values()).astype(float)[:, None]
         projection = np.sqrt(block["squares"]["private"][:, model, None]) * private_directions
         for name, direction in directions.items():
-            scaled = direction * block[name]["scale"][:, block["split_of_model"][model], :, None]
+            scaled = direction * term_scale(block, block[name]["df"])[:, block["split_of_model"][model], :, None]
             sums = sparse.multiply(block[name]["by_document"], n, scaled)
             projection += np.einsum("dkr,dk->dr", sums, block["scale"][:, model])
 

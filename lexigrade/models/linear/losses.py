@@ -13,6 +13,7 @@ import numpy as np
 
 
 class Loss(NamedTuple):
+    value: Callable[[np.ndarray], np.ndarray]
     step: Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]]
     smooth: bool
     penalised_intercept: bool
@@ -55,6 +56,6 @@ def _sigmoid(value):
     return 0.5 + 0.5 * np.tanh(0.5 * value)
 
 
-LOGISTIC = Loss(_logistic_step, smooth=True, penalised_intercept=True)
-SQUARED_HINGE = Loss(_squared_hinge_step, smooth=True, penalised_intercept=True)
-HINGE = Loss(_hinge_step, smooth=False, penalised_intercept=False)
+LOGISTIC = Loss(lambda margin: np.logaddexp(0, -margin), _logistic_step, smooth=True, penalised_intercept=True)
+SQUARED_HINGE = Loss(lambda margin: np.maximum(1 - margin, 0) ** 2, _squared_hinge_step, smooth=True, penalised_intercept=True)
+HINGE = Loss(lambda margin: np.maximum(1 - margin, 0), _hinge_step, smooth=False, penalised_intercept=False)

@@ -1,7 +1,7 @@
 """Fitting linear models, and keeping one as a table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from lexigrade.models.linear.design import MIN_HEAD_DF, Layout, pack_documents, shared_terms
 from lexigrade.models.linear.kernel import KERNEL_WIDTH, resolve_gammas, with_kernel_features
 from lexigrade.models.linear.losses import Loss
-from lexigrade.models.linear.solver import Problem, solve
+from lexigrade.models.linear.objective import Objective, head_margins
+from lexigrade.models.linear.solver import solve
 from lexigrade.models.linear.tasks import LinearTask
 from lexigrade.operators.joins import lookup
 from lexigrade.operators.terms import term_counts
@@ -73,17 +74,16 @@ class LinearFit:
     ngrams: tuple[int, int]
     shared_terms: DataFrame
     layout: Layout
-    problem: Problem
     blocks: Blocks
-    head: np.ndarray
+    head: dict
     gammas: Sequence[float | None]
 
     def margins(self) -> DataFrame:
         """All documents, held out or not, with ``margins``: one decision value per task, in order."""
-        problem, head = self.problem, self.head
+        head = self.head
 
         def margins(block: Block) -> pa.Table:
-            values = problem.head_margins(block, head) + block["state"]["margins"]
+            values = head_margins(block, head) + block["state"]["margins"]
             return block["documents"].append_column("margins", as_lists(values))
 
         return self.blocks.rows(margins, _with_vector(self.documents.drop("tokens"), "margins"))
@@ -102,7 +102,7 @@ class LinearFit:
         weighted = training.join(self.blocks.rows(coefficients, _with_vector(training.select(*key), "coefficients")), key)
         by_kind = weighted.select(*key, "tokens", *(F.col("coefficients")[k].alias(kind) for k, kind in enumerate(kinds)))
         sums = (
-            term_counts(by_document(by_kind, *key), self.ngrams)
+            term_counts(by_document(by_kind, *key).drop(*key), self.ngrams)
             .where(F.col("term").isNotNull())
             .groupBy("term")
             .agg(
@@ -119,10 +119,10 @@ class LinearFit:
         terms = sums.join(self._head_terms(number), "term", "left").select(
             "term", "idf", weight(COUNT).alias("count_weight"), weight(TFIDF).alias("tfidf_weight")
         )
-        return LinearModel(terms, float(self.head[number, -1]), task.blocks, self.ngrams)
+        return LinearModel(terms, float(self.head["dense"][-1, number]), task.blocks, self.ngrams)
 
     def _head_terms(self, number: int) -> DataFrame:
-        weights = self.problem.term_weights(self.head)[:, number].astype(float)
+        weights = self.head["terms"][:, number].astype(float)
         columns = {f"head_{kind}": weights[:, k] for k, kind in enumerate(self.layout.kinds)}
         head = self.documents.sparkSession.createDataFrame(pa.table({"term_id": np.arange(len(weights)), **columns}))
         names = self.shared_terms.where(F.col("term_id") < len(weights)).select("term_id", "term")
@@ -145,31 +145,34 @@ def fit_linear(
     Documents need a unique ``key``, the tasks' label columns and an integer ``part``. Those in parts that a
     task does not train on are scored by it, and affect neither its vocabulary nor its optimum.
     """
-    columns = documents.drop("tokens").columns
     stored = materialize(documents)
-    counts = term_counts(by_document(stored, *key), ngrams)
+    counts = term_counts(stored.select(*key, "part", "tokens"), ngrams)
     layout = Layout(tasks, part_sizes={})
-    part_sizes, terms = concurrently(
+    parts, terms = concurrently(
         documents.sparkSession,
-        lambda: dict(stored.groupBy("part").count().collect()),
+        stored.groupBy("part").agg(F.count("*").alias("documents"), F.sum(F.size("tokens")).alias("tokens")).collect,
         lambda: shared_terms(counts, layout.parts),
     )
-    n_frequent, n_entries = terms.agg(F.count_if(F.col("df") >= MIN_HEAD_DF), F.sum("uses")).first()
     channels = len(tasks) * len(layout.kinds)
-    layout = replace(layout, part_sizes=part_sizes, head_size=min(n_frequent, head_weights // channels))
+    head_size = min(terms.where(F.col("df") >= MIN_HEAD_DF).count(), head_weights // channels)
+    layout = Layout(tasks, {part.part: part.documents for part in parts}, head_size)
 
     dense_width = KERNEL_WIDTH if any(task.gamma for task in tasks) else 0
-    problem = Problem(loss, np.array([task.cost for task in tasks]), layout.head_size, len(layout.kinds), dense_width)
-    size = (n_entries or 0) * (16 + channels + dense_width // 4) + sum(part_sizes.values()) * len(tasks) * (16 + dense_width)
-    blocks = pack_documents(counts, columns, key, terms, layout, size)
-
-    gammas, head = [None] * len(tasks), np.zeros(problem.shape, np.float32)
-    if part_sizes:
+    per_token, per_document = (ngrams[1] - ngrams[0] + 1) * (16 + (channels + dense_width) // 4), len(tasks) * (16 + dense_width)
+    size = sum(part.tokens * per_token + part.documents * per_document for part in parts)
+    blocks = pack_documents(stored.drop("tokens"), key, counts, terms, layout, size)
+
+    gammas = [None] * len(tasks)
+    head = {
+        "terms": np.zeros((head_size, len(tasks), len(layout.kinds)), np.float32),
+        "dense": np.zeros((dense_width + 1, len(tasks)), np.float32),
+    }
+    if parts:
         if dense_width:
             gammas = resolve_gammas(blocks, layout)
             blocks = with_kernel_features(blocks, layout, gammas, seed)
-        blocks, head = solve(blocks, problem, tolerance, max_sweeps)
-    return LinearFit(stored, key, ngrams, terms, layout, problem, blocks, head, gammas)
+        blocks, head = solve(blocks, Objective(loss, np.array([task.cost for task in tasks])), head, tolerance, max_sweeps)
+    return LinearFit(stored, key, ngrams, terms, layout, blocks, head, gammas)
 
 
 def _with_vector(rows: DataFrame, name: str) -> StructType:

@@ -1,175 +1,98 @@
 """Fitting the head by quasi-Newton steps and the tail by accelerated dual ascent, in turns.
 
-The tail weights are the sum of the documents' tail features times one coefficient per document. While the
-head is optimised, each document adjusts its own coefficient against a safe bound on what that does to the
-others. That needs no shuffle, so a head step is one map over the blocks. A *sweep* ends with one shuffle
-that sums the coefficients into tail weights and returns each document's true tail margin. The fixed point
-is the exact optimum, and since rare terms link few documents it takes only a handful of sweeps.
+A head step is one map over the blocks. A *sweep* is a few such steps followed by one shuffle that brings
+the tail up to date. The fixed point is the exact optimum, and since rare terms link few documents it takes
+only a handful of sweeps.
 """
 
 import logging
 import warnings
 from collections import deque
-from dataclasses import dataclass
 
 import numpy as np
 
-from lexigrade.models.linear.design import to_documents, to_terms
-from lexigrade.models.linear.losses import Loss
-from lexigrade.runtime.blocks import Block, Blocks
+from lexigrade.models.linear.objective import Objective
+from lexigrade.runtime.blocks import Blocks
 
 log = logging.getLogger(__name__)
 
-MAX_STEPS_PER_SWEEP = 12
-HISTORY = 8
-
-
-@dataclass(frozen=True)
-class Problem:
-    """The functions that run on a block. ``head`` is one row per model: term weights, dense weights, intercept."""
-
-    loss: Loss
-    costs: np.ndarray
-    head_size: int
-    n_kinds: int
-    dense_width: int
-
-    @property
-    def shape(self) -> tuple[int, int]:
-        return len(self.costs), self.head_size * self.n_kinds + self.dense_width + 1
-
-    def term_weights(self, head: np.ndarray) -> np.ndarray:
-        """A (term, model, kind) view of the head's term weights."""
-        return head[:, : self.head_size * self.n_kinds].reshape(len(head), self.head_size, self.n_kinds).swapaxes(0, 1)
-
-    def dense_weights(self, head: np.ndarray) -> np.ndarray:
-        return head[:, self.head_size * self.n_kinds : -1]
-
-    def head_margins(self, block: Block, head: np.ndarray) -> np.ndarray:
-        margins = to_documents(block, "head", self.term_weights(head)[block["head"]["ids"]])
-        for models, features in block["dense"]:
-            margins[:, models] += np.einsum("df,mf->dm", features, self.dense_weights(head)[models])
-        return margins.astype(float) + head[:, -1]
-
-    def evaluate(self, block: Block, point: dict) -> dict:
-        """The block's share of the objective and its gradient; at the start of a sweep, of much else."""
-        state = _state(block)
-        coefficients, value, slope = self._respond(block, state, point)
-        measures = {"value": value.sum(0), "gradient": -self._to_head(block, coefficients)}
-        if point["starts_sweep"]:
-            trains = block["signs"] != 0
-            own = block["squares"]["tail"] + block["squares"]["private"]
-            measures |= {
-                "curvature": self._to_head(block, slope, power=2),
-                "tail_norm": (state["anchor"] * state["anchor_margins"]).sum(0, float),
-                "crowding": (np.divide(state["bound"], own, out=np.ones_like(own), where=own > 0) * trains).sum(0, float),
-                "documents": trains.sum(0),
-                "movement": state["movement"],
-                "creep": state["creep"],
-            }
-        return measures
-
-    def send_tail(self, block: Block, point: dict) -> tuple[np.ndarray, np.ndarray]:
-        coefficients, _, _ = self._respond(block, _state(block), point)
-        ids = block["tail"]["ids"]
-        return ids, to_terms(block, "tail", coefficients).reshape(len(ids), len(self.costs) * self.n_kinds)
-
-    def receive_tail(self, block: Block, weights: np.ndarray, point: dict) -> Block:
-        state = _state(block)
-        coefficients = self._respond(block, state, point)[0].astype(np.float32)
-        margins = to_documents(block, "tail", weights.reshape(len(weights), len(self.costs), self.n_kinds))
-        margins += block["squares"]["private"] * coefficients
-        change, margin_change = coefficients - state["coefficients"], margins - state["margins"]
-        momentum = point["momentum"].astype(np.float32)
-        state |= {
-            "creep": 0.5 * (_smoothing(block, point) * (coefficients - state["anchor"]) ** 2).sum(0, float),
-            "movement": 0.5 * (change * margin_change).sum(0, float),
-            "coefficients": coefficients,
-            "margins": margins,
-            "anchor": coefficients + momentum * change,
-            "anchor_margins": margins + momentum * margin_change,
-        }
-        return {**block, "state": state}
-
-    def _respond(self, block: Block, state: dict, point: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each document's best coefficient under this head, its loss, and the loss's second derivative."""
-        signs = block["signs"]
-        margin = signs * (self.head_margins(block, point["head"]) + state["anchor_margins"])
-        anchor, stiffness = signs * state["anchor"], state["bound"] + _smoothing(block, point)
-        multiplier, gain, slope = self.loss.step(margin, anchor, stiffness, self.costs)
-        value = gain - multiplier * margin - stiffness / 2 * (multiplier - anchor) ** 2
-        return signs * multiplier, value * (signs != 0), slope * (signs != 0)
-
-    def _to_head(self, block: Block, coefficients: np.ndarray, power: int = 1) -> np.ndarray:
-        sums = np.zeros(self.shape, np.float32)
-        self.term_weights(sums)[block["head"]["ids"]] = to_terms(block, "head", coefficients, power)
-        for models, features in block["dense"]:
-            self.dense_weights(sums)[models] = coefficients[:, models].T.astype(np.float32) @ features**power
-        sums[:, -1] = coefficients.sum(0)
-        return sums
-
-
-def solve(blocks: Blocks, problem: Problem, tolerance: float, max_sweeps: int) -> tuple[Blocks, np.ndarray]:
-    """Return the blocks with their final coefficients and tail margins, and the head.
+MAX_STEPS_PER_SWEEP = 8
+HISTORY = 6
+
+_TINY = 1e-20
+
+
+def solve(blocks: Blocks, objective: Objective, head: dict, tolerance: float, max_sweeps: int) -> tuple[Blocks, dict]:
+    """From a starting ``head``, return the blocks with their final coefficients and tail margins, and the final head.
 
     ``tolerance`` is about the share of any model's objective that may be left ungained.
     """
-    search = _HeadSearch(problem)
-    head_gain = np.full(len(problem.costs), np.inf)
+    search = _HeadSearch(head, objective.loss.penalised_intercept)
+    unsettled, head_gain, primal = 1.0, 0.0, np.inf
     for sweep in range(max_sweeps):
-        # Plain hinge loss is rounded off at first, and sharpened from sweep to sweep.
-        smoothing = 0.0 if problem.loss.smooth else max(0.1 * 0.6**sweep, 1e-4)
-
-        def evaluate(head: np.ndarray, starts_sweep: bool = False) -> dict:
-            return blocks.total(problem.evaluate, {"head": head, "smoothing": smoothing, "starts_sweep": starts_sweep})
-
-        totals = evaluate(search.head, starts_sweep=True)
+        totals = blocks.total(objective.take_stock, {**search.head(), "sweep": sweep})
         search.restart(totals)
-        objective = np.maximum(search.value + totals["tail_norm"] / 2, 1e-6 * problem.costs)
+        size = np.maximum(search.value + totals["tail_norm"] / 2, 1e-6 * objective.costs)
         # The more documents share each tail term, the shorter the safe steps, and the less a short one proves.
         crowding = np.maximum(totals["crowding"] / np.maximum(totals["documents"], 1), 1)
-        unsettled = (totals["movement"] * crowding + totals["creep"] + head_gain) / objective
-        log.info("sweep %d: %.2g of the objective is unsettled", sweep, unsettled.max())
-        if unsettled.max() <= tolerance:
-            return blocks, search.head
-
-        start_value = search.value
-        worthwhile = np.maximum(tolerance / 25, np.minimum(unsettled, 1) / 50) * objective
+        if sweep:
+            remaining = totals["movement"] * crowding + totals["creep"] + head_gain
+            earlier, primal = primal, totals["primal"] + search.penalty()
+            if objective.loss.smooth:
+                # Copies with opposite labels keep the duality gap open long after the objective has settled.
+                remaining = np.maximum(remaining, np.minimum(totals["gap"], np.abs(earlier - primal) * np.sqrt(crowding)))
+            unsettled = (remaining / size).max()
+            log.info("after sweep %d, %.2g of the objective is unsettled", sweep, unsettled)
+            if unsettled <= tolerance:
+                return blocks, search.head()
+
+        start_value, worthwhile = search.value, max(tolerance / 25, min(unsettled, 1) / 50) * size
         for step in range(MAX_STEPS_PER_SWEEP):
             trial, promised = search.propose()
             if step and np.all(promised <= worthwhile):
                 break
-            search.judge(trial, evaluate(trial))
+            search.consider(trial, blocks.total(objective.evaluate, {**search.head(trial), "sweep": sweep}))
         head_gain = start_value - search.value
 
-        steadiest = 1 - 2 / (np.sqrt(2 * crowding) + 1)
-        point = {"head": search.head, "smoothing": smoothing, "momentum": np.minimum(sweep / (sweep + 3), steadiest)}
-        blocks = blocks.sum_by_key(problem.send_tail, problem.receive_tail, point)
+        momentum = np.minimum(sweep / (sweep + 3), 1 - 2 / (np.sqrt(2 * crowding) + 1))
+        point = {**search.head(), "sweep": sweep, "momentum": momentum}
+        blocks = blocks.sum_by_key(objective.send_tail, objective.receive_tail, point)
     warnings.warn(f"linear models were still moving after {max_sweeps} sweeps", RuntimeWarning, stacklevel=3)
-    return blocks, search.head
+    return blocks, search.head()
 
 
 class _HeadSearch:
-    """Diagonally preconditioned L-BFGS for all models at once, at one evaluation per step."""
+    """Diagonally preconditioned L-BFGS at one evaluation per step. Every model is one row of ``position``."""
 
-    def __init__(self, problem: Problem) -> None:
-        self.head = np.zeros(problem.shape, np.float32)
-        self.penalty = np.ones(problem.shape[1], np.float32)
-        self.penalty[-1] = problem.loss.penalised_intercept
+    def __init__(self, head: dict, penalised_intercept: bool) -> None:
+        self.term_shape = head["terms"].shape
+        self.position = _by_model(head["terms"], head["dense"])
+        self.penalised = np.ones(self.position.shape[1], np.float32)
+        self.penalised[-1] = penalised_intercept
         self.history: deque = deque(maxlen=HISTORY)
-        self.stretch = None
+        self.value = self.gradient = self.preconditioner = self.damping = self.stretch = None
+
+    def head(self, position: np.ndarray | None = None) -> dict:
+        """A position, by default the current one, in the layout that blocks use."""
+        n_terms, n_models, n_kinds = self.term_shape
+        terms, dense = np.hsplit(self.position if position is None else position, [n_terms * n_kinds])
+        return {"terms": terms.reshape(n_models, n_kinds, n_terms).transpose(2, 0, 1).copy(), "dense": dense.T.copy()}
+
+    def penalty(self, position: np.ndarray | None = None) -> np.ndarray:
+        return ((self.position if position is None else position) ** 2 * self.penalised).sum(1, float) / 2
 
     def restart(self, totals: dict) -> None:
         """Take up a slightly changed objective. What was learnt about its curvature still holds."""
-        self.value, self.gradient = self._penalised(self.head, totals)
-        self.preconditioner = 1 / (1 + totals["curvature"] / 2)
-        self.damping = np.ones((len(self.head), 1), np.float32)
+        self.value, self.gradient = self._with_penalty(self.position, totals)
+        self.preconditioner = 1 / (1 + _by_model(totals["curvature", "terms"], totals["curvature", "dense"]) / 2)
+        self.damping = np.ones((len(self.position), 1), np.float32)
         if self.stretch is None:
             # The objective is never negative, which bounds the first step.
-            self.stretch = np.minimum(_ratio(self.value[:, None], _dot(self.gradient, self.preconditioner * self.gradient)), 1)
+            steepness = _dot(self.gradient, self.preconditioner * self.gradient)
+            self.stretch = np.minimum(_ratio(self.value[:, None], steepness), 1)
 
     def propose(self) -> tuple[np.ndarray, np.ndarray]:
-        """The next point to try, and the gain that each model expects from a full step."""
+        """The next position to try, and the gain that each model expects from a full step."""
         direction, shares = self.gradient.copy(), []
         for moved, turned, weight in reversed(self.history):
             shares.append(weight * _dot(moved, direction))
@@ -177,44 +100,32 @@ class _HeadSearch:
         direction *= self.stretch * self.preconditioner
         for (moved, turned, weight), share in zip(self.history, reversed(shares)):
             direction += (share - weight * _dot(turned, direction)) * moved
-        return self.head - self.damping * direction, _dot(self.gradient, direction)[:, 0] / 2
+        return self.position - self.damping * direction, _dot(self.gradient, direction)[:, 0] / 2
 
-    def judge(self, trial: np.ndarray, totals: dict) -> None:
+    def consider(self, trial: np.ndarray, totals: dict) -> None:
         """Move the models that improved; the others learn from the trial and take a shorter step next."""
-        value, gradient = self._penalised(trial, totals)
-        moved, turned = trial - self.head, gradient - self.gradient
+        value, gradient = self._with_penalty(trial, totals)
+        moved, turned = trial - self.position, gradient - self.gradient
         bend = _dot(moved, turned)
         self.history.append((moved, turned, _ratio(1, bend)))
-        self.stretch = np.where(bend > 1e-20, _ratio(bend, _dot(turned, self.preconditioner * turned)), self.stretch)
-        better = (value <= self.value)[:, None]
-        self.head, self.gradient = np.where(better, trial, self.head), np.where(better, gradient, self.gradient)
-        self.value, self.damping = np.fmin(value, self.value), np.where(better, 1, self.damping / 2)
-
-    def _penalised(self, head: np.ndarray, totals: dict) -> tuple[np.ndarray, np.ndarray]:
-        pull = self.penalty * head
-        return totals["value"] + (pull * head).sum(1, float) / 2, totals["gradient"] + pull
+        self.stretch = np.where(bend > _TINY, _ratio(bend, _dot(turned, self.preconditioner * turned)), self.stretch)
+        better = value <= self.value
+        self.position[better], self.gradient[better] = trial[better], gradient[better]
+        self.value, self.damping = np.fmin(value, self.value), np.where(better[:, None], 1, self.damping / 2)
 
-
-def _state(block: Block) -> dict:
-    """The block's coefficients and tail margins, or their starting values.
-
-    By Cauchy-Schwarz, counting every squared tail feature df times bounds the effect of all documents moving at once.
-    """
-    if "state" in block:
-        return block["state"]
-    df = block["tail"]["df"][:, block["split_of_model"], None]
-    bound = to_documents(block, "tail", df, power=2) + block["squares"]["private"]
-    zeros = dict.fromkeys(("coefficients", "margins", "anchor", "anchor_margins"), np.zeros_like(bound))
-    return {"bound": bound, "movement": 0.0, "creep": 0.0, **zeros}
+    def _with_penalty(self, position: np.ndarray, totals: dict) -> tuple[np.ndarray, np.ndarray]:
+        gradient = _by_model(totals["gradient", "terms"], totals["gradient", "dense"])
+        return totals["value"] + self.penalty(position), gradient + self.penalised * position
 
 
-def _smoothing(block: Block, point: dict) -> np.ndarray:
-    return point["smoothing"] * (sum(block["squares"].values()) + 1)
+def _by_model(terms: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    n_terms, n_models, n_kinds = terms.shape
+    return np.hstack([terms.transpose(1, 2, 0).reshape(n_models, n_kinds * n_terms).copy(), dense.T.copy()])
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.vecdot(left, right)[:, None]
+    return np.einsum("mp,mp->m", left, right)[:, None]
 
 
-def _ratio(numerator, denominator: np.ndarray) -> np.ndarray:
-    return np.where(denominator > 1e-20, numerator / np.maximum(denominator, 1e-20), 0).astype(np.float32)
+def _ratio(numerator: np.ndarray | float, denominator: np.ndarray) -> np.ndarray:
+    return np.where(denominator > _TINY, numerator / np.maximum(denominator, _TINY), 0).astype(np.float32)

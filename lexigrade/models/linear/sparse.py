@@ -6,10 +6,15 @@ _ENTRIES_PER_SLAB = 4096
 _LENGTH_STEP = 1.3
 
 
+def compact(counts: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the narrowest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def slabs(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> list[tuple[np.ndarray, ...]]:
     """Group rows of similar length into small zero-padded rectangles, each multiplied in one call."""
-    order = np.lexsort((columns, rows))
-    columns, values = columns[order].astype(np.int32), values[order].astype(np.float32)
+    order = np.argsort(rows.astype(np.int64) << 32 | columns)
+    columns, values = compact(columns)[order], compact(values)[order]
     present, starts, lengths = np.unique(rows[order], return_index=True, return_counts=True)
     widths = np.ceil(_LENGTH_STEP ** np.ceil(np.log(lengths) / np.log(_LENGTH_STEP))).astype(int)
     result = []
@@ -28,5 +33,5 @@ def multiply(matrix: list[tuple[np.ndarray, ...]], n_rows: int, dense: np.ndarra
     flat = np.ascontiguousarray(dense, np.float32).reshape(len(dense), int(np.prod(dense.shape[1:])))
     product = np.zeros((n_rows, flat.shape[1]), np.float32)
     for rows, columns, values in matrix:
-        product[rows] = np.einsum("re,rew->rw", values**power, flat.take(columns, axis=0))
+        product[rows] = np.einsum("re,rew->rw", values.astype(np.float32) ** power, flat.take(columns, axis=0))
     return product.reshape(n_rows, *dense.shape[1:])

@@ -126,11 +126,15 @@ class NaiveBayes:
         return dict(zip(self.classes, self.totals[0].documents))
 
     def save(self, path: str) -> None:
+        write_tables(self.tables(), path)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """What :meth:`save` writes and :meth:`load` reads."""
         if self.fold:
             raise ValueError("held-out models serve their own folds only; fit on all rows to save a model")
         totals = self.totals[0]
         rows = [(*row, totals.n_terms) for row in zip(self.classes, totals.documents, totals.masses)]
-        write_tables({"terms": self.terms, "classes": small_table(self.terms.sparkSession, rows, _CLASSES)}, path)
+        return {"terms": self.terms, "classes": small_table(self.terms.sparkSession, rows, _CLASSES)}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayes":

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lexigrade.functions.arrays import literal_array, one_hot
@@ -13,12 +13,16 @@ from lexigrade.operators.ordering import with_position
 MAX_CLASSES = 2_000
 
 
-def class_counts(rows: DataFrame, label: str) -> dict[str, int]:
-    """The number of rows per non-null label, with the labels in code-point order."""
-    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(counts) > MAX_CLASSES:
+def per_class(rows: DataFrame, label: str, *aggregates: Column) -> list[Row]:
+    """One row of aggregates per non-null label, in code-point order."""
+    classes = rows.where(F.col(label).isNotNull()).groupBy(label).agg(*aggregates).limit(MAX_CLASSES + 1).collect()
+    if len(classes) > MAX_CLASSES:
         raise ValueError(f"column {label!r} has more than {MAX_CLASSES} distinct values; is it a class label?")
-    return dict(sorted(counts))
+    return sorted(classes)
+
+
+def class_counts(rows: DataFrame, label: str) -> dict[str, int]:
+    return dict(per_class(rows, label, F.count("*")))
 
 
 def class_number(label: Column, classes: Sequence[str]) -> Column:

@@ -15,6 +15,7 @@ DEFAULT_BROADCAST_BYTES = 16 * 2**20
 DEFAULT_ROWS_PER_KEY = 100_000
 
 MAX_HOT_KEYS = 100_000
+MAX_HASHED_PARTITION_BYTES = 32 * 2**20
 
 
 def lookup(
@@ -28,17 +29,25 @@ def lookup(
     frequency; without it the keys of ``rows`` are counted. ``how`` is ``left`` or ``inner``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    settings = rows.sparkSession.conf
+    spark = rows.sparkSession
     row_bytes = reduce(add, map(_field_bytes, table.schema.fields))
-    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= int(settings.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))):
+    wanted = F.col(demand) if demand else F.lit(0)
+    table_bytes, total, hottest = _totals(table, F.sum(row_bytes), F.sum(wanted), F.max(wanted))
+    if table_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(table), keys, how)
 
-    requests = table.select(*keys, F.col(demand).alias("count")) if demand else rows.groupBy(*keys).count()
-    total, hottest = requests.agg(F.sum("count"), F.max("count")).first()
+    # Hashing is faster than sorting, but only sorting can spill.
+    fits_in_tasks = table_bytes / int(spark.conf.get("spark.sql.shuffle.partitions")) <= MAX_HASHED_PARTITION_BYTES
+    strategy = "shuffle_hash" if fits_in_tasks else "merge"
+    if demand:
+        requests = table.select(*keys, wanted.alias("count"))
+    else:
+        requests = rows.groupBy(*keys).count()
+        total, hottest = _totals(requests, F.sum("count"), F.max("count"))
     # No more than MAX_HOT_KEYS keys can each hold over 1/MAX_HOT_KEYS of the rows, which bounds their broadcast.
-    rows_per_key = max(int(settings.get(ROWS_PER_KEY, str(DEFAULT_ROWS_PER_KEY))), (total or 0) / MAX_HOT_KEYS)
-    if (hottest or 0) <= rows_per_key:
-        return _shuffle_join(rows.withColumn("_salt", F.lit(0)), table.withColumn("_salt", F.lit(0)), keys, how)
+    rows_per_key = max(int(spark.conf.get(ROWS_PER_KEY, str(DEFAULT_ROWS_PER_KEY))), total / MAX_HOT_KEYS)
+    if hottest <= rows_per_key:
+        return _shuffle_join(*(side.withColumn("_salt", F.lit(0)) for side in (rows, table)), keys, how, strategy)
 
     # Hot keys are listed by hash, so the broadcast stays small even if the keys themselves are long.
     hot = (
@@ -54,19 +63,23 @@ def lookup(
 
     one_salt = F.pmod(F.hash(*rows.columns), ways)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    return _shuffle_join(salted(rows, one_salt), salted(table, every_salt), keys, how)
+    return _shuffle_join(salted(rows, one_salt), salted(table, every_salt), keys, how, strategy)
 
 
-def _shuffle_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Merge-join on the salted key. Its hash leads, because numbers sort much faster than similar strings."""
+def _shuffle_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, strategy: str) -> DataFrame:
+    """Join on the salted key. Its hash leads, because numbers sort much faster than similar strings."""
     bucket = F.xxhash64(*keys, "_salt")
     # Rows with a null key match nothing, and may be many, so they go anywhere.
     keyless = reduce(or_, (F.col(key).isNull() for key in keys))
     left = rows.withColumn("_salt", F.when(keyless, F.xxhash64(*rows.columns)).otherwise(bucket))
-    right = table.withColumn("_salt", bucket).hint("merge")
+    right = table.withColumn("_salt", bucket).hint(strategy)
     return left.join(right, ["_salt", *keys], how).drop("_salt")
 
 
+def _totals(rows: DataFrame, *aggregates: Column) -> list[int]:
+    return [value or 0 for value in rows.agg(*aggregates).first()]
+
+
 def _field_bytes(field: StructField) -> Column:
     """About what a string, an array of numbers or a fixed-width value takes in a row."""
     if isinstance(field.dataType, StringType):

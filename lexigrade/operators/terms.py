@@ -65,32 +65,56 @@ def in_token_order(value: Column) -> Column:
 
 def term_occurrences(documents: DataFrame, ngrams: tuple[int, int] = (1, 1)) -> DataFrame:
     """One row per occurrence of an n-gram of ``tokens``, as ``term`` of ``n_words`` space-joined words."""
-    shortest, longest = ngrams
-    if not 1 <= shortest <= longest:
-        raise ValueError(f"not a range of n-gram lengths: {ngrams}")
-    kept = _other_columns(documents, "tokens")
-    if longest == 1:
+    kept, sizes = _other_columns(documents, "tokens"), _sizes(ngrams)
+    if sizes[-1] == 1:
         return documents.select(*kept, F.explode_outer("tokens").alias("term"), F.lit(1).alias("n_words"))
 
     # Zipping the list with its own tails keeps the work linear and inside generated code.
-    words = [f"_word{shift}" for shift in range(longest)]
+    words = [f"_word{shift}" for shift in range(sizes[-1])]
     tails = [F.slice("tokens", shift + 1, F.size("tokens")).alias(word) for shift, word in enumerate(words)]
     windows = documents.select(*kept, F.inline_outer(F.arrays_zip(*tails)))
-    grams = [
-        F.when(F.col(words[size - 1]).isNotNull(), F.concat_ws(" ", *words[:size]))
-        for size in range(shortest, longest + 1)
-    ]
-    return (
-        windows.select(*kept, F.posexplode(F.array(*grams)).alias("_extra", "term"))
-        .where(F.col("term").isNotNull() | (F.col("_extra") == 0))
-        .select(*kept, "term", (F.col("_extra") + shortest).alias("n_words"))
-    )
+    grams = [F.when(F.col(words[size - 1]).isNotNull(), F.concat_ws(" ", *words[:size])) for size in sizes]
+    rows = windows.select(*kept, F.posexplode(F.array(*grams)).alias("_extra", "term"))
+    return _with_n_words(rows, sizes).select(*kept, "term", "n_words")
 
 
 def term_counts(documents: DataFrame, ngrams: tuple[int, int] = (1, 1)) -> DataFrame:
-    """The term table of the documents' n-grams, with ``n`` occurrences in each row."""
-    occurrences = term_occurrences(documents, ngrams)
-    return occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("n"))
+    """The term table of the documents' n-grams, with ``n`` occurrences in each row.
+
+    Each document sorts its own n-grams and measures the runs, so counting needs no shuffle and cannot spill.
+    """
+    kept, sizes = _other_columns(documents, "tokens"), _sizes(ngrams)
+    tokens, grams, ends = F.col("tokens"), F.col("_grams"), F.col("_ends")
+
+    def sorted_grams(size: int) -> Column:
+        def gram(last: Column, start: Column) -> Column:
+            return F.concat_ws(" ", *(tokens[start + shift] for shift in range(size - 1)), last)
+
+        return F.sort_array(tokens if size == 1 else F.transform(F.slice(tokens, size, F.size(tokens)), gram))
+
+    def run(end: Column, number: Column) -> Column:
+        return F.struct(grams[end].alias("term"), (end - F.coalesce(F.get(ends, number - 1), F.lit(-1))).alias("n"))
+
+    run_ends = F.transform(grams, lambda gram, place: F.when(~gram.eqNullSafe(F.get(grams, place + 1)), place))
+    runs = (
+        documents.select(*kept, F.posexplode(F.array(*map(sorted_grams, sizes))).alias("_extra", "_grams"))
+        .withColumn("_ends", F.array_compact(run_ends))
+        .withColumn("_runs", F.transform(ends, run))
+        .select(*kept, "_extra", F.inline_outer("_runs"))
+    )
+    return _with_n_words(runs, sizes).select(*kept, "term", "n_words", F.col("n").cast("long"))
+
+
+def _sizes(ngrams: tuple[int, int]) -> range:
+    shortest, longest = ngrams
+    if not 1 <= shortest <= longest:
+        raise ValueError(f"not a range of n-gram lengths: {ngrams}")
+    return range(shortest, longest + 1)
+
+
+def _with_n_words(rows: DataFrame, sizes: range) -> DataFrame:
+    """Name each row's n-gram length. Only the shortest length may stand in for a document without terms."""
+    return rows.where(F.col("term").isNotNull() | (F.col("_extra") == 0)).withColumn("n_words", F.col("_extra") + sizes[0])
 
 
 def _other_columns(documents: DataFrame, column: str) -> list[str]:

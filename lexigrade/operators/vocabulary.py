@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexigrade.functions.arrays import dot
+from lexigrade.functions.arrays import unit_length
 from lexigrade.operators.joins import lookup
 from lexigrade.operators.ordering import with_position
 from lexigrade.runtime.storage import materialize
@@ -91,9 +91,8 @@ class Vocabulary:
         raw = (F.col("n") * idf(F.col("df"), self.n_documents, smooth)).alias("raw")
         entries = F.sort_array(F.collect_list(F.when(F.col("term_id").isNotNull(), F.struct("term_id", "df", raw))))
         vectors = lookup(counts, self.terms, "term", demand="df").groupBy(*keep).agg(entries.alias("entries"))
-        measured = vectors.withColumn("length", F.sqrt(dot(F.col("entries.raw"), F.col("entries.raw"))))
-        weights = F.transform("entries.raw", lambda weight: weight / F.col("length"))
-        return measured.select(
+        weights = unit_length(F.col("entries.raw"))
+        return vectors.select(
             *keep, F.col("entries.term_id").alias("term_ids"), F.col("entries.df").alias("dfs"), weights.alias("weights")
         )
 

@@ -23,6 +23,12 @@ def review_topic_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_bayes.run(lines, scratch_folder(spark, "review-topic"), "genre")["class_scores"]
 
 
+def review_sentiment_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole sentiment job on TF-IDF weights instead of counts."""
+    lines = read_table(spark, data_dir, "review_lines")
+    return review_bayes.run(lines, scratch_folder(spark, "review-sentiment"), "sentiment", tfidf=True)["predictions"]
+
+
 def naive_bayes_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's probability for each topic, under a model of the first three quarters."""
     reviews = inputs.reviews(spark, data_dir).select("line_id", F.col("genre").alias("gold"), "text")

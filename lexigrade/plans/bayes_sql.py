@@ -3,10 +3,9 @@
 from lexigrade.plans.evaluation_sql import per_class
 from lexigrade.plans.inputs_sql import ARTICLE_NGRAMS, REVIEWS, fields, first_three_quarters, lower
 
-# Fits and applies one model per ``trial``. It reads ``examples`` (trial, id, trains, scored, gold),
-# ``terms`` (id, term) and ``settings`` (alpha, prior_kind), and gives ``posteriors`` and ``winners``.
-NAIVE_BAYES = """
-counts AS (SELECT id, term, count(*) AS n FROM terms GROUP BY ALL),
+# Fits and applies one model per ``trial``. It reads ``examples`` (trial, id, trains, scored, gold), ``counts``
+# (id, term, n) and ``settings`` (alpha, prior_kind), and gives ``posteriors`` and ``winners``.
+_FIT_AND_SCORE = """
 masses AS (SELECT trial, gold AS label, term, sum(n) AS k FROM examples JOIN counts USING (id) WHERE trains GROUP BY ALL),
 vocabulary AS (SELECT DISTINCT trial, term FROM masses),
 sizes AS (SELECT trial, count(*) AS n_terms FROM vocabulary GROUP BY ALL),
@@ -31,6 +30,8 @@ winners AS (
     SELECT trial, id, alpha, prior_kind, gold, min(label) AS guess, arg_min(probability, label) AS probability
     FROM posteriors WHERE behind >= -1e-9 GROUP BY ALL)"""
 
+NAIVE_BAYES = f"counts AS (SELECT id, term, count(*) AS n FROM terms GROUP BY ALL), {_FIT_AND_SCORE}"
+
 REVIEW_TERMS = f"{REVIEWS}, terms AS (SELECT line_id AS id, unnest(tokens) AS term FROM reviews)"
 FITTED_PRIORS = "settings AS (SELECT 1::DOUBLE AS alpha, 'fitted' AS prior_kind)"
 _EQUAL_PRIORS = "settings AS (SELECT 1::DOUBLE AS alpha, 'equal' AS prior_kind)"
@@ -46,6 +47,17 @@ HELD_OUT_SENTIMENTS = f"""
 WITH {REVIEW_TERMS}, {_ordered_examples("reviews", "line_id", "sentiment")}, {_EQUAL_PRIORS}, {NAIVE_BAYES}
 SELECT id AS line_id, gold, guess AS predicted, probability FROM winners"""
 
+HELD_OUT_SENTIMENTS_BY_TFIDF = f"""
+WITH {REVIEW_TERMS}, {_ordered_examples("reviews", "line_id", "sentiment")}, {_EQUAL_PRIORS},
+rarity AS (
+    SELECT term, ln(((SELECT count(*) FROM examples WHERE trains) + 1) / (count(DISTINCT id) + 1)) + 1 AS idf
+    FROM terms JOIN examples USING (id) WHERE trains GROUP BY term),
+counts AS (
+    SELECT id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY id)) AS n
+    FROM (SELECT id, term, sum(idf) AS raw FROM terms JOIN rarity USING (term) GROUP BY ALL)),
+{_FIT_AND_SCORE}
+SELECT id AS line_id, gold, guess AS predicted, probability FROM winners"""
+
 HELD_OUT_TOPIC_SCORES = f"""
 WITH {REVIEW_TERMS}, {_ordered_examples("reviews", "line_id", "genre")}, {FITTED_PRIORS}, {NAIVE_BAYES}
 {per_class("winners")}"""

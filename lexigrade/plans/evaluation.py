@@ -18,6 +18,11 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_guesses(*inputs.tables(spark, data_dir, "run_guesses", "articles"))
 
 
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of right guesses per run, task and fold; hold-out runs have a null fold."""
+    return metrics.accuracy(_cells(_log(spark, data_dir), "fold_no"), [*RUN_AND_TASK, "fold_no"])
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per class, with summary rows, for every run and task."""
     return metrics.classification_report(_cells(_log(spark, data_dir)), RUN_AND_TASK)

@@ -18,7 +18,7 @@ def per_class(guesses: str, by: str = "") -> str:
           GROUP BY ALL)"""
 
 
-_CLASSES = f"{CURRENT_GUESSES}, classes AS ({per_class('judged', 'run_id, task,')})"
+_CLASSES = f"{CURRENT_GUESSES}, classes AS ({per_class('answered', 'run_id, task,')})"
 _MACRO = "avg(precision_score), avg(recall_score), avg(f1), sum(support)::BIGINT"
 _WEIGHTED = """
     sum(precision_score * support) / greatest(sum(support), 1), sum(recall_score * support) / greatest(sum(support), 1),
@@ -32,13 +32,18 @@ SELECT run_id, p.row_id, article_id, flag_guess, bias_guess,
             WHEN bias_guess IS NULL THEN 'no_bias' ELSE 'ok' END AS status
 FROM paired p LEFT JOIN articles a ON p.row_id = a.row_id"""
 
+FOLD_ACCURACY = f"""
+WITH {CURRENT_GUESSES}
+SELECT run_id, task, fold_no, count(*) AS n, count(*) FILTER (gold = guess) AS n_correct, {_SHARE_CORRECT} AS accuracy
+FROM answered GROUP BY ALL"""
+
 RUN_REPORTS = f"""
 WITH {_CLASSES}
 SELECT run_id, task, 'class' AS row_kind, label, precision_score, recall_score, f1, support FROM classes
 UNION ALL SELECT run_id, task, 'macro', '', {_MACRO} FROM classes GROUP BY ALL
 UNION ALL SELECT run_id, task, 'weighted', '', {_WEIGHTED} FROM classes GROUP BY ALL
 UNION ALL SELECT run_id, task, 'accuracy', '', {_SHARE_CORRECT}, {_SHARE_CORRECT}, {_SHARE_CORRECT}, count(*)
-          FROM judged GROUP BY ALL"""
+          FROM answered GROUP BY ALL"""
 
 RUN_AVERAGES = f"""
 WITH {_CLASSES}
@@ -50,7 +55,7 @@ FOLD_MEANS = f"""
 WITH {CURRENT_GUESSES}
 SELECT run_id, task, count(*)::INT AS n_folds, avg(accuracy) AS mean_accuracy, avg(macro_f1) AS mean_macro_f1
 FROM (SELECT run_id, task, fold_no, sum(n_correct) / sum(support) AS accuracy, avg(f1) AS macro_f1
-      FROM ({per_class("judged", "run_id, task, fold_no,")}) WHERE fold_no IS NOT NULL GROUP BY ALL)
+      FROM ({per_class("answered", "run_id, task, fold_no,")}) WHERE fold_no IS NOT NULL GROUP BY ALL)
 GROUP BY ALL"""
 
 JOINT_REPORTS = f"""
@@ -78,13 +83,13 @@ CONFUSION_MATRICES = f"""
 WITH {_CLASSES}
 SELECT run_id, task, gold, guess, count(guess_id) AS n
 FROM (SELECT run_id, task, a.label AS gold, b.label AS guess FROM classes a JOIN classes b USING (run_id, task))
-LEFT JOIN judged USING (run_id, task, gold, guess)
+LEFT JOIN answered USING (run_id, task, gold, guess)
 GROUP BY ALL"""
 
 BIAS_SPREADS = f"""
 WITH {CURRENT_GUESSES},
 biases AS (SELECT unnest(['left', 'left-center', 'least', 'right-center', 'right']) AS label),
-kept AS (SELECT * FROM judged WHERE task = 'bias' AND gold IN (FROM biases) AND guess IN (FROM biases))
+kept AS (SELECT * FROM answered WHERE task = 'bias' AND gold IN (FROM biases) AND guess IN (FROM biases))
 SELECT *, n / nullif(sum(n) OVER (PARTITION BY run_id, gold), 0) AS gold_share
 FROM (SELECT run_id, gold, guess, count(guess_id) AS n
       FROM (SELECT DISTINCT run_id, a.label AS gold, b.label AS guess FROM kept, biases a, biases b)
@@ -93,7 +98,7 @@ FROM (SELECT run_id, gold, guess, count(guess_id) AS n
 
 FREQUENT_MISTAKES = f"""
 WITH {CURRENT_GUESSES}
-SELECT run_id, task, gold, guess, count(*) AS n FROM judged WHERE gold <> guess GROUP BY ALL HAVING n > 2"""
+SELECT run_id, task, gold, guess, count(*) AS n FROM answered WHERE gold <> guess GROUP BY ALL HAVING n > 2"""
 
 MAJORITY_LABELS = f"""
 WITH {CURRENT_GUESSES}
@@ -106,5 +111,5 @@ PUBLISHER_ACCURACY = f"""
 WITH {CURRENT_GUESSES}
 SELECT task, coalesce(publisher, '') AS publisher, count(*) AS n, count(DISTINCT row_id) AS n_articles,
        {_SHARE_CORRECT} AS accuracy
-FROM judged JOIN articles USING (row_id)
+FROM answered JOIN articles USING (row_id)
 GROUP BY ALL"""

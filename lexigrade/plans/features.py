@@ -12,7 +12,7 @@ from lexigrade.operators.sketches import frequent_terms, vocabulary_size
 from lexigrade.operators.terms import analyze, term_counts, term_occurrences
 from lexigrade.operators.vocabulary import Vocabulary, term_frequencies
 from lexigrade.plans import inputs
-from lexigrade.runtime.partitioning import by_document, use_all_cores
+from lexigrade.runtime.partitioning import use_all_cores
 from lexigrade.runtime.storage import materialize, scratch_folder
 from lexigrade.sources.tables import in_train, read_table, write_table
 
@@ -21,7 +21,7 @@ CAPPED_VOCABULARY = 3000
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 1- to 3-gram of the training articles, numbered in sorted order, with its frequencies."""
-    articles = by_document(inputs.complete_articles(spark, data_dir).where(in_train()), "row_id")
+    articles = use_all_cores(inputs.complete_articles(spark, data_dir).where(in_train()), "row_id")
     terms = term_frequencies(term_counts(_article_tokens(articles, data_dir), NGRAMS))
     numbered = with_position(terms, ["term"], "term_id").select("term", "term_id", "df", "cf")
     return write_table(numbered, scratch_folder(spark, "vocabulary"))
@@ -36,7 +36,7 @@ def prune_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all reviews over the vocabulary of the training reviews."""
     reviews = inputs.reviews(spark, data_dir).select("line_id", "corpus", "text")
-    counts = term_counts(analyze(by_document(reviews, "line_id"), whitespace_tokens))
+    counts = term_counts(analyze(use_all_cores(reviews, "line_id"), whitespace_tokens))
     vocabulary = Vocabulary.fit(counts.where(in_train()), reviews.where(in_train()).count(), numbered=True)
     return vocabulary.known_counts(counts).select("line_id", "term_id", "term", "n")
 
@@ -44,7 +44,7 @@ def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-length TF-IDF weights of all complete articles over the n-grams of the training articles."""
     articles = inputs.complete_articles(spark, data_dir)
-    counts = term_counts(_article_tokens(by_document(articles, "row_id"), data_dir), NGRAMS)
+    counts = term_counts(_article_tokens(use_all_cores(articles, "row_id"), data_dir), NGRAMS)
     vocabulary = Vocabulary.fit(counts.where(in_train()), articles.where(in_train()).count())
     return vocabulary.tfidf(counts, "row_id").select("row_id", "term", "weight")
 
@@ -59,11 +59,16 @@ def feature_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and TF-IDF weights of the reviews' tagged n-grams, side by side in one feature space."""
     reviews = inputs.reviews(spark, data_dir).select("line_id", "corpus", "text")
     tagged = materialize(tagged_tokens(reviews, read_table(spark, data_dir, "tagged_sentences")).drop("n_unknown"))
-    counts = term_counts(by_document(tagged, "line_id"), NGRAMS)
+    counts = term_counts(tagged, NGRAMS)
     vocabulary = Vocabulary.fit(counts.where(in_train()), tagged.where(in_train()).count(), numbered=True)
     return vocabulary.count_and_tfidf(counts, "line_id")
 
 
+def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compound relations with their class numbers and sizes: the key to stored class indices."""
+    return class_table(inputs.compounds(spark, data_dir).where(in_train()), "label").select("label", "label_id", "n")
+
+
 def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's tag as a class number and an indicator vector; the numbering is written as a table."""
     entities = inputs.entities(spark, data_dir).select("line_id", F.col("tag").alias("label"))

@@ -40,6 +40,11 @@ SELECT line_id, term_id AS feature_id, 'count' AS block, term, n::DOUBLE AS weig
 UNION ALL
 SELECT line_id, term_id + (SELECT count(*) FROM vocabulary), 'tfidf', term, weight FROM weights"""
 
+RELATION_NUMBERS = f"""
+WITH {COMPOUNDS}
+SELECT label, row_number() OVER (ORDER BY label) - 1 AS label_id, count(*) AS n
+FROM compounds WHERE corpus = 'train' GROUP BY label"""
+
 ENTITY_INDICATORS = f"""
 WITH {ENTITIES},
 classes AS (SELECT tag, (row_number() OVER (ORDER BY tag) - 1)::INT AS label_id, count(*) OVER () AS width

@@ -100,7 +100,7 @@ CURRENT_GUESSES = """
 current_guesses AS (
     SELECT * FROM run_guesses
     QUALIFY row_number() OVER (PARTITION BY run_id, task, row_id ORDER BY guess_id DESC) = 1),
-judged AS (SELECT * FROM current_guesses WHERE gold IS NOT NULL AND guess IS NOT NULL),
+answered AS (SELECT * FROM current_guesses WHERE gold IS NOT NULL AND guess IS NOT NULL),
 paired AS (
     SELECT run_id, row_id,
            max(gold) FILTER (task = 'hyperp') AS flag_gold, max(guess) FILTER (task = 'hyperp') AS flag_guess,

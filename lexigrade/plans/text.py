@@ -12,7 +12,7 @@ from lexigrade.operators.splits import ordered_split
 from lexigrade.operators.tagging import fit_lexicon
 from lexigrade.operators.terms import analyze, joined_tokens, term_counts, without_stop_words
 from lexigrade.plans import inputs
-from lexigrade.runtime.partitioning import by_document, use_all_cores
+from lexigrade.runtime.partitioning import use_all_cores
 from lexigrade.runtime.storage import scratch_folder
 from lexigrade.sources.corpora import check_tagged_sentences, parse_sentences
 from lexigrade.sources.tables import Parsed, land, read_table, write_table
@@ -66,7 +66,7 @@ def train_context_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each 1- to 3-gram occurs in each complete article, after the stop list."""
-    articles = by_document(inputs.complete_articles(spark, data_dir).select("row_id", "text"), "row_id")
+    articles = use_all_cores(inputs.complete_articles(spark, data_dir).select("row_id", "text"), "row_id")
     return term_counts(article_tokens(articles, read_table(spark, data_dir, "stop_words")), NGRAMS).dropna(subset="term")
 
 
@@ -79,6 +79,6 @@ def custom_analyzer(spark: SparkSession, data_dir: str) -> DataFrame:
     def letters_and_numbers(text: Column) -> Column:
         return pattern_tokens(text, r"[\p{L}\p{N}]+")
 
-    documents = by_document(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    documents = use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
     counts = term_counts(analyze(documents, letters_and_numbers, preprocessor=fold_case_and_digits))
     return counts.dropna(subset="term").drop("n_words")

@@ -15,9 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lexigrade.operators.joins import lookup
-from lexigrade.operators.ordering import with_position
-from lexigrade.sources.lines import is_table
 from lexigrade.sources.tables import Parsed
 
 REQUIRED_COLUMNS = ("id", "hyperp", "bias", "text")
@@ -54,15 +51,6 @@ class UnreadableFile(Exception):
     """A file that gives no records at all; the message says why."""
 
 
-def read_article_files(spark: SparkSession, location: str) -> DataFrame:
-    """``file_id``, ``file_name`` and ``payload``, from a table of files or from the files, numbered by name."""
-    if is_table(location):
-        return spark.read.parquet(location).select("file_id", "file_name", "payload")
-    files = spark.read.format("binaryFile").load(location)
-    numbered = lookup(files, with_position(files.select("path"), ["path"], "file_id"), "path", "inner")
-    return numbered.select("file_id", F.col("path").alias("file_name"), F.col("content").alias("payload"))
-
-
 def decode_article_files(files: DataFrame) -> DataFrame:
     """One row per record, and one per file with a null ``record_no`` and the ``reason`` if it is unreadable.
 

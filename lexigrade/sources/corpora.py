@@ -20,14 +20,13 @@ def parse_reviews(lines: DataFrame) -> Parsed:
 
 def describe_review_lines(lines: DataFrame) -> DataFrame:
     """Every line, well-formed or not, with as many of the review fields as it has and its number of tokens."""
-    described = lines.withColumns(_review_fields()).withColumn("genre", F.nullif(F.col("genre"), F.lit("")))
+    described = lines.withColumns(_review_fields())
     return described.withColumn("n_tokens", F.size(whitespace_tokens(F.col("text")))).drop("raw_line", "text")
 
 
 def parse_entities(lines: DataFrame) -> Parsed:
     """``word tag``, separated by white space; further fields are ignored."""
-    fields = _leading_fields(2)
-    return _parse(lines, _has_two_fields(), "fewer than two fields", word=F.get(fields, 0), tag=F.get(fields, 1))
+    return _parse(lines, _has_two_fields(), "fewer than two fields", word=_field(0), tag=_field(1))
 
 
 def parse_compounds(lines: DataFrame) -> Parsed:
@@ -56,14 +55,17 @@ def check_tagged_sentences(sentences: DataFrame) -> Parsed:
 
 
 def _review_fields() -> dict[str, Column]:
-    fields = _leading_fields(3)
-    labels = {name: F.get(fields, place) for place, name in enumerate(("genre", "sentiment", "review_id"))}
-    return {**labels, "text": F.coalesce(F.get(fields, 3), F.lit(""))}
+    labels = {name: _field(place) for place, name in enumerate(("genre", "sentiment", "review_id"))}
+    return {**labels, "text": F.regexp_replace("raw_line", _up_to_field(len(labels)), "")}
 
 
-def _leading_fields(count: int) -> Column:
-    """The first ``count`` fields and then the rest of the line in one piece."""
-    return F.split(trim_white_space(F.col("raw_line")), f"{_SPACE}+", count + 1)
+def _field(place: int) -> Column:
+    """One white-space field, or null. The pattern is anchored, so the rest of a long line is never scanned."""
+    return F.nullif(F.regexp_extract("raw_line", f"{_up_to_field(place)}({_OTHER}+)", 1), F.lit(""))
+
+
+def _up_to_field(place: int) -> str:
+    return f"^{_SPACE}*+" + f"{_OTHER}*+{_SPACE}*+" * place
 
 
 def _has_two_fields() -> Column:

@@ -8,18 +8,6 @@ from lexigrade.operators.ordering import with_offset
 from lexigrade.runtime.storage import materialize
 
 
-def is_table(location: str) -> bool:
-    """Inputs named ``*.parquet`` are tables; all others are plain files, folders or glob patterns."""
-    return location.rstrip("/").endswith(".parquet")
-
-
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """``line_id`` and ``raw_line``, from text files or from a table that already has those columns."""
-    if is_table(location):
-        return spark.read.parquet(location).select("line_id", "raw_line")
-    return read_text_files(spark, location)
-
-
 def read_text_files(spark: SparkSession, location: str) -> DataFrame:
     """Every line of the UTF-8 files, with ``line_id`` counting from 0 by file name and place in the file.
 

@@ -66,18 +66,6 @@ def in_test() -> Column:
     return F.col("corpus") == "test"
 
 
-def both_corpora(train: DataFrame, test: DataFrame, key: str) -> DataFrame:
-    """Two separate inputs as one table with a ``corpus`` column.
-
-    If their ids overlap, as they do when each was numbered from 0, the test ids are moved past the
-    training ids. Their order is kept.
-    """
-    if not test.join(train, key, "left_semi").isEmpty():
-        shift = train.agg(F.max(key)).first()[0] + 1 - test.agg(F.min(key)).first()[0]
-        test = test.withColumn(key, F.col(key) + shift)
-    return train.withColumn("corpus", F.lit("train")).unionByName(test.withColumn("corpus", F.lit("test")))
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of whatever an earlier run left there, and read it back."""
     rows.write.mode("overwrite").parquet(path)

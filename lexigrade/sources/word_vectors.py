@@ -3,30 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigrade.operators.joins import lookup
-from lexigrade.operators.ordering import latest, with_position
+from lexigrade.operators.ordering import latest
 from lexigrade.runtime.storage import materialize
-from lexigrade.sources.lines import is_table, plain_path
 from lexigrade.sources.merge_table import MergeTable
 from lexigrade.sources.tables import Parsed
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_word_vectors(spark: SparkSession, location: str) -> DataFrame:
-    """``word`` and ``vector``, from a table or from JSON files, of which the last by name wins a word."""
-    if is_table(location):
-        return spark.read.parquet(location).select("word", "vector")
-    files = spark.read.text(location, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("payload")
-    )
-    numbers = with_position(files.select("file_name"), [plain_path(F.col("file_name"))], "file_id")
-    vectors, rejected = parse_vector_files(lookup(files, numbers, "file_name", "inner"))
-    if fault := rejected.first():
-        raise ValueError(f"unusable word vectors in {fault.file_name}: {fault.reason}")
-    return materialize(_newest(vectors).select("word", "vector"))
-
-
 def parse_vector_files(files: DataFrame, width: int | None = None) -> Parsed:
     """One row per file and word, from payloads that are each one JSON object of word to list of numbers.
 
@@ -59,10 +43,10 @@ def parse_vector_files(files: DataFrame, width: int | None = None) -> Parsed:
         .when(F.col("vector").isNull(), "not a list of finite numbers")
         .when(wrong_width, "wrong number of values")
     )
-    judged = winners.withColumn("reason", reason)
+    checked = winners.withColumn("reason", reason)
     return Parsed(
-        judged.where(F.col("reason").isNull() & F.col("word").isNotNull()).select("file_id", "word", "vector"),
-        judged.where(F.col("reason").isNotNull()).select("file_id", "file_name", "word", "reason"),
+        checked.where(F.col("reason").isNull() & F.col("word").isNotNull()).select("file_id", "word", "vector"),
+        checked.where(F.col("reason").isNotNull()).select("file_id", "file_name", "word", "reason"),
     )
 
 
@@ -72,9 +56,10 @@ def dictionary_table(spark: SparkSession, path: str) -> MergeTable:
     The initial entries have a null ``file_id``. Since the id decides, and not the time of the merge,
     applying a delivery again or out of order changes nothing.
     """
-    return MergeTable(spark, path, "word string, vector array<double>, file_id bigint", _newest)
+    return MergeTable(spark, path, "word string, vector array<double>, file_id bigint", newest_vectors)
 
 
-def _newest(entries: DataFrame) -> DataFrame:
+def newest_vectors(entries: DataFrame) -> DataFrame:
+    """Per word, the entry of the greatest ``file_id``."""
     # Inside a struct a null id counts as the least, instead of being skipped.
     return latest(entries, ["word"], F.struct("file_id"), ["vector", "file_id"])

@@ -1,6 +1,7 @@
 """Helpers for building, reading and comparing tables."""
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -8,7 +9,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from lexigrade.sources.tables import SCHEMAS
+from lexigrade.operators.joins import BROADCAST_BYTES, ROWS_PER_KEY
+from lexigrade.sources.tables import SCHEMAS, small_table
+
+# Session settings under which small tables are treated as large ones: shuffled, salted and left in many partitions.
+LARGE_TABLE_PATHS = {
+    BROADCAST_BYTES: -1,
+    ROWS_PER_KEY: 20,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
+
+def documents_of(spark, texts):
+    return small_table(spark, enumerate(map(str.split, texts)), "id bigint, tokens array<string>")
+
+
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
 
 
 def run_sql(statement, data_dir):

@@ -44,6 +44,7 @@ STATEMENTS = {
     features.count_vectorize: features_sql.REVIEW_TOKEN_COUNTS,
     features.tfidf_vectorize: features_sql.ARTICLE_TFIDF,
     features.feature_union: features_sql.COUNTS_BESIDE_TFIDF,
+    features.index_labels: features_sql.RELATION_NUMBERS,
     features.one_hot_labels: features_sql.ENTITY_INDICATORS,
     features.argmax_decode: features_sql.WINNING_RELATIONS,
     embeddings.embedding_lookup: embeddings_sql.ENTITY_VECTORS,
@@ -57,12 +58,14 @@ STATEMENTS = {
     splits.class_shares: splits_sql.HELD_OUT_SHARES,
     bayes.review_sentiment_bayes_job: bayes_sql.HELD_OUT_SENTIMENTS,
     bayes.review_topic_bayes_job: bayes_sql.HELD_OUT_TOPIC_SCORES,
+    bayes.review_sentiment_tfidf_job: bayes_sql.HELD_OUT_SENTIMENTS_BY_TFIDF,
     bayes.naive_bayes_posterior: bayes_sql.TOPIC_POSTERIORS,
     bayes.document_language_report: bayes_sql.HELD_OUT_LANGUAGE_SCORES,
     bayes.cross_validate_bayes: bayes_sql.SENTIMENT_FOLD_ACCURACY,
     bayes.grid_search_bayes: bayes_sql.SMOOTHING_ACCURACY,
     bayes.joint_classification_bayes: bayes_sql.PAIRED_ARTICLE_LABELS,
     evaluation.align_predictions: evaluation_sql.ALIGNED_GUESSES,
+    evaluation.accuracy: evaluation_sql.FOLD_ACCURACY,
     evaluation.classification_report: evaluation_sql.RUN_REPORTS,
     evaluation.f1_averages: evaluation_sql.RUN_AVERAGES,
     evaluation.fold_score_means: evaluation_sql.FOLD_MEANS,

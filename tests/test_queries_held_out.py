@@ -10,6 +10,8 @@ from lexigrade.plans import embeddings, linear, networks, text, topics
 from tests import brute_force
 from tests.support import advantage, stored_rows
 
+pytestmark = pytest.mark.slow
+
 
 def _grouped(rows, column):
     groups = defaultdict(list)
