@@ -25,7 +25,8 @@ def pattern_tokens(text: Column, pattern: str) -> Column:
 
 def whitespace_tokens(text: Column) -> Column:
     """The pieces between runs of white space, as written."""
-    return pattern_tokens(text, f"[^{SPACE_CLASS}]+")
+    # Naming the visible ASCII characters first spares most of them the Unicode lookup.
+    return pattern_tokens(text, f"[!-~[^{SPACE_CLASS}]]+")
 
 
 def word_tokens(text: Column) -> Column:

@@ -3,13 +3,17 @@
 Every feature is ``document scale * count * term scale``. Counts and TF-IDF, and the vocabularies of
 different folds, differ only in the two scales, so ten folds share one copy of the counts.
 
-Terms fall in three groups. *Head* terms are the most frequent, up to a fixed number. *Tail* terms are the
-other ones that documents share. Most terms are *private* to one document; all that matters about those is
-their summed squares, so they shrink to one number per document.
+Terms fall in three groups. *Head* terms are the most frequent, up to a fixed number. *Tail* terms are all
+others that occur more than once. Most terms occur just once and are *private* to their document; all that
+matters about those is how many there are.
+
+Arrays are indexed by document or term, then by model or *split* (a distinct set of training parts), and then
+by *kind* of feature.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,27 +26,19 @@ from lexigrade.models.linear.tasks import LinearTask
 from lexigrade.operators.joins import lookup
 from lexigrade.operators.ordering import with_position
 from lexigrade.operators.vocabulary import TFIDF
-from lexigrade.runtime.blocks import Block, Blocks, as_matrix, block_count
-
-# A term in fewer documents than this gains nothing from a place in the head.
-MIN_HEAD_DF = 6
+from lexigrade.runtime.blocks import Block, Blocks
 
-# The least and the most numbers that one block works on.
-SMALLEST_BLOCK, LARGEST_BLOCK = 2**19, 2**26
+GROUPS = ("head", "tail")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How the models map onto the arrays of a block. A *split* is a distinct set of training parts."""
+    """How the models map onto the arrays of a block."""
 
     tasks: Sequence[LinearTask]
     part_sizes: dict[int, int]
     head_size: int = 0
 
-    @property
-    def parts(self) -> list[int]:
-        return sorted({part for task in self.tasks for part in task.parts})
-
     @property
     def splits(self) -> list[tuple[int, ...]]:
         return sorted({task.parts for task in self.tasks})
@@ -60,115 +56,115 @@ class Layout:
         return sum(self.part_sizes.get(part, 0) for part in split)
 
 
-def shared_terms(counts: DataFrame, parts: Sequence[int]) -> DataFrame:
-    """The training terms held by several documents, numbered by falling ``df``, with ``dfs`` per part."""
-    dfs = F.array(*(F.count_if(F.col("part") == part) for part in parts))
+def repeated_terms(occurrences: DataFrame, training_parts: set[int]) -> DataFrame:
+    """The training terms with several ``uses``, numbered by their falling count ``cf`` in the training parts."""
     terms = (
-        counts.where(F.col("term").isNotNull())
-        .groupBy("term")
-        .agg(F.count("*").alias("uses"), F.count_if(F.col("part").isin(*parts)).alias("df"), dfs.alias("dfs"))
-        .where((F.col("uses") > 1) & (F.col("df") > 0))
+        occurrences.groupBy("term")
+        .agg(F.count("*").alias("uses"), F.count_if(F.col("part").isin(training_parts)).alias("cf"))
+        .where((F.col("uses") > 1) & (F.col("cf") > 0))
     )
-    return with_position(terms, [F.desc("df"), F.xxhash64("term"), "term"], "term_id")
+    return with_position(terms, [F.desc("cf"), F.xxhash64("term"), "term"], "term_id")
 
 
 def pack_documents(
-    documents: DataFrame, key: Sequence[str], counts: DataFrame, terms: DataFrame, layout: Layout, size: int
+    documents: DataFrame, key: Sequence[str], occurrences: DataFrame, terms: DataFrame, layout: Layout, count: int
 ) -> Blocks:
-    """Pack the documents' own columns and their term counts into enough blocks for ``size`` numbers."""
-    present = counts.where(F.col("term").isNotNull()).select(*key, "term", F.col("n").alias("_n"))
-    numbers = terms.select("term", "uses", F.col("term_id").alias("_term_id"), F.col("dfs").alias("_dfs"))
-    entries = lookup(present, numbers, "term", demand="uses").drop("term", "uses")
-    count, columns = block_count(counts.sparkSession, size, SMALLEST_BLOCK, LARGEST_BLOCK), documents.columns
-
-    def build(table: pa.Table) -> Block:
-        # The table is sorted by key, so a document's own row and its entries form one run.
-        starts_run = np.any([pc.not_equal(table[column][1:], table[column][:-1]).to_numpy() for column in key], axis=0)
-        numbered = table.append_column("_row", pa.array(np.append(0, np.cumsum(starts_run))))
-        is_entry = table["_n"].is_valid()
-        own_rows = table.select(columns).filter(pc.invert(is_entry))
-        return _build_block(own_rows, numbered.drop_columns(columns).filter(is_entry), layout)
-
-    return Blocks.pack(documents.unionByName(entries, allowMissingColumns=True), key, count, build)
+    """Pack the documents' own columns and their terms into ``count`` blocks, and scale them for every model."""
+    numbers = terms.select("term", "uses", F.col("term_id").alias("_term_id"))
+    entries = lookup(occurrences.select(*key, "term"), numbers, "term", demand="uses").select(*key, "_term_id")
+    rows = documents.unionByName(entries, allowMissingColumns=True)
+    counted = Blocks.pack(rows, key, count, lambda table: _count_terms(table, key, layout))
+    return counted.sum_by_key(_local_frequencies, partial(_with_scales, layout=layout))
 
 
 def term_scale(block: Block, df: np.ndarray) -> np.ndarray:
     """(term, split) document frequencies as (term, split, kind) scales; 0 where a split lacks the term."""
     idf = np.log((block["split_sizes"] + 1) / (df.astype(np.float32) + 1)) + 1
-    return np.stack([idf * (df > 0) if is_tfidf else df > 0 for is_tfidf in block["is_tfidf"]], axis=2, dtype=np.float32)
+    scales = [idf * (df > 0) if is_tfidf else df > 0 for is_tfidf in block["is_tfidf"]]
+    return np.stack(scales, axis=2, dtype=np.float32)
 
 
 def to_documents(block: Block, group: str, weights: np.ndarray, power: int = 1) -> np.ndarray:
     """Features times ``weights`` (term, model, kind) over the ``head`` or ``tail``, as (document, model)."""
-    terms = block[group]
-    sums = sparse.multiply(terms["by_document"], len(block["signs"]), weights * _model_scale(block, terms, power), power)
+    scaled = weights * _model_scale(block, group, power)
+    sums = sparse.multiply(block[group]["by_document"], len(block["signs"]), scaled, power)
     return _add_kinds(sums * block["scale"] ** power)
 
 
 def to_terms(block: Block, group: str, coefficients: np.ndarray, power: int = 1) -> np.ndarray:
     """The transpose of :func:`to_documents`: ``coefficients`` (document, model) summed into the terms."""
-    terms = block[group]
     scaled = coefficients.astype(np.float32)[:, :, None] * block["scale"] ** power
-    return sparse.multiply(terms["by_term"], len(terms["ids"]), scaled, power) * _model_scale(block, terms, power)
+    sums = sparse.multiply(block[group]["by_term"], len(block[group]["ids"]), scaled, power)
+    return sums * _model_scale(block, group, power)
 
 
-def _model_scale(block: Block, terms: dict, power: int) -> np.ndarray:
-    return (term_scale(block, terms["df"]) ** power).take(block["split_of_model"], axis=1)
+def _model_scale(block: Block, group: str, power: int) -> np.ndarray:
+    return (term_scale(block, block[group]["df"]) ** power).take(block["split_of_model"], axis=1)
 
 
 def _add_kinds(values: np.ndarray) -> np.ndarray:
     return sum(np.moveaxis(values, 2, 0))
 
 
-def _build_block(documents: pa.Table, entries: pa.Table, layout: Layout) -> Block:
-    n, split_of_model = len(documents), layout.split_of_model
-    block: Block = {
+def _count_terms(table: pa.Table, key: Sequence[str], layout: Layout) -> Block:
+    # The table is sorted by key, so a document's own row and those of its terms form one run.
+    starts_run = np.any([pc.not_equal(table[column][1:], table[column][:-1]).to_numpy() for column in key], axis=0)
+    is_term = table["part"].is_null().to_numpy()
+    rows, term_ids = np.append(0, np.cumsum(starts_run))[is_term], table["_term_id"].fill_null(-1).to_numpy()[is_term]
+    documents = table.filter(~is_term).drop_columns("_term_id")
+    block = {
         "documents": documents,
+        "trains": np.stack([np.isin(documents["part"].to_numpy(), split) for split in layout.splits], axis=1),
+        "private_terms": np.bincount(rows[term_ids < 0], minlength=len(documents)),
+    }
+    in_tail = term_ids >= layout.head_size
+    for group, chosen in zip(GROUPS, ((term_ids >= 0) & ~in_tail, in_tail)):
+        ids, columns = np.unique(term_ids[chosen], return_inverse=True)
+        by_document, by_term = sparse.count_pairs(rows[chosen], columns), sparse.count_pairs(columns, rows[chosen])
+        block[group] = {"ids": ids, "by_document": by_document, "by_term": by_term}
+    return block
+
+
+def _local_frequencies(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the block's terms and each split, how many of its own training documents hold the term."""
+    groups = [block[group] for group in GROUPS]
+    dfs = [sparse.multiply(sparse.presence(terms["by_term"]), len(terms["ids"]), block["trains"]) for terms in groups]
+    return np.concatenate([terms["ids"] for terms in groups]), np.concatenate(dfs).astype(np.int64)
+
+
+def _with_scales(block: Block, dfs: np.ndarray, layout: Layout) -> Block:
+    documents, trains, split_of_model = block["documents"], block["trains"], layout.split_of_model
+    dfs = dfs.reshape(len(dfs), trains.shape[1])
+    positive = [pc.equal(documents[task.label], task.positive).fill_null(False).to_numpy() for task in layout.tasks]
+    # Each of a term's df training documents counts for 1/df of it, so the blocks' shares add up to the vocabulary.
+    vocabulary_share = (_local_frequencies(block)[1] / np.maximum(dfs, 1)).sum(0)
+    block |= {
         "split_of_model": split_of_model,
         "split_sizes": np.array([layout.n_documents(split) for split in layout.splits], np.float32),
         "is_tfidf": np.array([kind == TFIDF for kind in layout.kinds]),
+        "signs": (np.where(np.stack(positive, axis=1), 1, -1) * trains[:, split_of_model]).astype(np.int8),
+        "vocabulary_share": (vocabulary_share + block["private_terms"] @ trains)[split_of_model],
         "dense": [],
     }
-    trains = np.stack([np.isin(documents["part"].to_numpy(), split) for split in layout.splits], axis=1)
-    positive = [pc.equal(documents[task.label], task.positive).fill_null(False).to_numpy() for task in layout.tasks]
-    block["signs"] = (np.where(np.stack(positive, axis=1), 1, -1) * trains[:, split_of_model]).astype(np.int8)
-
-    squares = {}
-    in_head = pc.less(entries["_term_id"], layout.head_size)
-    for group, chosen in (("head", in_head), ("tail", pc.invert(in_head))):
-        block[group] = terms = _pack_terms(entries.filter(chosen), layout)
-        squares[group] = sparse.multiply(terms["by_document"], n, term_scale(block, terms["df"]) ** 2, power=2)
 
     # A document's private terms are in the vocabulary of exactly those splits that train on it, with df 1.
-    private = entries.filter(entries["_term_id"].is_null())
-    private_rows, private_counts = private["_row"].to_numpy(), private["_n"].to_numpy()
+    private_scale = term_scale(block, trains)
+    private_sums = block["private_terms"][:, None, None] * private_scale
+    squares = {"private": private_sums * private_scale}
+    for group, df in zip(GROUPS, np.split(dfs, [len(block["head"]["ids"])])):
+        block[group]["df"] = sparse.compact(df)
+        squares[group] = sparse.multiply(block[group]["by_document"], len(documents), term_scale(block, df) ** 2, 2)
 
-    def private_sums(power: int) -> np.ndarray:
-        return np.bincount(private_rows, private_counts**power, n)[:, None, None] * term_scale(block, trains) ** power
-
-    squares["private"] = private_sums(2)
     length = np.sqrt(sum(squares.values()))
     unit = np.where(block["is_tfidf"], 1 / np.where(length > 0, length, 1), 1)
     used = np.array([[kind in task.blocks for kind in layout.kinds] for task in layout.tasks])
-    block["scale"] = (unit.take(split_of_model, axis=1) * used).astype(np.float32)
+    scale = (unit.take(split_of_model, axis=1) * used).astype(np.float32)
 
     def per_model(values: np.ndarray, power: int) -> np.ndarray:
-        return _add_kinds(values.take(split_of_model, axis=1) * block["scale"] ** power).astype(np.float32)
-
-    block["squares"] = {group: per_model(values, 2) for group, values in squares.items()}
-    block["private_sum"] = per_model(private_sums(1), 1).sum(0, float)
-    block["private_terms"] = trains[private_rows].sum(0)[split_of_model]
-    return block
-
+        return _add_kinds(values.take(split_of_model, axis=1) * scale**power).astype(np.float32)
 
-def _pack_terms(entries: pa.Table, layout: Layout) -> dict:
-    rows, counts = entries["_row"].to_numpy(), entries["_n"].to_numpy()
-    ids, first, columns = np.unique(entries["_term_id"].to_numpy(), return_index=True, return_inverse=True)
-    membership = np.array([[part in split for split in layout.splits] for part in layout.parts], float)
-    df = as_matrix(entries["_dfs"].take(first), len(layout.parts)) @ membership
-    return {
-        "ids": ids,
-        "df": sparse.compact(df.astype(np.int64)),
-        "by_document": sparse.slabs(rows, columns, counts),
-        "by_term": sparse.slabs(columns, rows, counts),
+    return block | {
+        "scale": scale,
+        "squares": {group: per_model(values, 2) for group, values in squares.items()},
+        "private_sum": per_model(private_sums, 1).sum(0, float),
     }

@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 
 from lexigrade.models.linear import sparse
-from lexigrade.models.linear.design import Layout, term_scale, to_documents
+from lexigrade.models.linear.design import GROUPS, Layout, term_scale, to_documents
 from lexigrade.runtime.blocks import Block, Blocks
 from lexigrade.runtime.randomness import keyed_normal
 
@@ -49,24 +49,21 @@ def with_kernel_features(blocks: Blocks, layout: Layout, gammas: list[float | No
     return blocks.update(lambda block: _map_features(block, groups, seed))
 
 
-def _feature_moments(block: Block, _: None) -> dict:
+def _feature_moments(block: Block) -> dict:
     trains = block["signs"] != 0
-    total, terms = block["private_sum"], block["private_terms"]
-    for name in ("head", "tail"):
-        group = block[name]
-        total = total + (to_documents(block, name, np.float32(1)) * trains).sum(0, float)
-        # Each of a term's df training documents counts for 1/df of it.
-        holders = [(rows, columns, values > 0) for rows, columns, values in group["by_term"]]
-        local_df = sparse.multiply(holders, len(group["ids"]), trains)
-        terms = terms + (local_df / np.maximum(group["df"][:, block["split_of_model"]], 1.0, dtype=float)).sum(0)
-    return {"sum": total, "squares": (sum(block["squares"].values()) * trains).sum(0, float), "terms": terms}
+    repeated = sum(to_documents(block, group, np.float32(1)) for group in GROUPS)
+    return {
+        "sum": (repeated * trains).sum(0, float) + block["private_sum"],
+        "squares": (sum(block["squares"].values()) * trains).sum(0, float),
+        "terms": block["vocabulary_share"],
+    }
 
 
 def _map_features(block: Block, groups: list[dict[float, list[int]]], seed: int) -> Block:
     n, _, n_kinds = block["scale"].shape
     directions = {
         name: keyed_normal(block[name]["ids"], n_kinds * DIRECTIONS, seed).reshape(-1, n_kinds, DIRECTIONS)
-        for name in ("head", "tail")
+        for name in GROUPS
     }
     private_directions = np.random.default_rng([seed, block["number"]]).standard_normal((n, DIRECTIONS))
     for models_by_gamma in groups:

@@ -1,7 +1,7 @@
 """Fitting linear models, and keeping one as a table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from lexigrade.models.linear.design import MIN_HEAD_DF, Layout, pack_documents, shared_terms
+from lexigrade.models.linear.design import Layout, pack_documents, repeated_terms
 from lexigrade.models.linear.kernel import KERNEL_WIDTH, resolve_gammas, with_kernel_features
 from lexigrade.models.linear.losses import Loss
 from lexigrade.models.linear.objective import Objective, head_margins
 from lexigrade.models.linear.solver import solve
 from lexigrade.models.linear.tasks import LinearTask
 from lexigrade.operators.joins import lookup
-from lexigrade.operators.terms import term_counts
+from lexigrade.operators.terms import term_counts, term_occurrences
 from lexigrade.operators.vocabulary import COUNT, TFIDF, idf
-from lexigrade.runtime.blocks import Block, Blocks, as_lists
+from lexigrade.runtime.blocks import Block, Blocks, as_lists, block_count
 from lexigrade.runtime.partitioning import by_document, concurrently
 from lexigrade.runtime.storage import materialize
 from lexigrade.sources.tables import small_table, write_tables
@@ -26,6 +26,12 @@ from lexigrade.sources.tables import small_table, write_tables
 # The head of all models together has at most this many term weights: 8 MB, whatever the size of the corpus.
 HEAD_WEIGHTS = 2**21
 
+# A term that occurs less often than this gains nothing from a place in the head.
+MIN_HEAD_COUNT = 6
+
+# About the least and the most numbers that a task works on for one block.
+SMALLEST_BLOCK, LARGEST_BLOCK = 2**20, 2**26
+
 _TERMS = "term string, idf double, count_weight double, tfidf_weight double"
 _SETTINGS = "intercept double, blocks array<string>, ngrams array<int>"
 
@@ -72,7 +78,7 @@ class LinearFit:
     documents: DataFrame
     key: Sequence[str]
     ngrams: tuple[int, int]
-    shared_terms: DataFrame
+    repeated_terms: DataFrame
     layout: Layout
     blocks: Blocks
     head: dict
@@ -125,7 +131,7 @@ class LinearFit:
         weights = self.head["terms"][:, number].astype(float)
         columns = {f"head_{kind}": weights[:, k] for k, kind in enumerate(self.layout.kinds)}
         head = self.documents.sparkSession.createDataFrame(pa.table({"term_id": np.arange(len(weights)), **columns}))
-        names = self.shared_terms.where(F.col("term_id") < len(weights)).select("term_id", "term")
+        names = self.repeated_terms.where(F.col("term_id") < len(weights)).select("term_id", "term")
         return names.join(head, "term_id")
 
 
@@ -145,22 +151,24 @@ def fit_linear(
     Documents need a unique ``key``, the tasks' label columns and an integer ``part``. Those in parts that a
     task does not train on are scored by it, and affect neither its vocabulary nor its optimum.
     """
-    stored = materialize(documents)
-    counts = term_counts(stored.select(*key, "part", "tokens"), ngrams)
-    layout = Layout(tasks, part_sizes={})
+    spark, stored = documents.sparkSession, materialize(documents)
+    occurrences = term_occurrences(stored.select(*key, "part", "tokens"), ngrams).dropna(subset="term")
     parts, terms = concurrently(
-        documents.sparkSession,
+        spark,
         stored.groupBy("part").agg(F.count("*").alias("documents"), F.sum(F.size("tokens")).alias("tokens")).collect,
-        lambda: shared_terms(counts, layout.parts),
+        lambda: repeated_terms(occurrences, {part for task in tasks for part in task.parts}),
     )
-    channels = len(tasks) * len(layout.kinds)
-    head_size = min(terms.where(F.col("df") >= MIN_HEAD_DF).count(), head_weights // channels)
-    layout = Layout(tasks, {part.part: part.documents for part in parts}, head_size)
+    layout = Layout(tasks, {part.part: part.documents for part in parts})
+    weights_per_term = len(tasks) * len(layout.kinds)
+    head_size = min(terms.where(F.col("cf") >= MIN_HEAD_COUNT).count(), head_weights // weights_per_term)
+    layout = replace(layout, head_size=head_size)
 
     dense_width = KERNEL_WIDTH if any(task.gamma for task in tasks) else 0
-    per_token, per_document = (ngrams[1] - ngrams[0] + 1) * (16 + (channels + dense_width) // 4), len(tasks) * (16 + dense_width)
+    per_token = (ngrams[1] - ngrams[0] + 1) * (16 + (weights_per_term + dense_width) // 4)
+    per_document = len(tasks) * (16 + dense_width)
     size = sum(part.tokens * per_token + part.documents * per_document for part in parts)
-    blocks = pack_documents(stored.drop("tokens"), key, counts, terms, layout, size)
+    count = block_count(spark, size, SMALLEST_BLOCK, LARGEST_BLOCK)
+    blocks = pack_documents(stored.drop("tokens"), key, occurrences, terms, layout, count)
 
     gammas = [None] * len(tasks)
     head = {

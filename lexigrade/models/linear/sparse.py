@@ -1,7 +1,12 @@
-"""The product of a block's sparse counts with a dense matrix, in NumPy alone."""
+"""The product of a block's sparse counts with a dense matrix, in NumPy alone.
+
+A matrix is a list of *slabs*: rows of similar length, zero-padded into a rectangle that one call multiplies.
+"""
 
 import numpy as np
 
+Matrix = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 _ENTRIES_PER_SLAB = 4096
 _LENGTH_STEP = 1.3
 
@@ -11,27 +16,31 @@ def compact(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
-def slabs(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Group rows of similar length into small zero-padded rectangles, each multiplied in one call."""
-    order = np.argsort(rows.astype(np.int64) << 32 | columns)
-    columns, values = compact(columns)[order], compact(values)[order]
-    present, starts, lengths = np.unique(rows[order], return_index=True, return_counts=True)
+def count_pairs(rows: np.ndarray, columns: np.ndarray) -> Matrix:
+    """The matrix that counts how often each pair of a row and a column number occurs."""
+    cells, counts = np.unique(rows.astype(np.int64) << 32 | columns, return_counts=True)
+    columns, counts = compact(cells & 0xFFFFFFFF), compact(counts)
+    present, starts, lengths = np.unique(cells >> 32, return_index=True, return_counts=True)
     widths = np.ceil(_LENGTH_STEP ** np.ceil(np.log(lengths) / np.log(_LENGTH_STEP))).astype(int)
-    result = []
+    slabs = []
     for width in np.unique(widths):
         alike = np.flatnonzero(widths == width)
         height = max(1, _ENTRIES_PER_SLAB // width)
         for chosen in np.split(alike, range(height, len(alike), height)):
             filled = np.arange(width) < lengths[chosen, None]
             entries = np.where(filled, starts[chosen, None] + np.arange(width), 0)
-            result.append((present[chosen].astype(np.int32), columns[entries], values[entries] * filled))
-    return result
+            slabs.append((present[chosen].astype(np.int32), columns[entries], counts[entries] * filled))
+    return slabs
+
+
+def presence(matrix: Matrix) -> Matrix:
+    return [(rows, columns, counts > 0) for rows, columns, counts in matrix]
 
 
-def multiply(matrix: list[tuple[np.ndarray, ...]], n_rows: int, dense: np.ndarray, power: int = 1) -> np.ndarray:
+def multiply(matrix: Matrix, n_rows: int, dense: np.ndarray, power: int = 1) -> np.ndarray:
     """``(matrix ** power) @ dense`` along the first axis of ``dense``. Equal rows give bit-equal results."""
     flat = np.ascontiguousarray(dense, np.float32).reshape(len(dense), int(np.prod(dense.shape[1:])))
     product = np.zeros((n_rows, flat.shape[1]), np.float32)
-    for rows, columns, values in matrix:
-        product[rows] = np.einsum("re,rew->rw", values.astype(np.float32) ** power, flat.take(columns, axis=0))
+    for rows, columns, counts in matrix:
+        product[rows] = np.einsum("re,rew->rw", counts.astype(np.float32) ** power, flat.take(columns, axis=0))
     return product.reshape(n_rows, *dense.shape[1:])

@@ -9,7 +9,7 @@ Features are a term table with a ``weight`` column; without one, every row count
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -125,6 +125,19 @@ class NaiveBayes:
         """The number of training documents per class."""
         return dict(zip(self.classes, self.totals[0].documents))
 
+    def merge_classes(self, rename: Callable[[str], str]) -> "NaiveBayes":
+        """The model that fitting on the renamed labels would have given."""
+        names = [rename(name) for name in self.classes]
+        classes = sorted(set(names))
+        members = [[number for number, name in enumerate(names) if name == merged] for merged in classes]
+
+        def merge(values: Sequence | Column) -> list:
+            return [sum(values[number] for number in numbers) for numbers in members]
+
+        terms = self.terms.withColumn("masses", F.array(*merge(F.col("masses"))).cast("array<double>"))
+        totals = [ClassTotals(merge(each.documents), merge(each.masses), each.n_terms) for each in self.totals]
+        return NaiveBayes(terms, classes, totals, self.fold)
+
     def save(self, path: str) -> None:
         write_tables(self.tables(), path)
 

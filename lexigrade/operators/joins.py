@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField
 # Session settings: the largest table that is broadcast, and the most rows of one key that a task joins.
 BROADCAST_BYTES = "spark.lexigrade.broadcastBytes"
 ROWS_PER_KEY = "spark.lexigrade.rowsPerKey"
-DEFAULT_BROADCAST_BYTES = 16 * 2**20
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 DEFAULT_ROWS_PER_KEY = 100_000
 
 MAX_HOT_KEYS = 100_000

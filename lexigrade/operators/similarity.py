@@ -1,14 +1,14 @@
 """Similar words by the cosine of their vectors. All-zero vectors have no direction and take no part."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigrade.functions.arrays import seeded_uniform
@@ -21,7 +21,7 @@ from lexigrade.runtime.storage import materialize
 MAX_SCANNED_PROBES = 1_000
 
 # The cell centres are broadcast, so their number is capped; beyond it the cells grow and are tiled.
-WORDS_PER_CELL, MAX_CELLS = 256, 16_384
+WORDS_PER_CELL, MAX_CELLS = 256, 4_096
 SAMPLE_PER_CELL = 32
 CALIBRATION_WORDS = 300
 
@@ -53,19 +53,20 @@ def approximate_neighbours(
     Words are filed under their nearest k-means centre and search only the few cells nearest to them. How
     many cells that takes is measured on a sample of words whose true neighbours are found by a scan.
     """
-    words = materialize(_directed(dictionary))
-    total = words.count()
+    words = _directed(dictionary)
+    # Of any number of words with one vector, only the first k + 1 can ever be neighbours.
+    candidates = materialize(top_k(words, "vector", ["id"], k + 1).drop("place"))
+    total = candidates.count()
     n_cells = min(total // words_per_cell, round(4 * math.sqrt(total)), MAX_CELLS)
     if n_cells < 2:
-        queries = filed = words.withColumn("bucket", F.lit(0))
+        queries, filed = (side.withColumn("bucket", F.lit(0)) for side in (words, candidates))
     else:
-        centres = _centres(words.where(seeded_uniform(seed, "id") < SAMPLE_PER_CELL * n_cells / total), n_cells, seed)
-        filed = materialize(words.withColumn("bucket", _nearest_cells(centres, 1)("vector")[0]))
-        sizes = np.zeros(len(centres))
-        for cell, size in filed.groupBy("bucket").count().collect():
-            sizes[cell] = size
-        visits = _nearest_cells(centres, _cells_needed(filed, centres, k, recall, seed), sizes, k + 1)
-        queries = materialize(words.withColumn("cells", visits("vector"))).select("id", "vector", F.explode("cells").alias("bucket"))
+        sample = candidates.where(seeded_uniform(seed, "id") < SAMPLE_PER_CELL * n_cells / total)
+        centres = _centres(sample, n_cells, seed)
+        filed = materialize(candidates.withColumn("bucket", _home_cell(centres)("vector")))
+        cells = _cells_to_visit(centres, _cells_needed(filed, centres, k, recall, seed), _cell_sizes(filed, centres), k + 1)
+        visits = materialize(words.withColumn("cells", cells("vector")))
+        queries = visits.select("id", "vector", F.explode("cells").alias("bucket"))
     return _ranked(_search(queries, filed, k, tile), k).select(F.col("id").alias("word"), "neighbour", "place", "similarity")
 
 
@@ -112,22 +113,36 @@ def _centres(sample: DataFrame, count: int, seed: int) -> np.ndarray:
     return np.array(means.fit(sample.select(array_to_vector("vector").alias("features"))).clusterCenters())
 
 
-def _nearest_cells(centres: np.ndarray, count: int, sizes: np.ndarray | None = None, min_words: int = 0):
-    """A function that lists a vector's ``count`` nearest cells, and further ones until they hold ``min_words``."""
+def _cell_sizes(filed: DataFrame, centres: np.ndarray) -> np.ndarray:
+    sizes = dict(filed.groupBy("bucket").count().collect())
+    return np.array([sizes.get(cell, 0) for cell in range(len(centres))])
+
+
+def _home_cell(centres: np.ndarray) -> Callable[[str], Column]:
+    return _by_closeness(centres, "int", lambda closeness: pa.array(closeness.argmax(axis=1), pa.int32()))
+
 
-    def cells_of(vectors: pa.Array) -> pa.Array:
-        distances = -(_unit(vectors) @ centres.T)
-        if sizes is None:
-            return as_lists(distances.argmin(axis=1).astype(np.int32)[:, None])
-        order = np.argsort(distances, axis=1).astype(np.int32)
-        wanted = (np.arange(len(centres)) < count) | (np.cumsum(sizes[order], axis=1) - sizes[order] < min_words)
+def _cells_to_visit(centres: np.ndarray, count: int, sizes: np.ndarray, min_words: int) -> Callable[[str], Column]:
+    """A vector's ``count`` nearest cells, and further ones until they hold ``min_words``."""
+
+    def choose(closeness: np.ndarray) -> pa.Array:
+        order = np.argsort(-closeness, axis=1).astype(np.int32)
+        words_before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        wanted = (np.arange(len(centres)) < count) | (words_before < min_words)
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(wanted.sum(axis=1))).astype(np.int32), order[wanted])
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        return pa.concat_arrays([cells_of(vectors.slice(start, 256)) for start in range(0, len(vectors), 256)])
+    return _by_closeness(centres, "array<int>", choose)
+
+
+def _by_closeness(centres: np.ndarray, result_type: str, choose: Callable[[np.ndarray], pa.Array]) -> Callable[[str], Column]:
+    """A column function that applies ``choose`` to the vectors' cosines with all centres, a few rows at a time."""
+
+    @F.arrow_udf(result_type)
+    def cells(vectors: pa.Array) -> pa.Array:
+        stretches = (vectors.slice(start, 256) for start in range(0, len(vectors), 256))
+        return pa.concat_arrays([choose(_unit(stretch) @ centres.T) for stretch in stretches])
 
-    return nearest_cells
+    return cells
 
 
 def _cells_needed(filed: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int) -> int:

@@ -8,15 +8,18 @@ any executor can repeat after a loss.
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lexigrade.runtime.partitioning import task_count
 from lexigrade.runtime.storage import materialize, release
 
 Block = dict[str, Any]
@@ -24,6 +27,10 @@ Block = dict[str, Any]
 # No task, and no collect, adds up more partial results than this.
 FAN_IN = 16
 
+# With more blocks than this many per task slot, a task takes several blocks, one after another.
+_MAX_WAVES = 16
+
+# Every row is an envelope: a block's own content, or something that a block or a shard sends to another.
 _ENVELOPE = "address int, sender int, payload binary"
 _OWN = -1
 
@@ -68,10 +75,9 @@ class Blocks:
         """Hash ``rows`` by their unique key into ``count`` blocks; ``build`` gets each one sorted by key."""
         order = [(column, "ascending") for column in key]
 
-        def build_block(group: pa.Table) -> pa.Table:
-            number = group["address"][0].as_py()
+        def build_block(group: pa.Table) -> Iterator[pa.RecordBatch]:
             block = build(group.drop_columns("address").sort_by(order))
-            return _envelopes([(number, _OWN, {**block, "number": number})])
+            yield _envelope(_address(group), _OWN, {**block, "number": _address(group)})
 
         addressed = rows.withColumn("address", F.pmod(F.xxhash64(*key), F.lit(count)).cast("int"))
         return cls(materialize(_deliver(addressed, count, build_block)), count)
@@ -81,7 +87,7 @@ class Blocks:
 
         def change_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _contents(batches):
-                yield from _envelopes([(block["number"], _OWN, change(block))]).to_batches()
+                yield _envelope(block["number"], _OWN, change(block))
 
         return self._supersede(self.table.mapInArrow(change_blocks, _ENVELOPE))
 
@@ -94,100 +100,90 @@ class Blocks:
 
         return self.table.mapInArrow(emit_rows, schema)
 
-    def total(self, measure: Callable[[Block, Any], dict], shared: Any = None) -> dict:
-        """Add up ``measure(block, shared)`` over all blocks, in a tree and in a fixed order.
+    def total(self, measure: Callable[..., dict], *shared: Any) -> dict:
+        """Add up ``measure(block, *shared)`` over all blocks, in a tree and in a fixed order.
 
-        ``shared`` is broadcast. It and the measures must have a size that does not depend on the data.
+        The ``shared`` values are broadcast. They and the measures must be plain Python and NumPy data whose
+        size does not depend on the number of rows.
         """
-        broadcast = self.table.sparkSession.sparkContext.broadcast(shared)
 
         def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _contents(batches):
                 number = block["number"]
-                yield from _envelopes([(number // FAN_IN, number, measure(block, broadcast.value))]).to_batches()
+                yield _envelope(number // FAN_IN, number, measure(block, *broadcast.value))
 
-        def add_group(group: pa.Table) -> pa.Table:
-            number = group["address"][0].as_py()
-            return _envelopes([(number // FAN_IN, number, _add_measures(group))])
+        def add_group(group: pa.Table) -> Iterator[pa.RecordBatch]:
+            number = _address(group)
+            yield _envelope(number // FAN_IN, number, _add_measures(group))
 
-        partial, remaining = self.table.mapInArrow(measure_blocks, _ENVELOPE), self.count
-        while remaining > FAN_IN:
-            remaining = math.ceil(remaining / FAN_IN)
-            partial = _deliver(partial, remaining, add_group)
-        try:
+        with self._broadcast(shared) as broadcast:
+            partial, remaining = self.table.mapInArrow(measure_blocks, _ENVELOPE), self.count
+            while remaining > FAN_IN:
+                remaining = math.ceil(remaining / FAN_IN)
+                partial = _deliver(partial, remaining, add_group)
             return _add_measures(partial.toArrow())
-        finally:
-            broadcast.destroy()
 
     def sum_by_key(
-        self,
-        send: Callable[[Block, Any], tuple[np.ndarray, np.ndarray]],
-        receive: Callable[[Block, np.ndarray, Any], Block],
-        shared: Any = None,
+        self, send: Callable[..., tuple[np.ndarray, np.ndarray]], receive: Callable[..., Block], *shared: Any
     ) -> "Blocks":
         """Sum keyed vectors across blocks and hand every block the sums for its own keys.
 
-        ``send`` gives a block's integer keys and one vector per key; ``receive`` gets the summed vectors in
-        the same order and returns the new block. This is how parameters that grow with the data are kept in
-        step: they are only ever shuffled. A hot key costs one vector per block. The result supersedes this table.
+        ``send(block, *shared)`` gives distinct integer keys and one vector per key. ``receive(block, sums, *shared)``
+        gets the summed vectors in the same order and returns the new block. This is how parameters that grow
+        with the data are kept in step: they are only ever shuffled, and a hot key costs one vector per block.
+        The result supersedes this table.
         """
         count = self.count
-        broadcast = self.table.sparkSession.sparkContext.broadcast(shared)
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _contents(batches):
-                keys, vectors = send(block, broadcast.value)
-                for shard, chosen in _shards(keys, count):
-                    yield from _envelopes([(shard, block["number"], (chosen, keys[chosen], vectors[chosen]))]).to_batches()
+                keys, vectors = send(block, *broadcast.value)
+                for shard, places in _shards(keys, count):
+                    yield _envelope(shard, block["number"], (places, keys[places], vectors[places]))
 
-        def add_shard(group: pa.Table) -> pa.Table:
-            letters = _open(group)
-            distinct = np.unique(np.concatenate([keys for _, keys, _ in letters.values()]))
-            slots = {sender: np.searchsorted(distinct, keys) for sender, (_, keys, _) in letters.items()}
-            sample = next(iter(letters.values()))[2]
-            sums = np.zeros((len(distinct), sample.shape[1]), sample.dtype)
-            for sender, (_, _, vectors) in letters.items():
-                sums[slots[sender]] += vectors
-            shard = group["address"][0].as_py()
-            return _envelopes((sender, shard, (letters[sender][0], sums[slots[sender]])) for sender in letters)
-
-        def absorb(group: pa.Table) -> pa.Table:
+        def absorb(group: pa.Table) -> Iterator[pa.RecordBatch]:
             letters = _open(group)
-            block = letters.pop(_OWN)
-            sums = np.empty((0, 0), np.float32)
+            block, sums = letters.pop(_OWN), np.empty((0, 0), np.int8)
             if letters:
                 places, parts = zip(*letters.values())
                 sums = np.concatenate(parts)[np.argsort(np.concatenate(places))]
-            return _envelopes([(block["number"], _OWN, receive(block, sums, broadcast.value))])
+            yield _envelope(block["number"], _OWN, receive(block, sums, *broadcast.value))
 
-        replies = _deliver(self.table.mapInArrow(post, _ENVELOPE), count, add_shard)
-        try:
+        with self._broadcast(shared) as broadcast:
+            replies = _deliver(self.table.mapInArrow(post, _ENVELOPE), count, _add_shard)
             return self._supersede(_deliver(self.table.unionByName(replies), count, absorb))
+
+    @contextmanager
+    def _broadcast(self, value: Any) -> Iterator[Broadcast]:
+        broadcast = self.table.sparkSession.sparkContext.broadcast(value)
+        try:
+            yield broadcast
         finally:
             broadcast.destroy()
 
-    def release(self) -> None:
-        release(self.table)
-
     def _supersede(self, table: DataFrame) -> "Blocks":
         successor = Blocks(materialize(table), self.count)
-        self.release()
+        release(self.table)
         return successor
 
 
-def _deliver(addressed: DataFrame, count: int, handle: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    return addressed.repartitionById(count, "address").groupBy("address").applyInArrow(handle, _ENVELOPE)
+def _deliver(addressed: DataFrame, count: int, handle: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Bring the rows of each of ``count`` addresses together, spread evenly over the tasks."""
+
+    def handle_group(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(handle(group))
+
+    partitions = min(count, _MAX_WAVES * task_count(addressed.sparkSession))
+    return addressed.repartitionById(partitions, "address").groupBy("address").applyInArrow(handle_group, _ENVELOPE)
 
 
-def _envelopes(letters: Iterable[tuple[int, int, Any]]) -> pa.Table:
-    addresses, senders, contents = zip(*letters)
-    return pa.table(
-        {
-            "address": pa.array(addresses, pa.int32()),
-            "sender": pa.array(senders, pa.int32()),
-            "payload": pa.array([pickle.dumps(content, pickle.HIGHEST_PROTOCOL) for content in contents], pa.binary()),
-        }
-    )
+def _envelope(address: int, sender: int, content: Any) -> pa.RecordBatch:
+    payload = pa.array([pickle.dumps(content, pickle.HIGHEST_PROTOCOL)], pa.binary())
+    return pa.record_batch({"address": np.int32([address]), "sender": np.int32([sender]), "payload": payload})
+
+
+def _address(group: pa.Table) -> int:
+    return group["address"][0].as_py()
 
 
 def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
@@ -210,6 +206,19 @@ def _add_measures(group: pa.Table) -> dict:
     return totals
 
 
+def _add_shard(group: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Sum the vectors of one shard's keys, and answer each sender about the keys that it sent."""
+    letters = _open(group)
+    _, all_keys, all_vectors = zip(*letters.values())
+    distinct = np.unique(np.concatenate(all_keys))
+    slots = [np.searchsorted(distinct, keys) for keys in all_keys]
+    sums = np.zeros_like(all_vectors[0], shape=(len(distinct), all_vectors[0].shape[1]))
+    for own_slots, vectors in zip(slots, all_vectors):
+        sums[own_slots] += vectors
+    for own_slots, (sender, (places, _, _)) in zip(slots, letters.items()):
+        yield _envelope(sender, _address(group), (places, sums[own_slots]))
+
+
 def _shards(keys: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
     """The positions in ``keys`` that belong to each shard, by multiplicative hashing."""
     shard_of = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(count)

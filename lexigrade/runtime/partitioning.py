@@ -16,16 +16,16 @@ def task_count(spark: SparkSession) -> int:
 def by_document(documents: DataFrame, *key: str) -> DataFrame:
     """Partition documents by their unique key while they are still compact text.
 
-    Their terms take ten times the space, and can then be counted and regrouped per document without a
-    shuffle. The number of partitions is fixed because adaptive execution would judge it by the text alone.
+    Their tokens take ten times the space, and can then be regrouped per document without a shuffle. The
+    number of partitions is fixed because adaptive execution would size it by the text alone.
     """
     return documents.repartition(task_count(documents.sparkSession), *key)
 
 
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
-    """Spread an input that has fewer files than the cluster has cores; leave a larger one where it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else by_document(rows, *key)
+    """Spread an input that is read from fewer files than the cluster has cores; leave any other where it is."""
+    n_files = len(rows._jdf.inputFiles())
+    return by_document(rows, *key) if 0 < n_files < rows.sparkSession.sparkContext.defaultParallelism else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

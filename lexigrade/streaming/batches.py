@@ -1,13 +1,17 @@
 """What the streaming jobs share: the file source, the trigger, and appends that can be replayed."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lexigrade.runtime.partitioning import task_count
 from lexigrade.runtime.storage import is_folder, matching_paths
 from lexigrade.sources.tables import SCHEMAS, write_tables
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files, or a single one, under the declared schema of ``table``."""
@@ -30,6 +34,23 @@ def start(
     return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with their state in RocksDB and in one partition per task, unless the session says otherwise.
+
+    A stream keeps both choices for life. It copies the settings when it starts, so they are restored afterwards.
+    """
+    wanted = {"spark.sql.streaming.stateStore.providerClass": _ROCKS_DB, "spark.sql.shuffle.partitions": task_count(spark)}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def append(tables: Mapping[str, DataFrame], output: str, batch_id: int) -> None:
     """Add rows to the named tables. Each batch has its own partition, which a replay overwrites."""
     write_tables({f"{name}/batch={batch_id}": rows for name, rows in tables.items()}, output)

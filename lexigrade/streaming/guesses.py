@@ -30,8 +30,8 @@ def current_table(spark: SparkSession, output: str) -> MergeTable:
 def track_daily_accuracy(log: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep each run's accuracy per task and day, counting every ``guess_id`` once.
 
-    There is no watermark, because a row counts however late it is. The state therefore holds every id seen;
-    for a long-running stream, configure the RocksDB state store so that it lives on disk.
+    There is no watermark, because a row counts however late it is. The state therefore holds every id seen,
+    and is kept on disk.
     """
     daily = (
         log.dropna(subset=["gold", "guess", "scored_at"])
@@ -47,7 +47,8 @@ def track_daily_accuracy(log: DataFrame, output: str, interval: str | None = Non
             # A replayed batch must still be computed, or the stream's own state would not advance.
             changed_days.write.format("noop").mode("append").save()
 
-    return batches.start(daily, handle, output, interval, mode="update")
+    with batches.state_on_disk(log.sparkSession):
+        return batches.start(daily, handle, output, interval, mode="update")
 
 
 def daily_table(spark: SparkSession, output: str) -> MergeTable:

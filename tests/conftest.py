@@ -7,7 +7,9 @@ from lexigrade.runtime.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(min(os.cpu_count(), 8), settings={"spark.log.level": "ERROR"})
+    # As on a cluster, the workers must do without the working directory's copy of the package.
+    settings = {"spark.log.level": "ERROR", "spark.executorEnv.PYTHONSAFEPATH": "1"}
+    session = local_session(8, settings=settings)
     yield session
     session.stop()
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexigrade.models.linear import HINGE, LOGISTIC, SQUARED_HINGE, LinearModel, LinearTask, design, fit_linear
+from lexigrade.models.linear import HINGE, LOGISTIC, SQUARED_HINGE, LinearModel, LinearTask, fit_linear, model
 from lexigrade.sources.tables import small_table
 from tests import brute_force
 from tests.support import LARGE_TABLE_PATHS, session_settings, tuples
@@ -29,7 +29,7 @@ def corpus():
 
 @pytest.fixture(autouse=True)
 def several_blocks(monkeypatch):
-    monkeypatch.setattr(design, "SMALLEST_BLOCK", 10_000)
+    monkeypatch.setattr(model, "SMALLEST_BLOCK", 15_000)
 
 
 def feature_matrix(corpus, task):
