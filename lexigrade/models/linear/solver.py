@@ -36,7 +36,7 @@ def solve(blocks: Blocks, objective: Objective, head: dict, tolerance: float, ma
         # The more documents share each tail term, the shorter the safe steps, and the less a short one proves.
         crowding = np.maximum(totals["crowding"] / np.maximum(totals["documents"], 1), 1)
         if sweep:
-            remaining = totals["movement"] * crowding + totals["creep"] + head_gain
+            remaining = totals["movement"] * crowding + totals["creep"] + head_gain / 4 + search.promise()
             earlier, primal = primal, totals["primal"] + search.penalty()
             if objective.loss.smooth:
                 # Copies with opposite labels keep the duality gap open long after the objective has settled.
@@ -46,12 +46,12 @@ def solve(blocks: Blocks, objective: Objective, head: dict, tolerance: float, ma
             if unsettled <= tolerance:
                 return blocks, search.head()
 
-        start_value, worthwhile = search.value, max(tolerance / 25, min(unsettled, 1) / 50) * size
-        for step in range(MAX_STEPS_PER_SWEEP):
-            trial, promised = search.propose()
-            if step and np.all(promised <= worthwhile):
-                break
+        start_value, worthwhile = search.value, max(tolerance / 4, min(unsettled, 1) / 10) * size
+        for _ in range(MAX_STEPS_PER_SWEEP):
+            trial = search.propose()
             search.consider(trial, blocks.total(objective.evaluate, {**search.head(trial), "sweep": sweep}))
+            if np.all(search.promise() <= worthwhile):
+                break
         head_gain = start_value - search.value
 
         momentum = np.minimum(sweep / (sweep + 3), 1 - 2 / (np.sqrt(2 * crowding) + 1))
@@ -88,11 +88,16 @@ class _HeadSearch:
         self.damping = np.ones((len(self.position), 1), np.float32)
         if self.stretch is None:
             # The objective is never negative, which bounds the first step.
-            steepness = _dot(self.gradient, self.preconditioner * self.gradient)
-            self.stretch = np.minimum(_ratio(self.value[:, None], steepness), 1)
+            self.stretch = np.minimum(_ratio(self.value, 2 * self.promise()), 1)[:, None]
+
+    def promise(self) -> np.ndarray:
+        """What each model would gain if its head weights were independent.
+
+        Unlike the quasi-Newton estimate, this stays high while groups of copies are slowing the search down.
+        """
+        return _dot(self.gradient, self.preconditioner * self.gradient)[:, 0] / 2
 
-    def propose(self) -> tuple[np.ndarray, np.ndarray]:
-        """The next position to try, and the gain that each model expects from a full step."""
+    def propose(self) -> np.ndarray:
         direction, shares = self.gradient.copy(), []
         for moved, turned, weight in reversed(self.history):
             shares.append(weight * _dot(moved, direction))
@@ -100,7 +105,7 @@ class _HeadSearch:
         direction *= self.stretch * self.preconditioner
         for (moved, turned, weight), share in zip(self.history, reversed(shares)):
             direction += (share - weight * _dot(turned, direction)) * moved
-        return self.position - self.damping * direction, _dot(self.gradient, direction)[:, 0] / 2
+        return self.position - self.damping * direction
 
     def consider(self, trial: np.ndarray, totals: dict) -> None:
         """Move the models that improved; the others learn from the trial and take a shorter step next."""
@@ -108,7 +113,8 @@ class _HeadSearch:
         moved, turned = trial - self.position, gradient - self.gradient
         bend = _dot(moved, turned)
         self.history.append((moved, turned, _ratio(1, bend)))
-        self.stretch = np.where(bend > _TINY, _ratio(bend, _dot(turned, self.preconditioner * turned)), self.stretch)
+        lengths = _ratio(_dot(moved, moved / self.preconditioner), _dot(turned, self.preconditioner * turned))
+        self.stretch = np.where(bend > _TINY, np.sqrt(lengths), self.stretch)
         better = value <= self.value
         self.position[better], self.gradient[better] = trial[better], gradient[better]
         self.value, self.damping = np.fmin(value, self.value), np.where(better[:, None], 1, self.damping / 2)
