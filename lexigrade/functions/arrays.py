@@ -27,8 +27,11 @@ def norm(vector: Column) -> Column:
 
 
 def unit_length(vector: Column) -> Column:
-    # The norm is repeated into a list because a lambda would compute it again for every element.
-    return F.zip_with(vector, F.array_repeat(norm(vector), F.size(vector)), lambda value, length: value / length)
+    return _divide(vector, norm(vector))
+
+
+def sum_to_one(vector: Column) -> Column:
+    return _divide(vector, F.aggregate(vector, F.lit(0.0), lambda total, value: total + value))
 
 
 def seeded_uniform(seed: int, *key: Column | str) -> Column:
@@ -38,3 +41,8 @@ def seeded_uniform(seed: int, *key: Column | str) -> Column:
 
 def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
+
+
+def _divide(vector: Column, divisor: Column) -> Column:
+    # The divisor is repeated into a list because a lambda would compute it again for every element.
+    return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda value, by: value / by)

@@ -7,12 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigrade.functions.labels import LOCATION, NON_LOCATION, location_label
+from lexigrade.functions.labels import location_label
 from lexigrade.jobs.reports import Tables, cells_beside_baseline, score_tables
 from lexigrade.models.baseline import stratified_guess
 from lexigrade.models.networks import Examples, Perceptron, TrainedNetwork, train_network
 from lexigrade.operators import metrics
-from lexigrade.operators.classes import class_counts
 from lexigrade.operators.embeddings import Embeddings
 from lexigrade.operators.splits import ordered_split
 from lexigrade.runtime.partitioning import concurrently, use_all_cores
@@ -42,7 +41,8 @@ class EntityData:
         return cls(rows, Examples.pack(rows, "line_id", embeddings.width), embeddings)
 
     def train(self, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = 0) -> TrainedNetwork:
-        return train_network(Perceptron(self.examples.width, len(self.examples.classes)), self.examples, epochs, batch_size, seed)
+        network = Perceptron(self.examples.width, len(self.examples.classes))
+        return train_network(network, self.examples, epochs, batch_size, seed)
 
 
 def run(lines: DataFrame, word_vectors: DataFrame, output: str, two_class: bool = False, seed: int = 0) -> Tables:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from lexigrade.functions.arrays import literal_array
 from lexigrade.functions.labels import GENRES
 from lexigrade.functions.text import whitespace_tokens
-from lexigrade.jobs.reports import Tables, cells_beside_baseline, first_best, mean_accuracies, score_tables, stored_cells
+from lexigrade.jobs.reports import (
+    Tables,
+    cells_beside_baseline,
+    first_best,
+    mean_accuracies,
+    score_tables,
+    stored_cells,
+)
 from lexigrade.models.baseline import stratified_guess
 from lexigrade.models.naive_bayes import EQUAL, FITTED, NaiveBayes, Smoothing, posterior_rows
 from lexigrade.operators import metrics
@@ -65,13 +72,16 @@ def hold_out_predictions(documents: DataFrame, key: str, both_sides: bool = Fals
     return model.predict(features if both_sides else features.where(~trains), [key, "side", "gold"])
 
 
-def cross_validate(documents: DataFrame, key: str, folds: int = 10, smoothing: Smoothing = Smoothing(1.0, EQUAL)) -> DataFrame:
+def cross_validate(
+    documents: DataFrame, key: str, folds: int = 10, smoothing: Smoothing = Smoothing(1.0, EQUAL)
+) -> DataFrame:
     """Per contiguous fold: its accuracy, its model's vocabulary size, and the plain mean over the folds."""
     model, cells = _fold_cells(contiguous_folds(documents, key, folds), key, folds, [smoothing])
     per_fold = metrics.accuracy(cells, ["fold_no"])
     n_terms = F.get(literal_array((totals.n_terms for totals in model.totals), "bigint"), "fold_no")
     mean = per_fold.agg(F.avg("accuracy")).scalar()
-    return per_fold.select("fold_no", "n", "n_correct", n_terms.alias("n_terms"), "accuracy", mean.alias("mean_accuracy"))
+    described = per_fold.withColumns({"n_terms": n_terms, "mean_accuracy": mean})
+    return described.select("fold_no", "n", "n_correct", "n_terms", "accuracy", "mean_accuracy")
 
 
 def grid_search(
@@ -92,7 +102,8 @@ def grid_search(
         (smoothing.alpha, smoothing.prior_kind, mean, number == best, test_accuracy if number == best else None)
         for number, (smoothing, mean) in enumerate(zip(grid, means))
     ]
-    return small_table(spark, rows, "alpha double, prior_kind string, mean_accuracy double, best boolean, test_accuracy double")
+    schema = "alpha double, prior_kind string, mean_accuracy double, best boolean, test_accuracy double"
+    return small_table(spark, rows, schema)
 
 
 def token_features(documents: DataFrame, key: str) -> DataFrame:

@@ -56,6 +56,10 @@ def _sigmoid(value):
     return 0.5 + 0.5 * np.tanh(0.5 * value)
 
 
+def _hinge(margin):
+    return np.maximum(1 - margin, 0)
+
+
 LOGISTIC = Loss(lambda margin: np.logaddexp(0, -margin), _logistic_step, smooth=True, penalised_intercept=True)
-SQUARED_HINGE = Loss(lambda margin: np.maximum(1 - margin, 0) ** 2, _squared_hinge_step, smooth=True, penalised_intercept=True)
-HINGE = Loss(lambda margin: np.maximum(1 - margin, 0), _hinge_step, smooth=False, penalised_intercept=False)
+SQUARED_HINGE = Loss(lambda margin: _hinge(margin) ** 2, _squared_hinge_step, smooth=True, penalised_intercept=True)
+HINGE = Loss(_hinge, _hinge_step, smooth=False, penalised_intercept=False)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -96,36 +96,33 @@ class LinearFit:
 
     def model(self, number: int = 0) -> LinearModel:
         """The weights of one task, by term, for scoring other documents."""
-        task, kinds, key = self.layout.tasks[number], self.layout.kinds, list(self.key)
+        task = self.layout.tasks[number]
         if task.gamma is not None:
             raise ValueError("a kernel model has no weights by term; fit it together with the documents to score")
 
-        def coefficients(block: Block) -> pa.Table:
+        def weight(kind: str, term_scale: Column) -> Column:
+            return F.coalesce(f"head_{kind}", F.col(kind) * term_scale) if kind in task.blocks else F.lit(0.0)
+
+        sums = self._coefficient_sums(number).join(self._head_terms(number), "term", "left")
+        weights = weight(COUNT, F.lit(1)).alias("count_weight"), weight(TFIDF, F.col("idf")).alias("tfidf_weight")
+        intercept = float(self.head["dense"][-1, number])
+        return LinearModel(sums.select("term", "idf", *weights), intercept, task.blocks, self.ngrams)
+
+    def _coefficient_sums(self, number: int) -> DataFrame:
+        """Per training term, its ``idf`` and, for each kind, its counts times its documents' scaled coefficients."""
+        parts, kinds, key = self.layout.tasks[number].parts, self.layout.kinds, list(self.key)
+
+        def scaled_coefficients(block: Block) -> pa.Table:
             values = block["state"]["coefficients"][:, number, None].astype(float) * block["scale"][:, number]
-            return block["documents"].select(key).append_column("coefficients", as_lists(values))
-
-        training = self.documents.where(F.col("part").isin(*task.parts)).select(*key, "tokens")
-        weighted = training.join(self.blocks.rows(coefficients, _with_vector(training.select(*key), "coefficients")), key)
-        by_kind = weighted.select(*key, "tokens", *(F.col("coefficients")[k].alias(kind) for k, kind in enumerate(kinds)))
-        sums = (
-            term_counts(by_document(by_kind, *key).drop(*key), self.ngrams)
-            .where(F.col("term").isNotNull())
-            .groupBy("term")
-            .agg(
-                idf(F.count("*"), self.layout.n_documents(task.parts)).alias("idf"),
-                *(F.sum(F.col(kind) * F.col("n")).alias(kind) for kind in kinds),
-            )
-        )
-
-        def weight(kind: str):
-            if kind not in task.blocks:
-                return F.lit(0.0)
-            return F.coalesce(f"head_{kind}", F.col(kind) * F.col("idf") if kind == TFIDF else F.col(kind))
-
-        terms = sums.join(self._head_terms(number), "term", "left").select(
-            "term", "idf", weight(COUNT).alias("count_weight"), weight(TFIDF).alias("tfidf_weight")
-        )
-        return LinearModel(terms, float(self.head["dense"][-1, number]), task.blocks, self.ngrams)
+            return block["documents"].select(key).append_column("scaled", as_lists(values))
+
+        training = self.documents.where(F.col("part").isin(*parts))
+        coefficients = self.blocks.rows(scaled_coefficients, _with_vector(training.select(*key), "scaled"))
+        per_kind = (F.col("scaled")[place].alias(kind) for place, kind in enumerate(kinds))
+        weighted = by_document(training, *key).join(coefficients.hint("merge"), key).select("tokens", *per_kind)
+        rarity = idf(F.count("*"), self.layout.n_documents(parts)).alias("idf")
+        sums = (F.sum(F.col(kind) * F.col("n")).alias(kind) for kind in kinds)
+        return term_counts(weighted, self.ngrams).dropna(subset="term").groupBy("term").agg(rarity, *sums)
 
     def _head_terms(self, number: int) -> DataFrame:
         weights = self.head["terms"][:, number].astype(float)
@@ -179,7 +176,8 @@ def fit_linear(
         if dense_width:
             gammas = resolve_gammas(blocks, layout)
             blocks = with_kernel_features(blocks, layout, gammas, seed)
-        blocks, head = solve(blocks, Objective(loss, np.array([task.cost for task in tasks])), head, tolerance, max_sweeps)
+        objective = Objective(loss, np.array([task.cost for task in tasks]))
+        blocks, head = solve(blocks, objective, head, tolerance, max_sweeps)
     return LinearFit(stored, key, ngrams, terms, layout, blocks, head, gammas)
 
 

@@ -40,7 +40,8 @@ def solve(blocks: Blocks, objective: Objective, head: dict, tolerance: float, ma
             earlier, primal = primal, totals["primal"] + search.penalty()
             if objective.loss.smooth:
                 # Copies with opposite labels keep the duality gap open long after the objective has settled.
-                remaining = np.maximum(remaining, np.minimum(totals["gap"], np.abs(earlier - primal) * np.sqrt(crowding)))
+                drift = np.abs(earlier - primal) * np.sqrt(crowding)
+                remaining = np.maximum(remaining, np.minimum(totals["gap"], drift))
             unsettled = (remaining / size).max()
             log.info("after sweep %d, %.2g of the objective is unsettled", sweep, unsettled)
             if unsettled <= tolerance:

@@ -13,7 +13,9 @@ from lexigrade.operators.splits import other_folds
 from lexigrade.sources.tables import in_test, in_train
 
 
-def fit_model(documents: DataFrame, key: Sequence[str], task: LinearTask, loss: Loss, ngrams: tuple[int, int]) -> LinearModel:
+def fit_model(
+    documents: DataFrame, key: Sequence[str], task: LinearTask, loss: Loss, ngrams: tuple[int, int]
+) -> LinearModel:
     """Fit one model on all the documents."""
     return fit_linear(documents.withColumn("part", F.lit(0)), key, [replace(task, parts=(0,))], loss, ngrams).model()
 
@@ -43,4 +45,5 @@ def out_of_fold_margins(
     splits = [other_folds(range(folds), held_out) for held_out in range(folds + refit)]
     models = [replace(task, parts=split) for split in splits for task in tasks]
     fit = fit_linear(documents.withColumn("part", F.coalesce("fold_no", F.lit(folds))), key, models, loss, ngrams)
-    return fit.margins().withColumn("margins", F.slice("margins", F.col("part") * len(tasks) + 1, len(tasks))).drop("part")
+    own_fold = F.slice("margins", F.col("part") * len(tasks) + 1, len(tasks))
+    return fit.margins().withColumn("margins", own_fold).drop("part")

@@ -9,14 +9,15 @@ Features are a term table with a ``weight`` column; without one, every row count
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexigrade.functions.arrays import literal_array
-from lexigrade.operators.classes import class_counts, class_name, class_number
+from lexigrade.functions.arrays import first_argmax, literal_array, sum_to_one
+from lexigrade.operators.classes import class_counts, class_name, class_number, per_class
 from lexigrade.operators.joins import lookup
 from lexigrade.runtime.storage import materialize
 from lexigrade.sources.tables import small_table, write_tables
@@ -89,36 +90,25 @@ class NaiveBayes:
         Masses add up, so a fold's model is the total less the fold's own part, and its vocabulary is all
         terms but those that only the fold has.
         """
-        classes = list(class_counts(documents, label))
-        width = len(classes)
-        same_term = Window.partitionBy("term")
-        others = [F.sum(f"mass{number}").over(same_term) - F.col(f"mass{number}") for number in range(width)]
-        terms = materialize(
-            _class_sums(features, label, classes, ["term", fold]).select(
-                "term",
-                fold,
-                "uses",
-                _array("mass{}", width).alias("own"),
-                F.array(*others).cast("array<double>").alias("masses"),
-                (F.count("*").over(same_term) == 1).alias("alone"),
-                (F.min(fold).over(same_term) == F.col(fold)).alias("first"),
-            )
-        )
-        parts = (
-            terms.groupBy(fold)
-            .agg(_array("sum(own[{}])", width).alias("own"), F.count_if("alone").alias("alone"), F.count_if("first").alias("new"))
-            .collect()
-        )
-        sizes = documents.groupBy(fold, label).count().collect()
+        sizes = per_class(documents, label, *(F.count_if(F.col(fold) != held_out) for held_out in range(folds)))
+        classes, same_term = [row[0] for row in sizes], Window.partitionBy("term")
+        own = [f"mass{number}" for number in range(len(classes))]
+        others = F.array(*(F.sum(mass).over(same_term) - F.col(mass) for mass in own)).cast("array<double>")
+        sums = _class_sums(features, label, classes, ["term", fold])
+        terms = materialize(sums.withColumns({"masses": others, "n_folds": F.count("*").over(same_term)}))
+
+        # A term that n folds hold has n rows, so each of them counts for 1/n of the vocabulary.
+        parts = terms.groupBy(fold, "n_folds").agg(F.count("*").alias("rows"), *map(F.sum, own)).collect()
+        n_terms = int(sum(Fraction(part.rows, part.n_folds) for part in parts))
         totals = [
             ClassTotals(
-                [sum(n for part, name, n in sizes if part != held_out and name == wanted) for wanted in classes],
-                [sum(part.own[number] for part in parts if part[fold] != held_out) for number in range(width)],
-                sum(part.new - (part.alone if part[fold] == held_out else 0) for part in parts),
+                [row[1 + held_out] for row in sizes],
+                [sum(part[f"sum({mass})"] for part in parts if part[fold] != held_out) for mass in own],
+                n_terms - sum(part.rows for part in parts if part[fold] == held_out and part.n_folds == 1),
             )
             for held_out in range(folds)
         ]
-        return cls(terms.where(~F.col("alone")).select("term", fold, "masses", "uses"), classes, totals, fold)
+        return cls(terms.where(F.col("n_folds") > 1).select("term", fold, "masses", "uses"), classes, totals, fold)
 
     @property
     def class_sizes(self) -> dict[str, int]:
@@ -166,43 +156,40 @@ class NaiveBayes:
 
     def predict_each(self, features: DataFrame, keep: Sequence[str], candidates: Sequence[Smoothing]) -> DataFrame:
         """Like :meth:`predict`, with one row per document and ``candidate`` number, from a single join."""
-        alphas = sorted({candidate.alpha for candidate in candidates})
+        names = {alpha: f"logs{number}" for number, alpha in enumerate({each.alpha for each in candidates})}
+        logs = (
+            _array(f"coalesce(sum(weight * ln(masses[{{}}] + {alpha}D)), 0)", len(self.classes)).alias(name)
+            for alpha, name in names.items()
+        )
         folds = [self.fold] if self.fold else []
         evidence = (
             lookup(_weighted(features), self.terms, ["term", *folds], demand="uses")
             .groupBy(*dict.fromkeys([*keep, *folds]))
-            .agg(
-                F.sum(F.when(F.col("masses").isNotNull(), F.col("weight")).otherwise(0.0)).alias("known"),
-                *(
-                    _array(f"coalesce(sum(weight * ln(masses[{{}}] + {alpha!r}D)), 0)", len(self.classes)).alias(f"logs{number}")
-                    for number, alpha in enumerate(alphas)
-                ),
-            )
+            .agg(F.sum(F.when(F.col("masses").isNotNull(), F.col("weight")).otherwise(0.0)).alias("known"), *logs)
         )
-        scores = [self._scores(F.col(f"logs{alphas.index(each.alpha)}"), each) for each in candidates]
-        return self._decide(evidence.select(*keep, F.posexplode(F.array(*scores)).alias("candidate", "scores")), keep)
+        scores = F.array(*(self._scores(F.col(names[each.alpha]), each) for each in candidates))
+        return self._decide(evidence.select(*keep, F.posexplode(scores).alias("candidate", "scores")), keep)
 
     def _scores(self, logs: Column, smoothing: Smoothing) -> Column:
-        own_fold = F.col(self.fold) if self.fold else F.lit(0)
-        priors = F.get(literal_array((each.log_priors(smoothing) for each in self.totals), "array<double>"), own_fold)
-        scales = F.get(literal_array((each.log_denominators(smoothing) for each in self.totals), "array<double>"), own_fold)
-        return F.transform(logs, lambda log, number: priors[number] + log - F.col("known") * scales[number])
+        def of_own_fold(per_fold: Iterable[list]) -> Column:
+            return F.get(literal_array(per_fold, "array<double>"), self.fold or 0)
+
+        priors = of_own_fold(totals.log_priors(smoothing) for totals in self.totals)
+        denominators = of_own_fold(totals.log_denominators(smoothing) for totals in self.totals)
+        return F.transform(logs, lambda log, number: priors[number] + log - F.col("known") * denominators[number])
 
     def _decide(self, scored: DataFrame, keep: Sequence[str]) -> DataFrame:
         # Subtracting the top score first keeps the exponentials of very long documents from vanishing.
-        odds = (
-            scored.withColumn("top", F.array_max("scores"))
-            .withColumn("odds", F.transform("scores", lambda score: F.coalesce(F.exp(score - F.col("top")), F.lit(0.0))))
-            .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, share: total + share))
-        )
-        winner = F.array_position(F.transform("scores", lambda score: score >= F.col("top") - TIE), True).cast("int") - 1
-        posteriors = F.transform("odds", lambda share: share / F.col("total"))
-        return odds.select(
+        behind = F.zip_with("scores", F.array_repeat(F.array_max("scores"), len(self.classes)), lambda a, b: a - b)
+        odds = F.transform("behind", lambda gap: F.coalesce(F.exp(gap), F.lit(0.0)))
+        winner = first_argmax(F.transform("behind", lambda gap: gap >= -TIE))
+        decided = scored.withColumn("behind", behind).withColumns({"winner": winner, "shares": sum_to_one(odds)})
+        return decided.select(
             *keep,
             "candidate",
-            class_name(winner, self.classes).alias("predicted"),
-            (F.get("odds", winner) / F.col("total")).alias("probability"),
-            F.map_from_arrays(literal_array(self.classes, "string"), posteriors).alias("posteriors"),
+            class_name(F.col("winner"), self.classes).alias("predicted"),
+            F.get("shares", "winner").alias("probability"),
+            F.map_from_arrays(literal_array(self.classes, "string"), "shares").alias("posteriors"),
         )
 
 

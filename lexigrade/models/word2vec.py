@@ -43,7 +43,8 @@ class Word2Vec:
         for number in range(self.passes):
             blocks = blocks.sum_by_key(self._train, self._adopt, number)
         copies = blocks.rows(self._words, "word string, n bigint, vector array<float>")
-        return copies.groupBy("word").agg(F.sum("n").alias("n"), F.first("vector").cast("array<double>").alias("vector"))
+        vector = F.first("vector").cast("array<double>")
+        return copies.groupBy("word").agg(F.sum("n").alias("n"), vector.alias("vector"))
 
     def _build(self, table: pa.Table) -> Block:
         """A word's ``inputs`` and ``outputs`` rows end in its AdaGrad accumulator. Its hash seeds its start."""
@@ -54,7 +55,14 @@ class Word2Vec:
         vectors = np.zeros((len(hashes), 2, self.width + 1), np.float32)
         vectors[:, 0, :-1] = (keyed_uniform(hashes, self.width, self.seed) - 0.5) / self.width
         sentences = parent_rows(table["tokens"])
-        return {"words": encoded.dictionary, "hashes": hashes, "counts": counts, "tokens": tokens, "sentences": sentences, "vectors": vectors}
+        return {
+            "words": encoded.dictionary,
+            "hashes": hashes,
+            "counts": counts,
+            "tokens": tokens,
+            "sentences": sentences,
+            "vectors": vectors,
+        }
 
     def _train(self, block: Block, pass_number: int) -> tuple[np.ndarray, np.ndarray]:
         """One pass over the block. Returns each word's count and its vectors times that count."""

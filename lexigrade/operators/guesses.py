@@ -52,10 +52,11 @@ def accuracy_by_attribute(guesses: DataFrame, articles: DataFrame, attribute: st
         .agg(F.count("*").alias("n"), F.count_if(F.col("gold") == F.col("guess")).alias("n_correct"))
     )
     values = articles.select("row_id", F.coalesce(attribute, F.lit("")).alias(attribute))
+    accuracy = F.sum("n_correct") / F.sum("n")
     return (
         per_article.join(values, "row_id")
         .groupBy("task", attribute)
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_articles"), (F.sum("n_correct") / F.sum("n")).alias("accuracy"))
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_articles"), accuracy.alias("accuracy"))
     )
 
 

@@ -6,7 +6,7 @@ from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField
 
 # Session settings: the largest table that is broadcast, and the most rows of one key that a task joins.
 BROADCAST_BYTES = "spark.lexigrade.broadcastBytes"
@@ -61,7 +61,7 @@ def lookup(
         marked = side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    one_salt = F.pmod(F.hash(*rows.columns), ways)
+    one_salt = F.pmod(_row_hash(rows), ways).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     return _shuffle_join(salted(rows, one_salt), salted(table, every_salt), keys, how, strategy)
 
@@ -71,11 +71,17 @@ def _shuffle_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str,
     bucket = F.xxhash64(*keys, "_salt")
     # Rows with a null key match nothing, and may be many, so they go anywhere.
     keyless = reduce(or_, (F.col(key).isNull() for key in keys))
-    left = rows.withColumn("_salt", F.when(keyless, F.xxhash64(*rows.columns)).otherwise(bucket))
+    left = rows.withColumn("_salt", F.when(keyless, _row_hash(rows)).otherwise(bucket))
     right = table.withColumn("_salt", bucket).hint(strategy)
     return left.join(right, ["_salt", *keys], how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A repeated task must send every row the same way, so computed doubles, whose last bits vary, are left out."""
+    exact = (field.name for field in rows.schema if isinstance(field.dataType, IntegralType | StringType))
+    return F.xxhash64(F.lit(1), *exact)
+
+
 def _totals(rows: DataFrame, *aggregates: Column) -> list[int]:
     return [value or 0 for value in rows.agg(*aggregates).first()]
 

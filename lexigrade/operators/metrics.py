@@ -18,7 +18,8 @@ SCORES = ("precision_score", "recall_score", "f1")
 
 def confusion_cells(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the predictions that have both labels."""
-    return predictions.dropna(subset=["gold", "predicted"]).groupBy(*by, "gold", "predicted").agg(F.count("*").alias("n"))
+    labelled = predictions.dropna(subset=["gold", "predicted"])
+    return labelled.groupBy(*by, "gold", "predicted").agg(F.count("*").alias("n"))
 
 
 def accuracy(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexigrade.functions.arrays import seeded_uniform
 from lexigrade.operators.bucket_search import DECIMALS, TILE, least_per_row, search_buckets
 from lexigrade.operators.ordering import top_k
-from lexigrade.runtime.blocks import as_lists, as_matrix
+from lexigrade.runtime.blocks import as_matrix
 from lexigrade.runtime.storage import materialize
 
 # Up to this many probes travel with the tasks that scan the dictionary; more are searched in tiles.
@@ -64,10 +64,12 @@ def approximate_neighbours(
         sample = candidates.where(seeded_uniform(seed, "id") < SAMPLE_PER_CELL * n_cells / total)
         centres = _centres(sample, n_cells, seed)
         filed = materialize(candidates.withColumn("bucket", _home_cell(centres)("vector")))
-        cells = _cells_to_visit(centres, _cells_needed(filed, centres, k, recall, seed), _cell_sizes(filed, centres), k + 1)
+        needed = _cells_needed(filed, centres, k, recall, seed)
+        cells = _cells_to_visit(centres, needed, _cell_sizes(filed, centres), k + 1)
         visits = materialize(words.withColumn("cells", cells("vector")))
         queries = visits.select("id", "vector", F.explode("cells").alias("bucket"))
-    return _ranked(_search(queries, filed, k, tile), k).select(F.col("id").alias("word"), "neighbour", "place", "similarity")
+    nearest = _ranked(_search(queries, filed, k, tile), k)
+    return nearest.select(F.col("id").alias("word"), "neighbour", "place", "similarity")
 
 
 def _directed(dictionary: DataFrame) -> DataFrame:
@@ -98,7 +100,11 @@ def _closest(queries: pa.Table, words: pa.Table, k: int) -> pa.Table:
     if cosines.size:
         cosines = np.clip(_unit(queries["vector"]) @ _unit(words["vector"]).T, -1, 1)
     rows, columns = least_per_row(-cosines, k + 1)
-    pairs = {"id": queries["id"].take(rows), "neighbour": words["id"].take(columns), "similarity": cosines[rows, columns]}
+    pairs = {
+        "id": queries["id"].take(rows),
+        "neighbour": words["id"].take(columns),
+        "similarity": cosines[rows, columns],
+    }
     return pa.table(pairs).filter(pc.not_equal(pairs["id"], pairs["neighbour"]))
 
 
@@ -134,7 +140,9 @@ def _cells_to_visit(centres: np.ndarray, count: int, sizes: np.ndarray, min_word
     return _by_closeness(centres, "array<int>", choose)
 
 
-def _by_closeness(centres: np.ndarray, result_type: str, choose: Callable[[np.ndarray], pa.Array]) -> Callable[[str], Column]:
+def _by_closeness(
+    centres: np.ndarray, result_type: str, choose: Callable[[np.ndarray], pa.Array]
+) -> Callable[[str], Column]:
     """A column function that applies ``choose`` to the vectors' cosines with all centres, a few rows at a time."""
 
     @F.arrow_udf(result_type)
@@ -149,7 +157,7 @@ def _cells_needed(filed: DataFrame, centres: np.ndarray, k: int, recall: float,
     """How many cells the sampled words must visit to meet that share of their true neighbours."""
     sample = filed.orderBy(F.xxhash64(F.lit(seed + 1), "id")).limit(CALIBRATION_WORDS).toArrow()
     truth = F.broadcast(_ranked(_scan(filed, sample, k), k))
-    homes = filed.select(F.col("id").alias("neighbour"), "bucket").join(truth, "neighbour").select("id", "bucket").toArrow()
+    homes = filed.select(F.col("id").alias("neighbour"), "bucket").join(truth, "neighbour").toArrow()
     closeness = _unit(sample["vector"]) @ centres.T
     visit_no = np.argsort(np.argsort(-closeness, axis=1), axis=1) + 1
     needed = visit_no[pc.index_in(homes["id"], sample["id"]).to_numpy(), homes["bucket"].to_numpy()]

@@ -54,7 +54,8 @@ def joined_tokens(documents: DataFrame, name: str = "tokens", count: str = "n_to
 
 def token_rows(documents: DataFrame) -> DataFrame:
     """One row per token, as ``word`` at ``token_no``; a document without tokens keeps one row of nulls."""
-    return documents.select(*_other_columns(documents, "tokens"), F.posexplode_outer("tokens").alias("token_no", "word"))
+    words = F.posexplode_outer("tokens").alias("token_no", "word")
+    return documents.select(*_other_columns(documents, "tokens"), words)
 
 
 def in_token_order(value: Column) -> Column:
@@ -114,7 +115,8 @@ def _sizes(ngrams: tuple[int, int]) -> range:
 
 def _with_n_words(rows: DataFrame, sizes: range) -> DataFrame:
     """Name each row's n-gram length. Only the shortest length may stand in for a document without terms."""
-    return rows.where(F.col("term").isNotNull() | (F.col("_extra") == 0)).withColumn("n_words", F.col("_extra") + sizes[0])
+    present = rows.where(F.col("term").isNotNull() | (F.col("_extra") == 0))
+    return present.withColumn("n_words", F.col("_extra") + sizes[0])
 
 
 def _other_columns(documents: DataFrame, column: str) -> list[str]:

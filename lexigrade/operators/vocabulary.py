@@ -71,7 +71,9 @@ class Vocabulary:
         """The rows of a term table whose term is in the vocabulary, with the vocabulary's columns."""
         return lookup(counts, self.terms, "term", "inner", demand="df")
 
-    def tfidf(self, counts: DataFrame, key: str | Sequence[str], smooth: float = 1, keep_unknown: bool = False) -> DataFrame:
+    def tfidf(
+        self, counts: DataFrame, key: str | Sequence[str], smooth: float = 1, keep_unknown: bool = False
+    ) -> DataFrame:
         """Add ``weight``: count times inverse document frequency, at unit length per document.
 
         Unknown terms are dropped. With ``keep_unknown`` their rows stay with a null weight, so that a
@@ -93,7 +95,10 @@ class Vocabulary:
         vectors = lookup(counts, self.terms, "term", demand="df").groupBy(*keep).agg(entries.alias("entries"))
         weights = unit_length(F.col("entries.raw"))
         return vectors.select(
-            *keep, F.col("entries.term_id").alias("term_ids"), F.col("entries.df").alias("dfs"), weights.alias("weights")
+            *keep,
+            F.col("entries.term_id").alias("term_ids"),
+            F.col("entries.df").alias("dfs"),
+            weights.alias("weights"),
         )
 
     def count_and_tfidf(self, counts: DataFrame, key: str) -> DataFrame:

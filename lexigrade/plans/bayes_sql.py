@@ -6,7 +6,8 @@ from lexigrade.plans.inputs_sql import ARTICLE_NGRAMS, REVIEWS, fields, first_th
 # Fits and applies one model per ``trial``. It reads ``examples`` (trial, id, trains, scored, gold), ``counts``
 # (id, term, n) and ``settings`` (alpha, prior_kind), and gives ``posteriors`` and ``winners``.
 _FIT_AND_SCORE = """
-masses AS (SELECT trial, gold AS label, term, sum(n) AS k FROM examples JOIN counts USING (id) WHERE trains GROUP BY ALL),
+masses AS (
+    SELECT trial, gold AS label, term, sum(n) AS k FROM examples JOIN counts USING (id) WHERE trains GROUP BY ALL),
 vocabulary AS (SELECT DISTINCT trial, term FROM masses),
 sizes AS (SELECT trial, count(*) AS n_terms FROM vocabulary GROUP BY ALL),
 classes AS (
@@ -22,7 +23,8 @@ evidence AS (
 scores AS (
     SELECT trial, id, trains, gold, label, alpha, prior_kind,
            ln(if(prior_kind = 'equal', 1 / n_classes, share)) + coalesce(logs, 0) AS score
-    FROM (FROM examples JOIN classes USING (trial), settings WHERE scored) LEFT JOIN evidence USING (trial, id, label, alpha)),
+    FROM (FROM examples JOIN classes USING (trial), settings WHERE scored)
+    LEFT JOIN evidence USING (trial, id, label, alpha)),
 posteriors AS (
     SELECT *, exp(behind) / sum(exp(behind)) OVER (PARTITION BY trial, id, alpha, prior_kind) AS probability
     FROM (SELECT *, score - max(score) OVER (PARTITION BY trial, id, alpha, prior_kind) AS behind FROM scores)),
@@ -40,7 +42,8 @@ _EQUAL_PRIORS = "settings AS (SELECT 1::DOUBLE AS alpha, 'equal' AS prior_kind)"
 def _ordered_examples(rows: str, key: str, gold: str, scored: str = "NOT trains") -> str:
     return f"""examples AS (
     SELECT *, {scored} AS scored
-    FROM (SELECT 0 AS trial, {key} AS id, {first_three_quarters(key)} = 'train' AS trains, {gold} AS gold FROM {rows}))"""
+    FROM (SELECT 0 AS trial, {key} AS id, {first_three_quarters(key)} = 'train' AS trains, {gold} AS gold
+          FROM {rows}))"""
 
 
 HELD_OUT_SENTIMENTS = f"""
@@ -64,7 +67,8 @@ WITH {REVIEW_TERMS}, {_ordered_examples("reviews", "line_id", "genre")}, {FITTED
 
 TOPIC_POSTERIORS = f"""
 WITH {REVIEW_TERMS}, {_ordered_examples("reviews", "line_id", "genre", "true")}, {FITTED_PRIORS}, {NAIVE_BAYES}
-SELECT id AS line_id, label, if(trains, 'train', 'test') AS side, if(probability < 1e-300, 0, probability) AS probability
+SELECT id AS line_id, label, if(trains, 'train', 'test') AS side,
+       if(probability < 1e-300, 0, probability) AS probability
 FROM posteriors"""
 
 HELD_OUT_LANGUAGE_SCORES = f"""
@@ -86,18 +90,21 @@ LEFT JOIN sizes USING (trial)"""
 
 SMOOTHING_ACCURACY = f"""
 WITH {REVIEW_TERMS},
-settings AS (SELECT unnest([0.1, 0.1, 1, 1])::DOUBLE AS alpha, unnest(['equal', 'fitted', 'equal', 'fitted']) AS prior_kind),
+settings AS (
+    SELECT unnest([0.1, 0.1, 1, 1])::DOUBLE AS alpha, unnest(['equal', 'fitted', 'equal', 'fitted']) AS prior_kind),
 examples AS (
     SELECT trial, id, fold NOT IN (trial, 5) AS trains, fold = trial AS scored, gold
     FROM (SELECT *, if(corpus = 'test', 5, ntile(5) OVER (PARTITION BY corpus, gold ORDER BY id) - 1) AS fold
           FROM (SELECT line_id AS id, corpus, {lower("genre")} AS gold FROM reviews)), range(6) trials(trial)),
 {NAIVE_BAYES},
 candidates AS (
-    SELECT alpha, prior_kind, avg(accuracy) FILTER (trial < 5) AS mean_accuracy, max(accuracy) FILTER (trial = 5) AS tested
+    SELECT alpha, prior_kind, avg(accuracy) FILTER (trial < 5) AS mean_accuracy,
+           max(accuracy) FILTER (trial = 5) AS tested
     FROM (SELECT alpha, prior_kind, trial, avg((gold = guess)::INT) AS accuracy FROM winners GROUP BY ALL)
     GROUP BY ALL)
 SELECT * EXCLUDE (tested), if(best, tested, NULL) AS test_accuracy
-FROM (SELECT *, row_number() OVER (ORDER BY round(mean_accuracy, 9) DESC, alpha, prior_kind) = 1 AS best FROM candidates)"""
+FROM (SELECT *, row_number() OVER (ORDER BY round(mean_accuracy, 9) DESC, alpha, prior_kind) = 1 AS best
+      FROM candidates)"""
 
 PAIRED_ARTICLE_LABELS = f"""
 WITH {ARTICLE_NGRAMS}, {FITTED_PRIORS},

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from lexigrade.functions.labels import BIASES, VALID_PAIRS, joint_label
 from lexigrade.operators import metrics
-from lexigrade.operators.guesses import BIAS_TASK, accuracy_by_attribute, aligned_guesses, current_guesses, paired_guesses
+from lexigrade.operators.guesses import (
+    BIAS_TASK,
+    accuracy_by_attribute,
+    aligned_guesses,
+    current_guesses,
+    paired_guesses,
+)
 from lexigrade.plans import inputs
 from lexigrade.sources.tables import read_table
 
@@ -46,7 +52,8 @@ def joint_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
         joint_label(F.col("flag_guess"), F.col("bias_guess")).alias("predicted"),
     )
     report = metrics.classification_report(metrics.confusion_cells(pairs, ["run_id"]), ["run_id"], VALID_PAIRS)
-    return report.withColumn("label", F.when(F.col("row_kind") == "class", F.col("label")).otherwise(F.col("row_kind"))).drop("row_kind")
+    label = F.when(F.col("row_kind") == "class", F.col("label")).otherwise(F.col("row_kind"))
+    return report.withColumn("label", label).drop("row_kind")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +71,15 @@ def confusion_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mistakes that a run made more than twice."""
     cells = _cells(_log(spark, data_dir))
-    return metrics.hide_cells(cells, zeros=True, diagonal=True, threshold=RARE_MISTAKE).withColumnRenamed("predicted", "guess")
+    mistakes = metrics.hide_cells(cells, zeros=True, diagonal=True, threshold=RARE_MISTAKE)
+    return mistakes.withColumnRenamed("predicted", "guess")
 
 
 def majority_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label that most runs guessed for each article and task; the one seen first wins a tie."""
     votes = current_guesses(_log(spark, data_dir), "guess_id", "guess").dropna(subset="guess")
-    return metrics.majority_vote(votes.withColumnRenamed("guess", "label"), ["task", "row_id"], "label", tie_break="guess_id")
+    winners = metrics.majority_vote(votes, ["task", "row_id"], "guess", tie_break="guess_id")
+    return winners.withColumnRenamed("guess", "label")
 
 
 def accuracy_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,8 @@ def frequent_ngrams_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _article_tokens(articles: DataFrame, data_dir: str) -> DataFrame:
-    return article_tokens(articles.select("row_id", "corpus", "text"), read_table(articles.sparkSession, data_dir, "stop_words"))
+    stop_words = read_table(articles.sparkSession, data_dir, "stop_words")
+    return article_tokens(articles.select("row_id", "corpus", "text"), stop_words)
 
 
 def _training_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,12 +33,14 @@ def read_entity_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_compound_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each compound's two words and, for the training corpus, its relation."""
-    return land(parse_compounds(read_table(spark, data_dir, "compound_lines")), scratch_folder(spark, "compounds"), "compounds")
+    parsed = parse_compounds(read_table(spark, data_dir, "compound_lines"))
+    return land(parsed, scratch_folder(spark, "compounds"), "compounds")
 
 
 def read_sentence_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untokenised text of each sentence line, without its running number."""
-    return land(parse_sentences(read_table(spark, data_dir, "sentence_lines")), scratch_folder(spark, "sentences"), "sentences")
+    parsed = parse_sentences(read_table(spark, data_dir, "sentence_lines"))
+    return land(parsed, scratch_folder(spark, "sentences"), "sentences")
 
 
 def read_embeddings_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,8 @@ def read_embeddings_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_article_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the readable article files, with missing cells as nulls."""
     files = use_all_cores(read_table(spark, data_dir, "article_files"), "file_id")
-    return land(article_records(materialize(decode_article_files(files))), scratch_folder(spark, "articles"), "articles")
+    parsed = article_records(materialize(decode_article_files(files)))
+    return land(parsed, scratch_folder(spark, "articles"), "articles")
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,14 @@ def article_bias_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation of both article models; returns the out-of-fold predictions."""
-    return articles.cross_validate(*_article_tables(spark, data_dir), scratch_folder(spark, "article-folds"))["predictions"]
+    output = scratch_folder(spark, "article-folds")
+    return articles.cross_validate(*_article_tables(spark, data_dir), output)["predictions"]
 
 
 def article_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flag model's test predictions with counts alone, and with TF-IDF weights beside them."""
-    return articles.compare_features(*_article_tables(spark, data_dir), scratch_folder(spark, "article-features"))["predictions"]
+    output = scratch_folder(spark, "article-features")
+    return articles.compare_features(*_article_tables(spark, data_dir), output)["predictions"]
 
 
 def logistic_binary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,8 @@ def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_kernel_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean accuracy per cost, gamma and kernel, and the winner's accuracy on a held-out fold."""
-    return review_svm.kernel_search(*_review_tables(spark, data_dir), scratch_folder(spark, "svm-kernels"))["candidates"]
+    output = scratch_folder(spark, "svm-kernels")
+    return review_svm.kernel_search(*_review_tables(spark, data_dir), output)["candidates"]
 
 
 def _article_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:

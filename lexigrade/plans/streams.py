@@ -24,7 +24,8 @@ def stream_review_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "review-scoring")
     training = inputs.reviews(spark, data_dir).where(in_train()).select("line_id", F.col("genre").alias("gold"), "text")
     NaiveBayes.fit(token_features(training, "line_id"), training).save(f"{output}/model")
-    reviews.score_reviews(_stream(spark, data_dir, "review_lines").where(in_test()), f"{output}/model", output).awaitTermination()
+    arriving = _stream(spark, data_dir, "review_lines").where(in_test())
+    reviews.score_reviews(arriving, f"{output}/model", output).awaitTermination()
     return reviews.read_predictions(spark, output)
 
 

@@ -6,7 +6,8 @@ from lexigrade.plans.inputs_sql import CURRENT_GUESSES, REVIEWS
 TEST_TOPICS = f"""
 WITH {REVIEW_TERMS}, {FITTED_PRIORS},
 examples AS (
-    SELECT 0 AS trial, line_id AS id, corpus = 'train' AS trains, corpus = 'test' AS scored, genre AS gold FROM reviews),
+    SELECT 0 AS trial, line_id AS id, corpus = 'train' AS trains, corpus = 'test' AS scored, genre AS gold
+    FROM reviews),
 {NAIVE_BAYES}
 SELECT id AS line_id, guess AS predicted, probability FROM winners"""
 

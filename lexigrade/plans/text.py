@@ -21,8 +21,8 @@ from lexigrade.sources.tables import Parsed, land, read_table, write_table
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews in lower case and without ASCII punctuation. Fields are cut first, so an id of marks shifts nothing."""
     reviews = use_all_cores(inputs.reviews(spark, data_dir), "line_id")
-    labelled = reviews.select("line_id", F.lower("genre").alias("genre"), F.lower("sentiment").alias("sentiment"), "text")
-    return joined_tokens(analyze(labelled, normalized_tokens))
+    labels = (F.lower(label).alias(label) for label in ("genre", "sentiment"))
+    return joined_tokens(analyze(reviews.select("line_id", *labels, "text"), normalized_tokens))
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,19 +59,20 @@ def pos_tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_context_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the context tagger on three quarters of the hand-tagged sentences and tag the rest."""
-    sentences = ordered_split(check_tagged_sentences(read_table(spark, data_dir, "tagged_sentences")).rows, "sentence_id")
-    spread, trains = use_all_cores(sentences, "sentence_id"), F.col("side") == "train"
-    return ContextTagger.fit(spread.where(trains)).tag(spread.where(~trains), "sentence_id").dropna(subset="gold")
+    sentences, _ = check_tagged_sentences(read_table(spark, data_dir, "tagged_sentences"))
+    sides, trains = use_all_cores(ordered_split(sentences, "sentence_id"), "sentence_id"), F.col("side") == "train"
+    return ContextTagger.fit(sides.where(trains)).tag(sides.where(~trains), "sentence_id").dropna(subset="gold")
 
 
 def ngram_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each 1- to 3-gram occurs in each complete article, after the stop list."""
     articles = use_all_cores(inputs.complete_articles(spark, data_dir).select("row_id", "text"), "row_id")
-    return term_counts(article_tokens(articles, read_table(spark, data_dir, "stop_words")), NGRAMS).dropna(subset="term")
+    documents = article_tokens(articles, read_table(spark, data_dir, "stop_words"))
+    return term_counts(documents, NGRAMS).dropna(subset="term")
 
 
 def custom_analyzer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term counts under a caller's own functions: here, ASCII lower-casing with all digits as 0, and no length limit."""
+    """Term counts under a caller's own functions: here ASCII lower case, all digits as 0, and no length limit."""
 
     def fold_case_and_digits(text: Column) -> Column:
         return F.translate(text, ascii_uppercase + digits, ascii_lowercase + "0" * len(digits))

@@ -2,7 +2,14 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from lexigrade.plans.inputs_sql import ARTICLE_NGRAMS, ARTICLE_TOKENS, LEXICON, NORMALIZED_REVIEWS, TAGGED_REVIEWS, lower
+from lexigrade.plans.inputs_sql import (
+    ARTICLE_NGRAMS,
+    ARTICLE_TOKENS,
+    LEXICON,
+    NORMALIZED_REVIEWS,
+    TAGGED_REVIEWS,
+    lower,
+)
 
 NORMALIZED_TEXTS = f"""
 WITH {NORMALIZED_REVIEWS}

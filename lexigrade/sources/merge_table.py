@@ -52,7 +52,8 @@ class MergeTable:
 
     def _live_folders(self) -> dict[int, str]:
         """The newest snapshot and the changes after it, by version."""
-        folders = (marker.removesuffix(f"/{_MARKER}") for marker in matching_paths(self.spark, f"{self.path}/*/{_MARKER}"))
+        markers = matching_paths(self.spark, f"{self.path}/*/{_MARKER}")
+        folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
         committed = {int(folder.rsplit("/", 1)[1].split(".")[0]): folder for folder in folders}
         start = max((version for version, folder in committed.items() if folder.endswith(".snapshot")), default=0)
         return {version: folder for version, folder in committed.items() if version >= start}

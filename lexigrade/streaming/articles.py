@@ -18,7 +18,8 @@ def land_articles(files: DataFrame, output: str, interval: str | None = None) ->
         decoded = materialize(decode_article_files(by_document(batch, "file_id")))
         records, unreadable = article_records(decoded)
         complete = records.where("complete").drop("complete")
-        batches.append({"articles": complete, "quarantine": unreadable, "ledger": file_ledger(decoded)}, output, batch_id)
+        tables = {"articles": complete, "quarantine": unreadable, "ledger": file_ledger(decoded)}
+        batches.append(tables, output, batch_id)
         release(decoded)
 
     return batches.start(files, handle, output, interval)

@@ -40,7 +40,10 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     A stream keeps both choices for life. It copies the settings when it starts, so they are restored afterwards.
     """
-    wanted = {"spark.sql.streaming.stateStore.providerClass": _ROCKS_DB, "spark.sql.shuffle.partitions": task_count(spark)}
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.shuffle.partitions": task_count(spark),
+    }
     unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, wanted[name])

@@ -24,7 +24,10 @@ def track_current_guesses(log: DataFrame, output: str, interval: str | None = No
 
 
 def current_table(spark: SparkSession, output: str) -> MergeTable:
-    return MergeTable(spark, f"{output}/current", _CURRENT, lambda rows: current_guesses(rows, "guess_id", "gold", "guess"))
+    def newest(rows: DataFrame) -> DataFrame:
+        return current_guesses(rows, "guess_id", "gold", "guess")
+
+    return MergeTable(spark, f"{output}/current", _CURRENT, newest)
 
 
 def track_daily_accuracy(log: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -35,7 +38,13 @@ def track_daily_accuracy(log: DataFrame, output: str, interval: str | None = Non
     """
     daily = (
         log.dropna(subset=["gold", "guess", "scored_at"])
-        .select("guess_id", "run_id", "task", F.to_date("scored_at").alias("scored_on"), (F.col("gold") == F.col("guess")).alias("correct"))
+        .select(
+            "guess_id",
+            "run_id",
+            "task",
+            F.to_date("scored_at").alias("scored_on"),
+            (F.col("gold") == F.col("guess")).alias("correct"),
+        )
         .dropDuplicates(["guess_id"])
         .groupBy(*_DAY_KEY)
         .agg(F.count("*").alias("n"), F.count_if("correct").alias("n_correct"))
@@ -52,5 +61,8 @@ def track_daily_accuracy(log: DataFrame, output: str, interval: str | None = Non
 
 
 def daily_table(spark: SparkSession, output: str) -> MergeTable:
-    """A day's count only ever grows, so its row with the greatest count is its current one."""
-    return MergeTable(spark, f"{output}/daily", _DAILY, lambda rows: latest(rows, _DAY_KEY, "n", ["n", "n_correct", "accuracy"]))
+    def newest(rows: DataFrame) -> DataFrame:
+        # A day's count only ever grows, so its row with the greatest count is its current one.
+        return latest(rows, _DAY_KEY, "n", ["n", "n_correct", "accuracy"])
+
+    return MergeTable(spark, f"{output}/daily", _DAILY, newest)

@@ -33,7 +33,9 @@ def read_predictions(spark: SparkSession, output: str) -> DataFrame:
     return batches.read_appended(spark, output, "predictions", _PREDICTIONS)
 
 
-def update_model(lines: DataFrame, output: str, target: str = "sentiment", interval: str | None = None) -> StreamingQuery:
+def update_model(
+    lines: DataFrame, output: str, target: str = "sentiment", interval: str | None = None
+) -> StreamingQuery:
     """Add each batch's token counts per ``target`` label to the stored model. Counts add up, so order is immaterial."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -13,7 +13,11 @@ from tests.support import stored_rows
 
 def reviews(data_dir):
     parsed = ((row, (row["raw_line"] or "").split()) for row in stored_rows(data_dir, "review_lines"))
-    rows = [{**row, "genre": fields[0], "sentiment": fields[1], "tokens": fields[3:]} for row, fields in parsed if len(fields) > 1]
+    rows = [
+        {**row, "genre": fields[0], "sentiment": fields[1], "tokens": fields[3:]}
+        for row, fields in parsed
+        if len(fields) > 1
+    ]
     return sorted(rows, key=lambda row: row["line_id"])
 
 
@@ -23,7 +27,9 @@ def normalized(tokens):
 
 
 def ngram_counts(tokens):
-    return Counter(" ".join(tokens[start : start + size]) for size in (1, 2, 3) for start in range(len(tokens) - size + 1))
+    return Counter(
+        " ".join(tokens[start : start + size]) for size in (1, 2, 3) for start in range(len(tokens) - size + 1)
+    )
 
 
 def articles(data_dir):
@@ -40,7 +46,10 @@ def tagged_pairs(data_dir):
     sentences = sorted(stored_rows(data_dir, "tagged_sentences"), key=lambda row: row["sentence_id"])
     usable = [row for row in sentences if None not in row.values() and len(row["tokens"]) == len(row["tags"])]
     return [
-        (row["sentence_id"], [(place, *pair) for place, pair in enumerate(zip(row["tokens"], row["tags"])) if None not in pair])
+        (
+            row["sentence_id"],
+            [(place, *pair) for place, pair in enumerate(zip(row["tokens"], row["tags"])) if None not in pair],
+        )
         for row in usable
     ]
 
@@ -63,7 +72,11 @@ def contiguous_folds(items, folds):
 
 
 def tfidf(counts, frequencies, n_documents, smooth=1):
-    raw = {term: n * (math.log((n_documents + smooth) / (frequencies[term] + smooth)) + 1) for term, n in counts.items() if term in frequencies}
+    raw = {
+        term: n * (math.log((n_documents + smooth) / (frequencies[term] + smooth)) + 1)
+        for term, n in counts.items()
+        if term in frequencies
+    }
     length = math.hypot(*raw.values())
     return {term: weight / length for term, weight in raw.items()}
 
@@ -162,7 +175,9 @@ def porter(word):
         return word
     word = _longest_rule(word, "sses>ss ies>i ss>ss s", lambda stem, suffix: True)
     before = word
-    word = _longest_rule(word, "eed>ee ed ing", lambda stem, suffix: _measure(stem) > 0 if suffix == "eed" else "v" in _shape(stem))
+    word = _longest_rule(
+        word, "eed>ee ed ing", lambda stem, suffix: _measure(stem) > 0 if suffix == "eed" else "v" in _shape(stem)
+    )
     if word != before and not before.endswith("eed"):
         if word.endswith(("at", "bl", "iz")):
             word += "e"
@@ -177,11 +192,15 @@ def porter(word):
         " ation>ate ator>ate alism>al iveness>ive fulness>ful ousness>ous aliti>al iviti>ive biliti>ble",
         lambda stem, suffix: _measure(stem) > 0,
     )
-    word = _longest_rule(word, "icate>ic ative alize>al iciti>ic ical>ic ful ness", lambda stem, suffix: _measure(stem) > 0)
+    word = _longest_rule(
+        word, "icate>ic ative alize>al iciti>ic ical>ic ful ness", lambda stem, suffix: _measure(stem) > 0
+    )
     word = _longest_rule(
         word,
         "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize",
         lambda stem, suffix: _measure(stem) > 1 and (suffix != "ion" or stem[-1] in "st"),
     )
-    word = _longest_rule(word, "e", lambda stem, suffix: _measure(stem) > 1 or (_measure(stem) == 1 and not _ends_short(stem)))
+    word = _longest_rule(
+        word, "e", lambda stem, suffix: _measure(stem) > 1 or (_measure(stem) == 1 and not _ends_short(stem))
+    )
     return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word

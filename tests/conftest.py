@@ -4,12 +4,19 @@ import pytest
 
 from lexigrade.runtime.session import local_session
 
+SETTINGS = {
+    "spark.log.level": "OFF",
+    # Every task gets a second attempt, and the workers must do without the working directory's copy of the package.
+    "spark.master": "local[8,2]",
+    "spark.executorEnv.PYTHONSAFEPATH": "1",
+    # The tables are so small that the JVM's optimising compiler would cost more than it gains.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # As on a cluster, the workers must do without the working directory's copy of the package.
-    settings = {"spark.log.level": "ERROR", "spark.executorEnv.PYTHONSAFEPATH": "1"}
-    session = local_session(8, settings=settings)
+    session = local_session(8, settings=SETTINGS)
     yield session
     session.stop()
 

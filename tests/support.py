@@ -35,7 +35,8 @@ def run_sql(statement, data_dir):
     with duckdb.connect() as database:
         for name in SCHEMAS:
             if (path := Path(data_dir, f"{name}.parquet")).exists():
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(statement))
 
 
@@ -53,7 +54,11 @@ def assert_same_table(actual, expected):
     """Equal columns and rows, in any row order; doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
-    keys = [field.name for field in actual.schema if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)]
+    keys = [
+        field.name
+        for field in actual.schema
+        if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)
+    ]
     rest = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     actual, expected = (table.sort_by([(name, "ascending") for name in keys + rest]) for table in (actual, expected))
     for name in actual.column_names:

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 from lexigrade.runtime.blocks import FAN_IN, Blocks, block_count
 from lexigrade.runtime.randomness import keyed_normal
@@ -36,6 +37,21 @@ def test_every_block_gets_the_sums_of_its_own_keys(spark):
     assert len(os.listdir(urlparse(shared_folder(spark)).path)) <= stored
 
 
+def test_tasks_that_fail_and_are_repeated_change_no_result(spark):
+    def failing_once(step):
+        def attempt(*arguments):
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost")
+            return step(*arguments)
+
+        return attempt
+
+    send = failing_once(lambda block: (np.array([0]), np.array([[len(block["ids"])]])))
+    receive = failing_once(lambda block, sums: {**block, "share": len(block["ids"]) / sums.item()})
+    totals = packed(spark, 64, 3).sum_by_key(send, receive).total(failing_once(lambda block: {"all": block["share"]}))
+    assert totals == {"all": 1}
+
+
 def test_blocks_stay_bounded_however_large_the_data(spark):
     cores = spark.sparkContext.defaultParallelism
     assert [block_count(spark, size, 10, 1000) for size in (0, 10 * cores, 10**9)] == [1, cores, 10**6]

@@ -25,7 +25,8 @@ def apply(spark):
 
 def test_white_space_is_what_python_splits_at(apply):
     separated = [f"a{chr(code)}b" for code in range(0x3100)]
-    assert apply(text.whitespace_tokens, [*separated, "", " \t ", None]) == [line.split() for line in separated] + [[]] * 3
+    assert apply(text.whitespace_tokens, separated) == [line.split() for line in separated]
+    assert apply(text.whitespace_tokens, ["", " \t ", None]) == [[], [], []]
 
 
 def test_normalising_deletes_ascii_marks_only(apply):
@@ -36,7 +37,9 @@ def test_normalising_deletes_ascii_marks_only(apply):
 
 
 def test_word_tokens_need_two_characters_and_keep_case(apply):
-    assert apply(text.word_tokens, ["The X isn't a_b 42 cafe\u0301 𝒜 𝒜𝒜"]) == [["The", "isn", "a_b", "42", "cafe", "𝒜𝒜"]]
+    assert apply(text.word_tokens, ["The X isn't a_b 42 cafe\u0301 𝒜 𝒜𝒜"]) == [
+        ["The", "isn", "a_b", "42", "cafe", "𝒜𝒜"]
+    ]
 
 
 @pytest.mark.parametrize(
@@ -59,8 +62,8 @@ def test_treebank_tokens_equal_a_left_to_right_scan(apply, sentences):
 
 def test_stems_of_the_published_examples(apply):
     examples = (
-        "caresses>caress ponies>poni cats>cat feed>feed agreed>agre plastered>plaster bled>bled motoring>motor sing>sing"
-        " conflated>conflat sized>size hopping>hop falling>fall hissing>hiss filing>file happy>happi sky>sky"
+        "caresses>caress ponies>poni cats>cat feed>feed agreed>agre plastered>plaster bled>bled motoring>motor"
+        " sing>sing conflated>conflat sized>size hopping>hop falling>fall hissing>hiss filing>file happy>happi sky>sky"
         " relational>relat rational>ration digitizer>digit sensibiliti>sensibl triplicate>triplic adoption>adopt"
         " replacement>replac probate>probat rate>rate cease>ceas controll>control roll>roll generalizations>gener"
         " oscillators>oscil is>is ay>ay"
@@ -72,7 +75,8 @@ def test_stems_of_the_published_examples(apply):
 def test_stems_equal_the_rule_by_rule_algorithm(apply):
     pieces = [*"aeiouyyybllsstwxzé7😀", *STEP_2, *STEP_3, *"eed ed ing ies sses ion ement ment ent ance able ou".split()]
     generator = random.Random(0)
-    words = ["".join(generator.choices(pieces, k=generator.randint(1, 5))) for _ in range(20_000)] + ["ba" * 1500 + "ing"]
+    words = ["".join(generator.choices(pieces, k=generator.randint(1, 5))) for _ in range(20_000)]
+    words.append("ba" * 1500 + "ing")
     assert apply(porter_stem, words) == [brute_force.porter(word) for word in words]
 
 
@@ -89,5 +93,7 @@ def test_one_hot_and_unit_length(apply):
 
 def test_labels(apply):
     assert apply(labels.location_label, ["GPE", "LOC", "gpe"]) == ["LOCATION", "LOCATION", "NON-LOCATION"]
-    paired = apply(lambda flag: labels.joint_label(labels.flag_label(flag), F.lit("left")), [True, False, None], "boolean")
+    paired = apply(
+        lambda flag: labels.joint_label(labels.flag_label(flag), F.lit("left")), [True, False, None], "boolean"
+    )
     assert paired == ["True left", "False left", None]

@@ -23,8 +23,16 @@ def corpus():
     for number in range(150):
         gold = generator.choice("ab")
         ranks = [int(generator.paretovariate(0.35)) for _ in range(generator.randint(1, 25))]
-        rows.append((number, number % 3, gold, [f"{rank}{gold if generator.random() < 0.15 else ''}" for rank in ranks]))
-    return rows + [(150, 0, "a", []), (151, 2, "b", []), (152, 0, "b", rows[0][3]), (153, 0, "a", rows[0][3]), (154, 2, "a", rows[2][3])]
+        rows.append(
+            (number, number % 3, gold, [f"{rank}{gold if generator.random() < 0.15 else ''}" for rank in ranks])
+        )
+    return rows + [
+        (150, 0, "a", []),
+        (151, 2, "b", []),
+        (152, 0, "b", rows[0][3]),
+        (153, 0, "a", rows[0][3]),
+        (154, 2, "a", rows[2][3]),
+    ]
 
 
 @pytest.fixture(autouse=True)
@@ -50,9 +58,13 @@ def newton_margins(corpus, task, loss):
     signed, multipliers = gram[trains] * signs[:, None], np.zeros(len(signs))
     for _ in range(100):
         margins = signed @ multipliers
-        miss = 1 / (1 + np.exp(margins))
-        pull, bend = (miss, miss * (1 - miss)) if loss is LOGISTIC else (2 * np.maximum(1 - margins, 0), 2.0 * (margins < 1))
-        multipliers += np.linalg.solve(np.eye(len(signs)) + task.cost * bend[:, None] * signed, task.cost * pull - multipliers) / 2
+        if loss is LOGISTIC:
+            pull = 1 / (1 + np.exp(margins))
+            bend = pull * (1 - pull)
+        else:
+            pull, bend = 2 * np.maximum(1 - margins, 0), 2.0 * (margins < 1)
+        jacobian = np.eye(len(signs)) + task.cost * bend[:, None] * signed
+        multipliers += np.linalg.solve(jacobian, task.cost * pull - multipliers) / 2
     return gram @ multipliers
 
 
@@ -67,7 +79,8 @@ def pairwise_margins(gram, trains, signs, cost):
         if pull[up] - pull[down] < 1e-4:
             return gram @ coefficients + pull[up]
         wanted = (pull[up] - pull[down]) / max(own[up, up] + own[down, down] - 2 * own[up, down], 1e-9)
-        coefficients[[up, down]] += np.array([1, -1]) * min(wanted, high[up] - coefficients[up], coefficients[down] - low[down])
+        step = min(wanted, high[up] - coefficients[up], coefficients[down] - low[down])
+        coefficients[[up, down]] += step, -step
 
 
 def fitted_margins(fit):
@@ -83,18 +96,37 @@ def test_smooth_losses_reach_the_optimum_of_each_task(spark, corpus, loss, head_
         LinearTask("gold", "a", 1.0, ("tfidf",), parts=(0,)),
     ]
     with session_settings(spark, LARGE_TABLE_PATHS):
-        fit = fit_linear(small_table(spark, corpus, SCHEMA), ["id"], tasks, loss, tolerance=1e-5, head_weights=head_weights)
+        fit = fit_linear(
+            small_table(spark, corpus, SCHEMA), ["id"], tasks, loss, tolerance=1e-5, head_weights=head_weights
+        )
     for task, margins in zip(tasks, fitted_margins(fit), strict=True):
         np.testing.assert_allclose(margins, newton_margins(corpus, task, loss), atol=0.03)
         assert margins[2] == margins[154]
 
 
+def test_groups_of_copies_do_not_end_the_search_early(spark, corpus):
+    generator, task = random.Random(1), LinearTask("gold", "a", parts=(0, 1, 2))
+    copied = [corpus[7]] * 200 + generator.choices(corpus[:20], k=250)
+    copies = [(1000 + number, 0, generator.choice("aab"), row[3]) for number, row in enumerate(copied)]
+    rows = [(*row[:3], list(brute_force.ngram_counts(row[3]).elements())) for row in corpus + copies]
+    fit = fit_linear(small_table(spark, rows, SCHEMA), ["id"], [task], LOGISTIC)
+
+    features, _, signs = feature_matrix(rows, task)
+    best_margins = newton_margins(rows, task, LOGISTIC)
+    best_weights = np.linalg.lstsq(np.column_stack([features, np.ones(len(rows))]), best_margins)[0]
+    weights = np.array([weight for (weight,) in tuples(fit.model().weights(), "weight")])
+    reached = weights @ weights / 2 + LOGISTIC.value(signs * fitted_margins(fit)[0]).sum()
+    assert reached < 1.01 * (best_weights @ best_weights / 2 + LOGISTIC.value(signs * best_margins).sum())
+
+
 def test_hinge_loss_leaves_the_intercept_free(spark, corpus):
     tasks = [LinearTask("gold", "a", cost, BOTH, parts=(0, 1)) for cost in (0.1, 5)]
     fit = fit_linear(small_table(spark, corpus, SCHEMA), ["id"], tasks, HINGE, tolerance=1e-6)
     for task, margins in zip(tasks, fitted_margins(fit), strict=True):
         features, trains, signs = feature_matrix(corpus, task)
-        np.testing.assert_allclose(margins, pairwise_margins(features @ features[trains].T, trains, signs, task.cost), atol=0.03)
+        np.testing.assert_allclose(
+            margins, pairwise_margins(features @ features[trains].T, trains, signs, task.cost), atol=0.03
+        )
 
 
 def test_gaussian_kernel_is_close_to_the_exact_one(spark, corpus):
@@ -112,7 +144,9 @@ def test_gaussian_kernel_is_close_to_the_exact_one(spark, corpus):
 def test_gaussian_kernel_learns_what_no_line_separates(spark):
     cases = [("a", []), ("b", ["x"]), ("b", ["y"]), ("a", ["x", "y"])] * 10
     rows = [(number, 0, *case) for number, case in enumerate(cases)]
-    [margins] = fitted_margins(fit_linear(small_table(spark, rows, SCHEMA), ["id"], [LinearTask("gold", "a", gamma=1.0)], HINGE))
+    [margins] = fitted_margins(
+        fit_linear(small_table(spark, rows, SCHEMA), ["id"], [LinearTask("gold", "a", gamma=1.0)], HINGE)
+    )
     assert [margin > 0 for margin in margins] == [gold == "a" for gold, _ in cases]
 
 
@@ -127,7 +161,9 @@ def test_a_saved_model_scores_like_the_fit(spark, corpus, tmp_path):
 def test_held_out_labels_and_row_order_change_nothing(spark, corpus):
     documents = small_table(spark, corpus, SCHEMA)
     relabelled = documents.withColumn("gold", F.when(F.col("part") == 0, F.col("gold"))).repartition(5)
-    first, second = (fit_linear(rows, ["id"], [LinearTask("gold", "a")], SQUARED_HINGE) for rows in (documents, relabelled))
+    first, second = (
+        fit_linear(rows, ["id"], [LinearTask("gold", "a")], SQUARED_HINGE) for rows in (documents, relabelled)
+    )
     np.testing.assert_array_equal(fitted_margins(first), fitted_margins(second))
 
 
@@ -138,7 +174,12 @@ def test_held_out_labels_and_row_order_change_nothing(spark, corpus):
     ids=["no_documents", "no_training_documents", "one_class"],
 )
 def test_degenerate_corpora(spark, loss, rows, signs):
-    fit = fit_linear(small_table(spark, rows, SCHEMA), ["id"], [LinearTask("gold", "a", blocks=BOTH, gamma="scale" if loss is HINGE else None)], loss)
+    fit = fit_linear(
+        small_table(spark, rows, SCHEMA),
+        ["id"],
+        [LinearTask("gold", "a", blocks=BOTH, gamma="scale" if loss is HINGE else None)],
+        loss,
+    )
     assert np.sign(fitted_margins(fit)).ravel().tolist() == signs
 
 

@@ -59,7 +59,9 @@ def test_confusion_matrix_has_zeros_and_no_share_without_gold(pooled):
     assert tuples(metrics.confusion_matrix(pooled, labels=["b", "c"]), "n") == [(0,), (0,), (0,), (1,)]
 
 
-@pytest.mark.parametrize("options, left", [({}, 16), ({"zeros": True}, 5), ({"diagonal": True}, 12), ({"threshold": 1}, 1)])
+@pytest.mark.parametrize(
+    "options, left", [({}, 16), ({"zeros": True}, 5), ({"diagonal": True}, 12), ({"threshold": 1}, 1)]
+)
 def test_cells_are_hidden_by_separate_options(pooled, options, left):
     assert metrics.hide_cells(metrics.confusion_matrix(pooled), **options).count() == left
 

@@ -24,7 +24,9 @@ def fit(documents):
 
 
 def predictions(model, documents, smoothing=Smoothing()):
-    return tuples(model.predict(term_occurrences(documents), ["id"], smoothing), "id", "predicted", F.round("probability", 9))
+    return tuples(
+        model.predict(term_occurrences(documents), ["id"], smoothing), "id", "predicted", F.round("probability", 9)
+    )
 
 
 @pytest.mark.parametrize(
@@ -47,6 +49,12 @@ def test_held_out_models_equal_separate_fits(documents):
     assert predictions(together, folded, smoothing) == sorted(separate)
 
 
+def test_merged_classes_equal_a_fit_on_merged_labels(documents):
+    merged = fit(documents).merge_classes(lambda label: label.replace("odd", "neg"))
+    refitted = fit(documents.replace("odd", "neg", "gold"))
+    assert predictions(merged, documents) == predictions(refitted, documents)
+
+
 def test_a_very_long_document_still_gets_probabilities(spark, documents):
     scored = fit(documents).predict(term_occurrences(documents_of(spark, ["bad " * 5000])), ["id"])
     assert tuples(posterior_rows(scored, [])) == [("neg", 1), ("odd", 0), ("pos", 0)]
@@ -65,6 +73,8 @@ def test_baseline_draws_follow_the_training_shares(spark):
 
 def test_the_tagger_uses_context_and_spelling(spark):
     sentences = [("the fish swims", "DT NN VBZ"), ("they fish slowly", "PRP VB RB"), ("the boat drifts", "DT NN VBZ")]
-    training = small_table(spark, [map(str.split, pair) for pair in sentences], "tokens array<string>, tags array<string>")
+    training = small_table(
+        spark, [map(str.split, pair) for pair in sentences], "tokens array<string>, tags array<string>"
+    )
     tagged = ContextTagger.fit(training).tag(documents_of(spark, ["they fish oddly", "the fish floats", ""]), "id")
     assert [row[-1] for row in tuples(tagged)] == ["PRP", "VB", "RB", "DT", "NN", "VBZ"]

@@ -19,9 +19,13 @@ def exact_neighbours(spark, documents, n_train, k):
     """What the search finds and what comparing all pairs finds, as lists of neighbour ids per query."""
     df = Counter(term for document in documents[:n_train] for term in document)
     vectors = [brute_force.tfidf(document, df, n_train) for document in documents]
-    rows = [(key, "x", list(vector), [df[term] for term in vector], list(vector.values())) for key, vector in enumerate(vectors)]
+    rows = [
+        (key, "x", list(vector), [df[term] for term in vector], list(vector.values()))
+        for key, vector in enumerate(vectors)
+    ]
     training, queries = (small_table(spark, side, VECTORS) for side in (rows[:n_train], rows[n_train:]))
-    found = tuples(NeighbourSearch(training, queries, "id", k, first_postings=1, tile=(16, 24)).exact(), "id", "place", "neighbour_id")
+    search = NeighbourSearch(training, queries, "id", k, first_postings=1, tile=(16, 24))
+    found = tuples(search.exact(), "id", "place", "neighbour_id")
     matrix = brute_force.dense(vectors, df)
     return [row[2] for row in found], brute_force.nearest(matrix[n_train:], matrix[:n_train], k).ravel().tolist()
 
@@ -29,7 +33,9 @@ def exact_neighbours(spark, documents, n_train, k):
 @pytest.mark.parametrize("n_empty", [0, 2, 12])
 def test_pruning_loses_no_neighbour(spark, n_empty):
     generator = random.Random(n_empty)
-    documents = [Counter(int(generator.paretovariate(0.5)) for _ in range(generator.randint(1, 12))) for _ in range(300)]
+    documents = [
+        Counter(int(generator.paretovariate(0.5)) for _ in range(generator.randint(1, 12))) for _ in range(300)
+    ]
     documents += [documents[0]] * 150 + [Counter()] * n_empty
     generator.shuffle(documents)
     with session_settings(spark, LARGE_TABLE_PATHS if n_empty else {}):
@@ -51,7 +57,9 @@ def words():
 
 
 def dictionary_of(spark, words):
-    return small_table(spark, ((word, vector.tolist()) for word, vector in words.items()), "word string, vector array<double>")
+    return small_table(
+        spark, ((word, vector.tolist()) for word, vector in words.items()), "word string, vector array<double>"
+    )
 
 
 def true_neighbours(words, probe):
@@ -67,7 +75,9 @@ def true_neighbours(words, probe):
 def test_most_similar_words(spark, words, monkeypatch, scan_limit):
     monkeypatch.setattr(similarity, "MAX_SCANNED_PROBES", scan_limit)
     scaled = {word: vector * 10.0 ** (number % 5 * 80 - 160) for number, (word, vector) in enumerate(words.items())}
-    rows = tuples(similarity.most_similar(dictionary_of(spark, scaled).repartition(3), ["w000", "w001", "w007", "absent"]))
+    rows = tuples(
+        similarity.most_similar(dictionary_of(spark, scaled).repartition(3), ["w000", "w001", "w007", "absent"])
+    )
     assert rows == [
         (probe, place, word, pytest.approx(cosine))
         for probe in ("w000", "w007")

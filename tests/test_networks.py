@@ -32,7 +32,9 @@ def test_perceptron_steps_down_the_gradient_of_its_loss():
     before = network.initial_state(0)["weights"].astype(float)
     state = {"weights": before.copy()}
     network.train(state, [batch], 1, None)
-    expected = numeric_gradient(lambda weights: network.losses(network.outputs(weights, batch[0]), batch[1]).mean(), before)
+    expected = numeric_gradient(
+        lambda weights: network.losses(network.outputs(weights, batch[0]), batch[1]).mean(), before
+    )
     np.testing.assert_allclose((before - state["weights"]) / network.rate, expected, atol=1e-7)
 
 

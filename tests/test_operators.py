@@ -28,7 +28,10 @@ def large_table_paths(spark):
 def skewed(spark):
     """A third of the rows have key 0, and a third have none."""
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
-    return spark.range(6000).select("id", key.alias("key")), spark.range(0, 6000, 2).toDF("key").withColumn("value", F.col("key") + 1)
+    return (
+        spark.range(6000).select("id", key.alias("key")),
+        spark.range(0, 6000, 2).toDF("key").withColumn("value", F.col("key") + 1),
+    )
 
 
 def test_a_small_dictionary_is_broadcast(skewed):
@@ -49,11 +52,15 @@ def test_a_large_dictionary_is_joined_without_a_hot_task(skewed, large_table_pat
 def test_positions_within_groups_that_span_partitions(spark, large_table_paths):
     rows = [(number % 3 and number % 5, number * number) for number in range(500)]
     numbered = ordering.with_position(small_table(spark, rows[::-1], "run int, id bigint"), ["id"], within=["run"])
-    assert tuples(numbered) == [(*row, sum(other[0] == row[0] and other < row for other in rows)) for row in sorted(rows)]
+    assert tuples(numbered) == [
+        (*row, sum(other[0] == row[0] and other < row for other in rows)) for row in sorted(rows)
+    ]
 
 
 def test_a_shuffle_depends_on_the_seed_and_not_on_the_partitioning(spark):
-    first, again, other = (tuples(ordering.shuffled(spark.range(0, 99, 1, parts), "id", seed)) for parts, seed in ((1, 0), (7, 0), (1, 1)))
+    first, again, other = (
+        tuples(ordering.shuffled(spark.range(0, 99, 1, parts), "id", seed)) for parts, seed in ((1, 0), (7, 0), (1, 1))
+    )
     assert first == again != other
 
 
@@ -63,12 +70,15 @@ def test_splits_and_folds_of_any_size(spark, large_table_paths, size):
     head, tail = size * 3 // 4, 5 if size > 5 else size - size * 3 // 4
     assert [side for _, side in tuples(splits.ordered_split(rows, "id"))] == ["train"] * head + ["test"] * (size - head)
     assert [side for _, side in tuples(splits.tail_split(rows, "id", 5))] == ["train"] * (size - tail) + ["dev"] * tail
-    assert [fold for _, fold in tuples(splits.contiguous_folds(rows, "id", 10))] == brute_force.contiguous_folds(range(size), 10)
+    folded = tuples(splits.contiguous_folds(rows, "id", 10))
+    assert [fold for _, fold in folded] == brute_force.contiguous_folds(range(size), 10)
 
 
 def test_stratified_folds_cut_each_label_on_its_own(spark, large_table_paths):
     labels = random.Random(0).sample("a" * 23 + "b" * 10 + "c" * 2, 35)
-    folded = tuples(splits.stratified_folds(small_table(spark, enumerate(labels), "id bigint, label string"), "id", "label", 5))
+    folded = tuples(
+        splits.stratified_folds(small_table(spark, enumerate(labels), "id bigint, label string"), "id", "label", 5)
+    )
     for wanted in "abc":
         folds = [fold for _, label, fold in folded if label == wanted]
         assert folds == brute_force.contiguous_folds(folds, 5)
@@ -77,19 +87,32 @@ def test_stratified_folds_cut_each_label_on_its_own(spark, large_table_paths):
 def test_ngrams_are_counted_and_no_document_is_lost(spark):
     texts = ["a b a b a", "a", "", "b c"]
     documents = documents_of(spark, texts)
-    expected = [(key, *entry) for key, text in enumerate(texts) for entry in sorted(brute_force.ngram_counts(text.split()).items())]
+    expected = [
+        (key, *entry)
+        for key, text in enumerate(texts)
+        for entry in sorted(brute_force.ngram_counts(text.split()).items())
+    ]
     counted, listed = terms.term_counts(documents, (1, 3)), terms.term_occurrences(documents, (1, 3))
-    assert tuples(counted.dropna(), "id", "term", "n") == tuples(listed.dropna().groupBy("id", "term").count()) == expected
+    assert tuples(counted.dropna(), "id", "term", "n") == expected
+    assert tuples(listed.dropna().groupBy("id", "term").count()) == expected
     for table in (counted, listed):
         assert tuples(table.where("term IS NULL"), "id") == [(2,)]
-    assert tuples(terms.term_counts(documents, (3, 3)), "id", "term") == [(0, "a b a"), (0, "b a b"), (1, None), (2, None), (3, None)]
+    assert tuples(terms.term_counts(documents, (3, 3)), "id", "term") == [
+        (0, "a b a"),
+        (0, "b a b"),
+        (1, None),
+        (2, None),
+        (3, None),
+    ]
     assert "Exchange" not in physical_plan(counted)
 
 
 def test_a_very_long_document_is_counted_whole(spark):
     tokens = F.transform(F.sequence(F.lit(1), F.lit(200_000)), lambda number: (number % 50_000).cast("string"))
     counts = terms.term_counts(spark.range(1).select("id", tokens.alias("tokens")), (1, 3))
-    assert tuples(counts.groupBy("n_words").agg(F.sum("n"), F.count("*"))) == [(size, 200_001 - size, 50_000) for size in (1, 2, 3)]
+    assert tuples(counts.groupBy("n_words").agg(F.sum("n"), F.count("*"))) == [
+        (size, 200_001 - size, 50_000) for size in (1, 2, 3)
+    ]
 
 
 @pytest.mark.parametrize("inline_limit", [0, 10], ids=["joined", "inline"])
@@ -114,23 +137,36 @@ def test_tfidf_ignores_terms_that_training_lacks(spark, large_table_paths):
     texts = ["good good book", "bad film", "good music", "bad bad lens", "good film", "great book", "book zzz", "zzz"]
     counts = terms.term_counts(documents_of(spark, texts))
     weights = Vocabulary.fit(counts.where("id < 6"), 6).tfidf(counts, "id").where("id IN (0, 6, 7)")
-    assert tuples(weights, "id", "term", F.round("weight", 6)) == [(0, "book", 0.509571), (0, "good", 0.860429), (6, "book", 1)]
+    assert tuples(weights, "id", "term", F.round("weight", 6)) == [
+        (0, "book", 0.509571),
+        (0, "good", 0.860429),
+        (6, "book", 1),
+    ]
 
 
 @pytest.mark.parametrize(
     "pruning, kept",
-    [(Pruning(min_df=0.07), "bcd"), (Pruning(min_df=8), "cd"), (Pruning(max_df=1), "a"), (Pruning(max_df=1.0), "abcd"), (Pruning(2, 50, 1), "b")],
+    [
+        (Pruning(min_df=0.07), "bcd"),
+        (Pruning(min_df=8), "cd"),
+        (Pruning(max_df=1), "a"),
+        (Pruning(max_df=1.0), "abcd"),
+        (Pruning(2, 50, 1), "b"),
+    ],
 )
 @pytest.mark.parametrize("merge_limit", [0, 10], ids=["ranked", "merged"])
 def test_pruning_takes_shares_and_counts(spark, monkeypatch, pruning, kept, merge_limit):
     monkeypatch.setattr(vocabulary, "MAX_MERGED_TERMS", merge_limit)
-    table = small_table(spark, [("a", 1, 99), ("c", 8, 9), ("b", 7, 9), ("d", 100, 100)], "term string, df bigint, cf bigint")
+    table = small_table(
+        spark, [("a", 1, 99), ("c", 8, 9), ("b", 7, 9), ("d", 100, 100)], "term string, df bigint, cf bigint"
+    )
     assert tuples(pruning.apply(table, 100), "term") == list(zip(kept))
 
 
 def test_frequent_terms_stay_exact_when_the_counters_are_crowded(spark):
     generator = random.Random(0)
-    words = [str(int(generator.paretovariate(0.05))) for _ in range(9000)] + [f"rare{number}" for number in range(40_000)]
+    words = [str(int(generator.paretovariate(0.05))) for _ in range(9000)]
+    words += [f"rare{number}" for number in range(40_000)]
     found = tuples(frequent_terms(small_table(spark, zip(words), "term string"), 20, counters_per_term=8))
     counts = Counter(words)
     assert all(counts[term] == n for term, n in found)
@@ -152,7 +188,9 @@ def test_word_vectors_are_concatenated_with_a_fallback(spark, large_table_paths)
     assert tuples(rows) == [("Tea", "Spoon", 1, [1, 0, 0.5, 0.5])] * 200
 
 
-@pytest.mark.parametrize("vectors, message", [([("a", [1.0])], "no entry"), ([("UNK", [1.0]), ("a", [1.0, 2.0])], "one width")])
+@pytest.mark.parametrize(
+    "vectors, message", [([("a", [1.0])], "no entry"), ([("UNK", [1.0]), ("a", [1.0, 2.0])], "one width")]
+)
 def test_unusable_dictionaries_are_refused(spark, vectors, message):
     with pytest.raises(ValueError, match=message):
         Embeddings.validate(small_table(spark, vectors, "word string, vector array<double>"))

@@ -23,7 +23,9 @@ def test_treebank_tokens(run, data_dir):
 
 
 def test_stems(run, data_dir):
-    expected = {row["line_id"]: (" ".join(row["stems"]), len(row["stems"])) for row in brute_force.topic_features(data_dir)[0]}
+    expected = {
+        row["line_id"]: (" ".join(row["stems"]), len(row["stems"])) for row in brute_force.topic_features(data_dir)[0]
+    }
     assert {row["line_id"]: (row["stems"], row["n_stems"]) for row in run(text.stem_tokens, data_dir)} == expected
 
 
@@ -66,7 +68,9 @@ def test_nearest_neighbour_vote(run, data_dir):
     for review, neighbours in zip(test, brute_force.nearest(test_matrix, train_matrix, 8)):
         labels = [train[number]["gold"] for number in neighbours]
         winner = brute_force.commonest(labels)
-        expected.append((review["line_id"], review["gold"], winner, labels.count(winner), train[neighbours[0]]["line_id"]))
+        expected.append(
+            (review["line_id"], review["gold"], winner, labels.count(winner), train[neighbours[0]]["line_id"])
+        )
     assert sorted(tuple(row.values()) for row in run(topics.knn_classify, data_dir)) == expected
 
 
@@ -107,7 +111,10 @@ def test_approximate_similar_words(run, large_dir):
     np.fill_diagonal(cosines, -2)
     tenth = np.partition(cosines, -10)[:, -10]
 
-    rows = sorted(run(embeddings.similar_words_approximate, large_dir), key=lambda row: (row["word"], -round(row["similarity"], 9), row["neighbour"]))
+    rows = sorted(
+        run(embeddings.similar_words_approximate, large_dir),
+        key=lambda row: (row["word"], -round(row["similarity"], 9), row["neighbour"]),
+    )
     assert [row["place"] for row in rows] == list(range(1, 11)) * len(words)
     asking, found = ([place[row[column]] for row in rows] for column in ("word", "neighbour"))
     np.testing.assert_allclose([row["similarity"] for row in rows], cosines[asking, found])
@@ -151,7 +158,15 @@ def _pandas_records(data_dir):
 
 def test_article_records_equal_those_of_pandas(run, data_dir):
     expected = [
-        (file_id, number, row["id"], {"true": True, "false": False}.get((row["hyperp"] or "").lower()), row["bias"], row["text"], None not in row.values())
+        (
+            file_id,
+            number,
+            row["id"],
+            {"true": True, "false": False}.get((row["hyperp"] or "").lower()),
+            row["bias"],
+            row["text"],
+            None not in row.values(),
+        )
         for file_id, frame in sorted(_pandas_records(data_dir).items())
         if frame is not None
         for number, row in enumerate(frame.replace({np.nan: None}).to_dict("records"))
@@ -170,9 +185,15 @@ def test_article_ledger_equals_that_of_pandas(run, data_dir):
 
 
 def test_shuffle_is_a_repeatable_permutation_unrelated_to_input_order(run, data_dir):
-    training = sorted((row for row in brute_force.articles(data_dir) if row["corpus"] == "train"), key=lambda row: row["row_id"])
+    training = sorted(
+        (row for row in brute_force.articles(data_dir) if row["corpus"] == "train"), key=lambda row: row["row_id"]
+    )
     rows = sorted(run(splits.shuffle_rows, data_dir), key=lambda row: row["row_id"])
-    assert all(row[name] == article[name] for row, article in zip(rows, training, strict=True) for name in ("row_id", "hyperp", "bias", "text"))
+    assert all(
+        row[name] == article[name]
+        for row, article in zip(rows, training, strict=True)
+        for name in ("row_id", "hyperp", "bias", "text")
+    )
     positions = np.array([row["pos"] for row in rows])
     assert sorted(positions) == list(range(len(rows)))
     assert abs(np.corrcoef(positions, np.arange(len(rows)))[0, 1]) < 5 / math.sqrt(len(rows))
@@ -182,7 +203,9 @@ def test_shuffle_is_a_repeatable_permutation_unrelated_to_input_order(run, data_
 def _excess_over_optimum(vectors, signs, weights, loss, cost):
     """How far the objective at ``weights`` lies above a minimum found by Newton's method, as a share of it."""
     terms = {term: number for number, term in enumerate(weights)}
-    rows, columns, values = map(np.array, zip(*((row, terms[term], x) for row, vector in enumerate(vectors) for term, x in vector.items())))
+    rows, columns, values = map(
+        np.array, zip(*((row, terms[term], x) for row, vector in enumerate(vectors) for term, x in vector.items()))
+    )
     assert len(set(columns)) == len(terms)
     values = values * np.array(signs)[rows]
 
@@ -228,9 +251,15 @@ def test_squared_hinge_weights_are_within_a_percent_of_the_optimum(run, data_dir
         return slack**2, -2 * slack, 2.0 * (slack > 0)
 
     tags = brute_force.lexicon(brute_force.tagged_pairs(data_dir))
-    training = [row for row in brute_force.reviews(data_dir) if row["corpus"] == "train" and row["sentiment"].lower() in ("pos", "neg")]
+    training = [
+        row
+        for row in brute_force.reviews(data_dir)
+        if row["corpus"] == "train" and row["sentiment"].lower() in ("pos", "neg")
+    ]
     counts = [
-        brute_force.ngram_counts([f"{word}_POS-{tags.get(word, 'NN')}" for word in brute_force.normalized(row["tokens"])])
+        brute_force.ngram_counts(
+            [f"{word}_POS-{tags.get(word, 'NN')}" for word in brute_force.normalized(row["tokens"])]
+        )
         for row in training
     ]
     frequencies = Counter(term for document in counts for term in document)

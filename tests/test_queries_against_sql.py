@@ -1,5 +1,9 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+import random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lexigrade.plans import (
@@ -22,7 +26,8 @@ from lexigrade.plans import (
     text,
     text_sql,
 )
-from tests.support import assert_same_table, run_sql
+from lexigrade.sources.tables import SCHEMAS
+from tests.support import LARGE_TABLE_PATHS, assert_same_table, physical_plan, run_sql, session_settings
 
 STATEMENTS = {
     ingest.read_review_corpus: ingest_sql.PARSED_REVIEWS,
@@ -81,7 +86,43 @@ STATEMENTS = {
     streams.stream_daily_accuracy: streams_sql.DAILY_ACCURACY,
 }
 
+# Plan nodes that would not scale: joins of all pairs, and Python called row by row.
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+NEVER_NULL = {"corpus", "file_name", "word", "vector", "run_id", "row_id", "task", "attempt", "line_id"}
+
+each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.fixture(scope="module")
+def awkward_dir(small_dir, tmp_path_factory):
+    """The smallest tables, spoilt on purpose: a third of the rows are copies of one, and cells go missing."""
+    folder, generator = tmp_path_factory.mktemp("awkward"), random.Random(0)
+    for name in SCHEMAS:
+        table = pq.read_table(f"{small_dir}/{name}.parquet")
+        (key, *others), rows = table.column_names, table.to_pylist()
+        for row in generator.sample(rows, len(rows) // 3):
+            row.update({column: rows[0][column] for column in others if column != "corpus"})
+        for column in (column for column in others if column not in NEVER_NULL):
+            for row in generator.sample(rows, len(rows) // 20):
+                row[column] = None
+        by_key = {row[key]: row for row in rows}
+        rows = [by_key[row[key]] for row in generator.sample(rows, len(rows))]
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(8):
+            pq.write_table(pa.Table.from_pylist(rows[part::8], table.schema), f"{folder}/{name}.parquet/{part}.parquet")
+    return str(folder)
+
+
+@each_query
 def test_query_equals_its_sql(spark, data_dir, query):
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(STATEMENTS[query], data_dir))
+    result = query(spark, data_dir)
+    assert not [node for node in FORBIDDEN if node in physical_plan(result)]
+    assert_same_table(result.toArrow(), run_sql(STATEMENTS[query], data_dir))
+
+
+@pytest.mark.slow
+@each_query
+def test_query_equals_its_sql_on_skewed_tables_without_broadcasts(spark, awkward_dir, query):
+    with session_settings(spark, LARGE_TABLE_PATHS):
+        assert_same_table(query(spark, awkward_dir).toArrow(), run_sql(STATEMENTS[query], awkward_dir))

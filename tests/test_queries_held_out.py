@@ -21,14 +21,19 @@ def _grouped(rows, column):
 
 
 def _sentiment_reviews(data_dir, corpus):
-    return [row for row in brute_force.reviews(data_dir) if row["corpus"] == corpus and row["sentiment"].lower() in ("pos", "neg")]
+    return [
+        row
+        for row in brute_force.reviews(data_dir)
+        if row["corpus"] == corpus and row["sentiment"].lower() in ("pos", "neg")
+    ]
 
 
 def test_baseline_draws_in_training_proportions(run, data_dir):
     corpora = _grouped(brute_force.reviews(data_dir), "corpus")
     rows = run(topics.stratified_baseline, data_dir)
     assert sorted(row["line_id"] for row in rows) == [row["line_id"] for row in corpora["test"]]
-    drawn, trained = Counter(row["predicted"] for row in rows), Counter(row["genre"].lower() for row in corpora["train"])
+    drawn = Counter(row["predicted"] for row in rows)
+    trained = Counter(row["genre"].lower() for row in corpora["train"])
     assert set(drawn) <= set(trained)
     for label, n in trained.items():
         share = n / trained.total()
@@ -48,7 +53,8 @@ def test_tree_leaves_hold_six_reviews_and_their_majority(run, data_dir):
 def test_every_topic_model_beats_the_baseline(run, data_dir):
     models = _grouped(run(topics.review_topic_comparison_job, data_dir), "model")
     test_ids = [row["line_id"] for row in brute_force.reviews(data_dir) if row["corpus"] == "test"]
-    assert {name: sorted(row["line_id"] for row in rows) for name, rows in models.items()} == dict.fromkeys(("baseline", "bayes", "tree", "knn"), test_ids)
+    assert set(models) == {"baseline", "bayes", "tree", "knn"}
+    assert all(sorted(row["line_id"] for row in rows) == test_ids for rows in models.values())
     assert advantage(models.pop("baseline")) < 0.05
     assert all(advantage(rows) > 0.1 for rows in models.values())
 
@@ -58,7 +64,9 @@ def test_context_tagger_beats_the_lexicon(run, data_dir):
     cut = len(sentences) * 3 // 4
     lexicon = brute_force.lexicon(sentences[:cut])
     rows = run(text.train_context_tagger, data_dir)
-    assert sorted(tuple(row.values())[:4] for row in rows) == [(key, *pair) for key, pairs in sentences[cut:] for pair in pairs]
+    assert sorted(tuple(row.values())[:4] for row in rows) == [
+        (key, *pair) for key, pairs in sentences[cut:] for pair in pairs
+    ]
     accuracy = np.mean([row["predicted"] == row["gold"] for row in rows])
     assert accuracy > max(0.9, np.mean([lexicon.get(row["token"].lower(), "NN") == row["gold"] for row in rows]))
 
@@ -98,7 +106,9 @@ def test_one_regression_per_bias(run, data_dir):
 def test_sentiment_svm_job(run, data_dir):
     rows = sorted(run(linear.review_sentiment_svm_job, data_dir), key=lambda row: row["line_id"])
     corpora = _grouped(rows, "corpus")
-    assert [row["fold_no"] for row in corpora["train"]] == brute_force.contiguous_folds(_sentiment_reviews(data_dir, "train"), 10)
+    assert [row["fold_no"] for row in corpora["train"]] == brute_force.contiguous_folds(
+        _sentiment_reviews(data_dir, "train"), 10
+    )
     assert [row["fold_no"] for row in corpora["test"]] == [None] * len(_sentiment_reviews(data_dir, "test"))
     assert all((row["predicted"] == "pos") == (row["margin"] > 0) for row in rows)
     assert all(advantage(side) > 0.2 for side in corpora.values())
@@ -117,30 +127,42 @@ def test_cost_sweep(run, data_dir):
     assert sorted(costs) == [0.1, 0.3, 0.5, 0.8, 1, 3, 5]
     for folds in costs.values():
         assert {row["fold_no"]: row["n"] for row in folds} == sizes
-        assert all(0.7 <= row["mean_accuracy"] == pytest.approx(np.mean([fold["accuracy"] for fold in folds])) for row in folds)
+        assert all(
+            0.7 <= row["mean_accuracy"] == pytest.approx(np.mean([fold["accuracy"] for fold in folds])) for row in folds
+        )
 
 
 def test_cost_search_cross_validates_its_winner(run, data_dir):
     sizes = Counter(brute_force.contiguous_folds(_sentiment_reviews(data_dir, "train"), 10))
     stages = _grouped(run(linear.svm_grid_search, data_dir), "stage")
     searched = _grouped(stages["search"], "c_value")
-    assert {cost: sum(row["n"] for row in folds) for cost, folds in searched.items()} == dict.fromkeys((0.1, 0.5, 1), sizes.total() - sizes[0])
+    assert {cost: sum(row["n"] for row in folds) for cost, folds in searched.items()} == dict.fromkeys(
+        (0.1, 0.5, 1), sizes.total() - sizes[0]
+    )
     winner = max(sorted(searched), key=lambda cost: round(np.mean([row["accuracy"] for row in searched[cost]]), 9))
-    assert {(row["c_value"], row["fold_no"]): row["n"] for row in stages["outer"]} == {(winner, fold): n for fold, n in sizes.items()}
+    assert {(row["c_value"], row["fold_no"]): row["n"] for row in stages["outer"]} == {
+        (winner, fold): n for fold, n in sizes.items()
+    }
     assert all(np.mean([row["accuracy"] for row in rows]) >= 0.7 for rows in stages.values())
 
 
 def test_kernel_search_tests_only_its_winner(run, data_dir):
-    rows = sorted(run(linear.svm_kernel_search, data_dir), key=lambda row: (row["c_value"], row["gamma"] != "scale", row["kernel"]))
+    rows = sorted(
+        run(linear.svm_kernel_search, data_dir),
+        key=lambda row: (row["c_value"], row["gamma"] != "scale", row["kernel"]),
+    )
     best = max(rows, key=lambda row: row["mean_accuracy"])
     assert len(rows) == 8
-    assert [row for row in rows if row["best"]] == [row for row in rows if row["holdout_accuracy"] is not None] == [best]
+    assert [row for row in rows if row["best"]] == [best]
+    assert [row for row in rows if row["holdout_accuracy"] is not None] == [best]
     assert min(best["mean_accuracy"], best["holdout_accuracy"]) >= 0.7
     assert rows[0]["mean_accuracy"] == rows[2]["mean_accuracy"]
 
 
 def _entities(data_dir):
-    lines = sorted((row["line_id"], *(row["raw_line"] or "").split()[:2]) for row in stored_rows(data_dir, "entity_lines"))
+    lines = sorted(
+        (row["line_id"], *(row["raw_line"] or "").split()[:2]) for row in stored_rows(data_dir, "entity_lines")
+    )
     return [line for line in lines if len(line) == 3]
 
 
@@ -151,6 +173,14 @@ def test_entity_types(run, large_dir):
     assert advantage(rows) > 0.3
 
 
+def test_dictionary_words_get_the_types_that_they_have_as_entities(run, large_dir):
+    types = {row["word"]: row["predicted"] for row in run(networks.dictionary_entity_types, large_dir)}
+    assert set(types) == {row["word"] for row in stored_rows(large_dir, "word_vectors")}
+    assert advantage(
+        [{"gold": tag, "predicted": types.get(word.lower())} for _, word, tag in _entities(large_dir)]
+    ) > 0.3
+
+
 def test_entity_locations(run, data_dir):
     rows = run(networks.entity_location_perceptron_job, data_dir)
     assert all((row["predicted"] == "LOCATION") == (row["location_score"] >= row["other_score"]) for row in rows)
@@ -183,9 +213,15 @@ def test_compound_job(run, data_dir):
 
 
 def test_word_vectors_put_words_of_one_class_together(run, large_dir):
-    texts = (row["raw_line"].split("\t")[1] for row in stored_rows(large_dir, "sentence_lines") if "\t" in (row["raw_line"] or ""))
+    texts = (
+        row["raw_line"].split("\t")[1]
+        for row in stored_rows(large_dir, "sentence_lines")
+        if "\t" in (row["raw_line"] or "")
+    )
     rows = run(embeddings.train_word_vectors, large_dir)
-    assert {row["word"]: row["n"] for row in rows} == Counter(token for line in texts for token in brute_force.treebank(line))
+    assert {row["word"]: row["n"] for row in rows} == Counter(
+        token for line in texts for token in brute_force.treebank(line)
+    )
     assert all(len(row["vector"]) == 100 and any(row["vector"]) and np.isfinite(row["vector"]).all() for row in rows)
 
     seen = defaultdict(list)

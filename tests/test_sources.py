@@ -28,7 +28,9 @@ def decoded(spark, payloads):
         (number, "train", f"{number}.xz", lzma.compress(payload.encode()) if isinstance(payload, str) else payload)
         for number, payload in enumerate(payloads)
     ]
-    return decode_article_files(small_table(spark, rows, "file_id bigint, corpus string, file_name string, payload binary"))
+    return decode_article_files(
+        small_table(spark, rows, "file_id bigint, corpus string, file_name string, payload binary")
+    )
 
 
 def test_every_review_line_is_parsed_or_rejected(spark):
@@ -47,13 +49,19 @@ def test_compounds_need_a_label_only_for_training(spark):
     lines = [' "tea\tcup \tUSED FOR\textra', "\ttea\tcup\t", "a\t\tX", "no tabs"]
     train, test = (corpora.parse_compounds(lines_of(spark, lines, corpus)) for corpus in ("train", "test"))
     assert tuples(train.rows, "word1", "word2", "label") == [('"tea', "cup ", "USED FOR"), ("a", "", "X")]
-    assert tuples(test.rows, "word1", "word2", "label") == [('"tea', "cup ", None), ("a", "", None), ("tea", "cup", None)]
+    assert tuples(test.rows, "word1", "word2", "label") == [
+        ('"tea', "cup ", None),
+        ("a", "", None),
+        ("tea", "cup", None),
+    ]
     assert (train.rejected.count(), test.rejected.count()) == (2, 1)
 
 
 def test_tagged_sentences_must_pair_up(spark):
     rows = [(0, ["a"], ["DT"]), (1, [], []), (2, ["a"], []), (3, None, ["DT"])]
-    usable, rejected = corpora.check_tagged_sentences(small_table(spark, rows, "id int, tokens array<string>, tags array<string>"))
+    usable, rejected = corpora.check_tagged_sentences(
+        small_table(spark, rows, "id int, tokens array<string>, tags array<string>")
+    )
     assert tuples(usable, "id") == [(0,), (1,)]
     assert tuples(rejected, "id", "reason") == [(2, "lists of unequal length"), (3, "null list")]
 
@@ -122,7 +130,9 @@ def test_a_fault_anywhere_voids_an_article_file(spark):
 def test_articles_from_a_folder_are_numbered_by_file_name(spark, tmp_path):
     for name in ("b", "a"):
         (tmp_path / f"{name}.tsv.xz").write_bytes(lzma.compress(f"{HEADER}0\t{name}\tTrue\tleft\tt\tx\n1\n".encode()))
-    assert tuples(locations.read_articles(spark, str(tmp_path), "train"), "row_id", "article_id") == [(0, "a"), (1, "b")]
+    assert tuples(
+        locations.read_articles(spark, str(tmp_path), "train"), "row_id", "article_id"
+    ) == [(0, "a"), (1, "b")]
 
 
 def test_vector_files(spark):
@@ -132,7 +142,9 @@ def test_vector_files(spark):
     )
     broken = [None, "", "null", "[1]", '{"a": [1, 2], "b": [1', '{"a": [1, 2]} x', '{"a": [1, 2]},{}', "{'a': [1, 2]}"]
     rows = [(number, "name", payload) for number, payload in enumerate([entries, "{}", *broken])]
-    vectors, rejected = parse_vector_files(small_table(spark, rows, "file_id bigint, file_name string, payload string"), 2)
+    vectors, rejected = parse_vector_files(
+        small_table(spark, rows, "file_id bigint, file_name string, payload string"), 2
+    )
     assert tuples(vectors) == [(0, "A", [3, 4]), (0, "a", [1, 0.25]), (0, "é", [0, 0])]
     invalid = [(0, word) for word in ("flags", "gone", "hole", "huge", "short", "text", "texts")]
     assert tuples(rejected, "file_id", "word") == invalid + [(number + 2, None) for number in range(len(broken))]
@@ -149,13 +161,19 @@ def test_a_faulty_dictionary_file_is_an_error(spark, tmp_path):
 
 def test_deliveries_can_be_repeated_and_reordered(spark, tmp_path):
     table = dictionary_table(spark, str(tmp_path))
-    for delivery in ([("a", [0.0], None), ("b", [0.0], None)], [("a", [2.0], 2)], [("a", [1.0], 1), ("c", [1.0], 1)]) * 2:
+    for delivery in (
+        [("a", [0.0], None), ("b", [0.0], None)],
+        [("a", [2.0], 2)],
+        [("a", [1.0], 1), ("c", [1.0], 1)],
+    ) * 2:
         table.merge(small_table(spark, delivery, table.schema))
     assert tuples(table.read()) == [("a", [2], 2), ("b", [0], None), ("c", [1], 1)]
 
 
 def test_merges_survive_stops_replays_and_snapshots(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), "key string, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2)
+    table = MergeTable(
+        spark, str(tmp_path), "key string, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2
+    )
     one = small_table(spark, [("a", 1)], table.schema)
     assert table.read().isEmpty()
     for version in range(4):
@@ -169,7 +187,9 @@ def test_merges_survive_stops_replays_and_snapshots(spark, tmp_path):
 
 def test_lines_are_written_in_order_and_only_their_run_is_replaced(spark, tmp_path):
     def write(runs, size):
-        rows = spark.range(size).select("id", F.explode(F.lit(runs)).alias("run_id"), F.col("id").cast("string").alias("line"))
+        rows = spark.range(size).select(
+            "id", F.explode(F.lit(runs)).alias("run_id"), F.col("id").cast("string").alias("line")
+        )
         write_lines(rows.repartition(5), "line", ["id"], str(tmp_path), by="run_id")
 
     def stored(run):

@@ -55,13 +55,17 @@ def test_article_stream(spark, data_dir, deliver):
     assert tuples(spark.read.parquet(f"{output}/articles").drop("batch")) == tuples(complete)
     ledger = articles.read_ledger(spark, output)
     assert ledger.count() == len(stored_rows(data_dir, "article_files"))
-    assert tuples(spark.read.parquet(f"{output}/quarantine"), "file_id") == tuples(ledger.where("NOT readable"), "file_id")
+    assert tuples(spark.read.parquet(f"{output}/quarantine"), "file_id") == tuples(
+        ledger.where("NOT readable"), "file_id"
+    )
 
 
 def test_scoring_stream(spark, data_dir, deliver, tmp_path):
     training = inputs.reviews(spark, data_dir).where(in_train()).withColumn("gold", F.col("genre"))
     NaiveBayes.fit(token_features(training, "line_id"), training).save(f"{tmp_path}/model")
-    output = deliver("review_lines", lambda lines, output: reviews.score_reviews(lines.where(in_test()), f"{tmp_path}/model", output))
+    output = deliver(
+        "review_lines", lambda lines, output: reviews.score_reviews(lines.where(in_test()), f"{tmp_path}/model", output)
+    )
     assert_same_table(reviews.read_predictions(spark, output).toArrow(), run_sql(streams_sql.TEST_TOPICS, data_dir))
 
 
