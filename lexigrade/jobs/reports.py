@@ -1,4 +1,4 @@
-"""The evaluation tables that jobs write, and choosing among candidates."""
+"""The evaluation tables that jobs write."""
 
 from collections.abc import Sequence
 
@@ -26,16 +26,3 @@ def score_tables(cells: DataFrame, by: Sequence[str] = (), confusion: bool = Fal
     """``accuracy`` with the F1 averages, the per-class ``report``, and on request the ``confusion`` matrix."""
     tables = {"accuracy": metrics.f1_averages(cells, by), "report": metrics.classification_report(cells, by)}
     return {**tables, "confusion": metrics.confusion_matrix(cells, by)} if confusion else tables
-
-
-def mean_accuracies(cells: DataFrame, count: int) -> list[float]:
-    """The plain mean of the fold accuracies of each ``candidate``, numbered from 0."""
-    means = dict(metrics.accuracy(cells, ["candidate", "fold_no"]).groupBy("candidate").avg("accuracy").collect())
-    if not means:
-        raise ValueError("there are too few rows to cross-validate")
-    return [means[candidate] for candidate in range(count)]
-
-
-def first_best(scores: Sequence[float]) -> int:
-    """The position of the first greatest score, compared to nine decimals."""
-    return max(range(len(scores)), key=lambda position: round(scores[position], 9))

@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 from lexigrade.functions.arrays import literal_array
 from lexigrade.functions.labels import GENRES
 from lexigrade.functions.text import whitespace_tokens
-from lexigrade.jobs.reports import (
-    Tables,
-    cells_beside_baseline,
-    first_best,
-    mean_accuracies,
-    score_tables,
-    stored_cells,
-)
+from lexigrade.jobs.reports import Tables, cells_beside_baseline, score_tables, stored_cells
 from lexigrade.models.baseline import stratified_guess
 from lexigrade.models.naive_bayes import EQUAL, FITTED, NaiveBayes, Smoothing, posterior_rows
 from lexigrade.operators import metrics
+from lexigrade.operators.selection import first_best, mean_accuracies
 from lexigrade.operators.splits import contiguous_folds, ordered_split, stratified_folds
 from lexigrade.operators.terms import analyze, term_counts, term_occurrences
 from lexigrade.operators.vocabulary import Vocabulary

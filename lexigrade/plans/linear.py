@@ -7,7 +7,7 @@ from lexigrade.jobs.recipes import NGRAMS
 from lexigrade.models.linear import LOGISTIC, SQUARED_HINGE, LinearModel, fit_model
 from lexigrade.plans import inputs
 from lexigrade.runtime.storage import scratch_folder
-from lexigrade.sources.tables import in_train
+from lexigrade.sources.tables import in_train, read_table
 
 
 def article_bias_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,11 @@ def review_sentiment_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_svm.run(*_review_tables(spark, data_dir), scratch_folder(spark, "review-svm"))["predictions"]
 
 
+def cross_validate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fold accuracies of random guessing: the floor for the sentiment models."""
+    return review_svm.baseline_folds(read_table(spark, data_dir, "review_lines"))
+
+
 def svm_squared_hinge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the squared-hinge sentiment model; returns its weights."""
     lines, sentences = _review_tables(spark, data_dir)

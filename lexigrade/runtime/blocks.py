@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexigrade.runtime.partitioning import task_count
-from lexigrade.runtime.storage import materialize, release
+from lexigrade.runtime.storage import Checkpoint
 
 Block = dict[str, Any]
 
@@ -67,7 +67,7 @@ def parent_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 class Blocks:
     """A checkpointed table with one row per block."""
 
-    table: DataFrame
+    stored: Checkpoint
     count: int
 
     @classmethod
@@ -80,7 +80,11 @@ class Blocks:
             yield _envelope(_address(group), _OWN, {**block, "number": _address(group)})
 
         addressed = rows.withColumn("address", F.pmod(F.xxhash64(*key), F.lit(count)).cast("int"))
-        return cls(materialize(_deliver(addressed, count, build_block)), count)
+        return cls(Checkpoint(_deliver(addressed, count, build_block)), count)
+
+    @property
+    def table(self) -> DataFrame:
+        return self.stored.rows
 
     def update(self, change: Callable[[Block], Block]) -> "Blocks":
         """Change every block on its own. The result supersedes this table."""
@@ -162,8 +166,8 @@ class Blocks:
             broadcast.destroy()
 
     def _supersede(self, table: DataFrame) -> "Blocks":
-        successor = Blocks(materialize(table), self.count)
-        release(self.table)
+        successor = Blocks(Checkpoint(table), self.count)
+        self.stored.delete()
         return successor
 
 

@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_CONCURRENT_ACTIONS = 12
+
 
 def task_count(spark: SparkSession) -> int:
     """At least one task per core, and more if the session asks for more shuffle partitions."""
@@ -30,6 +32,6 @@ def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

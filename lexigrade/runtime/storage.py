@@ -32,11 +32,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
-def release(materialized: DataFrame) -> None:
-    """Delete the checkpoint that :func:`materialize` wrote for a result that has been superseded."""
-    location = materialized._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    file_system, path = _resolve(materialized.sparkSession, location)
-    file_system.delete(path, True)
+class Checkpoint:
+    """Materialised ``rows`` for loops and streams, which would fill the storage if they kept every step."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = materialize(rows)
+        self._location = self.rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+
+    def delete(self) -> None:
+        """Remove the files that this object wrote."""
+        file_system, path = _resolve(self.rows.sparkSession, self._location)
+        file_system.delete(path, True)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lexigrade.runtime.partitioning import by_document
-from lexigrade.runtime.storage import materialize, release
+from lexigrade.runtime.storage import Checkpoint
 from lexigrade.sources.articles import article_records, decode_article_files, file_ledger
 from lexigrade.streaming import batches
 
@@ -15,12 +15,12 @@ def land_articles(files: DataFrame, output: str, interval: str | None = None) ->
     """Append complete records to ``articles``, unreadable files to ``quarantine``, and every file to ``ledger``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = materialize(decode_article_files(by_document(batch, "file_id")))
-        records, unreadable = article_records(decoded)
+        decoded = Checkpoint(decode_article_files(by_document(batch, "file_id")))
+        records, unreadable = article_records(decoded.rows)
         complete = records.where("complete").drop("complete")
-        tables = {"articles": complete, "quarantine": unreadable, "ledger": file_ledger(decoded)}
+        tables = {"articles": complete, "quarantine": unreadable, "ledger": file_ledger(decoded.rows)}
         batches.append(tables, output, batch_id)
-        release(decoded)
+        decoded.delete()
 
     return batches.start(files, handle, output, interval)
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lexigrade.operators import metrics
+from lexigrade.operators import metrics, selection
 from lexigrade.sources.tables import small_table
 from tests.support import tuples
 
@@ -69,3 +69,14 @@ def test_cells_are_hidden_by_separate_options(pooled, options, left):
 def test_the_first_seen_label_wins_a_tied_vote(spark):
     votes = small_table(spark, enumerate("czaaz"), "id int, label string")
     assert tuples(metrics.majority_vote(votes, [], "label", "id")) == [("z", 2, 5)]
+
+
+def test_any_classifier_is_cross_validated_without_seeing_its_fold(spark):
+    folded = small_table(spark, zip("aabb", [0, 0, 1, 2]), "gold string, fold_no int")
+
+    def always(choose):
+        return lambda train, test: test.withColumn("predicted", F.lit(train.agg(choose("gold")).first()[0]))
+
+    means = selection.mean_accuracies(selection.out_of_fold_cells(folded, 3, [always(F.min), *[always(F.max)] * 2]), 3)
+    assert means == [0, 2 / 3, 2 / 3]
+    assert selection.first_best(means) == 1

@@ -121,6 +121,13 @@ def test_hinge_loss_models(run, data_dir, query, margin):
     assert advantage(rows) > margin
 
 
+def test_random_guesses_get_about_half_of_each_fold_right(run, data_dir):
+    rows = run(linear.cross_validate_baseline, data_dir)
+    sizes = Counter(brute_force.contiguous_folds(_sentiment_reviews(data_dir, "train"), 10))
+    assert {row["fold_no"]: row["n"] for row in rows} == sizes
+    assert np.mean([row["accuracy"] for row in rows]) == pytest.approx(0.5, abs=0.06)
+
+
 def test_cost_sweep(run, data_dir):
     sizes = Counter(brute_force.contiguous_folds(_sentiment_reviews(data_dir, "train"), 10))
     costs = _grouped(run(linear.svm_cost_sweep, data_dir), "c_value")
