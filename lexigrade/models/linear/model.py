@@ -23,8 +23,8 @@ from lexigrade.runtime.partitioning import by_document, concurrently
 from lexigrade.runtime.storage import materialize
 from lexigrade.sources.tables import small_table, write_tables
 
-# The head of all models together has at most this many term weights: 8 MB, whatever the size of the corpus.
-HEAD_WEIGHTS = 2**21
+# The head of all models together has at most this many term weights: 16 MB, whatever the size of the corpus.
+HEAD_WEIGHTS = 2**22
 
 # A term that occurs less often than this gains nothing from a place in the head.
 MIN_HEAD_COUNT = 6

@@ -36,9 +36,9 @@ _OWN = -1
 
 
 def block_count(spark: SparkSession, size: int, smallest: int, largest: int) -> int:
-    """One block per core, unless that makes blocks smaller than ``smallest`` or larger than ``largest``."""
+    """One block per core, fewer if they would be under ``smallest``, and several each if over ``largest``."""
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, size // smallest), math.ceil(size / largest))
+    return max(1, min(size // smallest, cores * math.ceil(size / (cores * largest))))
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

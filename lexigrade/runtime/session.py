@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +30,16 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.sql.shuffle.partitions": str(cores),
     }
     return build_session(settings={**sizing, **(settings or {})})
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the time being, except where the session has made its own choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

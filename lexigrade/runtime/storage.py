@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexigrade.runtime.session import default_settings
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on shared storage; only a local session may fall back to a temporary one."""
@@ -36,7 +38,10 @@ class Checkpoint:
     """Materialised ``rows`` for loops and streams, which would fill the storage if they kept every step."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self.rows = materialize(rows)
+        # A plan made under this setting drops its shuffle files as soon as it has run.
+        with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            plan = rows.select("*")
+        self.rows = materialize(plan)
         self._location = self.rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
 
     def delete(self) -> None:

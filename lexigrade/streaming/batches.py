@@ -1,12 +1,13 @@
 """What the streaming jobs share: the file source, the trigger, and appends that can be replayed."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lexigrade.runtime.partitioning import task_count
+from lexigrade.runtime.session import default_settings
 from lexigrade.runtime.storage import is_folder, matching_paths
 from lexigrade.sources.tables import SCHEMAS, write_tables
 
@@ -34,24 +35,13 @@ def start(
     return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with their state in RocksDB and in one partition per task, unless the session says otherwise.
-
-    A stream keeps both choices for life. It copies the settings when it starts, so they are restored afterwards.
-    """
-    wanted = {
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
+    """Streams started inside keep their state in RocksDB, in one partition per task. Both choices are for life."""
+    settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-        "spark.sql.shuffle.partitions": task_count(spark),
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
     }
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, wanted[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return default_settings(spark, settings)
 
 
 def append(tables: Mapping[str, DataFrame], output: str, batch_id: int) -> None:
