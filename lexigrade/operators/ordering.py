@@ -14,17 +14,22 @@ from lexigrade.runtime.storage import materialize
 _ROW_BITS = 33
 
 
-def with_position(
-    rows: DataFrame, order: Sequence[Column | str], name: str = "pos", within: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows from 0, without gaps, in an ``order`` that has no ties.
+def rank_and_count(rows: DataFrame, order: Sequence[Column | str], name: str = "pos") -> tuple[DataFrame, int]:
+    """Number the rows from 0, without gaps, in an ``order`` that has no ties, and say how many there are.
 
-    The rows are range-sorted and each partition adds the size of those before it. With ``within``, the
-    count starts again for every group; a group may span any number of partitions.
+    The rows are range-sorted and each partition adds the size of those before it.
     """
-    placed = _sorted_in_ranges(rows, [*within, *order])
+    placed = _sorted_in_ranges(rows, order)
+    before, total = _partition_totals(placed, F.lit(1))
     in_partition = F.col("_slot").bitwiseAND(2**_ROW_BITS - 1)
-    numbered = placed.select(*rows.columns, (_total_before(placed, F.lit(1)) + in_partition).alias(name))
+    return placed.select(*rows.columns, (before + in_partition).alias(name)), total
+
+
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "pos", within: Sequence[str] = ()
+) -> DataFrame:
+    """The numbered rows. With ``within``, the count starts again for every group, however large."""
+    numbered, _ = rank_and_count(rows, [*within, *order], name)
     if not within:
         return numbered
     groups = materialize(numbered.groupBy(*within).agg(F.min(name).alias("_first"), F.count("*").alias("_size")))
@@ -35,9 +40,9 @@ def with_position(
 def with_offset(rows: DataFrame, order: Sequence[Column | str], size: str, name: str = "offset") -> DataFrame:
     """Give each row the sum of ``size`` over all rows before it."""
     placed = _sorted_in_ranges(rows, order)
-    so_far = Window.partitionBy("_partition").orderBy("_slot")
-    offset = _total_before(placed, F.col(size)) + F.sum(size).over(so_far) - F.col(size)
-    return placed.select(*rows.columns, offset.alias(name))
+    before, _ = _partition_totals(placed, F.col(size))
+    so_far = F.sum(size).over(Window.partitionBy("_partition").orderBy("_slot"))
+    return placed.select(*rows.columns, (before + so_far - F.col(size)).alias(name))
 
 
 def shuffled(rows: DataFrame, key: str, seed: int = 0, name: str = "pos") -> DataFrame:
@@ -62,8 +67,8 @@ def _sorted_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
     return materialize(rows.orderBy(*order).withColumns(places))
 
 
-def _total_before(placed: DataFrame, amount: Column) -> Column:
-    """The sum of ``amount`` over all earlier partitions; one number per partition is collected."""
+def _partition_totals(placed: DataFrame, amount: Column) -> tuple[Column, int]:
+    """The sum of ``amount`` over the partitions before a row's, and over all; one number per partition is collected."""
     totals = dict(placed.groupBy("_partition").agg(F.sum(amount)).collect())
     sizes = (totals.get(partition, 0) for partition in range(max(totals, default=0)))
-    return F.get(literal_array(accumulate(sizes, initial=0), "bigint"), "_partition")
+    return F.get(literal_array(accumulate(sizes, initial=0), "bigint"), "_partition"), sum(totals.values())

@@ -5,15 +5,15 @@ themselves, with their texts, stay where they are and are compared with the boun
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigrade.functions.arrays import literal_array
-from lexigrade.operators.joins import lookup
-from lexigrade.operators.ordering import with_position
-from lexigrade.runtime.storage import materialize
+from lexigrade.operators.classes import class_counts, class_number
+from lexigrade.operators.ordering import rank_and_count
 
 TRAIN_SHARE = 0.75
 
@@ -23,19 +23,15 @@ def head_size(total: int, train_share: float = TRAIN_SHARE) -> int:
     return math.floor(train_share * total)
 
 
-def fold_at(position: Column, total: Column, folds: int) -> Column:
-    """The contiguous fold of a position: the first ``total % folds`` folds are one row larger."""
-    size = F.call_function("div", total, F.lit(folds))
-    larger = total % folds
-    in_larger_fold = F.call_function("div", position, size + 1)
-    in_smaller_fold = F.call_function("div", position - larger, F.greatest(size, F.lit(1)))
-    return F.when(in_larger_fold < larger, in_larger_fold).otherwise(in_smaller_fold).cast("int")
+def fold_at(position: Column, total: int, folds: int) -> Column:
+    """The contiguous fold, from 0, of a position among ``total`` rows."""
+    return _fold_from_starts(literal_array(_fold_starts(total, folds), "bigint"), position)
 
 
 def ordered_split(rows: DataFrame, key: str, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Add ``side``: ``train`` for the first share of the rows by ``key``, and ``test`` for the rest."""
-    ranks = with_position(rows.select(key), [key])
-    return _cut(rows, key, ranks, head_size(ranks.count(), train_share), "test")
+    ranks, total = rank_and_count(rows.select(key), [key])
+    return _cut(rows, key, ranks, head_size(total, train_share), "test")
 
 
 def tail_split(rows: DataFrame, key: str, tail: int) -> DataFrame:
@@ -43,44 +39,48 @@ def tail_split(rows: DataFrame, key: str, tail: int) -> DataFrame:
 
     If that would leave nothing to train on, only the last quarter is set aside.
     """
-    ranks = with_position(rows.select(key), [key])
-    total = ranks.count()
+    ranks, total = rank_and_count(rows.select(key), [key])
     return _cut(rows, key, ranks, total - tail if total > tail else head_size(total), "dev")
 
 
 def contiguous_folds(rows: DataFrame, key: str, folds: int, name: str = "fold_no") -> DataFrame:
     """Add the fold, from 0, that each row falls in when the rows are cut in order of their integer ``key``."""
-    ranks = with_position(rows.select(key), [key])
-    fold = fold_at(F.col("pos"), F.lit(ranks.count()), folds)
-    starts = [start for _, start in ranks.groupBy(fold).agg(F.min(key)).collect()]
-    return rows.withColumn(name, _fold_from_starts(literal_array(starts, "bigint"), key))
+    ranks, total = rank_and_count(rows.select(key), [key])
+    starts = _keys_at(ranks, key, _fold_starts(total, folds)).values()
+    return rows.withColumn(name, _fold_from_starts(literal_array(starts, "bigint"), F.col(key)))
 
 
 def stratified_folds(rows: DataFrame, key: str, label: str, folds: int, name: str = "fold_no") -> DataFrame:
     """Like :func:`contiguous_folds`, but cut within each label, so every fold keeps the class proportions."""
-    ranks = with_position(rows.select(label, key), [label, key])
-    classes = materialize(ranks.groupBy(label).agg(F.min("pos").alias("_first"), F.count("*").alias("_size")))
-    fold = fold_at(F.col("pos") - F.col("_first"), F.col("_size"), folds)
-    starts = materialize(
-        lookup(ranks, classes, label, "inner", demand="_size")
-        .groupBy(label, "_size", fold)
-        .agg(F.min(key).alias("start"))
-        .groupBy(label, "_size")
-        .agg(F.collect_list("start").alias("_starts"))
-    )
-    joined = lookup(rows, starts, label, "inner", demand="_size")
-    return joined.select(*rows.columns, _fold_from_starts(F.col("_starts"), key).alias(name))
+    ranks, _ = rank_and_count(rows.select(label, key).dropna(), [label, key])
+    sizes = class_counts(ranks, label)
+    firsts = accumulate(sizes.values(), initial=0)
+    positions = [[first + start for start in _fold_starts(size, folds)] for first, size in zip(firsts, sizes.values())]
+    keys = _keys_at(ranks, key, chain.from_iterable(positions))
+    starts = literal_array(([keys[position] for position in own] for own in positions), "array<bigint>")
+    own_starts = F.get(starts, class_number(F.col(label), list(sizes)))
+    return rows.withColumn(name, _fold_from_starts(own_starts, F.col(key)))
 
 
 def other_folds(folds: Sequence[int], held_out: int) -> tuple[int, ...]:
     return tuple(fold for fold in folds if fold != held_out)
 
 
+def _fold_starts(total: int, folds: int) -> list[int]:
+    """Where each non-empty fold begins; the first ``total % folds`` folds are one row larger."""
+    size, larger = divmod(total, folds)
+    return [fold * size + min(fold, larger) for fold in range(min(folds, total))]
+
+
+def _keys_at(ranks: DataFrame, key: str, positions: Iterable[int]) -> dict[int, int]:
+    return dict(ranks.where(F.col("pos").isin(list(positions))).select("pos", key).collect())
+
+
 def _cut(rows: DataFrame, key: str, ranks: DataFrame, n_train: int, held_out: str) -> DataFrame:
-    first_held_out = ranks.where(F.col("pos") == n_train).collect()
-    trains = F.col(key) < first_held_out[0][key] if first_held_out else F.lit(True)
+    first_held_out = _keys_at(ranks, key, [n_train]).get(n_train)
+    trains = F.lit(True) if first_held_out is None else F.col(key) < first_held_out
     return rows.withColumn("side", F.when(trains, "train").otherwise(held_out))
 
 
-def _fold_from_starts(starts: Column, key: str) -> Column:
-    return F.size(F.filter(starts, lambda start: start <= F.col(key))) - 1
+def _fold_from_starts(starts: Column, value: Column) -> Column:
+    return F.array_size(F.filter(starts, lambda start: start <= value)) - 1

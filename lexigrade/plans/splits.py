@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexigrade.jobs.compounds import DEV_ROWS
 from lexigrade.operators import metrics
-from lexigrade.operators.ordering import shuffled, with_position
+from lexigrade.operators.ordering import rank_and_count, shuffled
 from lexigrade.operators.splits import contiguous_folds, head_size, ordered_split, stratified_folds
 from lexigrade.plans import inputs
 from lexigrade.sources.tables import in_train
@@ -13,14 +13,14 @@ from lexigrade.sources.tables import in_train
 
 def split_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's place in input order; the first three quarters train and the rest test."""
-    ranks = with_position(inputs.reviews(spark, data_dir).select("line_id"), ["line_id"])
-    return ranks.withColumn("side", F.when(F.col("pos") < head_size(ranks.count()), "train").otherwise("test"))
+    ranks, total = rank_and_count(inputs.reviews(spark, data_dir).select("line_id"), ["line_id"])
+    return ranks.withColumn("side", F.when(F.col("pos") < head_size(total), "train").otherwise("test"))
 
 
 def split_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled compound's place in input order; the last 3,066 are the development set."""
-    ranks = with_position(inputs.compounds(spark, data_dir).where(in_train()).select("line_id"), ["line_id"])
-    return ranks.withColumn("side", F.when(F.col("pos") < ranks.count() - DEV_ROWS, "train").otherwise("dev"))
+    ranks, total = rank_and_count(inputs.compounds(spark, data_dir).where(in_train()).select("line_id"), ["line_id"])
+    return ranks.withColumn("side", F.when(F.col("pos") < total - DEV_ROWS, "train").otherwise("dev"))
 
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
