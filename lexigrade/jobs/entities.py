@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigrade.functions.labels import location_label
+from lexigrade.functions.labels import LOCATION, NON_LOCATION, location_label
 from lexigrade.jobs.reports import Tables, cells_beside_baseline, score_tables
 from lexigrade.models.baseline import stratified_guess
 from lexigrade.models.networks import Examples, Perceptron, TrainedNetwork, train_network
@@ -38,7 +38,8 @@ class EntityData:
             entities.sparkSession, lambda: Embeddings.validate(word_vectors), lambda: ordered_split(labelled, "line_id")
         )
         rows = embeddings.with_features(use_all_cores(sides, "line_id"), ["word"])
-        return cls(rows, Examples.pack(rows, "line_id", embeddings.width), embeddings)
+        examples = Examples.pack(rows, "line_id", embeddings.width, (LOCATION, NON_LOCATION) if two_class else ())
+        return cls(rows, examples, embeddings)
 
     def train(self, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = 0) -> TrainedNetwork:
         network = Perceptron(self.examples.width, len(self.examples.classes))

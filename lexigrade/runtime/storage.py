@@ -14,12 +14,16 @@ from lexigrade.runtime.session import default_settings
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on shared storage; only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if configured:
+        file_system, path = _resolve(spark, configured)
+        if not (current or "").startswith(f"{file_system.makeQualified(path)}/"):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lexigrade-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lexigrade-"))
     return context.getCheckpointDir()
 
 
@@ -68,5 +72,5 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -57,6 +57,11 @@ def test_blocks_stay_bounded_however_large_the_data(spark):
     assert [block_count(spark, size, 10, 1000) for size in (0, 10 * cores, 10**9)] == [1, cores, 10**6]
 
 
+def test_one_shared_folder_serves_the_whole_application(spark):
+    assert shared_folder(spark) == shared_folder(spark)
+    assert spark.conf.get("spark.checkpoint.dir", "") in shared_folder(spark)
+
+
 def test_keyed_draws_are_normal_and_depend_only_on_the_key():
     draws = keyed_normal(np.arange(-500, 500), 100, seed=1)
     np.testing.assert_allclose([draws.mean(), draws.std(), (draws**4).mean() / 3], [0, 1, 1], atol=0.03)
