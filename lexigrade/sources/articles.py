@@ -19,10 +19,26 @@ from lexigrade.sources.tables import Parsed
 
 REQUIRED_COLUMNS = ("id", "hyperp", "bias", "text")
 
-# The spellings of a missing cell, starting with the empty one.
-MISSING = frozenset(
-    ",NA,N/A,n/a,NaN,nan,-NaN,-nan,NULL,null,#NA,#N/A,#N/A N/A,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN".split(",")
-)
+# The spellings of a missing cell.
+MISSING = {
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "NULL",
+    "null",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+}
 
 RECORD_COLUMNS = ("file_id", "record_no", "corpus", "article_id", "hyperp", "bias", "text", "complete")
 
