@@ -65,6 +65,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.getFileStatus(path).isDirectory()
 
 
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    file_system, path = _resolve(spark, location)
+    if not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {location} to {target}")
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which appears in a single step on every kind of storage."""
     file_system, path = _resolve(spark, location)
