@@ -48,7 +48,7 @@ def remove_repeated_passages(
         n_suffixes = segments.agg(F.sum("n_windows")).first()[0] or 0
         n_groups = max(math.ceil(n_suffixes / group_size), 1)
         limit = max(group_size / _SUBTREES_PER_GROUP, n_suffixes / MAX_CROWDED_PREFIXES, 1)
-        plan = plan_prefixes(segments, windows, limit) if n_groups > 1 else PrefixPlan(window)
+        plan = plan_prefixes(segments, windows, n_suffixes, limit) if n_groups > 1 else PrefixPlan(window)
         return index_groups(_leaves(segments, windows, plan, n_groups), n_groups, _lone_leaves)
 
     return windows.remove_repeated(documents, find_lone, "n_words bigint, kept_text string", key, text)
@@ -100,25 +100,30 @@ class Subtrees:
         return under
 
 
-def plan_prefixes(segments: DataFrame, windows: Windows, limit: float) -> PrefixPlan:
-    """Lengthen prefixes, one counting pass for each length, until none starts more than ``limit`` suffixes."""
-    plan = PrefixPlan(windows.length)
-    while len(plan.crowded) < len(plan.lengths) and len(crowded := _next_crowded(segments, windows, plan, limit)):
-        plan = PrefixPlan(plan.window, (*plan.crowded, crowded))
-    return plan
+def plan_prefixes(segments: DataFrame, windows: Windows, n_suffixes: int, limit: float) -> PrefixPlan:
+    """Lengthen prefixes, one counting pass for each length, until none starts over twice ``limit`` suffixes.
 
+    A chunk reports only the prefixes that exceed its own share of the limit. What goes unreported therefore adds up
+    to at most ``limit`` for any prefix, and a prefix that is lengthened truly starts more than that many.
+    """
 
-def _next_crowded(segments: DataFrame, windows: Windows, plan: PrefixPlan, limit: float) -> np.ndarray:
-    def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = Words.of(Ragged.of(chunk["text"]))
-            hashes, levels = plan.prefixes(_paths(words, windows.starts(words.offsets), windows.length))
-            prefixes, counts = np.unique(hashes[levels == len(plan.crowded)], return_counts=True)
-            yield pa.record_batch({"prefix": prefixes.view(np.int64), "n": counts})
+    def next_crowded(plan: PrefixPlan) -> np.ndarray:
+        def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in text_chunks(batches):
+                words = Words.of(Ragged.of(chunk["text"]))
+                hashes, levels = plan.prefixes(_paths(words, windows.starts(words.offsets), windows.length))
+                prefixes, counts = np.unique(hashes[levels == len(plan.crowded)], return_counts=True)
+                frequent = counts > limit * len(hashes) / n_suffixes
+                yield pa.record_batch({"prefix": prefixes[frequent].view(np.int64), "n": counts[frequent]})
+
+        counts = segments.select("text").mapInArrow(count_prefixes, "prefix bigint, n bigint")
+        crowded = counts.groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") > limit)
+        return crowded.toArrow()["prefix"].to_numpy().view(np.uint64)
 
-    counts = segments.select("text").mapInArrow(count_prefixes, "prefix bigint, n bigint")
-    crowded = counts.groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") > limit)
-    return crowded.toArrow()["prefix"].to_numpy().view(np.uint64)
+    plan = PrefixPlan(windows.length)
+    while len(plan.crowded) < len(plan.lengths) and len(crowded := next_crowded(plan)):
+        plan = PrefixPlan(plan.window, (*plan.crowded, crowded))
+    return plan
 
 
 def _paths(words: Words, starts: np.ndarray, window: int) -> np.ndarray:
