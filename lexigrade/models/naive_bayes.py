@@ -3,22 +3,25 @@
 A class scores ``ln(prior) + sum(weight * ln((k + alpha) / (t + alpha * V)))`` over a document's known
 terms, where ``k`` is the term's mass in the class, ``t`` the class's whole mass and ``V`` the number of
 training terms. The model stores only masses, so smoothing and prior are chosen when scoring, and a
-search over them needs no second fit.
+search over them needs no second fit. It has a row only for the pairs of term and class that occur, so
+stray labels cost no more than their own few terms.
 
 Features are a term table with a ``weight`` column; without one, every row counts once.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigrade.functions.arrays import first_argmax, literal_array, sum_to_one
-from lexigrade.operators.classes import class_counts, class_name, class_number, per_class
-from lexigrade.operators.joins import lookup
+from lexigrade.operators.classes import class_counts, class_name, per_class
+from lexigrade.operators.joins import Lookup
+from lexigrade.runtime.partitioning import concurrently
 from lexigrade.runtime.storage import materialize
 from lexigrade.sources.tables import small_table, write_tables
 
@@ -27,7 +30,10 @@ TIE = 1e-9
 
 EQUAL, FITTED = "equal", "fitted"
 
-_TERMS = "term string, masses array<double>, uses bigint"
+# Scoring adds up the evidence for this many classes side by side; more classes take further pages.
+PAGE = 48
+
+_TERMS = "term string, label string, mass double, uses bigint"
 _CLASSES = "label string, documents bigint, mass double, n_terms bigint"
 
 
@@ -57,12 +63,13 @@ class ClassTotals:
         return [math.log(share / sum(shares)) if share else None for share in shares]
 
     def log_denominators(self, smoothing: Smoothing) -> list[float]:
-        return [math.log(mass + smoothing.alpha * self.n_terms) if self.n_terms else 0.0 for mass in self.masses]
+        """What every known term costs a class, before its own mass there counts for it."""
+        return [math.log(mass / smoothing.alpha + self.n_terms) if self.n_terms else 0.0 for mass in self.masses]
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """A table of ``terms`` with their ``masses`` per class, and the totals that go with it.
+    """A table of ``terms`` with their ``mass`` and ``uses`` under each ``label``, and the totals that go with it.
 
     A model fitted with :meth:`fit_held_out` is one model per value of the column ``fold``.
     """
@@ -75,11 +82,15 @@ class NaiveBayes:
     @classmethod
     def fit(cls, features: DataFrame, documents: DataFrame, label: str = "gold") -> "NaiveBayes":
         """Fit on the training ``features``; ``documents`` has one row per training document, for the priors."""
-        counts = class_counts(documents, label)
-        sums = _class_sums(features, label, list(counts), ["term"])
-        terms = materialize(sums.select("term", _array("mass{}", len(counts)).alias("masses"), "uses"))
-        masses, n_terms = terms.agg(_array("coalesce(sum(masses[{}]), 0)", len(counts)), F.count("*")).first()
-        return cls(terms, list(counts), [ClassTotals(list(counts.values()), masses, n_terms)])
+        terms = materialize(_masses(features, label))
+        counts, masses, n_terms = concurrently(
+            terms.sparkSession,
+            lambda: class_counts(documents, label),
+            lambda: dict(terms.groupBy("label").sum("mass").collect()),
+            terms.select("term").distinct().count,
+        )
+        totals = ClassTotals(list(counts.values()), [masses.get(name, 0.0) for name in counts], n_terms)
+        return cls(terms, list(counts), [totals])
 
     @classmethod
     def fit_held_out(
@@ -90,25 +101,28 @@ class NaiveBayes:
         Masses add up, so a fold's model is the total less the fold's own part, and its vocabulary is all
         terms but those that only the fold has.
         """
-        sizes = per_class(documents, label, *(F.count_if(F.col(fold) != held_out) for held_out in range(folds)))
-        classes, same_term = [row[0] for row in sizes], Window.partitionBy("term")
-        own = [f"mass{number}" for number in range(len(classes))]
-        others = F.array(*(F.sum(mass).over(same_term) - F.col(mass) for mass in own)).cast("array<double>")
-        sums = _class_sums(features, label, classes, ["term", fold])
-        terms = materialize(sums.withColumns({"masses": others, "n_folds": F.count("*").over(same_term)}))
-
-        # A term that n folds hold has n rows, so each of them counts for 1/n of the vocabulary.
-        parts = terms.groupBy(fold, "n_folds").agg(F.count("*").alias("rows"), *map(F.sum, own)).collect()
-        n_terms = int(sum(Fraction(part.rows, part.n_folds) for part in parts))
+        own = materialize(_masses(features, label, fold))
+        holders = own.groupBy("term").agg(F.collect_set(fold).alias("folds"))
+        only_fold = F.when(F.size("folds") == 1, F.col("folds")[0])
+        outside = [F.col(fold) != held_out for held_out in range(folds)]
+        sizes, masses, vocabulary = concurrently(
+            own.sparkSession,
+            lambda: per_class(documents, label, *map(F.count_if, outside)),
+            lambda: per_class(own, "label", *(F.sum(F.when(other, F.col("mass")).otherwise(0.0)) for other in outside)),
+            lambda: Counter(dict(holders.groupBy(only_fold).count().collect())),
+        )
+        classes, mass_of = [row[0] for row in sizes], {row[0]: row[1:] for row in masses}
         totals = [
             ClassTotals(
                 [row[1 + held_out] for row in sizes],
-                [sum(part[f"sum({mass})"] for part in parts if part[fold] != held_out) for mass in own],
-                n_terms - sum(part.rows for part in parts if part[fold] == held_out and part.n_folds == 1),
+                [mass_of[name][held_out] if name in mass_of else 0.0 for name in classes],
+                vocabulary.total() - vocabulary[held_out],
             )
             for held_out in range(folds)
         ]
-        return cls(terms.where(F.col("n_folds") > 1).select("term", fold, "masses", "uses"), classes, totals, fold)
+        # A fold needs the other folds' masses only for the terms that it has itself.
+        lent = own.join(holders, "term").withColumn(fold, F.explode(F.array_remove("folds", F.col(fold))))
+        return cls(lent.withColumn("uses", F.ceil(F.col("uses") / folds)).drop("folds"), classes, totals, fold)
 
     @property
     def class_sizes(self) -> dict[str, int]:
@@ -121,10 +135,11 @@ class NaiveBayes:
         classes = sorted(set(names))
         members = [[number for number, name in enumerate(names) if name == merged] for merged in classes]
 
-        def merge(values: Sequence | Column) -> list:
+        def merge(values: Sequence) -> list:
             return [sum(values[number] for number in numbers) for numbers in members]
 
-        terms = self.terms.withColumn("masses", F.array(*merge(F.col("masses"))).cast("array<double>"))
+        renaming = small_table(self.terms.sparkSession, zip(self.classes, names), "label string, merged string")
+        terms = self.terms.join(renaming, "label", "left").withColumn("label", F.col("merged")).drop("merged")
         totals = [ClassTotals(merge(each.documents), merge(each.masses), each.n_terms) for each in self.totals]
         return NaiveBayes(terms, classes, totals, self.fold)
 
@@ -146,30 +161,67 @@ class NaiveBayes:
         totals = ClassTotals([row.documents for row in rows], [row.mass for row in rows], n_terms)
         return cls(spark.read.schema(_TERMS).parquet(f"{path}/terms"), [row.label for row in rows], [totals])
 
-    def predict(self, features: DataFrame, keep: Sequence[str], smoothing: Smoothing = Smoothing()) -> DataFrame:
+    def predict(
+        self, features: DataFrame, keep: Sequence[str], smoothing: Smoothing = Smoothing(), small_batch: bool = False
+    ) -> DataFrame:
         """One row per document, identified by its columns ``keep``.
 
         ``predicted`` is the winning class, ``probability`` its posterior, and ``posteriors`` maps every
-        class to its own.
+        class to its own. For a ``small_batch``, a model too large to broadcast is first cut down to its terms.
         """
-        return self.predict_each(features, keep, [smoothing]).drop("candidate")
+        return self.predict_each(features, keep, [smoothing], small_batch).drop("candidate")
 
-    def predict_each(self, features: DataFrame, keep: Sequence[str], candidates: Sequence[Smoothing]) -> DataFrame:
+    def predict_each(
+        self, features: DataFrame, keep: Sequence[str], candidates: Sequence[Smoothing], small_batch: bool = False
+    ) -> DataFrame:
         """Like :meth:`predict`, with one row per document and ``candidate`` number, from a single join."""
         names = {alpha: f"logs{number}" for number, alpha in enumerate({each.alpha for each in candidates})}
+        width, by = self._page_width, list(dict.fromkeys([*keep, *self._keys[1:]]))
         logs = (
-            _array(f"coalesce(sum(weight * ln(masses[{{}}] + {alpha}D)), 0)", len(self.classes)).alias(name)
+            _array(f"coalesce(sum(weight * ln(1 + masses[slot * {width} + {{}}] / {alpha}D)), 0)", width).alias(name)
             for alpha, name in names.items()
         )
-        folds = [self.fold] if self.fold else []
-        evidence = (
-            lookup(_weighted(features), self.terms, ["term", *folds], demand="uses")
-            .groupBy(*dict.fromkeys([*keep, *folds]))
-            .agg(F.sum(F.when(F.col("masses").isNotNull(), F.col("weight")).otherwise(0.0)).alias("known"), *logs)
-        )
+        pages = self._pages.narrowed_to(features) if small_batch else self._pages
+        entries = pages.join(_weighted(features)).select("*", F.posexplode_outer("pages").alias("slot", "page"))
+        known = F.sum(F.when(F.col("slot") == 0, F.col("weight")).otherwise(0.0)).alias("known")
+        evidence = entries.fillna({"page": 0}).groupBy(*by, "page").agg(known, *logs)
+        if len(self.classes) > width:
+            evidence = self._all_pages(evidence, by, names.values())
         scores = F.array(*(self._scores(F.col(names[each.alpha]), each) for each in candidates))
         return self._decide(evidence.select(*keep, F.posexplode(scores).alias("candidate", "scores")), keep)
 
+    @property
+    def _keys(self) -> list[str]:
+        return ["term", self.fold] if self.fold else ["term"]
+
+    @property
+    def _page_width(self) -> int:
+        return min(len(self.classes), PAGE)
+
+    @cached_property
+    def _pages(self) -> Lookup:
+        """One row per term, with the ``pages`` of classes on which it has any mass, and their ``masses`` in a row."""
+        places = ((name, *divmod(number, PAGE)) for number, name in enumerate(self.classes))
+        classes = small_table(self.terms.sparkSession, places, "label string, page int, place int")
+        placed = self.terms.join(classes, "label", "left").fillna({"page": 0}).repartition("term")
+        masses = _array("sum(if(place = {}, mass, 0D))", self._page_width)
+        pages = placed.groupBy(*self._keys, "page").agg(masses.alias("masses"), F.sum("uses").alias("uses"))
+        own = F.collect_list(F.struct("page", "masses"))
+        columns = own["page"].alias("pages"), F.flatten(own["masses"]).alias("masses"), F.sum("uses").alias("uses")
+        return Lookup(materialize(pages.groupBy(*self._keys).agg(*columns)), self._keys, "uses")
+
+    def _all_pages(self, evidence: DataFrame, by: Sequence[str], logs: Iterable[str]) -> DataFrame:
+        """Join each document's pages into lists over all classes, with zeros for the pages that it has not met."""
+        numbers, blank = F.sequence(F.lit(0), F.lit(len(self.classes) // PAGE)), F.array_repeat(F.lit(0.0), PAGE)
+
+        def in_class_order(name: str) -> Column:
+            pages = F.transform(numbers, lambda page: F.coalesce(F.try_element_at(name, page), blank))
+            return F.slice(F.flatten(pages), 1, len(self.classes))
+
+        maps = (F.map_from_entries(F.collect_list(F.struct("page", name))).alias(name) for name in logs)
+        gathered = evidence.groupBy(*by).agg(F.sum("known").alias("known"), *maps)
+        return gathered.withColumns({name: in_class_order(name) for name in logs})
+
     def _scores(self, logs: Column, smoothing: Smoothing) -> Column:
         def of_own_fold(per_fold: Iterable[list]) -> Column:
             return F.get(literal_array(per_fold, "array<double>"), self.fold or 0)
@@ -203,12 +255,10 @@ def _weighted(features: DataFrame) -> DataFrame:
     return features if "weight" in features.columns else features.withColumn("weight", F.lit(1.0))
 
 
-def _class_sums(features: DataFrame, label: str, classes: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Per key, the weight in each class as ``mass0``, ``mass1`` and so on, and the number of rows as ``uses``."""
+def _masses(features: DataFrame, label: str, *by: str) -> DataFrame:
     present = _weighted(features).dropna(subset=["term", "weight"])
-    masses = (F.expr(f"sum(if(_class = {number}, weight, 0D)) AS mass{number}") for number in range(len(classes)))
-    numbered = present.withColumn("_class", class_number(F.col(label), classes))
-    return numbered.groupBy(*keys).agg(F.count("*").alias("uses"), *masses)
+    pairs = present.groupBy("term", F.col(label).alias("label"), *by)
+    return pairs.agg(F.sum("weight").alias("mass"), F.count("*").alias("uses"))
 
 
 def _array(element: str, width: int) -> Column:

@@ -9,16 +9,14 @@ from lexigrade.functions.arrays import literal_array, one_hot
 from lexigrade.operators.joins import lookup
 from lexigrade.operators.ordering import with_position
 
-# Classifiers keep one score per class with every row, so their classes are collected, up to this many.
-MAX_CLASSES = 2_000
-
 
 def per_class(rows: DataFrame, label: str, *aggregates: Column) -> list[Row]:
-    """One row of aggregates per non-null label, in code-point order."""
-    classes = rows.where(F.col(label).isNotNull()).groupBy(label).agg(*aggregates).limit(MAX_CLASSES + 1).collect()
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"column {label!r} has more than {MAX_CLASSES} distinct values; is it a class label?")
-    return sorted(classes)
+    """One row of aggregates per non-null label, in code-point order.
+
+    This is for models that give every document a score for every class, so that the list is no larger than one
+    row of their result. Anything else should join a :func:`class_table`.
+    """
+    return sorted(rows.where(F.col(label).isNotNull()).groupBy(label).agg(*aggregates).collect())
 
 
 def class_counts(rows: DataFrame, label: str) -> dict[str, int]:

@@ -6,7 +6,9 @@ from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, NumericType, StringType, StructType
+
+from lexigrade.runtime.storage import materialize
 
 # Session settings: the largest table that is broadcast, and the most rows of one key that a task joins.
 BROADCAST_BYTES = "spark.lexigrade.broadcastBytes"
@@ -28,42 +30,62 @@ def lookup(
     column of the table that already tells about how many rows ask for each key, such as a document
     frequency; without it the keys of ``rows`` are counted. ``how`` is ``left`` or ``inner``.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    spark = rows.sparkSession
-    row_bytes = reduce(add, map(_field_bytes, table.schema.fields))
-    wanted = F.col(demand) if demand else F.lit(0)
-    table_bytes, total, hottest = _totals(table, F.sum(row_bytes), F.sum(wanted), F.max(wanted))
-    if table_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))):
-        return rows.join(F.broadcast(table), keys, how)
-
-    # Hashing is faster than sorting, but only sorting can spill.
-    fits_in_tasks = table_bytes / int(spark.conf.get("spark.sql.shuffle.partitions")) <= MAX_HASHED_PARTITION_BYTES
-    strategy = "shuffle_hash" if fits_in_tasks else "merge"
-    if demand:
-        requests = table.select(*keys, wanted.alias("count"))
-    else:
-        requests = rows.groupBy(*keys).count()
-        total, hottest = _totals(requests, F.sum("count"), F.max("count"))
-    # No more than MAX_HOT_KEYS keys can each hold over 1/MAX_HOT_KEYS of the rows, which bounds their broadcast.
-    rows_per_key = max(int(spark.conf.get(ROWS_PER_KEY, str(DEFAULT_ROWS_PER_KEY))), total / MAX_HOT_KEYS)
-    if hottest <= rows_per_key:
-        return _shuffle_join(*(side.withColumn("_salt", F.lit(0)) for side in (rows, table)), keys, how, strategy)
-
-    # Hot keys are listed by hash, so the broadcast stays small even if the keys themselves are long.
-    hot = (
-        requests.where(F.col("count") > rows_per_key)
-        .groupBy(F.xxhash64(*keys).alias("_hash"))
-        .agg(F.ceil(F.max("count") / rows_per_key).cast("int").alias("_ways"))
-    )
-    ways = F.coalesce("_ways", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    one_salt = F.pmod(_row_hash(rows), ways).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    return _shuffle_join(salted(rows, one_salt), salted(table, every_salt), keys, how, strategy)
+    return Lookup(table, on, demand).join(rows, how)
+
+
+class Lookup:
+    """A table that is measured once, for any number of joins like those of :func:`lookup`."""
+
+    def __init__(self, table: DataFrame, on: str | Sequence[str], demand: str | None = None) -> None:
+        self.table, self.keys, self.demand = table, [on] if isinstance(on, str) else list(on), demand
+        row_bytes = reduce(add, (_bytes(table[field.name], field.dataType) for field in table.schema))
+        wanted = F.col(demand) if demand else F.lit(0)
+        self.table_bytes, self.total, self.hottest = _totals(table, F.sum(row_bytes), F.sum(wanted), F.max(wanted))
+        limit = table.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))
+        self.is_small = self.table_bytes <= int(limit)
+
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """Cut a large table down to the keys of a small batch of ``rows``, by a scan instead of a shuffle."""
+        if self.is_small:
+            return self
+        demand = self.demand or "_demand"
+        wanted = materialize(rows.groupBy(*self.keys).agg(F.count("*").alias(demand)))
+        found = lookup(self.table.drop(demand), wanted, self.keys, "inner").select(*self.table.columns)
+        return Lookup(materialize(found), self.keys, self.demand)
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        table, keys, demand, conf = self.table, self.keys, self.demand, rows.sparkSession.conf
+        if self.is_small:
+            return rows.join(F.broadcast(table), keys, how)
+
+        # Hashing is faster than sorting, but only sorting can spill.
+        partition_bytes = self.table_bytes / int(conf.get("spark.sql.shuffle.partitions"))
+        strategy = "shuffle_hash" if partition_bytes <= MAX_HASHED_PARTITION_BYTES else "merge"
+        if demand:
+            requests, total, hottest = table.select(*keys, F.col(demand).alias("count")), self.total, self.hottest
+        else:
+            requests = rows.groupBy(*keys).count()
+            total, hottest = _totals(requests, F.sum("count"), F.max("count"))
+        # No more than MAX_HOT_KEYS keys can each hold over 1/MAX_HOT_KEYS of the rows, which bounds their broadcast.
+        rows_per_key = max(int(conf.get(ROWS_PER_KEY, str(DEFAULT_ROWS_PER_KEY))), total / MAX_HOT_KEYS)
+        if hottest <= rows_per_key:
+            return _shuffle_join(*(side.withColumn("_salt", F.lit(0)) for side in (rows, table)), keys, how, strategy)
+
+        # Hot keys are listed by hash, so the broadcast stays small even if the keys themselves are long.
+        hot = (
+            requests.where(F.col("count") > rows_per_key)
+            .groupBy(F.xxhash64(*keys).alias("_hash"))
+            .agg(F.ceil(F.max("count") / rows_per_key).cast("int").alias("_ways"))
+        )
+        ways = F.coalesce("_ways", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")
+            return marked.select(*side.columns, salt.alias("_salt"))
+
+        one_salt = F.pmod(_row_hash(rows), ways).cast("int")
+        every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+        return _shuffle_join(salted(rows, one_salt), salted(table, every_salt), keys, how, strategy)
 
 
 def _shuffle_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, strategy: str) -> DataFrame:
@@ -86,10 +108,15 @@ def _totals(rows: DataFrame, *aggregates: Column) -> list[int]:
     return [value or 0 for value in rows.agg(*aggregates).first()]
 
 
-def _field_bytes(field: StructField) -> Column:
-    """About what a string, an array of numbers or a fixed-width value takes in a row."""
-    if isinstance(field.dataType, StringType):
-        return F.coalesce(F.octet_length(field.name).cast("long"), F.lit(0)) + 16
-    if isinstance(field.dataType, ArrayType):
-        return F.coalesce(F.array_size(field.name).cast("long") * 8, F.lit(0)) + 24
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value).cast("long")) + 16
+    if isinstance(kind, StructType):
+        return reduce(add, (_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.zeroifnull(F.array_size(value).cast("long") * 8) + 24
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, F.lit(0).cast("long"), lambda total, each: total + _bytes(each, kind.elementType))
+        return F.zeroifnull(elements) + 24
     return F.lit(8)

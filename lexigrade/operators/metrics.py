@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigrade.functions.arrays import literal_array
-from lexigrade.operators.classes import MAX_CLASSES
 
 SCORES = ("precision_score", "recall_score", "f1")
 
@@ -108,17 +107,14 @@ def confusion_matrix(cells: DataFrame, by: Sequence[str] = (), labels: Sequence[
 
     With ``labels``, rows whose gold or predicted label is not listed are left out.
     """
-    if labels is None:
-        seen = cells.select(*by, F.explode(F.array("gold", "predicted")).alias("label"))
-        axes = seen.groupBy(*by).agg(F.collect_set("label").alias("labels"))
-        too_many = F.raise_error(f"a full confusion matrix needs at most {MAX_CLASSES} labels; use the cells instead")
-        axes = axes.withColumn("labels", F.when(F.size("labels") <= MAX_CLASSES, F.col("labels")).otherwise(too_many))
-    else:
-        cells = cells.where(F.col("gold").isin(*labels) & F.col("predicted").isin(*labels))
-        axes = cells.select(*by, literal_array(labels, "string").alias("labels")).distinct()
-    rows = axes.select(*by, F.explode("labels").alias("gold"), "labels")
-    zeros = rows.select(*by, "gold", F.explode("labels").alias("predicted"), F.lit(0).alias("n"))
-    return cells.unionByName(zeros).groupBy(*by, "gold", "predicted").agg(F.sum("n").alias("n"))
+    if labels is not None:
+        listed = literal_array(labels, "string")
+        cells = cells.where(F.array_contains(listed, F.col("gold")) & F.array_contains(listed, F.col("predicted")))
+    own = F.array("gold", "predicted") if labels is None else listed
+    # As a struct, a group also matches itself where one of its columns is null.
+    axes = cells.select(*by, F.explode(own).alias("gold")).distinct().withColumn("_group", F.struct(F.lit(0), *by))
+    zeros = axes.join(axes.select("_group", F.col("gold").alias("predicted"), F.lit(0).alias("n")), "_group")
+    return cells.unionByName(zeros.drop("_group")).groupBy(*by, "gold", "predicted").agg(F.sum("n").alias("n"))
 
 
 def with_gold_share(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,14 +6,14 @@ themselves, with their texts, stay where they are and are compared with the boun
 
 import math
 from collections.abc import Iterable, Sequence
-from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigrade.functions.arrays import literal_array
-from lexigrade.operators.classes import class_counts, class_number
+from lexigrade.operators.joins import lookup
 from lexigrade.operators.ordering import rank_and_count
+from lexigrade.runtime.storage import materialize
 
 TRAIN_SHARE = 0.75
 
@@ -53,13 +53,13 @@ def contiguous_folds(rows: DataFrame, key: str, folds: int, name: str = "fold_no
 def stratified_folds(rows: DataFrame, key: str, label: str, folds: int, name: str = "fold_no") -> DataFrame:
     """Like :func:`contiguous_folds`, but cut within each label, so every fold keeps the class proportions."""
     ranks, _ = rank_and_count(rows.select(label, key).dropna(), [label, key])
-    sizes = class_counts(ranks, label)
-    firsts = accumulate(sizes.values(), initial=0)
-    positions = [[first + start for start in _fold_starts(size, folds)] for first, size in zip(firsts, sizes.values())]
-    keys = _keys_at(ranks, key, chain.from_iterable(positions))
-    starts = literal_array(([keys[position] for position in own] for own in positions), "array<bigint>")
-    own_starts = F.get(starts, class_number(F.col(label), list(sizes)))
-    return rows.withColumn(name, _fold_from_starts(own_starts, F.col(key)))
+    groups = materialize(ranks.groupBy(label).agg(F.min("pos").alias("_first"), F.count("*").alias("_size")))
+    each_start = f"_first + fold * (_size DIV {folds}) + least(fold, _size % {folds})"
+    opens_fold = F.expr(f"exists(sequence(0, {folds - 1}), fold -> pos = {each_start})")
+    openers = lookup(ranks, groups, label, "inner", demand="_size").where(opens_fold)
+    starts = materialize(openers.groupBy(label, "_size").agg(F.collect_list(key).alias("_starts")))
+    joined = lookup(rows, starts, label, demand="_size")
+    return joined.select(*rows.drop(name).columns, _fold_from_starts(F.col("_starts"), F.col(key)).alias(name))
 
 
 def other_folds(folds: Sequence[int], held_out: int) -> tuple[int, ...]:

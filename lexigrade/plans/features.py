@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lexigrade.functions.text import whitespace_tokens
 from lexigrade.jobs.recipes import NGRAMS, TOPIC_SMOOTHING, article_tokens, tagged_tokens, topic_terms
-from lexigrade.operators.classes import class_counts, class_name, class_table, with_one_hot
+from lexigrade.operators.classes import class_table, with_one_hot
 from lexigrade.operators.guesses import decoded_scores
+from lexigrade.operators.joins import lookup
 from lexigrade.operators.ordering import with_position
 from lexigrade.operators.sketches import frequent_terms, vocabulary_size
 from lexigrade.operators.terms import analyze, term_counts, term_occurrences
@@ -78,9 +79,9 @@ def one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def argmax_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning class index and relation of every logged score vector."""
-    classes = list(class_counts(inputs.compounds(spark, data_dir).where(in_train()), "label"))
+    classes = index_labels(spark, data_dir).select(F.col("label_id").cast("int").alias("class_index"), "label")
     decoded = decoded_scores(read_table(spark, data_dir, "run_scores")).drop("attempt").distinct()
-    return decoded.withColumn("label", class_name(F.col("class_index"), classes))
+    return lookup(decoded, classes, "class_index").select(*decoded.columns, "label")
 
 
 def vocabulary_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

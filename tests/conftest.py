@@ -14,6 +14,12 @@ SETTINGS = {
 }
 
 
+def _tables(scale):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return os.path.join(folder, scale)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(8, settings=SETTINGS)
@@ -24,18 +30,18 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The tables that results are compared on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """For the models that need more data before they learn anything."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 import io
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -77,12 +78,15 @@ def advantage(rows):
 
 
 @contextmanager
-def session_settings(spark, settings):
+def session_settings(spark, settings, cores=None):
+    """Change settings for a while, and optionally the number of cores that the session reports."""
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, str(value))
     try:
-        yield
+        context = spark.sparkContext
+        with patch.object(type(context), "defaultParallelism", cores or context.defaultParallelism):
+            yield
     finally:
         for name, value in before.items():
             if value is None:

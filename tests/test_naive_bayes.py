@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lexigrade.models import naive_bayes
 from lexigrade.models.baseline import stratified_guess
 from lexigrade.models.naive_bayes import EQUAL, FITTED, NaiveBayes, Smoothing, posterior_rows
 from lexigrade.models.tagger import ContextTagger
 from lexigrade.operators.terms import term_occurrences
 from lexigrade.sources.tables import small_table
-from tests.support import documents_of, tuples
+from tests.support import LARGE_TABLE_PATHS, documents_of, session_settings, tuples
 
 TEXTS = ["good good book", "bad film", "good music", "bad bad lens", "good film", "great book", "bad book zzz", "zzz"]
 GOLD = ["pos", "neg", "pos", "neg", "pos", "pos", "neg", "odd"]
@@ -55,6 +56,16 @@ def test_merged_classes_equal_a_fit_on_merged_labels(documents):
     assert predictions(merged, documents) == predictions(refitted, documents)
 
 
+def test_pages_of_classes_and_cutting_the_model_down_change_nothing(spark, documents, monkeypatch):
+    expected, few = predictions(fit(documents), documents), term_occurrences(documents.where("id >= 6"))
+    monkeypatch.setattr(naive_bayes, "PAGE", 2)
+    with session_settings(spark, LARGE_TABLE_PATHS):
+        model = fit(documents)
+        assert predictions(model, documents) == expected
+        batch = model.predict(few, ["id"], small_batch=True)
+        assert tuples(batch, "id", "predicted", F.round("probability", 9)) == expected[6:]
+
+
 def test_a_very_long_document_still_gets_probabilities(spark, documents):
     scored = fit(documents).predict(term_occurrences(documents_of(spark, ["bad " * 5000])), ["id"])
     assert tuples(posterior_rows(scored, [])) == [("neg", 1), ("odd", 0), ("pos", 0)]

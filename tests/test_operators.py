@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lexigrade.jobs.recipes import topic_terms
 from lexigrade.operators import joins, ordering, splits, terms, vocabulary
-from lexigrade.operators.classes import MAX_CLASSES, class_counts
+from lexigrade.operators.classes import class_counts
 from lexigrade.operators.embeddings import Embeddings
 from lexigrade.operators.sketches import frequent_terms
 from lexigrade.operators.tagging import fit_lexicon, tag_tokens
@@ -163,6 +164,13 @@ def test_pruning_takes_shares_and_counts(spark, monkeypatch, pruning, kept, merg
     assert tuples(pruning.apply(table, 100), "term") == list(zip(kept))
 
 
+@pytest.mark.parametrize("n_reviews, kept", [(8, ["rare"]), (9, ["common"])])
+def test_the_upper_bound_is_lifted_once_the_lower_one_passes_it(spark, n_reviews, kept):
+    rows = [(key, "train", "books", "common rare" if key < 2 else "common") for key in range(n_reviews)]
+    reviews = small_table(spark, rows, "line_id bigint, corpus string, genre string, text string")
+    assert tuples(topic_terms(reviews, Pruning(min_df=0.25, max_df=2))[1].terms, "term") == list(zip(kept))
+
+
 def test_frequent_terms_stay_exact_when_the_counters_are_crowded(spark):
     generator = random.Random(0)
     words = [str(int(generator.paretovariate(0.05))) for _ in range(9000)]
@@ -196,6 +204,5 @@ def test_unusable_dictionaries_are_refused(spark, vectors, message):
         Embeddings.validate(small_table(spark, vectors, "word string, vector array<double>"))
 
 
-def test_an_id_column_is_not_taken_for_classes(spark):
-    with pytest.raises(ValueError, match="distinct values"):
-        class_counts(spark.range(MAX_CLASSES + 1), "id")
+def test_classes_are_counted_however_many_there_are(spark):
+    assert class_counts(spark.range(2_001), "id") == dict.fromkeys(range(2_001), 1)
