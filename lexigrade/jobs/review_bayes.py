@@ -19,7 +19,7 @@ from lexigrade.operators.vocabulary import Vocabulary
 from lexigrade.runtime.partitioning import concurrently, use_all_cores
 from lexigrade.runtime.storage import materialize
 from lexigrade.sources.corpora import parse_reviews
-from lexigrade.sources.tables import small_table, write_tables
+from lexigrade.sources.tables import empty_leftovers, small_table, write_tables
 
 # Per target, the priors of its model and the labels of its confusion matrix; None means those that occur.
 TARGETS = {"sentiment": (EQUAL, None), "genre": (FITTED, GENRES)}
@@ -52,8 +52,11 @@ def run(lines: DataFrame, output: str, target: str = "sentiment", tfidf: bool =
         "class_shares": shares.where(F.col("label").isin(*matrix_labels)) if matrix_labels else shares,
         "quarantine": rejected,
     }
-    if not tfidf:
-        tables |= {f"model/{name}": table for name, table in model.tables().items()}
+    saved = {f"model/{name}": table for name, table in model.tables().items()}
+    if tfidf:
+        empty_leftovers(saved, output)
+    else:
+        tables |= saved
     return write_tables(tables | score_tables(cells, ["model"]), output)
 
 

@@ -3,7 +3,9 @@
 Both logs are reduced by aggregation on their full key, so one very large run skews nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigrade.functions.arrays import first_argmax
@@ -65,8 +67,14 @@ def decoded_scores(score_log: DataFrame) -> DataFrame:
     return score_log.withColumn("class_index", first_argmax(F.col("scores"))).drop("scores")
 
 
-def last_attempts(score_log: DataFrame) -> DataFrame:
-    """The ``class_index`` per run and line in each run's greatest attempt; a line's last score wins."""
-    runs = materialize(score_log.groupBy("run_id").agg(F.max("attempt").alias("attempt"), F.count("*").alias("n")))
-    current = lookup(decoded_scores(score_log), runs, ["run_id", "attempt"], "inner", demand="n")
-    return latest(current, ["run_id", "line_id"], "score_id", ["attempt", "class_index"])
+def attempts_in_turn(score_log: DataFrame) -> Iterator[DataFrame]:
+    """The first attempt of every run, then the second of those that have one, and so on.
+
+    Each table has the ``class_index`` per run and line; within an attempt, a line's last score wins.
+    """
+    in_order = F.row_number().over(Window.partitionBy("run_id").orderBy("attempt"))
+    attempts = materialize(score_log.groupBy("run_id", "attempt").count().withColumn("turn", in_order))
+    scores = lookup(decoded_scores(score_log), attempts, ["run_id", "attempt"], "inner", demand="count")
+    deliveries = materialize(latest(scores, ["turn", "run_id", "line_id"], "score_id", ["attempt", "class_index"]))
+    for turn in range(attempts.agg(F.max("turn")).first()[0] or 1):
+        yield deliveries.where(F.col("turn") == turn + 1).drop("turn")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigrade.operators.guesses import aligned_guesses, last_attempts
+from lexigrade.operators.guesses import aligned_guesses, attempts_in_turn
 from lexigrade.operators.ordering import with_position
 from lexigrade.plans import inputs
 from lexigrade.plans.ingest import VECTOR_WIDTH
@@ -25,9 +25,11 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_run_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store predicted class indices by run. An attempt replaces its whole run, so only the last is written."""
-    predictions = last_attempts(read_table(spark, data_dir, "run_scores"))
-    return store_runs(predictions, ["line_id"], scratch_folder(spark, "run-predictions"))
+    """Store predicted class indices by run, one attempt after another. Each attempt replaces its whole run."""
+    path = scratch_folder(spark, "run-predictions")
+    for delivery in attempts_in_turn(read_table(spark, data_dir, "run_scores")):
+        stored = store_runs(delivery, ["line_id"], path)
+    return stored
 
 
 def merge_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

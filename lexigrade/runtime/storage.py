@@ -4,12 +4,14 @@ Everything goes under the folder that the cluster names in ``spark.checkpoint.di
 handled through Hadoop's file system layer, so local disks, HDFS and object stores all work.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexigrade.runtime.session import default_settings
+from lexigrade.runtime.session import temporary_settings
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,9 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not (current or "").startswith(f"{file_system.makeQualified(path)}/"):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lexigrade-"))
+        own_folder = tempfile.mkdtemp(prefix="lexigrade-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -39,19 +43,38 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Checkpoint:
-    """Materialised ``rows`` for loops and streams, which would fill the storage if they kept every step."""
+    """Materialised ``rows`` for loops and streams, which would fill the storage if they kept every step.
 
-    def __init__(self, rows: DataFrame) -> None:
+    With ``keep_layout``, later plans know how the rows are partitioned and sorted, and do not shuffle them again.
+    Adaptive execution hides that, so it is off for the plan that writes them.
+    """
+
+    def __init__(self, rows: DataFrame, keep_layout: bool = False) -> None:
         # A plan made under this setting drops its shuffle files as soon as it has run.
-        with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+        if keep_layout:
+            settings["spark.sql.adaptive.enabled"] = "false"
+        with temporary_settings(rows.sparkSession, settings):
             plan = rows.select("*")
+            plan._jdf.queryExecution().executedPlan()
         self.rows = materialize(plan)
         self._location = self.rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
 
     def delete(self) -> None:
         """Remove the files that this object wrote."""
-        file_system, path = _resolve(self.rows.sparkSession, self._location)
-        file_system.delete(path, True)
+        _delete(self.rows.sparkSession, self._location)
+
+
+class NewTable:
+    """``rows`` written as Parquet to a ``location`` that must not exist yet."""
+
+    def __init__(self, rows: DataFrame, location: str) -> None:
+        rows.write.mode("errorifexists").parquet(location)
+        self._spark, self.location = rows.sparkSession, location
+
+    def delete(self) -> None:
+        """Remove the folder that this object made."""
+        _delete(self._spark, self.location)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -77,6 +100,11 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, True).close()
 
 
+def _delete(spark: SparkSession, location: str) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,11 +1,12 @@
 """A Parquet table that takes keyed changes safely, without a table format."""
 
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexigrade.runtime.storage import create_marker, matching_paths
+from lexigrade.runtime.storage import NewTable, create_marker, matching_paths
 
 _MARKER = "_COMMITTED"
 
@@ -18,6 +19,9 @@ class MergeTable:
     row per key. A merge writes only its own rows, to a new folder that counts once its marker exists: a
     stop halfway leaves the earlier table readable. Every ``snapshot_every`` merges the whole table is
     written out, so a reader never has more than that many folders to fold.
+
+    With each snapshot, this object removes those of its own folders that the snapshot before had already replaced;
+    readers thus have a whole cycle to finish. It never removes a folder that another run wrote.
     """
 
     spark: SparkSession
@@ -25,6 +29,7 @@ class MergeTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame]
     snapshot_every: int = 32
+    _written: dict[int, NewTable] = field(default_factory=dict, init=False, repr=False)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> bool:
         """Apply ``changes`` as the next version, or return False if the table already has that ``version``."""
@@ -35,10 +40,13 @@ class MergeTable:
             return False
         kind = "changes"
         if len(live) >= self.snapshot_every:
-            kind, changes = "snapshot", self._load(live).unionByName(changes)
-        folder = f"{self.path}/{version}.{kind}"
-        self.combine(changes).write.mode("overwrite").parquet(folder)
+            kind, changes = "snapshot", changes.unionByName(self._load(live))
+        folder = f"{self.path}/{version}.{uuid.uuid4().hex[:8]}.{kind}"
+        self._written[version] = NewTable(self.combine(changes), folder)
         create_marker(self.spark, f"{folder}/{_MARKER}")
+        if kind == "snapshot":
+            for replaced in [own for own in self._written if own < min(live)]:
+                self._written.pop(replaced).delete()
         return True
 
     def read(self) -> DataFrame:

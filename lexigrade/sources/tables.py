@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lexigrade.runtime.partitioning import concurrently
+from lexigrade.runtime.storage import matching_paths
 
 SCHEMAS = {
     "review_lines": "line_id bigint, corpus string, raw_line string",
@@ -79,6 +80,13 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, concurrently(spark, *writes)))
 
 
+def empty_leftovers(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """For optional tables that this run does not write, replace what an earlier run left by a table without rows."""
+    for name, rows in tables.items():
+        if matching_paths(rows.sparkSession, f"{folder}/{name}"):
+            write_table(rows.limit(0), f"{folder}/{name}")
+
+
 def land(parsed: Parsed, folder: str, name: str) -> DataFrame:
     """Write parsed rows as table ``name`` and the rejected ones as ``quarantine``; return the former."""
     return write_tables({name: parsed.rows, "quarantine": parsed.rejected}, folder)[name]

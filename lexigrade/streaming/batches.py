@@ -1,18 +1,13 @@
 """What the streaming jobs share: the file source, the trigger, and appends that can be replayed."""
 
 from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lexigrade.runtime.partitioning import task_count
-from lexigrade.runtime.session import default_settings
 from lexigrade.runtime.storage import is_folder, matching_paths
 from lexigrade.sources.tables import SCHEMAS, write_tables
 
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_stream(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files, or a single one, under the declared schema of ``table``."""
@@ -27,23 +22,14 @@ def read_stream(spark: SparkSession, location: str, table: str, files_per_batch:
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, interval: str | None, mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], output: str, interval: str | None
 ) -> StreamingQuery:
     """Handle a batch every ``interval``, such as ``1 minute``; without one, handle what has arrived and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
     return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager:
-    """Streams started inside keep their state in RocksDB, in one partition per task. Both choices are for life."""
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-        "spark.sql.shuffle.partitions": str(task_count(spark)),
-    }
-    return default_settings(spark, settings)
-
-
 def append(tables: Mapping[str, DataFrame], output: str, batch_id: int) -> None:
     """Add rows to the named tables. Each batch has its own partition, which a replay overwrites."""
     write_tables({f"{name}/batch={batch_id}": rows for name, rows in tables.items()}, output)

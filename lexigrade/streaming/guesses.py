@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexigrade.operators.guesses import current_guesses
-from lexigrade.operators.ordering import latest
+from lexigrade.runtime.storage import Checkpoint
 from lexigrade.sources.merge_table import MergeTable
 from lexigrade.streaming import batches
 
@@ -16,11 +16,8 @@ _DAY_KEY = ("run_id", "task", "scored_on")
 
 def track_current_guesses(log: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Upsert each run's guess per task and article. The greatest ``guess_id`` wins, whenever it arrives."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current_table(batch.sparkSession, output).merge(batch, batch_id)
-
-    return batches.start(log.drop("fold_no", "scored_at"), handle, output, interval)
+    table = current_table(log.sparkSession, output)
+    return batches.start(log.drop("fold_no", "scored_at"), table.merge, output, interval)
 
 
 def current_table(spark: SparkSession, output: str) -> MergeTable:
@@ -33,36 +30,30 @@ def current_table(spark: SparkSession, output: str) -> MergeTable:
 def track_daily_accuracy(log: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep each run's accuracy per task and day, counting every ``guess_id`` once.
 
-    There is no watermark, because a row counts however late it is. The state therefore holds every id seen,
-    and is kept on disk.
+    A row counts however late it is, so there is no watermark, and the ids already counted are a table instead of
+    stream state. A batch reads only the part of that table that lies within its own range of ids.
     """
-    daily = (
-        log.dropna(subset=["gold", "guess", "scored_at"])
-        .select(
-            "guess_id",
-            "run_id",
-            "task",
-            F.to_date("scored_at").alias("scored_on"),
-            (F.col("gold") == F.col("guess")).alias("correct"),
-        )
-        .dropDuplicates(["guess_id"])
-        .groupBy(*_DAY_KEY)
-        .agg(F.count("*").alias("n"), F.count_if("correct").alias("n_correct"))
-        .withColumn("accuracy", F.col("n_correct") / F.col("n"))
-    )
-
-    def handle(changed_days: DataFrame, batch_id: int) -> None:
-        if not daily_table(changed_days.sparkSession, output).merge(changed_days, batch_id):
-            # A replayed batch must still be computed, or the stream's own state would not advance.
-            changed_days.write.format("noop").mode("append").save()
-
-    with batches.state_on_disk(log.sparkSession):
-        return batches.start(daily, handle, output, interval, mode="update")
+    daily = daily_table(log.sparkSession, output)
+    counted = MergeTable(log.sparkSession, f"{output}/counted", "guess_id bigint", lambda ids: ids.orderBy("guess_id"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        outcome = F.struct(*_DAY_KEY, (F.col("gold") == F.col("guess")).cast("long").alias("n_correct"))
+        arrived = Checkpoint(batch.groupBy("guess_id").agg(F.min(outcome).alias("outcome")))
+        in_range = F.col("guess_id").between(*arrived.rows.agg(F.min("guess_id"), F.max("guess_id")).first())
+        fresh = Checkpoint(arrived.rows.join(counted.read().where(in_range), "guess_id", "left_anti"))
+        # The counts go first. If the stream stops in between, the replay finds the same fresh ids and skips the counts.
+        daily.merge(fresh.rows.select("outcome.*", F.lit(1).alias("n"), F.lit(None).alias("accuracy")), batch_id)
+        counted.merge(fresh.rows.select("guess_id"), batch_id)
+        arrived.delete()
+        fresh.delete()
+
+    usable = log.dropna(subset=["gold", "guess", "scored_at"]).withColumn("scored_on", F.to_date("scored_at"))
+    return batches.start(usable, handle, output, interval)
 
 
 def daily_table(spark: SparkSession, output: str) -> MergeTable:
-    def newest(rows: DataFrame) -> DataFrame:
-        # A day's count only ever grows, so its row with the greatest count is its current one.
-        return latest(rows, _DAY_KEY, "n", ["n", "n_correct", "accuracy"])
+    def add_up(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*_DAY_KEY).agg(F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"))
+        return totals.withColumn("accuracy", F.col("n_correct") / F.col("n"))
 
-    return MergeTable(spark, f"{output}/daily", _DAILY, newest)
+    return MergeTable(spark, f"{output}/daily", _DAILY, add_up)

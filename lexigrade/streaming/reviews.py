@@ -23,8 +23,8 @@ def score_reviews(lines: DataFrame, model_path: str, output: str, interval: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reviews, rejected = parse_reviews(batch)
-        predictions = model.predict(term_occurrences(_tokenised(reviews)), ["line_id"]).drop("posteriors")
-        batches.append({"predictions": predictions, "quarantine": rejected}, output, batch_id)
+        predictions = model.predict(term_occurrences(_tokenised(reviews)), ["line_id"], small_batch=True)
+        batches.append({"predictions": predictions.drop("posteriors"), "quarantine": rejected}, output, batch_id)
 
     return batches.start(lines, handle, output, interval)
 
@@ -37,6 +37,7 @@ def update_model(
     lines: DataFrame, output: str, target: str = "sentiment", interval: str | None = None
 ) -> StreamingQuery:
     """Add each batch's token counts per ``target`` label to the stored model. Counts add up, so order is immaterial."""
+    counts = _counts_table(lines.sparkSession, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reviews, rejected = parse_reviews(batch)
@@ -44,7 +45,7 @@ def update_model(
         term = F.explode(F.array_append("tokens", F.lit(None).cast("string")))
         occurrences = _tokenised(reviews).select(F.col(target).alias("label"), term.alias("term"), F.lit(1).alias("n"))
         batches.append({"quarantine": rejected}, output, batch_id)
-        _counts_table(batch.sparkSession, output).merge(occurrences, batch_id)
+        counts.merge(occurrences, batch_id)
 
     return batches.start(lines, handle, output, interval)
 

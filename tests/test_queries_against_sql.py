@@ -114,10 +114,40 @@ def awkward_dir(small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of whatever is checkpointed or written on the way to a result."""
+    plans, frames = [], type(spark.range(0))
+
+    def recording(step):
+        def recorded(frame, **options):
+            plans.append(physical_plan(frame))
+            return step(frame, **options)
+
+        return recorded
+
+    monkeypatch.setattr(frames, "checkpoint", recording(frames.checkpoint))
+    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
+    return plans
+
+
+def test_attempts_are_stored_in_rising_order(spark, data_dir, monkeypatch):
+    deliveries, store = [], exports.store_runs
+
+    def recording_store(rows, *arguments):
+        deliveries.extend(map(tuple, rows.select("run_id", "attempt").distinct().collect()))
+        return store(rows, *arguments)
+
+    monkeypatch.setattr(exports, "store_runs", recording_store)
+    exports.write_run_predictions(spark, data_dir)
+    attempts = {(row["run_id"], row["attempt"]) for row in pq.read_table(f"{data_dir}/run_scores.parquet").to_pylist()}
+    assert sorted(deliveries, key=lambda delivery: delivery[0]) == sorted(attempts)
+
+
 @each_query
-def test_query_equals_its_sql(spark, data_dir, query):
+def test_query_equals_its_sql(spark, data_dir, stored_plans, query):
     result = query(spark, data_dir)
-    assert not [node for node in FORBIDDEN if node in physical_plan(result)]
+    assert not [node for node in FORBIDDEN for plan in (*stored_plans, physical_plan(result)) if node in plan]
     assert_same_table(result.toArrow(), run_sql(STATEMENTS[query], data_dir))
 
 

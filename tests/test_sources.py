@@ -182,7 +182,18 @@ def test_merges_survive_stops_replays_and_snapshots(spark, tmp_path):
         assert tuples(table.read()) == [("a", version)][:version]
         assert table.merge(one, version) and not table.merge(one, version)
     assert tuples(table.read()) == [("a", 4)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"2.snapshot", "3.changes"}
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert sorted(name.split(".")[::2] for name in folders) == [["2", "snapshot"], ["3", "changes"]]
+
+
+def test_a_hundred_merges_leave_few_folders_and_those_of_other_runs(spark, tmp_path):
+    earlier_run, table = (MergeTable(spark, str(tmp_path), "id bigint", lambda rows: rows, 4) for _ in range(2))
+    earlier_run.merge(spark.range(0, 1, 1, 1))
+    [foreign] = tmp_path.iterdir()
+    for number in range(1, 101):
+        table.merge(spark.range(number, number + 1, 1, 1))
+        assert len(list(tmp_path.iterdir())) <= 2 * 4 + 1
+    assert tuples(table.read()) == list(zip(range(101))) and foreign.exists()
 
 
 def test_lines_are_written_in_order_and_only_their_run_is_replaced(spark, tmp_path):
