@@ -20,8 +20,8 @@ from lexigrade.runtime.storage import materialize
 # Up to this many probes travel with the tasks that scan the dictionary; more are searched in tiles.
 MAX_SCANNED_PROBES = 1_000
 
-# The cell centres are broadcast, so their number is capped; beyond it the cells grow and are tiled.
-WORDS_PER_CELL, MAX_CELLS = 256, 4_096
+# At most this many centres travel with the tasks. Beyond that their cells are divided again, by centres in a table.
+WORDS_PER_CELL, BROADCAST_CENTRES = 256, 4_096
 SAMPLE_PER_CELL = 32
 CALIBRATION_WORDS = 300
 
@@ -47,27 +47,35 @@ def approximate_neighbours(
     words_per_cell: int = WORDS_PER_CELL,
     tile: tuple[int, int] = TILE,
     seed: int = 0,
+    broadcast_centres: int = BROADCAST_CENTRES,
 ) -> DataFrame:
     """``k`` near neighbours of every word, of which about the share ``recall`` are among its true nearest.
 
     Words are filed under their nearest k-means centre and search only the few cells nearest to them. How
-    many cells that takes is measured on a sample of words whose true neighbours are found by a scan.
+    many cells that takes is measured on a sample of words whose true neighbours are found by a scan. The number
+    of cells grows with the dictionary, in a second level once the first has ``broadcast_centres``.
     """
     words = _directed(dictionary)
     # Of any number of words with one vector, only the first k + 1 can ever be neighbours.
     candidates = materialize(top_k(words, "vector", ["id"], k + 1).drop("place"))
     total = candidates.count()
-    n_cells = min(total // words_per_cell, round(4 * math.sqrt(total)), MAX_CELLS)
+    n_cells = min(total // words_per_cell, broadcast_centres)
     if n_cells < 2:
         queries, filed = (side.withColumn("bucket", F.lit(0)) for side in (words, candidates))
     else:
+        two_levels = total // words_per_cell > n_cells
         sample = candidates.where(seeded_uniform(seed, "id") < SAMPLE_PER_CELL * n_cells / total)
         centres = _centres(sample, n_cells, seed)
         filed = materialize(candidates.withColumn("bucket", _home_cell(centres)("vector")))
-        needed = _cells_needed(filed, centres, k, recall, seed)
+        probes = filed.orderBy(F.xxhash64(F.lit(seed + 1), "id")).limit(CALIBRATION_WORDS).toArrow()
+        truth = materialize(_ranked(_scan(filed, probes, k), k).select("id", "neighbour"))
+        needed = _cells_needed(filed, centres, probes, truth, math.sqrt(recall) if two_levels else recall)
         cells = _cells_to_visit(centres, needed, _cell_sizes(filed, centres), k + 1)
         visits = materialize(words.withColumn("cells", cells("vector")))
         queries = visits.select("id", "vector", F.explode("cells").alias("bucket"))
+        if two_levels:
+            is_centre = seeded_uniform(seed + 2, "id") < 1 / words_per_cell
+            queries, filed = _divide_cells(words, queries, filed, is_centre, truth, k, recall, tile)
     nearest = _ranked(_search(queries, filed, k, tile), k)
     return nearest.select(F.col("id").alias("word"), "neighbour", "place", "similarity")
 
@@ -78,6 +86,10 @@ def _directed(dictionary: DataFrame) -> DataFrame:
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    return _best(pairs.where(F.col("id") != F.col("neighbour")), k)
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, "id", [F.desc(F.rint(F.col("similarity") * 10**DECIMALS)), "neighbour"], k)
 
 
@@ -105,7 +117,7 @@ def _closest(queries: pa.Table, words: pa.Table, k: int) -> pa.Table:
         "neighbour": words["id"].take(columns),
         "similarity": cosines[rows, columns],
     }
-    return pa.table(pairs).filter(pc.not_equal(pairs["id"], pairs["neighbour"]))
+    return pa.table(pairs)
 
 
 def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -153,12 +165,40 @@ def _by_closeness(
     return cells
 
 
-def _cells_needed(filed: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int) -> int:
-    """How many cells the sampled words must visit to meet that share of their true neighbours."""
-    sample = filed.orderBy(F.xxhash64(F.lit(seed + 1), "id")).limit(CALIBRATION_WORDS).toArrow()
-    truth = F.broadcast(_ranked(_scan(filed, sample, k), k))
-    homes = filed.select(F.col("id").alias("neighbour"), "bucket").join(truth, "neighbour").toArrow()
-    closeness = _unit(sample["vector"]) @ centres.T
+def _cells_needed(filed: DataFrame, centres: np.ndarray, probes: pa.Table, truth: DataFrame, recall: float) -> int:
+    """How many cells the probes must visit to meet that share of their true neighbours."""
+    homes = _homes(filed, truth).toArrow()
+    closeness = _unit(probes["vector"]) @ centres.T
     visit_no = np.argsort(np.argsort(-closeness, axis=1), axis=1) + 1
-    needed = visit_no[pc.index_in(homes["id"], sample["id"]).to_numpy(), homes["bucket"].to_numpy()]
+    needed = visit_no[pc.index_in(homes["id"], probes["id"]).to_numpy(), homes["bucket"].to_numpy()]
     return int(np.quantile(needed, recall, method="higher"))
+
+
+def _homes(filed: DataFrame, truth: DataFrame) -> DataFrame:
+    """The ``bucket`` of each true neighbour of the few calibration words."""
+    return filed.select(F.col("id").alias("neighbour"), "bucket").join(F.broadcast(truth), "neighbour")
+
+
+def _divide_cells(
+    words: DataFrame,
+    queries: DataFrame,
+    filed: DataFrame,
+    is_centre: Column,
+    truth: DataFrame,
+    k: int,
+    recall: float,
+    tile: tuple[int, int],
+) -> tuple[DataFrame, DataFrame]:
+    """The queries and the filed words in smaller cells, around some words of each cell and always its first."""
+    centres = materialize(filed.where(is_centre).union(top_k(filed, "bucket", ["id"], 1).drop("place")).distinct())
+
+    def nearest_cells(rows: DataFrame, count: int) -> DataFrame:
+        return _best(_search(rows, centres, count, tile), count).select("id", F.xxhash64("neighbour").alias("bucket"))
+
+    refiled = materialize(filed.drop("bucket").join(nearest_cells(filed, 1), "id"))
+    probes = materialize(queries.join(F.broadcast(truth), "id", "left_semi"))
+    homes, n_centres = materialize(_homes(refiled, truth)), centres.count()
+    wanted, needed = recall * truth.count(), k + 1
+    while needed < n_centres and nearest_cells(probes, needed).join(homes, ["id", "bucket"]).count() < wanted:
+        needed *= 2
+    return words.join(materialize(nearest_cells(queries, needed)), "id"), refiled

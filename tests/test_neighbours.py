@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexigrade.models.neighbours import NeighbourSearch
 from lexigrade.operators import similarity
@@ -15,8 +16,8 @@ from tests.support import LARGE_TABLE_PATHS, session_settings, tuples
 VECTORS = "id bigint, gold string, term_ids array<bigint>, dfs array<bigint>, weights array<double>"
 
 
-def exact_neighbours(spark, documents, n_train, k):
-    """What the search finds and what comparing all pairs finds, as lists of neighbour ids per query."""
+def search_of(spark, documents, n_train, k, **options):
+    """The search, and all the vectors as a dense matrix."""
     df = Counter(term for document in documents[:n_train] for term in document)
     vectors = [brute_force.tfidf(document, df, n_train) for document in documents]
     rows = [
@@ -24,12 +25,31 @@ def exact_neighbours(spark, documents, n_train, k):
         for key, vector in enumerate(vectors)
     ]
     training, queries = (small_table(spark, side, VECTORS) for side in (rows[:n_train], rows[n_train:]))
-    search = NeighbourSearch(training, queries, "id", k, first_postings=1, tile=(16, 24))
+    return NeighbourSearch(training, queries, "id", k, **options), brute_force.dense(vectors, df)
+
+
+def exact_neighbours(spark, documents, n_train, k):
+    """What the search finds and what comparing all pairs finds, as lists of neighbour ids per query."""
+    small = {"first_postings": 1, "signature_size": 10, "postings_per_cell": 200, "tile": (16, 24)}
+    search, matrix = search_of(spark, documents, n_train, k, **small)
     found = tuples(search.exact(), "id", "place", "neighbour_id")
-    matrix = brute_force.dense(vectors, df)
     return [row[2] for row in found], brute_force.nearest(matrix[n_train:], matrix[:n_train], k).ravel().tolist()
 
 
+def test_candidates_per_query_grow_slower_than_the_root_of_the_corpus(spark):
+    """The vocabulary is fixed, so the documents of every single term grow in proportion to the corpus."""
+    generator, candidates = random.Random(0), []
+    for n_train in (600, 4_800):
+        shares = [1 / (rank + 20) for rank in range(300)]
+        documents = [Counter(generator.choices(range(300), shares, k=10)) for _ in range(n_train + 100)]
+        search, matrix = search_of(spark, documents, n_train, 8, signature_size=30)
+        asked, filed = (side.select(F.explode("entries.signature")) for side in search.signatures())
+        candidates.append(asked.join(filed, "col").count())
+        best = np.sort(matrix[n_train:] @ matrix[:n_train].T)[:, -8:].sum()
+        assert search.approximate().agg(F.sum("similarity")).first()[0] >= 0.9 * best
+    assert candidates[1] / candidates[0] < (4_800 / 600) ** 0.5
+
+
 @pytest.mark.parametrize("n_empty", [0, 2, 12])
 def test_pruning_loses_no_neighbour(spark, n_empty):
     generator = random.Random(n_empty)
@@ -86,8 +106,10 @@ def test_most_similar_words(spark, words, monkeypatch, scan_limit):
     assert similarity.most_similar(dictionary_of(spark, words), ["absent"]).isEmpty()
 
 
-def test_approximate_search_calibrates_itself_to_the_recall(spark, words):
-    rows = tuples(similarity.approximate_neighbours(dictionary_of(spark, words), words_per_cell=8, tile=(64, 64)))
+@pytest.mark.parametrize("broadcast_centres", [4_096, 4], ids=["one_level", "two_levels"])
+def test_approximate_search_calibrates_itself_to_the_recall(spark, words, broadcast_centres):
+    options = {"words_per_cell": 8, "tile": (64, 64), "broadcast_centres": broadcast_centres}
+    rows = tuples(similarity.approximate_neighbours(dictionary_of(spark, words), **options))
     tenth = {word: true_neighbours(words, word)[-1][1] for word, vector in words.items() if vector.any()}
     assert Counter(row[0] for row in rows) == dict.fromkeys(tenth, 10)
     assert np.mean([cosine >= tenth[word] - 1e-9 for word, _, _, cosine in rows]) >= 0.9
