@@ -8,9 +8,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexigrade.jobs import articles, compounds, entities, review_bayes, review_svm, review_topics, word_similarity
+from lexigrade.jobs import (
+    articles,
+    compounds,
+    entities,
+    review_bayes,
+    review_svm,
+    review_topics,
+    scoring,
+    word_similarity,
+)
 from lexigrade.runtime.session import build_session
 from lexigrade.sources import locations
+from lexigrade.sources.tables import write_table
 from lexigrade.streaming.articles import land_articles
 from lexigrade.streaming.batches import read_stream
 from lexigrade.streaming.guesses import track_current_guesses, track_daily_accuracy
@@ -27,6 +37,14 @@ STREAMS = {
     "daily-accuracy": ("run_guesses", track_daily_accuracy),
 }
 
+# Per search, its job, the table to print, and the lists of values that it takes.
+SVM_SEARCHES = {
+    "cost-sweep": (review_svm.cost_sweep, "folds", {"costs"}),
+    "cost-search": (review_svm.cost_search, "folds", {"costs"}),
+    "kernel-search": (review_svm.kernel_search, "candidates", {"costs", "gammas"}),
+    "gamma-search": (review_svm.gamma_search, "trials", {"costs", "gammas", "kernels"}),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print its main result; all results are written under its output folder."""
@@ -54,16 +72,18 @@ def _review_svm(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return review_svm.run(_both_inputs(spark, arguments), sentences, arguments.output, arguments.cost)["accuracy"]
 
 
+def _review_context_svm(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Learn review sentiment from n-grams whose word classes come from a context tagger."""
+    lines, sentences = _both_inputs(spark, arguments), spark.read.parquet(arguments.tagged_sentences)
+    return review_svm.run_with_context_tags(lines, sentences, arguments.output, arguments.cost)["accuracy"]
+
+
 def _tune_svm(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Search the parameters of the sentiment model on the training input."""
-    search, result = {
-        "cost-sweep": (review_svm.cost_sweep, "folds"),
-        "cost-search": (review_svm.cost_search, "folds"),
-        "kernel-search": (review_svm.kernel_search, "candidates"),
-    }[arguments.search]
-    grid = {"costs": arguments.costs} if arguments.costs else {}
-    if arguments.gammas and search is review_svm.kernel_search:
-        grid["gammas"] = arguments.gammas
+    search, result, options = SVM_SEARCHES[arguments.search]
+    grid = {name: values for name in ("costs", "gammas", "kernels") if (values := getattr(arguments, name))}
+    if unused := grid.keys() - options:
+        raise SystemExit(f"{arguments.search} takes no --{min(unused)}")
     lines = locations.read_lines(spark, arguments.train, "train")
     return search(lines, spark.read.parquet(arguments.tagged_sentences), arguments.output, **grid)[result]
 
@@ -109,6 +129,37 @@ def _article_folds(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return articles.cross_validate(training, stop_words, arguments.output)["fold_means"]
 
 
+def _tune_articles(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Search the cost of both article models on the training input."""
+    stop_words = locations.read_stop_words(spark, arguments.stop_words)
+    training = locations.read_articles(spark, arguments.train, "train")
+    return articles.cost_search(training, stop_words, arguments.output, arguments.costs)["trials"]
+
+
+def _fit_articles(spark: SparkSession, arguments: Arguments) -> None:
+    """Fit both article models and save them for the score command."""
+    training = locations.read_articles(spark, arguments.train, "train")
+    scoring.save_article_models(training, locations.read_stop_words(spark, arguments.stop_words), arguments.output)
+
+
+def _fit_sentiment(spark: SparkSession, arguments: Arguments) -> None:
+    """Fit a linear or a Gaussian sentiment model and save it for the score command."""
+    lines = locations.read_lines(spark, arguments.train, "train")
+    sentences = spark.read.parquet(arguments.tagged_sentences)
+    cost = arguments.cost or (1.0 if arguments.gamma else review_svm.COST)
+    scoring.save_sentiment_model(lines, sentences, arguments.output, cost, arguments.gamma)
+
+
+def _score(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Label articles or reviews with a saved model."""
+    if scoring.is_article_model(spark, arguments.model):
+        scored = scoring.score_articles(arguments.model, locations.read_articles(spark, arguments.input, "test"))
+    else:
+        scored = scoring.score_reviews(arguments.model, locations.read_lines(spark, arguments.input, "test"))
+    predictions = write_table(scored.drop("corpus"), f"{arguments.output}/predictions")
+    return predictions.select("task", "doc_id", "predicted").distinct().groupBy("task", "predicted").count()
+
+
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Follow a folder of Parquet files and keep tables up to date."""
     table, start = STREAMS[arguments.stream]
@@ -144,13 +195,20 @@ def _parser() -> argparse.ArgumentParser:
 
     job("review-topics", _review_topics, "train", "test")
 
-    command = job("review-svm", _review_svm, "train", "test", "tagged_sentences")
-    command.add_argument("--cost", type=float, default=review_svm.COST)
+    for name, run in (("review-svm", _review_svm), ("review-context-svm", _review_context_svm)):
+        job(name, run, "train", "test", "tagged_sentences").add_argument("--cost", type=float, default=review_svm.COST)
 
     command = job("tune-svm", _tune_svm, "train", "tagged_sentences")
-    command.add_argument("--search", choices=("cost-sweep", "cost-search", "kernel-search"), required=True)
+    command.add_argument("--search", choices=SVM_SEARCHES, required=True)
     command.add_argument("--costs", type=float, nargs="+")
-    command.add_argument("--gammas", type=_gamma, nargs="+", help="for kernel-search: numbers, scale or auto")
+    command.add_argument("--gammas", type=_gamma, nargs="+", help="numbers, scale or auto")
+    command.add_argument("--kernels", choices=review_svm.KERNELS, nargs="+")
+
+    command = job("fit-sentiment", _fit_sentiment, "train", "tagged_sentences")
+    command.add_argument("--gamma", type=_gamma, help="use a Gaussian kernel: a number, scale or auto")
+    command.add_argument("--cost", type=float, help=f"by default {review_svm.COST}, or 1 with a Gaussian kernel")
+
+    job("score", _score, "model", "input")
 
     command = job("entities", _entities, "entities", "vectors")
     command.add_argument("--two-class", action="store_true", help="only tell locations from other entities")
@@ -165,7 +223,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--sentences", help="learn the vectors from these lines first")
     command.add_argument("--probes", nargs="+", default=word_similarity.PROBES)
 
-    for command in (job("articles", _articles, "train", "test"), job("article-folds", _article_folds, "train")):
+    tuning = job("tune-articles", _tune_articles, "train")
+    tuning.add_argument("--costs", type=float, nargs="+", default=articles.SEARCHED_COSTS)
+    for command in (
+        job("articles", _articles, "train", "test"),
+        job("article-folds", _article_folds, "train"),
+        job("fit-articles", _fit_articles, "train"),
+        tuning,
+    ):
         command.add_argument("--stop-words", help="one word per line; by default Spark's English list")
 
     command = job("stream", _stream, "input")

@@ -15,6 +15,7 @@ from lexigrade.operators import metrics
 from lexigrade.operators.embeddings import Embeddings
 from lexigrade.operators.splits import ordered_split
 from lexigrade.runtime.partitioning import concurrently, use_all_cores
+from lexigrade.runtime.storage import materialize
 from lexigrade.sources.corpora import parse_entities
 from lexigrade.sources.tables import small_table, write_table, write_tables
 
@@ -37,7 +38,7 @@ class EntityData:
         embeddings, sides = concurrently(
             entities.sparkSession, lambda: Embeddings.validate(word_vectors), lambda: ordered_split(labelled, "line_id")
         )
-        rows = embeddings.with_features(use_all_cores(sides, "line_id"), ["word"])
+        rows = materialize(embeddings.with_features(use_all_cores(sides, "line_id"), ["word"]))
         examples = Examples.pack(rows, "line_id", embeddings.width, (LOCATION, NON_LOCATION) if two_class else ())
         return cls(rows, examples, embeddings)
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigrade.functions.text import normalized_tokens, word_tokens
+from lexigrade.models.tagger import ContextTagger
 from lexigrade.operators.stems import stem_counts, stem_lists
-from lexigrade.operators.tagging import fit_lexicon, tag_tokens
-from lexigrade.operators.terms import analyze, without_stop_words
+from lexigrade.operators.tagging import DEFAULT_TAG, TAG_SEPARATOR, fit_lexicon, tag_tokens
+from lexigrade.operators.terms import analyze, in_token_order, without_stop_words
 from lexigrade.operators.vocabulary import Pruning, Vocabulary
 from lexigrade.runtime.partitioning import by_document, concurrently, use_all_cores
 from lexigrade.runtime.storage import materialize
@@ -35,10 +36,27 @@ def stemmed_tokens(reviews: DataFrame) -> DataFrame:
 
 def tagged_tokens(reviews: DataFrame, tagged_sentences: DataFrame) -> DataFrame:
     """Replace ``text`` by its normalised tokens, each with the word class that the sentences suggest."""
-    lexicon = materialize(fit_lexicon(check_tagged_sentences(tagged_sentences).rows))
+    return lexicon_tokens(reviews, tag_lexicon(tagged_sentences))
+
+
+def tag_lexicon(tagged_sentences: DataFrame) -> DataFrame:
+    return materialize(fit_lexicon(check_tagged_sentences(tagged_sentences).rows))
+
+
+def lexicon_tokens(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     return tag_tokens(_normalized(reviews), lexicon)
 
 
+def context_tokens(reviews: DataFrame, tagged_sentences: DataFrame) -> DataFrame:
+    """Like :func:`tagged_tokens`, but a tagger chooses each word class from the token's spelling and neighbours."""
+    documents = _normalized(reviews)
+    tags = ContextTagger.fit(check_tagged_sentences(tagged_sentences).rows).tag(documents, "line_id")
+    tagged = in_token_order(F.concat("token", F.lit(TAG_SEPARATOR), F.coalesce("predicted", F.lit(DEFAULT_TAG))))
+    lists = tags.withColumnRenamed("pos", "token_no").groupBy("line_id").agg(tagged.alias("_tagged"))
+    joined = documents.join(lists, "line_id", "left")
+    return joined.withColumn("tokens", F.coalesce("_tagged", "tokens")).drop("_tagged")
+
+
 def topic_terms(reviews: DataFrame, pruning: Pruning = TOPIC_PRUNING) -> tuple[DataFrame, Vocabulary]:
     """The stem counts of all reviews, labelled by genre as ``gold``, and the training reviews' pruned vocabulary.
 

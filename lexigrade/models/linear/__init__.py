@@ -2,13 +2,15 @@
 
 MLlib keeps all weights in one array on one machine, which rules out an n-gram vocabulary of any real
 size. Here only a fixed number of frequent terms, the *head*, is broadcast. The weights of all other
-terms, the *tail*, are never gathered anywhere; they are summed by term in a shuffle.
+terms, the *tail*, are never gathered anywhere; they are rows that Spark sums by term.
 
 Many models are fitted in the same passes over the data: classes, folds, costs and kernels.
 """
 
 from lexigrade.models.linear.losses import HINGE, LOGISTIC, SQUARED_HINGE, Loss
-from lexigrade.models.linear.model import LinearFit, LinearModel, fit_linear
+from lexigrade.models.linear.model import LinearFit, fit_linear
+from lexigrade.models.linear.saved import GaussianModel, LinearModel, load_model
+from lexigrade.models.linear.solver import NotConverged
 from lexigrade.models.linear.tasks import LinearTask
 from lexigrade.models.linear.validation import fit_model, held_out_margins, out_of_fold_margins
 
@@ -16,12 +18,15 @@ __all__ = [
     "HINGE",
     "LOGISTIC",
     "SQUARED_HINGE",
+    "GaussianModel",
     "LinearFit",
     "LinearModel",
     "LinearTask",
     "Loss",
+    "NotConverged",
     "fit_linear",
     "fit_model",
     "held_out_margins",
+    "load_model",
     "out_of_fold_margins",
 ]

@@ -1,13 +1,16 @@
 """The documents' term counts, packed once for all models.
 
+Documents with the same tokens are one *text*, packed once with the number of its copies under each label. A group
+of copies thus weighs on no block, and copies with opposite labels cannot hold up the solver.
+
 Every feature is ``document scale * count * term scale``. Counts and TF-IDF, and the vocabularies of
 different folds, differ only in the two scales, so ten folds share one copy of the counts.
 
 Terms fall in three groups. *Head* terms are the most frequent, up to a fixed number. *Tail* terms are all
-others that occur more than once. Most terms occur just once and are *private* to their document; all that
+others that occur more than once. Most terms occur just once and are *private* to their text; all that
 matters about those is how many there are.
 
-Arrays are indexed by document or term, then by model or *split* (a distinct set of training parts), and then
+Arrays are indexed by text or term, then by model or *split* (a distinct set of training parts), and then
 by *kind* of feature.
 """
 
@@ -27,9 +30,13 @@ from lexigrade.operators.joins import lookup
 from lexigrade.operators.ordering import with_position
 from lexigrade.operators.vocabulary import TFIDF
 from lexigrade.runtime.blocks import Block, Blocks
+from lexigrade.runtime.partitioning import concurrently
 
 GROUPS = ("head", "tail")
 
+# Two independent 64-bit hashes of the tokens.
+TEXT_KEY = ["_text0", "_text1"]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -56,25 +63,44 @@ class Layout:
         return sum(self.part_sizes.get(part, 0) for part in split)
 
 
-def repeated_terms(occurrences: DataFrame, training_parts: set[int]) -> DataFrame:
-    """The training terms with several ``uses``, numbered by their falling count ``cf`` in the training parts."""
+def with_text_key(documents: DataFrame) -> DataFrame:
+    return documents.withColumns({name: F.xxhash64(F.lit(seed), "tokens") for seed, name in enumerate(TEXT_KEY)})
+
+
+def distinct_texts(documents: DataFrame, tasks: Sequence[LinearTask]) -> DataFrame:
+    """Each text's key and ``tokens``, and whether any model ``trains`` on it."""
+    trains = F.col("part").isin({part for task in tasks for part in task.parts})
+    return documents.groupBy(*TEXT_KEY, "tokens").agg(F.max(trains).alias("trains"))
+
+
+def repeated_terms(occurrences: DataFrame) -> DataFrame:
+    """The training terms with several ``uses``, numbered by their falling count ``cf`` in the training texts."""
     terms = (
         occurrences.groupBy("term")
-        .agg(F.count("*").alias("uses"), F.count_if(F.col("part").isin(training_parts)).alias("cf"))
+        .agg(F.count("*").alias("uses"), F.count_if("trains").alias("cf"))
         .where((F.col("uses") > 1) & (F.col("cf") > 0))
     )
     return with_position(terms, [F.desc("cf"), F.xxhash64("term"), "term"], "term_id")
 
 
-def pack_documents(
-    documents: DataFrame, key: Sequence[str], occurrences: DataFrame, terms: DataFrame, layout: Layout, count: int
-) -> Blocks:
-    """Pack the documents' own columns and their terms into ``count`` blocks, and scale them for every model."""
+def pack_texts(
+    documents: DataFrame, occurrences: DataFrame, terms: DataFrame, layout: Layout, count: int
+) -> tuple[Blocks, DataFrame]:
+    """The texts in ``count`` blocks, scaled for every model, and the table of which block holds which tail term."""
     numbers = terms.select("term", "uses", F.col("term_id").alias("_term_id"))
-    entries = lookup(occurrences.select(*key, "term"), numbers, "term", demand="uses").select(*key, "_term_id")
-    rows = documents.unionByName(entries, allowMissingColumns=True)
-    counted = Blocks.pack(rows, key, count, lambda table: _count_terms(table, key, layout))
-    return counted.sum_by_key(_local_frequencies, partial(_with_scales, layout=layout))
+    entries = lookup(occurrences.select(*TEXT_KEY, "term"), numbers, "term", demand="uses").drop("term", "uses")
+    labels = sorted({task.label for task in layout.tasks})
+    tallies = documents.groupBy(*TEXT_KEY, "part", *labels).agg(F.count("*").alias("_copies"))
+    rows = tallies.unionByName(entries, allowMissingColumns=True)
+    counted = Blocks.pack(rows, TEXT_KEY, count, partial(_count_terms, layout=layout))
+    holders, frequencies = concurrently(
+        counted.spark,
+        lambda: counted.holders(_term_ids),
+        lambda: counted.sum_by_key(_local_frequencies, 2 * len(layout.splits), element="bigint"),
+    )
+    scaled = counted.with_vectors(frequencies.rows, holders).update(partial(_with_scales, layout=layout))
+    frequencies.delete()
+    return scaled, holders.where(F.col("key") >= layout.head_size)
 
 
 def term_scale(block: Block, df: np.ndarray) -> np.ndarray:
@@ -85,14 +111,14 @@ def term_scale(block: Block, df: np.ndarray) -> np.ndarray:
 
 
 def to_documents(block: Block, group: str, weights: np.ndarray, power: int = 1) -> np.ndarray:
-    """Features times ``weights`` (term, model, kind) over the ``head`` or ``tail``, as (document, model)."""
+    """Features times ``weights`` (term, model, kind) over the ``head`` or ``tail``, as (text, model)."""
     scaled = weights * _model_scale(block, group, power)
-    sums = sparse.multiply(block[group]["by_document"], len(block["signs"]), scaled, power)
+    sums = sparse.multiply(block[group]["by_document"], len(block["texts"]), scaled, power)
     return _add_kinds(sums * block["scale"] ** power)
 
 
 def to_terms(block: Block, group: str, coefficients: np.ndarray, power: int = 1) -> np.ndarray:
-    """The transpose of :func:`to_documents`: ``coefficients`` (document, model) summed into the terms."""
+    """The transpose of :func:`to_documents`: ``coefficients`` (text, model) summed into the terms."""
     scaled = coefficients.astype(np.float32)[:, :, None] * block["scale"] ** power
     sums = sparse.multiply(block[group]["by_term"], len(block[group]["ids"]), scaled, power)
     return sums * _model_scale(block, group, power)
@@ -106,16 +132,26 @@ def _add_kinds(values: np.ndarray) -> np.ndarray:
     return sum(np.moveaxis(values, 2, 0))
 
 
-def _count_terms(table: pa.Table, key: Sequence[str], layout: Layout) -> Block:
-    # The table is sorted by key, so a document's own row and those of its terms form one run.
-    starts_run = np.any([pc.not_equal(table[column][1:], table[column][:-1]).to_numpy() for column in key], axis=0)
-    is_term = table["part"].is_null().to_numpy()
-    rows, term_ids = np.append(0, np.cumsum(starts_run))[is_term], table["_term_id"].fill_null(-1).to_numpy()[is_term]
-    documents = table.filter(~is_term).drop_columns("_term_id")
+def _count_terms(table: pa.Table, layout: Layout) -> Block:
+    # The table is sorted by key, so the tallies of a text's copies and the rows of its terms form one run.
+    opens_run = np.append(True, np.any([np.diff(table[column].to_numpy()) != 0 for column in TEXT_KEY], axis=0))
+    numbers, is_term = np.cumsum(opens_run) - 1, table["_copies"].is_null().to_numpy()
+    rows, term_ids = numbers[is_term], table["_term_id"].fill_null(-1).to_numpy()[is_term]
+    texts, tallies = table.select(TEXT_KEY).filter(opens_run), table.filter(~is_term)
+
+    def copies(chosen: list[np.ndarray]) -> np.ndarray:
+        sums = [np.bincount(numbers[~is_term], tallies["_copies"].to_numpy() * flags) for flags in chosen]
+        return np.stack(sums, axis=1).astype(np.int64)
+
+    trains = [np.isin(tallies["part"].to_numpy(), split) for split in layout.splits]
+    positive = [pc.equal(tallies[task.label], task.positive).fill_null(False).to_numpy() for task in layout.tasks]
+    by_model = list(zip(positive, (trains[split] for split in layout.split_of_model)))
     block = {
-        "documents": documents,
-        "trains": np.stack([np.isin(documents["part"].to_numpy(), split) for split in layout.splits], axis=1),
-        "private_terms": np.bincount(rows[term_ids < 0], minlength=len(documents)),
+        "texts": texts,
+        "copies": copies(trains),
+        "positives": sparse.compact(copies([is_positive & counts for is_positive, counts in by_model])),
+        "negatives": sparse.compact(copies([~is_positive & counts for is_positive, counts in by_model])),
+        "private_terms": np.bincount(rows[term_ids < 0], minlength=len(texts)),
     }
     in_tail = term_ids >= layout.head_size
     for group, chosen in zip(GROUPS, ((term_ids >= 0) & ~in_tail, in_tail)):
@@ -125,35 +161,37 @@ def _count_terms(table: pa.Table, key: Sequence[str], layout: Layout) -> Block:
     return block
 
 
+def _term_ids(block: Block) -> np.ndarray:
+    return np.concatenate([block[group]["ids"] for group in GROUPS])
+
+
 def _local_frequencies(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """For each of the block's terms and each split, how many of its own training documents hold the term."""
-    groups = [block[group] for group in GROUPS]
-    dfs = [sparse.multiply(sparse.presence(terms["by_term"]), len(terms["ids"]), block["trains"]) for terms in groups]
-    return np.concatenate([terms["ids"] for terms in groups]), np.concatenate(dfs).astype(np.int64)
+    """For each of the block's terms: per split its training documents here, and then per split its training texts."""
+    both, groups = np.hstack([block["copies"], block["copies"] > 0]), [block[group] for group in GROUPS]
+    counts = [sparse.multiply(sparse.presence(terms["by_term"]), len(terms["ids"]), both) for terms in groups]
+    return _term_ids(block), np.concatenate(counts).astype(np.int64)
 
 
-def _with_scales(block: Block, dfs: np.ndarray, layout: Layout) -> Block:
-    documents, trains, split_of_model = block["documents"], block["trains"], layout.split_of_model
-    dfs = dfs.reshape(len(dfs), trains.shape[1])
-    positive = [pc.equal(documents[task.label], task.positive).fill_null(False).to_numpy() for task in layout.tasks]
+def _with_scales(block: Block, layout: Layout) -> Block:
+    copies, split_of_model = block["copies"], layout.split_of_model
+    frequencies = block.pop("vectors").reshape(-1, 2, copies.shape[1])
     # Each of a term's df training documents counts for 1/df of it, so the blocks' shares add up to the vocabulary.
-    vocabulary_share = (_local_frequencies(block)[1] / np.maximum(dfs, 1)).sum(0)
+    vocabulary_share = (np.hsplit(_local_frequencies(block)[1], 2)[0] / np.maximum(frequencies[:, 0], 1)).sum(0)
     block |= {
         "split_of_model": split_of_model,
         "split_sizes": np.array([layout.n_documents(split) for split in layout.splits], np.float32),
         "is_tfidf": np.array([kind == TFIDF for kind in layout.kinds]),
-        "signs": (np.where(np.stack(positive, axis=1), 1, -1) * trains[:, split_of_model]).astype(np.int8),
-        "vocabulary_share": (vocabulary_share + block["private_terms"] @ trains)[split_of_model],
+        "vocabulary_share": (vocabulary_share + block["private_terms"] @ (copies > 0))[split_of_model],
         "dense": [],
     }
 
-    # A document's private terms are in the vocabulary of exactly those splits that train on it, with df 1.
-    private_scale = term_scale(block, trains)
+    # A text's private terms are in the vocabulary of exactly those splits that train on it, once for each copy.
+    private_scale = term_scale(block, copies)
     private_sums = block["private_terms"][:, None, None] * private_scale
     squares = {"private": private_sums * private_scale}
-    for group, df in zip(GROUPS, np.split(dfs, [len(block["head"]["ids"])])):
-        block[group]["df"] = sparse.compact(df)
-        squares[group] = sparse.multiply(block[group]["by_document"], len(documents), term_scale(block, df) ** 2, 2)
+    for group, own in zip(GROUPS, np.split(frequencies, [len(block["head"]["ids"])])):
+        block[group] |= {"df": sparse.compact(own[:, 0]), "n_texts": sparse.compact(own[:, 1])}
+        squares[group] = sparse.multiply(block[group]["by_document"], len(copies), term_scale(block, own[:, 0]) ** 2, 2)
 
     length = np.sqrt(sum(squares.values()))
     unit = np.where(block["is_tfidf"], 1 / np.where(length > 0, length, 1), 1)
@@ -166,5 +204,5 @@ def _with_scales(block: Block, dfs: np.ndarray, layout: Layout) -> Block:
     return block | {
         "scale": scale,
         "squares": {group: per_model(values, 2) for group, values in squares.items()},
-        "private_sum": per_model(private_sums, 1).sum(0, float),
+        "private_sum": per_model(private_sums * copies[:, :, None], 1).sum(0, float),
     }

@@ -1,86 +1,124 @@
-"""Explicit features whose inner product is the Gaussian kernel, so that the linear solver can fit it.
+"""Explicit features whose inner product is nearly the Gaussian kernel, so that the linear solver can fit it.
 
 With ``s(x) = exp(-gamma |x|^2)`` the kernel is ``s(x) s(z) exp(2 gamma x.z)``. The first two terms of that
 exponential, which carry nearly all of it for sparse text, are kept exactly: ``s(x)`` and ``s(x) sqrt(2 gamma) x``.
-Only the remainder is approximated, by random Fourier features (Rahimi and Recht, 2007) from which those
-two terms are subtracted. The estimate is unbiased for every gamma, and every document takes part.
+The *remainder* comes mostly from the commonest terms. It is projected onto *landmarks* (Williams and Seeger, 2001),
+which are training texts cut down to those terms, and what that misses of a text's kernel with itself becomes a
+private feature of the text. Nothing is drawn at random, and every document takes part.
 """
 
 from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 
 from lexigrade.models.linear import sparse
-from lexigrade.models.linear.design import GROUPS, Layout, term_scale, to_documents
+from lexigrade.models.linear.design import GROUPS, TEXT_KEY, Layout, term_scale, to_documents
 from lexigrade.runtime.blocks import Block, Blocks
-from lexigrade.runtime.randomness import keyed_normal
 
-DIRECTIONS = 96
-KERNEL_WIDTH = 1 + 2 * DIRECTIONS
+# How many of the commonest terms a landmark has.
+LANDMARK_TERMS = 256
 
 
-def resolve_gammas(blocks: Blocks, layout: Layout) -> list[float | None]:
-    """Each model's gamma as a number.
+@dataclass(frozen=True)
+class GaussianMap:
+    """``landmarks`` has one row per landmark, and one column for each common term and kind of feature."""
 
-    ``auto`` is 1/F for F features, and ``scale`` is 1/(F v), where v is the variance of all training feature
+    gamma: float
+    landmarks: np.ndarray
+
+    def remainders(self, common: np.ndarray, squared_lengths: np.ndarray) -> np.ndarray:
+        """The remainder of the kernel between texts, given by their common features and lengths, and the landmarks."""
+        product = 2 * self.gamma * np.einsum("df,lf->dl", common.astype(float), self.landmarks)
+        lengths = self.gamma * (squared_lengths[:, None] + (self.landmarks**2).sum(axis=1))
+        return np.exp(product - lengths) - np.exp(-lengths) * (1 + product)
+
+    def whitening(self) -> np.ndarray:
+        """The matrix that turns :meth:`remainders` into features."""
+        values, vectors = np.linalg.eigh(self.remainders(self.landmarks, (self.landmarks**2).sum(axis=1)))
+        floor = max(1e-6 * values.max(initial=0), 1e-12)
+        return vectors * (values > floor) / np.sqrt(np.maximum(values, floor))
+
+
+def gaussian_maps(blocks: Blocks, layout: Layout, landmark_keys: np.ndarray) -> list[GaussianMap | None]:
+    """Each model's map, or None for a linear one. A model's landmarks are those of the given texts that it trains on.
+
+    Gamma ``auto`` is 1/F for F features, and ``scale`` is 1/(F v), where v is the variance of all training feature
     values, zeros included.
     """
-    totals = blocks.total(_feature_moments)
-    gammas = []
+    spaces = _spaces(layout)
+    totals, maps = blocks.total(_measure_features, list(spaces), np.sort(landmark_keys)), [None] * len(layout.tasks)
+    for first, models_by_gamma in spaces.items():
+        width = max(round(totals["terms"][first]) * len(layout.tasks[first].blocks), 1)
+        cells = width * max(layout.n_documents(layout.tasks[first].parts), 1)
+        variance = totals["squares"][first] / cells - (totals["sum"][first] / cells) ** 2
+        named = {"auto": 1 / width, "scale": 1 / (width * variance) if variance > 0 else 1 / width}
+        for gamma, models in models_by_gamma.items():
+            shared = GaussianMap(float(named.get(gamma, gamma)), totals["landmarks", first].astype(float))
+            for model in models:
+                maps[model] = shared
+    return maps
+
+
+def with_kernel_features(blocks: Blocks, layout: Layout, maps: list[GaussianMap | None]) -> Blocks:
+    spaces = {
+        first: [(models, maps[models[0]], maps[models[0]].whitening()) for models in models_by_gamma.values()]
+        for first, models_by_gamma in _spaces(layout).items()
+    }
+    return blocks.update(lambda block: _map_features(block, spaces))
+
+
+def _spaces(layout: Layout) -> dict[int, dict[float | str, list[int]]]:
+    """The Gaussian models by the first one that has the same features, and then by their gamma."""
+    firsts, spaces = {}, defaultdict(lambda: defaultdict(list))
     for model, task in enumerate(layout.tasks):
-        gamma = task.gamma
-        if isinstance(gamma, str):
-            width = max(round(totals["terms"][model]) * len(task.blocks), 1)
-            cells = width * max(layout.n_documents(task.parts), 1)
-            variance = totals["squares"][model] / cells - (totals["sum"][model] / cells) ** 2
-            gamma = 1 / (width * variance) if gamma == "scale" and variance > 0 else 1 / width
-        gammas.append(gamma)
-    # Models with the same features and the same request must share one value, and so one feature map.
-    first = {}
-    return [first.setdefault((task.parts, task.blocks, task.gamma), gamma) for task, gamma in zip(layout.tasks, gammas)]
-
-
-def with_kernel_features(blocks: Blocks, layout: Layout, gammas: list[float | None], seed: int) -> Blocks:
-    spaces = defaultdict(lambda: defaultdict(list))
-    for model, (task, gamma) in enumerate(zip(layout.tasks, gammas)):
-        if gamma is not None:
-            spaces[task.parts, task.blocks][gamma].append(model)
-    groups = [dict(models_by_gamma) for models_by_gamma in spaces.values()]
-    return blocks.update(lambda block: _map_features(block, groups, seed))
-
-
-def _feature_moments(block: Block) -> dict:
-    trains = block["signs"] != 0
+        if task.gamma is not None:
+            spaces[firsts.setdefault((task.parts, task.blocks), model)][task.gamma].append(model)
+    return spaces
+
+
+def _common_features(block: Block, model: int) -> np.ndarray:
+    """The texts' values for the commonest terms, in the columns of a landmark."""
+    n_texts, _, n_kinds = block["scale"].shape
+    common = np.zeros((n_texts, LANDMARK_TERMS, n_kinds), np.float32)
+    for terms in (block[group] for group in GROUPS):
+        ids = terms["ids"][terms["ids"] < LANDMARK_TERMS]
+        scales = term_scale(block, terms["df"][: len(ids)])[:, block["split_of_model"][model]]
+        common[:, ids] = sparse.first_rows(terms["by_term"], len(ids), n_texts).T[:, :, None] * scales
+    return (common * block["scale"][:, model, None]).reshape(n_texts, -1)
+
+
+def _measure_features(block: Block, firsts: list[int], landmark_keys: np.ndarray) -> dict:
+    copies, keys = block["copies"][:, block["split_of_model"]], block["texts"][TEXT_KEY[0]].to_numpy()
     repeated = sum(to_documents(block, group, np.float32(1)) for group in GROUPS)
-    return {
-        "sum": (repeated * trains).sum(0, float) + block["private_sum"],
-        "squares": (sum(block["squares"].values()) * trains).sum(0, float),
+    measures = {
+        "sum": (repeated * copies).sum(0, float) + block["private_sum"],
+        "squares": (sum(block["squares"].values()) * copies).sum(0, float),
         "terms": block["vocabulary_share"],
     }
+    for model in firsts:
+        common, own = _common_features(block, model), np.isin(keys, landmark_keys) & (copies[:, model] > 0)
+        measures["landmarks", model] = np.zeros((len(landmark_keys), common.shape[1]), np.float32)
+        measures["landmarks", model][np.searchsorted(landmark_keys, keys[own])] = common[own]
+    return measures
 
 
-def _map_features(block: Block, groups: list[dict[float, list[int]]], seed: int) -> Block:
-    n, _, n_kinds = block["scale"].shape
-    directions = {
-        name: keyed_normal(block[name]["ids"], n_kinds * DIRECTIONS, seed).reshape(-1, n_kinds, DIRECTIONS)
-        for name in GROUPS
-    }
-    private_directions = np.random.default_rng([seed, block["number"]]).standard_normal((n, DIRECTIONS))
-    for models_by_gamma in groups:
-        model = next(iter(models_by_gamma.values()))[0]
-        squared_length = sum(squares[:, model] for squares in block["squares"].values()).astype(float)[:, None]
-        projection = np.sqrt(block["squares"]["private"][:, model, None]) * private_directions
-        for name, direction in directions.items():
-            scaled = direction * term_scale(block, block[name]["df"])[:, block["split_of_model"][model], :, None]
-            sums = sparse.multiply(block[name]["by_document"], n, scaled)
-            projection += np.einsum("dkr,dk->dr", sums, block["scale"][:, model])
-
-        for gamma, models in models_by_gamma.items():
-            damping, angle = np.exp(-gamma * squared_length), np.sqrt(2 * gamma) * projection
-            remainder = np.hstack([np.cos(angle) - damping, np.sin(angle) - damping * angle]) / np.sqrt(DIRECTIONS)
-            block["dense"].append((models, np.hstack([damping, remainder]).astype(np.float32)))
-            linear_factor = damping * np.sqrt(2 * gamma)
+def _map_features(block: Block, spaces: dict[int, list[tuple[list[int], GaussianMap, np.ndarray]]]) -> Block:
+    squares, missed = block["squares"], np.zeros_like(block["squares"]["private"])
+    for first, kernels in spaces.items():
+        common, squared_lengths = _common_features(block, first), sum(part[:, first] for part in squares.values())
+        for models, kernel, whitening in kernels:
+            damping = np.exp(-kernel.gamma * squared_lengths.astype(float))[:, None]
+            projected = np.einsum("dl,fl->df", kernel.remainders(common, squared_lengths), whitening.T.copy())
+            dense = np.hstack([damping, projected])
+            linear_factor = damping * np.sqrt(2 * kernel.gamma)
+            # Far from all other texts these values vanish, and subnormal numbers would slow every product down.
+            dense[np.abs(dense) < 1e-9] = linear_factor[linear_factor < 1e-9] = 0
+            block["dense"].append((models, dense.astype(np.float32)))
             block["scale"][:, models] *= linear_factor[:, :, None]
-            for squares in block["squares"].values():
-                squares[:, models] *= linear_factor**2
-    return block
+            for part in squares.values():
+                part[:, models] *= linear_factor**2
+            kept = (dense**2).sum(axis=1) + linear_factor[:, 0] ** 2 * squared_lengths
+            missed[:, models] = np.maximum(1 - kept, 0)[:, None]
+    squares["private"] += missed
+    return block | {"missed": missed}

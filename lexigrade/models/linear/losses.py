@@ -1,9 +1,9 @@
-"""The three losses, each stated through the multiplier that it gives a document.
+"""The three losses, each stated through the coefficient that it gives a text.
 
-A model's weights are the sum of its documents' signed features times their multipliers. ``step`` finds the
-multiplier that maximises ``gain(multiplier) - multiplier * margin - stiffness / 2 * (multiplier - anchor)^2``,
-where ``gain`` is minus the convex conjugate of the loss. It returns the multiplier, its gain, and how fast
-it falls as the margin grows. Arrays hold one row per document and one column per model.
+A model's weights are the sum of its texts' features times their coefficients. Copies of a text share one coefficient;
+``up`` and ``down`` are the cost times the number of its positive and its negative copies. ``step`` finds the
+coefficient that equals minus the slope of the text's loss at the margin ``base + stiffness * coefficient``, and how
+fast it falls as ``base`` grows. Arrays hold one row per text and one column per model.
 """
 
 from collections.abc import Callable
@@ -14,29 +14,34 @@ import numpy as np
 
 class Loss(NamedTuple):
     value: Callable[[np.ndarray], np.ndarray]
-    step: Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]]
+    step: Callable[..., tuple[np.ndarray, np.ndarray]]
     smooth: bool
     penalised_intercept: bool
 
+    def of_copies(self, margin: np.ndarray, up: np.ndarray, down: np.ndarray) -> np.ndarray:
+        return up * self.value(margin) + down * self.value(-margin)
 
-def _hinge_step(margin, anchor, stiffness, cost):
-    multiplier = np.clip(anchor + (1 - margin) / stiffness, 0, cost)
-    return multiplier, multiplier, ((multiplier > 0) & (multiplier < cost)) / stiffness
 
+def _hinge_step(base, stiffness, up, down):
+    raising, lowering = (1 - base) / stiffness + down, (1 + base) / stiffness + up
+    at_corner = ((raising > 0) & (raising < up)) | ((lowering > 0) & (lowering < down))
+    return np.clip(raising, 0, up) - np.clip(lowering, 0, down), at_corner / stiffness
 
-def _squared_hinge_step(margin, anchor, stiffness, cost):
-    resistance = stiffness + 0.5 / cost
-    multiplier = np.maximum(stiffness * anchor + 1 - margin, 0) / resistance
-    return multiplier, multiplier - multiplier**2 / (4 * cost), (multiplier > 0) / resistance
 
+def _squared_hinge_step(base, stiffness, up, down):
+    # Beyond a margin of 1 or of -1, the copies of one label have no loss left.
+    up, down = up * (base < 1 + 4 * stiffness * down), down * (base > -1 - 4 * stiffness * up)
+    resistance = 0.5 + stiffness * (up + down)
+    return (up * (1 - base) - down * (1 + base)) / resistance, (up + down) / resistance
 
-def _logistic_step(margin, anchor, stiffness, cost):
+
+def _logistic_step(base, stiffness, up, down):
     """Solve ``odds = base + reach * sigmoid(-odds)`` by Newton's method.
 
     The equation is mirrored where its root is negative. On the positive side it is concave, so the steps
     approach the root from below and cannot overshoot.
     """
-    base, reach = margin - stiffness * anchor, stiffness * cost
+    base, reach = base - stiffness * down, stiffness * (up + down)
     mirrored = base + reach / 2 < 0
     base = np.where(mirrored, -base - reach, base)
     odds = np.maximum(base, 0)
@@ -46,10 +51,9 @@ def _logistic_step(margin, anchor, stiffness, cost):
         odds += change
         if np.abs(change).max(initial=0) < 1e-6:
             break
-    odds = np.where(mirrored, -odds, odds)
-    miss = _sigmoid(-odds)
-    slope = cost * miss * (1 - miss)
-    return cost * miss, cost * (np.logaddexp(0, -odds) + miss * odds), slope / (1 + stiffness * slope)
+    miss = _sigmoid(np.where(mirrored, odds, -odds))
+    slope = (up + down) * miss * (1 - miss)
+    return (up + down) * miss - down, slope / (1 + stiffness * slope)
 
 
 def _sigmoid(value):

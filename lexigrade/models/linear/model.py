@@ -1,27 +1,30 @@
-"""Fitting linear models, and keeping one as a table."""
+"""Fitting linear models, and turning a fit into tables of weights."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from lexigrade.models.linear.design import Layout, pack_documents, repeated_terms
-from lexigrade.models.linear.kernel import KERNEL_WIDTH, resolve_gammas, with_kernel_features
+from lexigrade.models.linear.design import TEXT_KEY, Layout, distinct_texts, pack_texts, repeated_terms, with_text_key
+from lexigrade.models.linear.kernel import LANDMARK_TERMS, GaussianMap, gaussian_maps, with_kernel_features
 from lexigrade.models.linear.losses import Loss
 from lexigrade.models.linear.objective import Objective, head_margins
-from lexigrade.models.linear.solver import solve
+from lexigrade.models.linear.saved import GaussianModel, LinearModel
+from lexigrade.models.linear.solver import Solution, solve
 from lexigrade.models.linear.tasks import LinearTask
-from lexigrade.operators.joins import lookup
-from lexigrade.operators.terms import term_counts, term_occurrences
+from lexigrade.operators.terms import term_occurrences
 from lexigrade.operators.vocabulary import COUNT, TFIDF, idf
-from lexigrade.runtime.blocks import Block, Blocks, as_lists, block_count
+from lexigrade.runtime.blocks import Block, as_lists, block_count
 from lexigrade.runtime.partitioning import by_document, concurrently
-from lexigrade.runtime.storage import materialize
-from lexigrade.sources.tables import small_table, write_tables
+from lexigrade.runtime.storage import Checkpoint, materialize
+
+# Session settings, for the jobs that pass no values of their own: the share by which an objective may exceed its
+# minimum, and the number of sweeps after which a fit that is not there yet fails.
+TOLERANCE, DEFAULT_TOLERANCE = "spark.lexigrade.linear.tolerance", 0.009
+MAX_SWEEPS, DEFAULT_MAX_SWEEPS = "spark.lexigrade.linear.maxSweeps", 1000
 
 # The head of all models together has at most this many term weights: 16 MB, whatever the size of the corpus.
 HEAD_WEIGHTS = 2**22
@@ -32,155 +35,134 @@ MIN_HEAD_COUNT = 6
 # About the least and the most numbers that a task works on for one block.
 SMALLEST_BLOCK, LARGEST_BLOCK = 2**20, 2**26
 
-_TERMS = "term string, idf double, count_weight double, tfidf_weight double"
-_SETTINGS = "intercept double, blocks array<string>, ngrams array<int>"
-
-
-@dataclass(frozen=True)
-class LinearModel:
-    """One row per training term, with its ``idf``, ``count_weight`` and ``tfidf_weight``."""
-
-    terms: DataFrame
-    intercept: float
-    blocks: tuple[str, ...]
-    ngrams: tuple[int, int]
-
-    def save(self, path: str) -> None:
-        settings = small_table(self.terms.sparkSession, [(self.intercept, self.blocks, self.ngrams)], _SETTINGS)
-        write_tables({"terms": self.terms, "settings": settings}, path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
-        intercept, blocks, ngrams = spark.read.schema(_SETTINGS).parquet(f"{path}/settings").first()
-        return cls(spark.read.schema(_TERMS).parquet(f"{path}/terms"), intercept, tuple(blocks), tuple(ngrams))
-
-    def weights(self) -> DataFrame:
-        """One row per feature, and one with ``block`` ``intercept`` and an empty term."""
-        named = self.terms.select("term", *(F.col(f"{block}_weight").alias(block) for block in self.blocks))
-        schema = "block string, term string, weight double"
-        intercept = small_table(self.terms.sparkSession, [("intercept", "", self.intercept)], schema)
-        return intercept.unionByName(named.unpivot("term", list(self.blocks), "block", "weight"))
-
-    def margins(self, documents: DataFrame) -> DataFrame:
-        """Replace the documents' ``tokens`` by their decision value ``margin``. Unknown terms are ignored."""
-        joined = lookup(term_counts(documents, self.ngrams), self.terms, "term")
-        raw = F.col("n") * F.col("idf")
-        from_counts = F.sum(F.col("n") * F.col("count_weight"))
-        from_tfidf = F.sum(raw * F.col("tfidf_weight")) / F.sqrt(F.sum(raw * raw))
-        margin = F.coalesce(from_counts + from_tfidf, F.lit(0.0)) + self.intercept
-        return joined.groupBy(*documents.drop("tokens").columns).agg(margin.alias("margin"))
-
 
 @dataclass(frozen=True)
 class LinearFit:
-    """The fitted models, still attached to the documents that they were fitted with."""
+    """The fitted models, still attached to the documents and the distinct texts that they were fitted with."""
 
     documents: DataFrame
-    key: Sequence[str]
+    texts: DataFrame
     ngrams: tuple[int, int]
     repeated_terms: DataFrame
     layout: Layout
-    blocks: Blocks
-    head: dict
-    gammas: Sequence[float | None]
+    solution: Solution
+    kernels: Sequence[GaussianMap | None]
 
     def margins(self) -> DataFrame:
         """All documents, held out or not, with ``margins``: one decision value per task, in order."""
-        head = self.head
-
-        def margins(block: Block) -> pa.Table:
-            values = head_margins(block, head) + block["state"]["margins"]
-            return block["documents"].append_column("margins", as_lists(values))
-
-        return self.blocks.rows(margins, _with_vector(self.documents.drop("tokens"), "margins"))
-
-    def model(self, number: int = 0) -> LinearModel:
-        """The weights of one task, by term, for scoring other documents."""
-        task = self.layout.tasks[number]
-        if task.gamma is not None:
-            raise ValueError("a kernel model has no weights by term; fit it together with the documents to score")
-
-        def weight(kind: str, term_scale: Column) -> Column:
-            return F.coalesce(f"head_{kind}", F.col(kind) * term_scale) if kind in task.blocks else F.lit(0.0)
-
-        sums = self._coefficient_sums(number).join(self._head_terms(number), "term", "left")
-        weights = weight(COUNT, F.lit(1)).alias("count_weight"), weight(TFIDF, F.col("idf")).alias("tfidf_weight")
-        intercept = float(self.head["dense"][-1, number])
-        return LinearModel(sums.select("term", "idf", *weights), intercept, task.blocks, self.ngrams)
-
-    def _coefficient_sums(self, number: int) -> DataFrame:
-        """Per training term, its ``idf`` and, for each kind, its counts times its documents' scaled coefficients."""
-        parts, kinds, key = self.layout.tasks[number].parts, self.layout.kinds, list(self.key)
-
-        def scaled_coefficients(block: Block) -> pa.Table:
-            values = block["state"]["coefficients"][:, number, None].astype(float) * block["scale"][:, number]
-            return block["documents"].select(key).append_column("scaled", as_lists(values))
-
-        training = self.documents.where(F.col("part").isin(*parts))
-        coefficients = self.blocks.rows(scaled_coefficients, _with_vector(training.select(*key), "scaled"))
-        per_kind = (F.col("scaled")[place].alias(kind) for place, kind in enumerate(kinds))
-        weighted = by_document(training, *key).join(coefficients.hint("merge"), key).select("tokens", *per_kind)
-        rarity = idf(F.count("*"), self.layout.n_documents(parts)).alias("idf")
-        sums = (F.sum(F.col(kind) * F.col("n")).alias(kind) for kind in kinds)
-        return term_counts(weighted, self.ngrams).dropna(subset="term").groupBy("term").agg(rarity, *sums)
-
-    def _head_terms(self, number: int) -> DataFrame:
-        weights = self.head["terms"][:, number].astype(float)
-        columns = {f"head_{kind}": weights[:, k] for k, kind in enumerate(self.layout.kinds)}
-        head = self.documents.sparkSession.createDataFrame(pa.table({"term_id": np.arange(len(weights)), **columns}))
-        names = self.repeated_terms.where(F.col("term_id") < len(weights)).select("term_id", "term")
-        return names.join(head, "term_id")
+        _, head, stretch = self.solution
+
+        def of_texts(block: Block) -> np.ndarray:
+            return (head_margins(block, head) + block["state"]["margins"]) * stretch
+
+        by_text = self._by_text("margins", of_texts)
+        return self.documents.join(by_text.hint("merge"), TEXT_KEY).drop(*TEXT_KEY)
+
+    def model(self, numbers: Sequence[int] = (0,)) -> LinearModel | GaussianModel:
+        """The weights by term of some linear tasks over the same features, or of a single Gaussian one."""
+        numbers, tasks = list(numbers), [self.layout.tasks[number] for number in numbers]
+        spaces = {(task.parts, task.blocks) for task in tasks}
+        if len(tasks) > 1 and (len(spaces) > 1 or any(task.gamma for task in tasks)):
+            raise ValueError("only linear tasks with the same parts and blocks can share a table")
+        intercepts = (self.solution.head["dense"][-1] * self.solution.stretch)[numbers].tolist()
+        linear = LinearModel(self._term_weights(numbers), intercepts, tasks[0].blocks, self.ngrams)
+        return self._gaussian(linear, numbers[0]) if self.kernels[numbers[0]] else linear
+
+    def _gaussian(self, linear: LinearModel, number: int) -> GaussianModel:
+        kernel, stretch = self.kernels[number], self.solution.stretch[number]
+        constant, *projected, _ = self.solution.head["dense"][:, number] * stretch
+        columns = np.tile([kind in linear.blocks for kind in self.layout.kinds], LANDMARK_TERMS)
+        own = self._by_text("own", lambda block: (block["missed"] * block["state"]["coefficients"])[:, [number]])
+        texts = own.select(*TEXT_KEY, (F.col("own")[0] * float(stretch)).alias("own_margin")).where("own_margin != 0")
+        used = replace(kernel, landmarks=kernel.landmarks[:, columns])
+        return GaussianModel(linear, used, float(constant), kernel.whitening() @ projected, texts)
+
+    def _term_weights(self, numbers: list[int]) -> DataFrame:
+        """A head term has its own weights. Any other has its texts' counts times their scaled coefficients."""
+        parts, kinds, (_, head, stretch) = self.layout.tasks[numbers[0]].parts, self.layout.kinds, self.solution
+        split, width = self.layout.split_of_model[numbers[0]], len(numbers) * len(kinds)
+
+        def shares(block: Block) -> np.ndarray:
+            scaled = ((block["state"]["coefficients"] * stretch)[:, :, None] * block["scale"])[:, numbers]
+            return np.column_stack([scaled.reshape(-1, width), block["copies"][:, split]])
+
+        training = self._by_text("shares", shares).where(F.col("shares")[width] > 0)
+        columns = [F.col("shares")[place].alias(f"share{place}") for place in range(width + 1)]
+        weighted = self.texts.join(training.hint("merge"), TEXT_KEY).select(*TEXT_KEY, "tokens", *columns)
+        occurrences = term_occurrences(weighted, self.ngrams).dropna(subset="term")
+        sums = F.array(*(F.sum(F.col(f"share{place}") * F.col("count")) for place in range(width))).alias("sums")
+        rarity = idf(F.sum(f"share{width}"), self.layout.n_documents(parts)).alias("idf")
+        terms = occurrences.groupBy(*occurrences.columns).count().groupBy("term").agg(rarity, sums)
+
+        own = as_lists((head["terms"] * stretch[:, None])[:, numbers].reshape(-1, width))
+        in_head = terms.sparkSession.createDataFrame(pa.table({"term_id": np.arange(len(own)), "own": own}))
+        frequent = self.repeated_terms.where(F.col("term_id") < max(len(own), LANDMARK_TERMS)).select("term", "term_id")
+        weights = {f"{kind}_weights": F.array_repeat(F.lit(0.0), len(numbers)) for kind in (COUNT, TFIDF)}
+        for first, kind in enumerate(kinds):
+            scale, places = F.col("idf") if kind == TFIDF else 1, range(first, width, len(kinds))
+            per_model = (F.coalesce(F.col("own")[place], F.col("sums")[place] * scale) for place in places)
+            weights[f"{kind}_weights"] = F.array(*per_model)
+        joined = terms.join(frequent.join(in_head, "term_id", "left"), "term", "left")
+        return joined.withColumns(weights).select("term", "term_id", "idf", *weights)
+
+    def _by_text(self, name: str, values: Callable[[Block], np.ndarray]) -> DataFrame:
+        def with_values(block: Block) -> pa.Table:
+            return block["texts"].append_column(name, as_lists(values(block).astype(float)))
+
+        schema = ", ".join([*(f"{column} bigint" for column in TEXT_KEY), f"{name} array<double>"])
+        return self.solution.blocks.rows(with_values, schema)
 
 
 def fit_linear(
     documents: DataFrame,
-    key: Sequence[str],
     tasks: Sequence[LinearTask],
     loss: Loss,
     ngrams: tuple[int, int] = (1, 1),
-    tolerance: float = 0.004,
-    max_sweeps: int = 200,
+    tolerance: float | None = None,
+    max_sweeps: int | None = None,
     head_weights: int = HEAD_WEIGHTS,
-    seed: int = 0,
+    landmarks: int = 256,
 ) -> LinearFit:
-    """Fit one model per task on the n-grams of the documents' ``tokens``.
+    """Fit one model per task on the n-grams of the documents' ``tokens``, to within ``tolerance`` of its minimum.
 
-    Documents need a unique ``key``, the tasks' label columns and an integer ``part``. Those in parts that a
-    task does not train on are scored by it, and affect neither its vocabulary nor its optimum.
+    Documents need the tasks' label columns and an integer ``part``. Those in parts that a task does not train on
+    are scored by it, and affect neither its vocabulary nor its optimum. More ``landmarks`` bring a Gaussian kernel
+    nearer to the exact one.
     """
-    spark, stored = documents.sparkSession, materialize(documents)
-    occurrences = term_occurrences(stored.select(*key, "part", "tokens"), ngrams).dropna(subset="term")
-    parts, terms = concurrently(
+    spark, stored = documents.sparkSession, with_text_key(materialize(documents))
+    tolerance = tolerance or float(spark.conf.get(TOLERANCE, str(DEFAULT_TOLERANCE)))
+    max_sweeps = max_sweeps or int(spark.conf.get(MAX_SWEEPS, str(DEFAULT_MAX_SWEEPS)))
+    texts = Checkpoint(by_document(distinct_texts(stored, tasks), *TEXT_KEY), keep_layout=True).rows
+    labelled, occurrences = stored.drop("tokens"), term_occurrences(texts, ngrams).dropna(subset="term")
+    part_sizes, (n_texts, n_tokens), terms = concurrently(
         spark,
-        stored.groupBy("part").agg(F.count("*").alias("documents"), F.sum(F.size("tokens")).alias("tokens")).collect,
-        lambda: repeated_terms(occurrences, {part for task in tasks for part in task.parts}),
+        labelled.groupBy("part").count().collect,
+        texts.agg(F.count("*"), F.zeroifnull(F.sum(F.size("tokens")))).first,
+        lambda: repeated_terms(occurrences),
     )
-    layout = Layout(tasks, {part.part: part.documents for part in parts})
+    layout = Layout(tasks, dict(part_sizes))
     weights_per_term = len(tasks) * len(layout.kinds)
     head_size = min(terms.where(F.col("cf") >= MIN_HEAD_COUNT).count(), head_weights // weights_per_term)
     layout = replace(layout, head_size=head_size)
 
-    dense_width = KERNEL_WIDTH if any(task.gamma for task in tasks) else 0
-    per_token = (ngrams[1] - ngrams[0] + 1) * (16 + (weights_per_term + dense_width) // 4)
-    per_document = len(tasks) * (16 + dense_width)
-    size = sum(part.tokens * per_token + part.documents * per_document for part in parts)
-    count = block_count(spark, size, SMALLEST_BLOCK, LARGEST_BLOCK)
-    blocks = pack_documents(stored.drop("tokens"), key, occurrences, terms, layout, count)
+    kernels, dense_width, n_gaussian = [None] * len(tasks), 0, sum(task.gamma is not None for task in tasks)
+    if n_gaussian:
+        chosen = texts.where("trains").select(TEXT_KEY[0]).orderBy(TEXT_KEY[0]).limit(landmarks)
+        landmark_keys = chosen.toArrow()[0].to_numpy()
+        dense_width = 1 + len(landmark_keys)
+    per_token = (ngrams[1] - ngrams[0] + 1) * (16 + weights_per_term // 4)
+    size = n_tokens * per_token + n_texts * (16 * len(tasks) + (n_gaussian + 8) * dense_width)
+    blocks, holders = pack_texts(labelled, occurrences, terms, layout, block_count(size, SMALLEST_BLOCK, LARGEST_BLOCK))
 
-    gammas = [None] * len(tasks)
     head = {
         "terms": np.zeros((head_size, len(tasks), len(layout.kinds)), np.float32),
         "dense": np.zeros((dense_width + 1, len(tasks)), np.float32),
     }
-    if parts:
-        if dense_width:
-            gammas = resolve_gammas(blocks, layout)
-            blocks = with_kernel_features(blocks, layout, gammas, seed)
-        objective = Objective(loss, np.array([task.cost for task in tasks]))
-        blocks, head = solve(blocks, objective, head, tolerance, max_sweeps)
-    return LinearFit(stored, key, ngrams, terms, layout, blocks, head, gammas)
-
-
-def _with_vector(rows: DataFrame, name: str) -> StructType:
-    fields = [StructField(field.name, field.dataType) for field in rows.schema]
-    return StructType([*fields, StructField(name, ArrayType(DoubleType()))])
+    solution = Solution(blocks, head, np.ones(len(tasks)))
+    if n_texts:
+        if n_gaussian:
+            kernels = gaussian_maps(blocks, layout, landmark_keys)
+            blocks = with_kernel_features(blocks, layout, kernels)
+        objective = Objective(loss, np.array([task.cost for task in tasks], float))
+        solution = solve(blocks, holders, objective, head, tolerance, max_sweeps)
+    return LinearFit(labelled, texts, ngrams, terms, layout, solution, kernels)

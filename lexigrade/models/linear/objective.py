@@ -1,9 +1,9 @@
 """What a block computes while the models are fitted.
 
-The tail weights are the sum of the documents' tail features times one *coefficient* per document. While the
-head is optimised, each document adjusts its own coefficient, away from its *anchor*, against a safe bound on
-what that does to the others. That needs no shuffle. Only at the end of a sweep are the coefficients summed
-into tail weights, which gives every document its true tail margin again.
+The tail weights are the sum of the texts' tail features times one *coefficient* per text. While the head is
+optimised, each text adjusts its own coefficient, away from its *anchor*, against a safe bound on what that does to
+the others. That needs no shuffle. Only at the end of a sweep are the coefficients summed into tail weights, which
+gives every text its true tail margin again.
 """
 
 from dataclasses import dataclass
@@ -14,6 +14,9 @@ from lexigrade.models.linear.design import to_documents, to_terms
 from lexigrade.models.linear.losses import Loss
 from lexigrade.runtime.blocks import Block
 
+# Under hinge loss many texts lie just inside the margin, and slightly longer weights may cost far less.
+STRETCHES = np.array([1, 1.001, 1.002, 1.004, 1.008])
+
 
 @dataclass(frozen=True)
 class Objective:
@@ -32,18 +35,13 @@ class Objective:
         return {"value": response["value"], **_to_head(block, point, "gradient", -response["coefficients"])}
 
     def take_stock(self, block: Block, point: dict) -> dict:
-        """Like :meth:`evaluate`, with the curvature and the measures of progress that a new sweep needs."""
-        state, trains = _state(block), block["signs"] != 0
+        """Like :meth:`evaluate`, with the curvature and the last sweep's measures of progress."""
+        state = _state(block)
         response = self._respond(block, state, point)
-        own = block["squares"]["tail"] + block["squares"]["private"]
-        crowding = np.divide(state["bound"], own, out=np.ones_like(own), where=own > 0)
         return {
             "value": response["value"],
             **_to_head(block, point, "gradient", -response["coefficients"]),
             **_to_head(block, point, "curvature", response["slope"], power=2),
-            "tail_norm": (state["anchor"] * state["anchor_margins"]).sum(0, float),
-            "crowding": (crowding * trains).sum(0, float),
-            "documents": trains.sum(0),
             **state["progress"],
         }
 
@@ -51,55 +49,54 @@ class Objective:
         weights = to_terms(block, "tail", self._respond(block, _state(block), point)["coefficients"])
         return block["tail"]["ids"], weights.reshape(len(weights), block["scale"][0].size)
 
-    def receive_tail(self, block: Block, weights: np.ndarray, point: dict) -> Block:
-        state, signs = _state(block), block["signs"]
+    def next_state(self, block: Block, point: dict) -> dict:
+        """The state after a sweep, from the summed tail weights in the block's ``vectors``."""
+        state = _state(block)
         response = self._respond(block, state, point)
         coefficients = response["coefficients"].astype(np.float32)
-        margins = to_documents(block, "tail", weights.reshape(len(weights), *block["scale"].shape[1:]))
+        margins = to_documents(block, "tail", block["vectors"].reshape(-1, *block["scale"].shape[1:]))
         margins += block["squares"]["private"] * coefficients
-        change, margin_change = coefficients - state["coefficients"], margins - state["margins"]
-
-        true_margins = response["head_margins"] + margins
-        losses = self.costs * self.loss.value(signs * true_margins) * (signs != 0)
-        progress = {
-            "movement": change * margin_change / 2,
-            "creep": self._smoothing(block, point) * (coefficients - state["anchor"]) ** 2 / 2,
-            "primal": losses + coefficients * margins / 2,
-            "gap": losses + coefficients * true_margins - response["gain"],
-        }
-        momentum = point["momentum"].astype(np.float32)
-        state |= {
-            "progress": {name: values.sum(0, float) for name, values in progress.items()},
+
+        true_margins, weights = response["head_margins"] + margins, self._weights(block)
+        losses = [self.loss.of_copies(stretch * true_margins, *weights).sum(0) for stretch in STRETCHES]
+        tail_norm, momentum = (coefficients * margins).sum(0, float), point["momentum"].astype(np.float32)
+        return {
+            "progress": {"losses": np.array(losses), "tail_norm": tail_norm, "gain": response["gain"]},
+            "bound": state["bound"],
             "coefficients": coefficients,
             "margins": margins,
-            "anchor": coefficients + momentum * change,
-            "anchor_margins": margins + momentum * margin_change,
+            "anchor": coefficients + momentum * (coefficients - state["coefficients"]),
+            "anchor_margins": margins + momentum * (margins - state["margins"]),
         }
-        return {**block, "state": state}
+
+    def _weights(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        return self.costs * block["positives"], self.costs * block["negatives"]
 
     def _respond(self, block: Block, state: dict, point: dict) -> dict:
-        """Each document's best coefficient under this head, and the loss and curvature that go with it."""
-        signs, from_head = block["signs"], head_margins(block, point)
-        trains, margin = signs != 0, signs * (from_head + state["anchor_margins"])
-        anchor, stiffness = signs * state["anchor"], state["bound"] + self._smoothing(block, point)
-        multiplier, gain, slope = self.loss.step(margin, anchor, stiffness, self.costs)
-        value = gain - multiplier * margin - stiffness / 2 * (multiplier - anchor) ** 2
+        """Each text's best coefficient under this head. Its ``gain`` is its share of the dual objective."""
+        from_head, (up, down), anchor = head_margins(block, point), self._weights(block), state["anchor"]
+        margin, stiffness = from_head + state["anchor_margins"], state["bound"] + self._smoothing(block, point)
+        coefficients, slope = self.loss.step(margin - stiffness * anchor, stiffness, up, down)
+        expected = margin + stiffness * (coefficients - anchor)
+        gain = self.loss.of_copies(expected, up, down) + coefficients * expected
+        value = gain - coefficients * margin - stiffness / 2 * (coefficients - anchor) ** 2
         return {
             "head_margins": from_head,
-            "coefficients": signs * multiplier,
-            "gain": gain * trains,
-            "slope": slope * trains,
-            "value": (value * trains).sum(0),
+            "coefficients": coefficients,
+            "slope": slope,
+            "gain": gain.sum(0),
+            "value": value.sum(0),
         }
 
     def _smoothing(self, block: Block, point: dict) -> np.ndarray | float:
         """Extra stiffness that takes the corner off plain hinge loss without moving the fixed point.
 
-        It fades with the sweeps, until a multiplier can cross its whole range in one of them.
+        It fades with the sweeps to a small share of the text's squared length.
         """
         if self.loss.smooth:
             return 0.0
-        return 0.1 * 0.6 ** point["sweep"] * sum(block["squares"].values()) + 0.25 / self.costs
+        share = max(0.1 * 0.6 ** point["sweep"], 0.03)
+        return share * sum(block["squares"].values()) + 0.25 / np.maximum(sum(self._weights(block)), self.costs)
 
 
 def head_margins(block: Block, head: dict) -> np.ndarray:
@@ -110,7 +107,7 @@ def head_margins(block: Block, head: dict) -> np.ndarray:
 
 
 def _to_head(block: Block, head: dict, name: str, coefficients: np.ndarray, power: int = 1) -> dict:
-    """Per-document ``coefficients`` summed into the two parts of a head, keyed by ``name`` and part."""
+    """Per-text ``coefficients`` summed into the two parts of a head, keyed by ``name`` and part."""
     terms, dense = np.zeros(head["terms"].shape, np.float32), np.zeros_like(head["dense"])
     terms[block["head"]["ids"]] = to_terms(block, "head", coefficients, power)
     for models, features in block["dense"]:
@@ -122,11 +119,12 @@ def _to_head(block: Block, head: dict, name: str, coefficients: np.ndarray, powe
 def _state(block: Block) -> dict:
     """The block's coefficients and tail margins, or their starting values.
 
-    By Cauchy-Schwarz, counting each squared tail feature df times bounds the effect of all documents moving at once.
+    By Cauchy-Schwarz, counting each squared tail feature once for every text that has it bounds the effect of all
+    texts moving at once.
     """
     if "state" in block:
         return block["state"]
-    df = block["tail"]["df"].take(block["split_of_model"], axis=1)[:, :, None]
-    bound = to_documents(block, "tail", df, power=2) + block["squares"]["private"]
+    n_texts = block["tail"]["n_texts"].take(block["split_of_model"], axis=1)[:, :, None]
+    bound = to_documents(block, "tail", n_texts, power=2) + block["squares"]["private"]
     zeros = dict.fromkeys(("coefficients", "margins", "anchor", "anchor_margins"), np.zeros_like(bound))
     return {"bound": bound, "progress": {}, **zeros}

@@ -1,17 +1,18 @@
 """Fitting the head by quasi-Newton steps and the tail by accelerated dual ascent, in turns.
 
-A head step is one map over the blocks. A *sweep* is a few such steps followed by one shuffle that brings
-the tail up to date. The fixed point is the exact optimum, and since rare terms link few documents it takes
-only a handful of sweeps.
+A head step is one map over the blocks. A *sweep* is a few such steps followed by one aggregation by term that brings
+the tail up to date. After each sweep the dual objective is known, and no weights can do better than that, so the
+search ends only once every model is provably near its minimum.
 """
 
 import logging
-import warnings
 from collections import deque
+from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from lexigrade.models.linear.objective import Objective
+from lexigrade.models.linear.objective import STRETCHES, Objective
 from lexigrade.runtime.blocks import Blocks
 
 log = logging.getLogger(__name__)
@@ -19,47 +20,58 @@ log = logging.getLogger(__name__)
 MAX_STEPS_PER_SWEEP = 8
 HISTORY = 6
 
+# Head steps end once they promise less than this share of what the last sweep gained.
+WORTHWHILE_SHARE = 0.02
+
 _TINY = 1e-20
 
 
-def solve(blocks: Blocks, objective: Objective, head: dict, tolerance: float, max_sweeps: int) -> tuple[Blocks, dict]:
-    """From a starting ``head``, return the blocks with their final coefficients and tail margins, and the final head.
+class NotConverged(RuntimeError):
+    """The models were still too far from their minimum after the last allowed sweep."""
+
+
+class Solution(NamedTuple):
+    """The blocks with their final state and the final head. All of a model's weights count ``stretch`` times."""
+
+    blocks: Blocks
+    head: dict
+    stretch: np.ndarray
+
 
-    ``tolerance`` is about the share of any model's objective that may be left ungained.
-    """
-    search = _HeadSearch(head, objective.loss.penalised_intercept)
-    unsettled, head_gain, primal = 1.0, 0.0, np.inf
+def solve(
+    blocks: Blocks, tail_holders: DataFrame, objective: Objective, head: dict, tolerance: float, max_sweeps: int
+) -> Solution:
+    """From a starting ``head``, bring every model's objective within the share ``tolerance`` of its minimum."""
+    search, (_, n_models, n_kinds) = _HeadSearch(head, objective.loss.penalised_intercept), head["terms"].shape
+    search.restart(blocks.total(objective.take_stock, {**search.head(), "sweep": 0}))
+    dual, progress, run_up = np.zeros(n_models), search.value, np.zeros(n_models)
     for sweep in range(max_sweeps):
-        totals = blocks.total(objective.take_stock, {**search.head(), "sweep": sweep})
-        search.restart(totals)
-        size = np.maximum(search.value + totals["tail_norm"] / 2, 1e-6 * objective.costs)
-        # The more documents share each tail term, the shorter the safe steps, and the less a short one proves.
-        crowding = np.maximum(totals["crowding"] / np.maximum(totals["documents"], 1), 1)
-        if sweep:
-            remaining = totals["movement"] * crowding + totals["creep"] + head_gain / 4 + search.promise()
-            earlier, primal = primal, totals["primal"] + search.penalty()
-            if objective.loss.smooth:
-                # Copies with opposite labels keep the duality gap open long after the objective has settled.
-                drift = np.abs(earlier - primal) * np.sqrt(crowding)
-                remaining = np.maximum(remaining, np.minimum(totals["gap"], drift))
-            unsettled = (remaining / size).max()
-            log.info("after sweep %d, %.2g of the objective is unsettled", sweep, unsettled)
-            if unsettled <= tolerance:
-                return blocks, search.head()
-
-        start_value, worthwhile = search.value, max(tolerance / 4, min(unsettled, 1) / 10) * size
         for _ in range(MAX_STEPS_PER_SWEEP):
             trial = search.propose()
             search.consider(trial, blocks.total(objective.evaluate, {**search.head(trial), "sweep": sweep}))
-            if np.all(search.promise() <= worthwhile):
+            if np.all(search.promise() <= WORTHWHILE_SHARE * progress):
                 break
-        head_gain = start_value - search.value
 
-        momentum = np.minimum(sweep / (sweep + 3), 1 - 2 / (np.sqrt(2 * crowding) + 1))
-        point = {**search.head(), "sweep": sweep, "momentum": momentum}
-        blocks = blocks.sum_by_key(objective.send_tail, objective.receive_tail, point)
-    warnings.warn(f"linear models were still moving after {max_sweeps} sweeps", RuntimeWarning, stacklevel=3)
-    return blocks, search.head()
+        point = {**search.head(), "sweep": sweep, "momentum": run_up / (run_up + 3)}
+        tail = blocks.sum_by_key(objective.send_tail, n_models * n_kinds, point)
+        blocks = blocks.with_vectors(tail.rows, tail_holders).with_state(objective.next_state, point)
+        tail.delete()
+
+        totals = blocks.total(objective.take_stock, {**search.head(), "sweep": sweep + 1})
+        primals = totals["losses"] + STRETCHES[:, None] ** 2 * (search.penalty() + totals["tail_norm"] / 2)
+        earlier, dual = dual, totals["gain"] - totals["tail_norm"] / 2 - search.dual_penalty()
+        gap = primals.min(axis=0) - dual
+        # The minimum of a model with only one class is 0, of which no share can be reached.
+        excess = gap / np.maximum(dual, 1e-3 * objective.costs)
+        log.info("after sweep %d, the objectives are at most %.2g above their minimum", sweep + 1, excess.max())
+        if excess.max() <= tolerance:
+            return Solution(blocks, search.head(), STRETCHES[primals.argmin(axis=0)])
+
+        # Momentum starts again for a model that it has carried too far (O'Donoghue and Candes, 2015).
+        run_up = np.where((dual < earlier) & (sweep > 0), 0, run_up + 1)
+        progress = np.where(excess <= tolerance, np.inf, np.minimum(gap, np.abs(dual - earlier)))
+        search.restart(totals)
+    raise NotConverged(f"linear models are not within {tolerance:.2%} of their minimum after {max_sweeps} sweeps")
 
 
 class _HeadSearch:
@@ -82,6 +94,15 @@ class _HeadSearch:
     def penalty(self, position: np.ndarray | None = None) -> np.ndarray:
         return ((self.position if position is None else position) ** 2 * self.penalised).sum(1, float) / 2
 
+    def dual_penalty(self) -> np.ndarray:
+        """The head's part of the dual objective, at the coefficients that go with the current position.
+
+        A free intercept needs coefficients that sum to 0. What they miss is charged as if it were off by up to 1.
+        """
+        implied = self.penalised * self.position - self.gradient
+        imbalance = implied[:, -1] * (1 - self.penalised[-1])
+        return self.penalty(implied) + imbalance * self.position[:, -1] + np.abs(imbalance)
+
     def restart(self, totals: dict) -> None:
         """Take up a slightly changed objective. What was learnt about its curvature still holds."""
         self.value, self.gradient = self._with_penalty(self.position, totals)
@@ -127,7 +148,8 @@ class _HeadSearch:
 
 def _by_model(terms: np.ndarray, dense: np.ndarray) -> np.ndarray:
     n_terms, n_models, n_kinds = terms.shape
-    return np.hstack([terms.transpose(1, 2, 0).reshape(n_models, n_kinds * n_terms).copy(), dense.T.copy()])
+    parts = terms.transpose(1, 2, 0).reshape(n_models, n_kinds * n_terms), dense.T
+    return np.hstack([np.ascontiguousarray(part, np.float32) for part in parts])
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -44,3 +44,12 @@ def multiply(matrix: Matrix, n_rows: int, dense: np.ndarray, power: int = 1) ->
     for rows, columns, counts in matrix:
         product[rows] = np.einsum("re,rew->rw", counts.astype(np.float32) ** power, flat.take(columns, axis=0))
     return product.reshape(n_rows, *dense.shape[1:])
+
+
+def first_rows(matrix: Matrix, n_rows: int, n_columns: int) -> np.ndarray:
+    """The first rows as a dense matrix."""
+    dense = np.zeros((n_rows, n_columns), np.float32)
+    for rows, columns, counts in matrix:
+        wanted = rows < n_rows
+        np.add.at(dense, (rows[wanted, None], columns[wanted]), counts[wanted])
+    return dense

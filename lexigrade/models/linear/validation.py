@@ -7,31 +7,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigrade.models.linear.losses import Loss
-from lexigrade.models.linear.model import LinearModel, fit_linear
+from lexigrade.models.linear.model import fit_linear
+from lexigrade.models.linear.saved import GaussianModel, LinearModel
 from lexigrade.models.linear.tasks import LinearTask
 from lexigrade.operators.splits import other_folds
 from lexigrade.sources.tables import in_test, in_train
 
 
 def fit_model(
-    documents: DataFrame, key: Sequence[str], task: LinearTask, loss: Loss, ngrams: tuple[int, int]
-) -> LinearModel:
-    """Fit one model on all the documents."""
-    return fit_linear(documents.withColumn("part", F.lit(0)), key, [replace(task, parts=(0,))], loss, ngrams).model()
+    documents: DataFrame, tasks: Sequence[LinearTask], loss: Loss, ngrams: tuple[int, int]
+) -> LinearModel | GaussianModel:
+    """Fit linear tasks over the same features, or a single Gaussian one, on all the documents."""
+    on_all = [replace(task, parts=(0,)) for task in tasks]
+    fit = fit_linear(documents.withColumn("part", F.lit(0)), on_all, loss, ngrams)
+    return fit.model(range(len(tasks)))
 
 
 def held_out_margins(
-    documents: DataFrame, key: Sequence[str], tasks: Sequence[LinearTask], loss: Loss, ngrams: tuple[int, int]
+    documents: DataFrame, tasks: Sequence[LinearTask], loss: Loss, ngrams: tuple[int, int]
 ) -> DataFrame:
     """Fit on the ``train`` corpus, and give the ``test`` corpus its ``margins``, one per task."""
     parted = documents.withColumn("part", F.when(in_train(), 0).otherwise(1))
-    fit = fit_linear(parted, key, [replace(task, parts=(0,)) for task in tasks], loss, ngrams)
+    fit = fit_linear(parted, [replace(task, parts=(0,)) for task in tasks], loss, ngrams)
     return fit.margins().where(in_test()).drop("part")
 
 
 def out_of_fold_margins(
     documents: DataFrame,
-    key: Sequence[str],
     tasks: Sequence[LinearTask],
     loss: Loss,
     ngrams: tuple[int, int],
@@ -44,6 +46,6 @@ def out_of_fold_margins(
     """
     splits = [other_folds(range(folds), held_out) for held_out in range(folds + refit)]
     models = [replace(task, parts=split) for split in splits for task in tasks]
-    fit = fit_linear(documents.withColumn("part", F.coalesce("fold_no", F.lit(folds))), key, models, loss, ngrams)
+    fit = fit_linear(documents.withColumn("part", F.coalesce("fold_no", F.lit(folds))), models, loss, ngrams)
     own_fold = F.slice("margins", F.col("part") * len(tasks) + 1, len(tasks))
     return fit.margins().withColumn("margins", own_fold).drop("part")

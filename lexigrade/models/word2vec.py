@@ -1,8 +1,8 @@
 """Word vectors by continuous bag-of-words with negative sampling (Mikolov et al., 2013).
 
-MLlib's Word2Vec holds the whole vocabulary on one machine. Here a block of sentences holds only the vectors
-of its own words. After each pass, the copies of a word are averaged in a shuffle, weighted by how often
-each block saw it. The vocabulary can therefore be of any size, and no word is too rare to keep.
+MLlib's Word2Vec holds the whole vocabulary on one machine. Here the vectors are a table with one row per word. For
+each pass a block of sentences is joined to the rows of its own words, and its results are averaged by word, weighted
+by how often the block saw it. The vocabulary can therefore be of any size, and no word is too rare to keep.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigrade.runtime.blocks import Block, Blocks, as_lists, block_count, flat_values, parent_rows
+from lexigrade.runtime.blocks import Block, Blocks, block_count, flat_values, parent_rows
 from lexigrade.runtime.randomness import keyed_uniform
 from lexigrade.runtime.storage import materialize
 
@@ -37,37 +37,44 @@ class Word2Vec:
         """``word``, its occurrences ``n`` and its ``vector``, for every distinct one of the sentences' ``tokens``."""
         stored = materialize(sentences.select(key, "tokens"))
         n_tokens = stored.agg(F.sum(F.size("tokens") + 1)).first()[0] or 0
-        count = block_count(sentences.sparkSession, n_tokens, MIN_BLOCK_TOKENS, MAX_BLOCK_TOKENS)
+        count = block_count(n_tokens, MIN_BLOCK_TOKENS, MAX_BLOCK_TOKENS)
         hashed = stored.withColumn("hashes", F.transform("tokens", lambda token: F.xxhash64(token)))
         blocks = Blocks.pack(hashed, [key], count, self._build)
+        holders, words = blocks.holders(lambda block: block["hashes"]), None
         for number in range(self.passes):
-            blocks = blocks.sum_by_key(self._train, self._adopt, number)
-        copies = blocks.rows(self._words, "word string, n bigint, vector array<float>")
-        vector = F.first("vector").cast("array<double>")
-        return copies.groupBy("word").agg(F.sum("n").alias("n"), vector.alias("vector"))
+            current = blocks.with_vectors(words.rows, holders) if words else blocks
+            earlier, words = words, current.sum_by_key(self._train, 1 + 2 * (self.width + 1), number)
+            if earlier:
+                earlier.delete()
+        spellings = blocks.rows(_spellings, "word string, key bigint, n bigint").groupBy("word", "key")
+        mean = F.transform(F.slice("vector", 2, self.width), lambda total: total / F.col("vector")[0])
+        return spellings.agg(F.sum("n").alias("n")).join(words.rows, "key").select("word", "n", mean.alias("vector"))
 
     def _build(self, table: pa.Table) -> Block:
-        """A word's ``inputs`` and ``outputs`` rows end in its AdaGrad accumulator. Its hash seeds its start."""
         encoded = flat_values(table["tokens"]).dictionary_encode()
         tokens = encoded.indices.to_numpy()
         _, first, counts = np.unique(tokens, return_index=True, return_counts=True)
-        hashes = flat_values(table["hashes"]).to_numpy()[first]
-        vectors = np.zeros((len(hashes), 2, self.width + 1), np.float32)
-        vectors[:, 0, :-1] = (keyed_uniform(hashes, self.width, self.seed) - 0.5) / self.width
-        sentences = parent_rows(table["tokens"])
         return {
             "words": encoded.dictionary,
-            "hashes": hashes,
+            "hashes": flat_values(table["hashes"]).to_numpy()[first],
             "counts": counts,
             "tokens": tokens,
-            "sentences": sentences,
-            "vectors": vectors,
+            "sentences": parent_rows(table["tokens"]),
         }
 
+    def _current_vectors(self, block: Block) -> np.ndarray:
+        """A word's input and output rows, which end in its AdaGrad accumulator. Its hash seeds its start."""
+        vectors = np.zeros((len(block["hashes"]), 2, self.width + 1), np.float32)
+        if "vectors" in block:
+            sums = block["vectors"].reshape(len(vectors), 1 + 2 * (self.width + 1))
+            return (sums[:, 1:] / sums[:, :1]).reshape(vectors.shape)
+        vectors[:, 0, :-1] = (keyed_uniform(block["hashes"], self.width, self.seed) - 0.5) / self.width
+        return vectors
+
     def _train(self, block: Block, pass_number: int) -> tuple[np.ndarray, np.ndarray]:
         """One pass over the block. Returns each word's count and its vectors times that count."""
         random = np.random.default_rng([self.seed, pass_number, block["number"]])
-        vectors, counts = block["vectors"].copy(), block["counts"]
+        vectors, counts = self._current_vectors(block), block["counts"]
         noise_ends = np.cumsum(counts**0.75)
         for start in random.permutation(np.arange(0, len(block["tokens"]), _STEP_TOKENS)):
             draws = random.random((_STEP_TOKENS // _GROUP_TOKENS, _GROUP_NOISE)) * noise_ends[-1]
@@ -109,11 +116,9 @@ class Word2Vec:
         rows[:, :-1] += self.rate * summed / np.sqrt(rows[:, -1:] + 1e-4)
         vectors[distinct] = rows
 
-    def _adopt(self, block: Block, sums: np.ndarray, _: int) -> Block:
-        return {**block, "vectors": (sums[:, 1:] / sums[:, :1]).reshape(block["vectors"].shape)}
 
-    def _words(self, block: Block) -> pa.Table:
-        return pa.table({"word": block["words"], "n": block["counts"], "vector": as_lists(block["vectors"][:, 0, :-1])})
+def _spellings(block: Block) -> pa.Table:
+    return pa.table({"word": block["words"], "key": block["hashes"], "n": block["counts"]})
 
 
 def _sigmoid(value: np.ndarray) -> np.ndarray:

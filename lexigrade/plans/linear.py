@@ -1,13 +1,15 @@
 """Logistic regression on articles and support vector machines on reviews."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lexigrade.jobs import articles, review_svm
+from lexigrade.jobs import articles, review_svm, scoring
 from lexigrade.jobs.recipes import NGRAMS
-from lexigrade.models.linear import LOGISTIC, SQUARED_HINGE, LinearModel, fit_model
+from lexigrade.models.linear import LOGISTIC, SQUARED_HINGE, LinearModel, fit_model, load_model
 from lexigrade.plans import inputs
+from lexigrade.runtime.partitioning import concurrently
 from lexigrade.runtime.storage import scratch_folder
-from lexigrade.sources.tables import in_train, read_table
+from lexigrade.sources.tables import in_test, in_train, read_table
 
 
 def article_bias_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def article_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the flag model; returns a weight per training n-gram, and the intercept under an empty term."""
     documents = articles.article_documents(*_article_tables(spark, data_dir)).where(in_train())
-    model = fit_model(documents, ["row_id"], articles.FLAG_MODEL, LOGISTIC, NGRAMS)
+    model = fit_model(documents, [articles.FLAG_MODEL], LOGISTIC, NGRAMS)
     return _saved(model, scratch_folder(spark, "flag-model")).weights().drop("block")
 
 
@@ -54,7 +56,7 @@ def svm_squared_hinge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the squared-hinge sentiment model; returns its weights."""
     lines, sentences = _review_tables(spark, data_dir)
     documents = review_svm.tagged(review_svm.sentiment_reviews(lines).rows.where(in_train()), sentences)
-    model = fit_model(documents, review_svm.KEY, review_svm.sentiment_task(review_svm.COST), SQUARED_HINGE, NGRAMS)
+    model = fit_model(documents, [review_svm.sentiment_task(review_svm.COST)], SQUARED_HINGE, NGRAMS)
     return _saved(model, scratch_folder(spark, "sentiment-model")).weights()
 
 
@@ -84,6 +86,50 @@ def svm_kernel_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_svm.kernel_search(*_review_tables(spark, data_dir), output)["candidates"]
 
 
+def svm_gamma_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fold accuracies of the search over kernels and numeric gammas, and of its winner in the ten outer folds."""
+    trials = review_svm.gamma_search(*_review_tables(spark, data_dir), scratch_folder(spark, "svm-gammas"))["trials"]
+    return trials.select("trial", "fold_no", F.col("gamma").cast("double"), "kernel", "n", "accuracy")
+
+
+def article_grid_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fold scores of the search for both article models' costs, and of the winners in the five outer folds."""
+    return articles.cost_search(*_article_tables(spark, data_dir), scratch_folder(spark, "article-search"))["trials"]
+
+
+def review_context_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment job with word classes from the context tagger; returns every review, tagged and labelled."""
+    output = scratch_folder(spark, "review-context")
+    return review_svm.run_with_context_tags(*_review_tables(spark, data_dir), output)["predictions"]
+
+
+def score_saved_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the flag, bias and sentiment models, and score all articles and reviews from the reloaded copies."""
+
+    def scored_articles() -> DataFrame:
+        (records, stop_words), path = _article_tables(spark, data_dir), f"{folder}/articles"
+        scoring.save_article_models(records, stop_words, path)
+        return scoring.score_articles(path, records)
+
+    folder = scratch_folder(spark, "saved-models")
+    both = concurrently(spark, scored_articles, lambda: _rescored_reviews(spark, data_dir, folder, review_svm.COST))
+    return DataFrame.unionByName(*both)
+
+
+def score_saved_kernel_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the Gaussian sentiment model, and label the test reviews from the reloaded copy."""
+    scored = _rescored_reviews(spark, data_dir, scratch_folder(spark, "saved-kernel"), cost=1.0, gamma="scale")
+    return scored.where(in_test()).select(F.col("doc_id").alias("line_id"), "gold", "margin", "predicted")
+
+
+def _rescored_reviews(
+    spark: SparkSession, data_dir: str, folder: str, cost: float, gamma: str | None = None
+) -> DataFrame:
+    (lines, sentences), path = _review_tables(spark, data_dir), f"{folder}/sentiment"
+    scoring.save_sentiment_model(lines, sentences, path, cost, gamma)
+    return scoring.score_reviews(path, lines).where(F.col("gold").isin(review_svm.POSITIVE, review_svm.NEGATIVE))
+
+
 def _article_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return inputs.tables(spark, data_dir, "articles", "stop_words")
 
@@ -94,4 +140,4 @@ def _review_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _saved(model: LinearModel, path: str) -> LinearModel:
     model.save(path)
-    return LinearModel.load(model.terms.sparkSession, path)
+    return load_model(model.terms.sparkSession, path)

@@ -1,15 +1,17 @@
 """Training data as a table of bounded blocks of NumPy arrays.
 
-Iterative learners read the same rows many times. They pack them once, by a hash of the row key, into
-blocks that fit a task, and checkpoint the result. A pass over the data is then a plain Spark job that
-any executor can repeat after a loss.
+Iterative learners read the same rows many times. They pack them once, by a hash of the row key, into blocks that
+fit a task, and checkpoint the result. A pass over the data is then a plain Spark job that any executor can repeat
+after a loss. What changes from pass to pass is kept in tables of its own, partitioned like the blocks, so the packed
+data is neither shuffled nor written again.
 """
 
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -24,21 +26,23 @@ from lexigrade.runtime.storage import Checkpoint
 
 Block = dict[str, Any]
 
-# No task, and no collect, adds up more partial results than this.
+# No task, and no collect, adds up many more partial results than this.
 FAN_IN = 16
 
-# With more blocks than this many per task slot, a task takes several blocks, one after another.
-_MAX_WAVES = 16
+# Larger block counts are multiples of this, which divide evenly over the cores of most machines.
+_ROUND_COUNT = 8
 
-# Every row is an envelope: a block's own content, or something that a block or a shard sends to another.
-_ENVELOPE = "address int, sender int, payload binary"
-_OWN = -1
+_PICKLED = "block int, content binary"
 
 
-def block_count(spark: SparkSession, size: int, smallest: int, largest: int) -> int:
-    """One block per core, fewer if they would be under ``smallest``, and several each if over ``largest``."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(size // smallest, cores * math.ceil(size / (cores * largest))))
+def block_count(size: int, smallest: int, largest: int) -> int:
+    """A number that follows from the data alone, so that no result depends on the size of the cluster.
+
+    Blocks grow in both number and size, from ``smallest`` until they reach ``largest``, and then only in number.
+    """
+    most = size // smallest
+    rounds = max(round(math.sqrt(most) / _ROUND_COUNT), math.ceil(size / largest / _ROUND_COUNT))
+    return max(1, min(most, rounds * _ROUND_COUNT))
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -65,167 +69,155 @@ def parent_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A checkpointed table with one row per block."""
+    """A checkpointed table with one row per block, and what is joined to it.
+
+    A function sees a block as a dictionary with its ``number``, its ``state`` once it has one, and the ``vectors``
+    of :meth:`with_vectors`. Its ``shared`` arguments are broadcast, and must be plain Python and NumPy data whose
+    size does not depend on the number of rows.
+    """
 
-    stored: Checkpoint
+    packed: Checkpoint
     count: int
+    partitions: int
+    states: Checkpoint | None = None
+    vectors: DataFrame | None = None
 
     @classmethod
     def pack(cls, rows: DataFrame, key: Sequence[str], count: int, build: Callable[[pa.Table], Block]) -> "Blocks":
-        """Hash ``rows`` by their unique key into ``count`` blocks; ``build`` gets each one sorted by key."""
-        order = [(column, "ascending") for column in key]
+        """Hash ``rows`` by their key into ``count`` blocks; ``build`` gets each one sorted by key."""
+        order, partitions = [(column, "ascending") for column in key], min(count, task_count(rows.sparkSession))
 
-        def build_block(group: pa.Table) -> Iterator[pa.RecordBatch]:
-            block = build(group.drop_columns("address").sort_by(order))
-            yield _envelope(_address(group), _OWN, {**block, "number": _address(group)})
+        def build_block(group: pa.Table) -> pa.Table:
+            block = build(group.drop_columns("_block").sort_by(order))
+            return pa.Table.from_batches([_pickled(group["_block"][0].as_py(), block)])
 
-        addressed = rows.withColumn("address", F.pmod(F.xxhash64(*key), F.lit(count)).cast("int"))
-        return cls(Checkpoint(_deliver(addressed, count, build_block)), count)
+        numbered = rows.withColumn("_block", F.pmod(F.xxhash64(*key), F.lit(count)).cast("int"))
+        built = numbered.repartitionById(partitions, "_block").groupBy("_block").applyInArrow(build_block, _PICKLED)
+        return cls(_stored_by_block(built, partitions), count, partitions)
 
     @property
-    def table(self) -> DataFrame:
-        return self.stored.rows
-
-    def update(self, change: Callable[[Block], Block]) -> "Blocks":
-        """Change every block on its own. The result supersedes this table."""
-
-        def change_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _contents(batches):
-                yield _envelope(block["number"], _OWN, change(block))
+    def spark(self) -> SparkSession:
+        return self.packed.rows.sparkSession
 
-        return self._supersede(self.table.mapInArrow(change_blocks, _ENVELOPE))
+    @property
+    def table(self) -> DataFrame:
+        joined = self.packed.rows
+        if self.states:
+            joined = joined.join(self.states.rows.withColumnRenamed("content", "state").hint("merge"), "block")
+        return joined if self.vectors is None else joined.join(self.vectors.hint("merge"), "block", "left")
 
     def rows(self, emit: Callable[[Block], pa.Table], schema: StructType | str) -> DataFrame:
-        """Turn the blocks back into ordinary rows."""
+        """Turn the blocks into ordinary rows."""
 
         def emit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _contents(batches):
+            for block in _unpacked(batches):
                 yield from emit(block).to_batches(max_chunksize=10_000)
 
         return self.table.mapInArrow(emit_rows, schema)
 
-    def total(self, measure: Callable[..., dict], *shared: Any) -> dict:
-        """Add up ``measure(block, *shared)`` over all blocks, in a tree and in a fixed order.
+    def update(self, change: Callable[[Block], Block]) -> "Blocks":
+        """Rewrite the packed data, as a step in preparing it. The result supersedes this table."""
+        successor = Blocks(self._store(change), self.count, self.partitions)
+        self.packed.delete()
+        return successor
 
-        The ``shared`` values are broadcast. They and the measures must be plain Python and NumPy data whose
-        size does not depend on the number of rows.
-        """
+    def with_state(self, next_state: Callable[..., Any], *shared: Any) -> "Blocks":
+        """Store ``next_state(block, *shared)`` as each block's ``state``. The result supersedes this table."""
+        with self._broadcast(shared) as broadcast:
+            states = self._store(lambda block: next_state(block, *broadcast.value))
+        if self.states:
+            self.states.delete()
+        return replace(self, states=states, vectors=None)
 
-        def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _contents(batches):
-                number = block["number"]
-                yield _envelope(number // FAN_IN, number, measure(block, *broadcast.value))
+    def total(self, measure: Callable[..., dict], *shared: Any) -> dict:
+        """Add up ``measure(block, *shared)``, of a fixed size: first inside each task, and then in a tree."""
 
-        def add_group(group: pa.Table) -> Iterator[pa.RecordBatch]:
-            number = _address(group)
-            yield _envelope(number // FAN_IN, number, _add_measures(group))
+        def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _pickled(0, reduce(_add, (measure(block, *broadcast.value) for block in _unpacked(batches)), {}))
 
         with self._broadcast(shared) as broadcast:
-            partial, remaining = self.table.mapInArrow(measure_blocks, _ENVELOPE), self.count
-            while remaining > FAN_IN:
-                remaining = math.ceil(remaining / FAN_IN)
-                partial = _deliver(partial, remaining, add_group)
-            return _add_measures(partial.toArrow())
+            per_task = self.table.mapInArrow(measure_blocks, _PICKLED)
+            if self.partitions <= FAN_IN:
+                return reduce(_add, (pickle.loads(sums.as_buffer()) for sums in per_task.toArrow()["content"]), {})
+            depth = math.ceil(math.log(self.partitions, FAN_IN))
+            return per_task.rdd.map(lambda row: pickle.loads(row.content)).treeAggregate({}, _add, _add, depth)
 
     def sum_by_key(
-        self, send: Callable[..., tuple[np.ndarray, np.ndarray]], receive: Callable[..., Block], *shared: Any
-    ) -> "Blocks":
-        """Sum keyed vectors across blocks and hand every block the sums for its own keys.
-
-        ``send(block, *shared)`` gives distinct integer keys and one vector per key. ``receive(block, sums, *shared)``
-        gets the summed vectors in the same order and returns the new block. This is how parameters that grow
-        with the data are kept in step: they are only ever shuffled, and a hot key costs one vector per block.
-        The result supersedes this table.
+        self, send: Callable[..., tuple[np.ndarray, np.ndarray]], width: int, *shared: Any, element: str = "float"
+    ) -> Checkpoint:
+        """A table of each ``key`` with its summed ``vector``, from the keys and vectors of ``send(block, *shared)``.
+
+        This is how parameters that grow with the data are kept: as rows. A hot key costs one vector per task.
         """
-        count = self.count
-
-        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _contents(batches):
-                keys, vectors = send(block, *broadcast.value)
-                for shard, places in _shards(keys, count):
-                    yield _envelope(shard, block["number"], (places, keys[places], vectors[places]))
-
-        def absorb(group: pa.Table) -> Iterator[pa.RecordBatch]:
-            letters = _open(group)
-            block, sums = letters.pop(_OWN), np.empty((0, 0), np.int8)
-            if letters:
-                places, parts = zip(*letters.values())
-                sums = np.concatenate(parts)[np.argsort(np.concatenate(places))]
-            yield _envelope(block["number"], _OWN, receive(block, sums, *broadcast.value))
 
+        def keyed_vectors(block: Block) -> pa.Table:
+            keys, vectors = send(block, *broadcast.value)
+            return pa.table({"key": keys.astype(np.int64), "vector": as_lists(vectors)})
+
+        sums = ", ".join(f"{element}(sum(vector[{place}]))" for place in range(width))
         with self._broadcast(shared) as broadcast:
-            replies = _deliver(self.table.mapInArrow(post, _ENVELOPE), count, _add_shard)
-            return self._supersede(_deliver(self.table.unionByName(replies), count, absorb))
+            sent = self.rows(keyed_vectors, f"key bigint, vector array<{element}>")
+            return Checkpoint(sent.groupBy("key").agg(F.expr(f"array({sums}) AS vector")), keep_layout=True)
+
+    def holders(self, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
+        """Which ``block`` has which ``key`` at which ``place``, stored for any number of :meth:`with_vectors`."""
+
+        def list_keys(block: Block) -> pa.Table:
+            keys = keys_of(block).astype(np.int64)
+            places = np.arange(len(keys), dtype=np.int32)
+            return pa.table({"key": keys, "block": np.full_like(places, block["number"]), "place": places})
+
+        listed = self.rows(list_keys, "key bigint, block int, place int")
+        return Checkpoint(listed.repartition("key").sortWithinPartitions("key"), keep_layout=True).rows
+
+    def with_vectors(self, table: DataFrame, holders: DataFrame) -> "Blocks":
+        """Give each block the ``vectors`` of its keys from a :meth:`sum_by_key` table, as one flat array."""
+        own = holders.join(table.hint("merge"), "key").repartitionById(self.partitions, "block")
+        entries = F.collect_list(F.struct("place", "vector")).alias("vectors")
+        return replace(self, vectors=own.groupBy("block").agg(entries))
+
+    def _store(self, compute: Callable[[Block], Any]) -> Checkpoint:
+        def compute_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpacked(batches):
+                yield _pickled(block["number"], compute(block))
+
+        return _stored_by_block(self.table.mapInArrow(compute_blocks, _PICKLED), self.partitions)
 
     @contextmanager
     def _broadcast(self, value: Any) -> Iterator[Broadcast]:
-        broadcast = self.table.sparkSession.sparkContext.broadcast(value)
+        broadcast = self.spark.sparkContext.broadcast(value)
         try:
             yield broadcast
         finally:
             broadcast.destroy()
 
-    def _supersede(self, table: DataFrame) -> "Blocks":
-        successor = Blocks(Checkpoint(table), self.count)
-        self.stored.delete()
-        return successor
-
 
-def _deliver(addressed: DataFrame, count: int, handle: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """Bring the rows of each of ``count`` addresses together, spread evenly over the tasks."""
+def _stored_by_block(rows: DataFrame, partitions: int) -> Checkpoint:
+    return Checkpoint(rows.repartitionById(partitions, "block").sortWithinPartitions("block"), keep_layout=True)
 
-    def handle_group(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(handle(group))
 
-    partitions = min(count, _MAX_WAVES * task_count(addressed.sparkSession))
-    return addressed.repartitionById(partitions, "address").groupBy("address").applyInArrow(handle_group, _ENVELOPE)
+def _pickled(number: int, content: Any) -> pa.RecordBatch:
+    payload = pa.array([pickle.dumps(content, pickle.HIGHEST_PROTOCOL)], pa.binary())
+    return pa.record_batch({"block": np.int32([number]), "content": payload})
 
 
-def _envelope(address: int, sender: int, content: Any) -> pa.RecordBatch:
-    payload = pa.array([pickle.dumps(content, pickle.HIGHEST_PROTOCOL)], pa.binary())
-    return pa.record_batch({"address": np.int32([address]), "sender": np.int32([sender]), "payload": payload})
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            row = dict(zip(batch.column_names, cells))
+            block = pickle.loads(row["content"].as_buffer()) | {"number": row["block"].as_py()}
+            if "state" in row:
+                block["state"] = pickle.loads(row["state"].as_buffer())
+            if "vectors" in row:
+                block["vectors"] = _in_place_order(row["vectors"])
+            yield block
 
 
-def _address(group: pa.Table) -> int:
-    return group["address"][0].as_py()
+def _in_place_order(entries: pa.ListScalar) -> np.ndarray:
+    places, vectors = (entries.values if entries.is_valid else pa.array([], entries.type.value_type)).flatten()
+    return vectors.take(np.argsort(places)).flatten().to_numpy(zero_copy_only=False, writable=True)
 
 
-def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    for batch in batches:
-        for payload in batch["payload"]:
-            yield pickle.loads(payload.as_buffer())
-
-
-def _open(group: pa.Table) -> dict[int, Any]:
-    """Contents by sender, in sender order, so that floating-point sums do not depend on arrival order."""
-    letters = dict(zip(group["sender"].to_pylist(), _contents(group.to_batches())))
-    return {sender: letters[sender] for sender in sorted(letters)}
-
-
-def _add_measures(group: pa.Table) -> dict:
-    totals: dict = {}
-    for measures in _open(group).values():
-        for name, value in measures.items():
-            totals[name] = totals[name] + value if name in totals else value
-    return totals
-
-
-def _add_shard(group: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Sum the vectors of one shard's keys, and answer each sender about the keys that it sent."""
-    letters = _open(group)
-    _, all_keys, all_vectors = zip(*letters.values())
-    distinct = np.unique(np.concatenate(all_keys))
-    slots = [np.searchsorted(distinct, keys) for keys in all_keys]
-    sums = np.zeros_like(all_vectors[0], shape=(len(distinct), all_vectors[0].shape[1]))
-    for own_slots, vectors in zip(slots, all_vectors):
-        sums[own_slots] += vectors
-    for own_slots, (sender, (places, _, _)) in zip(slots, letters.items()):
-        yield _envelope(sender, _address(group), (places, sums[own_slots]))
-
-
-def _shards(keys: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The positions in ``keys`` that belong to each shard, by multiplicative hashing."""
-    shard_of = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(count)
-    order = np.argsort(shard_of, kind="stable").astype(np.int32)
-    shards, starts = np.unique(shard_of[order], return_index=True)
-    return zip(shards.tolist(), np.split(order, starts[1:]))
+def _add(left: dict, right: dict) -> dict:
+    """Single-precision terms are added in double precision, where their order hardly ever shows in the result."""
+    return left | right | {name: np.add(left[name], right[name], dtype=float) for name in left.keys() & right.keys()}

@@ -5,35 +5,44 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark import TaskContext
 
 from lexigrade.runtime.blocks import FAN_IN, Blocks, block_count
 from lexigrade.runtime.randomness import keyed_normal
 from lexigrade.runtime.storage import shared_folder
+from tests.support import physical_plan, session_settings
 
 
 def packed(spark, rows, count):
     return Blocks.pack(spark.range(rows), ["id"], count, lambda table: {"ids": table["id"].to_numpy()})
 
 
-def test_totals_pass_through_a_tree_and_skip_empty_blocks(spark):
-    totals = packed(spark, 40, 2 * FAN_IN + 1).total(lambda block, factor: {"sum": block["ids"].sum() * factor}, 2)
+@pytest.mark.parametrize("tasks", [8, 2 * FAN_IN], ids=["in_tasks", "in_a_tree"])
+def test_totals_skip_empty_blocks(spark, tasks):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        totals = packed(spark, 40, 2 * FAN_IN + 1).total(lambda block, factor: {"sum": block["ids"].sum() * factor}, 2)
     assert totals == {"sum": 2 * sum(range(40))}
 
 
 def test_every_block_gets_the_sums_of_its_own_keys(spark):
     def send(block, modulus):
         keys, counts = np.unique(block["ids"] % modulus - 3, return_counts=True)
-        return keys, counts[:, None].astype(float)
-
-    def receive(block, sums, modulus):
-        return {**block, "keys": send(block, modulus)[0], "sums": sums[:, 0]}
+        return keys, counts[:, None].astype(np.float32)
 
     blocks = packed(spark, 100, 5)
-    stored = len(os.listdir(urlparse(shared_folder(spark)).path))
-    blocks = blocks.sum_by_key(send, receive, 30)
-    rows = blocks.rows(lambda block: pa.table({"key": block["keys"], "n": block["sums"]}), "key bigint, n double")
+    joined = blocks.with_vectors(blocks.sum_by_key(send, 1, 30).rows, blocks.holders(lambda block: send(block, 30)[0]))
+    schema = "key bigint, n float"
+    rows = joined.rows(lambda block: pa.table({"key": send(block, 30)[0], "n": block["vectors"]}), schema)
     assert set(map(tuple, rows.collect())) == {(key - 3, 4 if key < 10 else 3) for key in range(30)}
+
+
+def test_new_states_neither_move_nor_rewrite_the_packed_data(spark):
+    first = packed(spark, 100, 20).with_state(lambda block: 0)
+    stored = len(os.listdir(urlparse(shared_folder(spark)).path))
+    second = first.with_state(lambda block, step: block["state"] + step * len(block["ids"]), 2)
+    assert second.total(lambda block: {"sum": block["state"]}) == {"sum": 200}
+    assert second.packed is first.packed and "Exchange" not in physical_plan(second.table)
     assert len(os.listdir(urlparse(shared_folder(spark)).path)) <= stored
 
 
@@ -46,15 +55,15 @@ def test_tasks_that_fail_and_are_repeated_change_no_result(spark):
 
         return attempt
 
-    send = failing_once(lambda block: (np.array([0]), np.array([[len(block["ids"])]])))
-    receive = failing_once(lambda block, sums: {**block, "share": len(block["ids"]) / sums.item()})
-    totals = packed(spark, 64, 3).sum_by_key(send, receive).total(failing_once(lambda block: {"all": block["share"]}))
-    assert totals == {"all": 1}
+    blocks = packed(spark, 64, 3)
+    sums = blocks.sum_by_key(failing_once(lambda block: (np.array([0]), np.float32([[len(block["ids"])]]))), 1)
+    joined = blocks.with_vectors(sums.rows, blocks.holders(lambda block: np.array([0])))
+    shared_out = joined.with_state(failing_once(lambda block: len(block["ids"]) / block["vectors"].item()))
+    assert shared_out.total(failing_once(lambda block: {"all": block["state"]})) == {"all": 1}
 
 
-def test_blocks_stay_bounded_however_large_the_data(spark):
-    cores = spark.sparkContext.defaultParallelism
-    assert [block_count(spark, size, 10, 1000) for size in (0, 10 * cores, 10**9)] == [1, cores, 10**6]
+def test_blocks_stay_bounded_however_large_the_data():
+    assert [block_count(size, 10, 1000) for size in (0, 30, 80, 10**9)] == [1, 3, 8, 10**6]
 
 
 def test_one_shared_folder_serves_the_whole_application(spark):

@@ -7,7 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexigrade.models.linear import HINGE, LOGISTIC, SQUARED_HINGE, LinearModel, LinearTask, fit_linear, model
+from lexigrade.models.linear import (
+    HINGE,
+    LOGISTIC,
+    SQUARED_HINGE,
+    LinearTask,
+    NotConverged,
+    fit_linear,
+    load_model,
+    model,
+)
 from lexigrade.sources.tables import small_table
 from tests import brute_force
 from tests.support import LARGE_TABLE_PATHS, session_settings, tuples
@@ -69,15 +78,20 @@ def newton_margins(corpus, task, loss):
 
 
 def pairwise_margins(gram, trains, signs, cost):
+    coefficients, intercept = pairwise_solution(gram[trains], signs, cost)
+    return gram @ coefficients + intercept
+
+
+def pairwise_solution(own, signs, cost):
     """Hinge loss with a free intercept, by always improving the worst pair of coefficients (Platt, 1998)."""
-    own, coefficients = gram[trains], np.zeros(len(signs))
+    coefficients = np.zeros(len(signs))
     low, high = np.minimum(signs * cost, 0), np.maximum(signs * cost, 0)
     while True:
         pull = signs - own @ coefficients
         up = np.where(coefficients < high - 1e-12, pull, -np.inf).argmax()
         down = np.where(coefficients > low + 1e-12, pull, np.inf).argmin()
         if pull[up] - pull[down] < 1e-4:
-            return gram @ coefficients + pull[up]
+            return coefficients, pull[up]
         wanted = (pull[up] - pull[down]) / max(own[up, up] + own[down, down] - 2 * own[up, down], 1e-9)
         step = min(wanted, high[up] - coefficients[up], coefficients[down] - low[down])
         coefficients[[up, down]] += step, -step
@@ -97,7 +111,7 @@ def test_smooth_losses_reach_the_optimum_of_each_task(spark, corpus, loss, head_
     ]
     with session_settings(spark, LARGE_TABLE_PATHS):
         fit = fit_linear(
-            small_table(spark, corpus, SCHEMA), ["id"], tasks, loss, tolerance=1e-5, head_weights=head_weights
+            small_table(spark, corpus, SCHEMA), tasks, loss, tolerance=1e-4, head_weights=head_weights
         )
     for task, margins in zip(tasks, fitted_margins(fit), strict=True):
         np.testing.assert_allclose(margins, newton_margins(corpus, task, loss), atol=0.03)
@@ -109,7 +123,7 @@ def test_groups_of_copies_do_not_end_the_search_early(spark, corpus):
     copied = [corpus[7]] * 200 + generator.choices(corpus[:20], k=250)
     copies = [(1000 + number, 0, generator.choice("aab"), row[3]) for number, row in enumerate(copied)]
     rows = [(*row[:3], list(brute_force.ngram_counts(row[3]).elements())) for row in corpus + copies]
-    fit = fit_linear(small_table(spark, rows, SCHEMA), ["id"], [task], LOGISTIC)
+    fit = fit_linear(small_table(spark, rows, SCHEMA), [task], LOGISTIC)
 
     features, _, signs = feature_matrix(rows, task)
     best_margins = newton_margins(rows, task, LOGISTIC)
@@ -121,7 +135,7 @@ def test_groups_of_copies_do_not_end_the_search_early(spark, corpus):
 
 def test_hinge_loss_leaves_the_intercept_free(spark, corpus):
     tasks = [LinearTask("gold", "a", cost, BOTH, parts=(0, 1)) for cost in (0.1, 5)]
-    fit = fit_linear(small_table(spark, corpus, SCHEMA), ["id"], tasks, HINGE, tolerance=1e-6)
+    fit = fit_linear(small_table(spark, corpus, SCHEMA), tasks, HINGE, tolerance=1e-3)
     for task, margins in zip(tasks, fitted_margins(fit), strict=True):
         features, trains, signs = feature_matrix(corpus, task)
         np.testing.assert_allclose(
@@ -131,12 +145,12 @@ def test_hinge_loss_leaves_the_intercept_free(spark, corpus):
 
 def test_gaussian_kernel_is_close_to_the_exact_one(spark, corpus):
     tasks = [LinearTask("gold", "a", 5, BOTH, (0, 1), gamma) for gamma in ("scale", "auto", 0.004)]
-    fit = fit_linear(small_table(spark, corpus, SCHEMA), ["id"], tasks, HINGE, tolerance=1e-5)
+    fit = fit_linear(small_table(spark, corpus, SCHEMA), tasks, HINGE)
     features, trains, signs = feature_matrix(corpus, tasks[0])
-    width = features.shape[1]
-    assert fit.gammas == pytest.approx([1 / (width * features[trains].var()), 1 / width, 0.004], rel=1e-5)
+    width, gammas = features.shape[1], [kernel.gamma for kernel in fit.kernels]
+    assert gammas == pytest.approx([1 / (width * features[trains].var()), 1 / width, 0.004], rel=1e-5)
     distances = ((features[:, None] - features[trains]) ** 2).sum(axis=2)
-    for gamma, margins in zip(fit.gammas, fitted_margins(fit)):
+    for gamma, margins in zip(gammas, fitted_margins(fit)):
         exact = pairwise_margins(np.exp(-gamma * distances), trains, signs, 5)
         assert np.corrcoef(margins, exact)[0, 1] > 0.95
 
@@ -145,24 +159,32 @@ def test_gaussian_kernel_learns_what_no_line_separates(spark):
     cases = [("a", []), ("b", ["x"]), ("b", ["y"]), ("a", ["x", "y"])] * 10
     rows = [(number, 0, *case) for number, case in enumerate(cases)]
     [margins] = fitted_margins(
-        fit_linear(small_table(spark, rows, SCHEMA), ["id"], [LinearTask("gold", "a", gamma=1.0)], HINGE)
+        fit_linear(small_table(spark, rows, SCHEMA), [LinearTask("gold", "a", gamma=1.0)], HINGE)
     )
     assert [margin > 0 for margin in margins] == [gold == "a" for gold, _ in cases]
 
 
-def test_a_saved_model_scores_like_the_fit(spark, corpus, tmp_path):
+def test_saved_models_score_like_the_fit(spark, corpus, tmp_path):
     documents = small_table(spark, corpus, SCHEMA)
-    fit = fit_linear(documents, ["id"], [LinearTask("gold", "a", 1, BOTH, (0, 1))], LOGISTIC, ngrams=(1, 2))
-    fit.model().save(str(tmp_path))
-    reloaded = tuples(LinearModel.load(spark, str(tmp_path)).margins(documents), "id", "margin")
-    np.testing.assert_allclose([margin for _, margin in reloaded], fitted_margins(fit)[0], atol=1e-4)
+    tasks = [LinearTask("gold", "a", 1, BOTH, (0, 1)), LinearTask("gold", "b", 0.1, BOTH, (0, 1))]
+    tasks += [LinearTask("gold", "a", 3, BOTH, (0, 1), "scale"), LinearTask("gold", "a", 1, ("tfidf",), (1,), 0.5)]
+    fit = fit_linear(documents, tasks, HINGE, ngrams=(1, 2))
+    for numbers in ([2], [0, 1], [3]):
+        fit.model(numbers).save(str(tmp_path))
+        reloaded = tuples(load_model(spark, str(tmp_path)).margins(documents), "id", "margins")
+        np.testing.assert_allclose([margins for _, margins in reloaded], fitted_margins(fit)[numbers].T, atol=1e-4)
+
+
+def test_an_unfinished_fit_is_an_error(spark, corpus):
+    with session_settings(spark, {model.MAX_SWEEPS: 1}), pytest.raises(NotConverged):
+        fit_linear(small_table(spark, corpus, SCHEMA), [LinearTask("gold", "a", 5)], HINGE)
 
 
 def test_held_out_labels_and_row_order_change_nothing(spark, corpus):
     documents = small_table(spark, corpus, SCHEMA)
     relabelled = documents.withColumn("gold", F.when(F.col("part") == 0, F.col("gold"))).repartition(5)
     first, second = (
-        fit_linear(rows, ["id"], [LinearTask("gold", "a")], SQUARED_HINGE) for rows in (documents, relabelled)
+        fit_linear(rows, [LinearTask("gold", "a")], SQUARED_HINGE) for rows in (documents, relabelled)
     )
     np.testing.assert_array_equal(fitted_margins(first), fitted_margins(second))
 
@@ -176,7 +198,6 @@ def test_held_out_labels_and_row_order_change_nothing(spark, corpus):
 def test_degenerate_corpora(spark, loss, rows, signs):
     fit = fit_linear(
         small_table(spark, rows, SCHEMA),
-        ["id"],
         [LinearTask("gold", "a", blocks=BOTH, gamma="scale" if loss is HINGE else None)],
         loss,
     )

@@ -1,13 +1,18 @@
 """Gradients, optimiser steps, parameter mixing and resuming."""
 
+import time
+
 import numpy as np
 import pytest
 
+from lexigrade.jobs import compounds, entities
 from lexigrade.models.networks import DeepNetwork, Examples, Perceptron, train_network
+from lexigrade.models.networks.journal import Journal
 from lexigrade.models.word2vec import Word2Vec
+from lexigrade.plans import inputs
 from lexigrade.runtime.blocks import Blocks
-from lexigrade.sources.tables import small_table
-from tests.support import documents_of
+from lexigrade.sources.tables import in_train, read_table, small_table
+from tests.support import documents_of, session_settings
 
 FEATURES = np.random.default_rng(0).normal(size=(1600, 4)).astype(np.float32)
 LABELS = FEATURES[:, :3].argmax(axis=1)
@@ -16,11 +21,16 @@ SMALL = DeepNetwork(4, 3, hidden=(16, 16), dropout=(0.0, 0.1, 0.1), rate=0.02)
 
 @pytest.fixture(scope="module")
 def examples(spark):
+    return packed(spark)
+
+
+def packed(spark, n_blocks=None):
     rows = [
         (key, features.tolist(), "abc"[label], "train" if key < 1200 else "dev")
         for key, (features, label) in enumerate(zip(FEATURES, LABELS))
     ]
-    return Examples.pack(small_table(spark, rows, "id int, features array<double>, gold string, side string"), "id", 4)
+    table = small_table(spark, rows, "id int, features array<double>, gold string, side string")
+    return Examples.pack(table, "id", 4, n_blocks=n_blocks)
 
 
 def numeric_gradient(loss, weights):
@@ -31,7 +41,7 @@ def test_perceptron_steps_down_the_gradient_of_its_loss():
     network, batch = Perceptron(4, 3), (FEATURES[:9], LABELS[:9])
     before = network.initial_state(0)["weights"].astype(float)
     state = {"weights": before.copy()}
-    network.train(state, [batch], 1, None)
+    network.train(state, [batch], None)
     expected = numeric_gradient(
         lambda weights: network.losses(network.outputs(weights, batch[0]), batch[1]).mean(), before
     )
@@ -63,7 +73,7 @@ def test_amsgrad_follows_the_published_update():
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         peak = np.maximum(peak, square)
         weights -= 0.001 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(peak) + 1e-7)
-    network.train(state, batches, 1, random)
+    network.train(state, batches, random)
     np.testing.assert_allclose(state["weights"], weights, atol=1e-9)
 
 
@@ -77,6 +87,50 @@ def test_averaged_blocks_learn_separable_classes(examples, network):
     assert held_out[1] > 0.9
 
 
+@pytest.mark.parametrize("n_blocks", [None, 20])
+def test_the_number_of_cores_changes_no_weight(spark, n_blocks):
+    weights = []
+    for cores in (4, 64):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": 4}, cores):
+            examples = packed(spark, n_blocks)
+            trained = (train_network(network, examples, 2, 16) for network in (Perceptron(4, 3), SMALL))
+            weights.append(np.hstack([each.weights for each in trained]))
+    np.testing.assert_array_equal(*weights)
+
+
+@pytest.mark.slow
+def test_a_perceptron_on_many_blocks_learns_like_a_sequential_one(spark, large_dir):
+    data = entities.EntityData.prepare(inputs.entities(spark, large_dir), read_table(spark, large_dir, "word_vectors"))
+    network = Perceptron(data.examples.width, len(data.examples.classes))
+    one, many = (Examples.pack(data.rows, "line_id", network.n_inputs, n_blocks=count) for count in (1, 64))
+    for epochs, batch_size in ((1, 8), (10, 32)):
+        sequential, parallel = (train_network(network, each, epochs, batch_size).scores[-1] for each in (one, many))
+        assert parallel == pytest.approx(sequential, abs=0.03)
+
+
+@pytest.mark.slow
+def test_the_compound_network_still_learns_on_many_blocks(spark, data_dir, tmp_path):
+    tables = inputs.compounds(spark, data_dir), read_table(spark, data_dir, "word_vectors")
+    started, rows = compounds.train(*tables, str(tmp_path), epochs=1)
+    examples = Examples.pack(rows.where(in_train()), "line_id", started.examples.width, n_blocks=32)
+    scores = train_network(started.network, examples, compounds.EPOCHS, compounds.BATCH_SIZE).scores
+    assert scores[-1][0] < scores[0][0]
+    assert scores[-1][3] >= max(0.5, max(examples.class_sizes.values()) / examples.n_train + 0.3)
+
+
+def test_every_epoch_is_saved(examples, tmp_path, monkeypatch):
+    saved, write = [], Journal._write
+
+    def slow_write(journal, state, history):
+        time.sleep(0.5)
+        write(journal, state, history)
+        saved.append(len(history))
+
+    monkeypatch.setattr(Journal, "_write", slow_write)
+    train_network(SMALL, examples, 4, 32, state_folder=str(tmp_path))
+    assert saved == [1, 2, 3, 4]
+
+
 def test_a_stopped_run_resumes_to_the_same_result(examples, tmp_path, monkeypatch):
     whole, total, passes = train_network(SMALL, examples, 5, 32), Blocks.total, []
 

@@ -2,11 +2,14 @@
 
 import math
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pytest
 
-from lexigrade.plans import embeddings, linear, networks, text, topics
+from lexigrade.jobs import word_similarity
+from lexigrade.plans import embeddings, ingest, linear, networks, text, topics
+from lexigrade.sources.tables import read_table
 from tests import brute_force
 from tests.support import advantage, stored_rows
 
@@ -73,6 +76,11 @@ def test_context_tagger_beats_the_lexicon(run, data_dir):
 
 def test_article_job(run, large_dir):
     rows = run(linear.article_bias_job, large_dir)
+    test_files = {row["file_id"] for row in stored_rows(large_dir, "article_files") if row["corpus"] == "test"}
+    complete = [row for row in run(ingest.read_article_tsv, large_dir) if row["complete"]]
+    records = [row for row in complete if row["file_id"] in test_files]
+    identity = itemgetter("file_id", "record_no", "article_id")
+    assert sorted(map(identity, rows)) == sorted(map(identity, records))
     for half in (0, 1):
         assert advantage([{name: row[name].split()[half] for name in ("gold", "predicted")} for row in rows]) > 0.15
 
@@ -248,3 +256,11 @@ def test_word_similarity_job(run, data_dir):
     for probe, rows in probes.items():
         assert [row["place"] for row in sorted(rows, key=lambda row: -row["similarity"])] == list(range(1, 11))
         assert all(row["word"] != probe and -1 <= row["similarity"] <= 1 for row in rows)
+
+
+def test_listed_words_are_the_nearest_under_the_saved_vectors(spark, small_dir, tmp_path):
+    word_similarity.train(read_table(spark, small_dir, "sentence_lines"), str(tmp_path))
+    listed = word_similarity.answer(spark, str(tmp_path), ["the"]).orderBy("place").collect()
+    saved = spark.read.parquet(f"{tmp_path}/vectors").collect()
+    unit = {row.word: np.array(row.vector) / np.linalg.norm(row.vector) for row in saved}
+    assert [row.word for row in listed] == sorted(unit, key=lambda word: -unit[word] @ unit["the"])[1:11]
