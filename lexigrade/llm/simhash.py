@@ -15,12 +15,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigrade.functions.arrays import literal_array
 from lexigrade.llm.columns import unused_name, utf8, with_computed
 from lexigrade.llm.components import connected_components, local_roots
 from lexigrade.llm.joins import skewed_join
 from lexigrade.llm.ragged import Ragged, row_numbers
+from lexigrade.runtime.partitioning import by_document
 from lexigrade.runtime.storage import Checkpoint, materialize
-from lexigrade.sources.tables import small_table
 
 SHINGLE_SEED = 42
 
@@ -97,11 +98,10 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_size: int) -> Da
     """
     members, masks, buckets = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
     while masks:
-        pairs = {(mask, _signed(finer)) for mask in masks for finer in covering_masks(radius, mask % 2**64)}
-        refinements = small_table(members.sparkSession, sorted(pairs), "mask bigint, finer bigint")
-        filed = members.join(refinements, "mask").select(
-            "fingerprint", F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("masked")
-        )
+        families = ([_signed(finer) for finer in covering_masks(radius, mask % 2**64)] for mask in masks)
+        finer_masks = F.map_from_arrays(literal_array(masks, "bigint"), literal_array(families, "array<bigint>"))
+        filed = by_document(members, "fingerprint").select("fingerprint", F.explode(finer_masks[F.col("mask")]))
+        filed = filed.toDF("fingerprint", "mask").withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
         can_split = 64 - F.bit_count("mask") >= 2**radius
         sizes = filed.groupBy(*_BUCKET).count()
         crowded = Checkpoint(sizes.where((F.col("count") > bucket_size) & can_split)).rows
