@@ -45,7 +45,9 @@ def with_computed(
     fields = list(to_arrow_schema(struct))
 
     def as_struct(columns: Mapping) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array(columns[f.name]).cast(f.type) for f in fields], fields=fields)
+        # Like Spark itself, the cast lets through a text that is not valid UTF-8.
+        arrays = [pa.array(columns[field.name]).cast(field.type, safe=False) for field in fields]
+        return pa.StructArray.from_arrays(arrays, fields=fields)
 
     def compute_chunks(*arrays: pa.Array) -> pa.Array:
         parts = ([array[part] for array in arrays] for part in chunks(arrays[0], chunk_size))

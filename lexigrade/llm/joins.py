@@ -12,7 +12,8 @@ def skewed_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     """A sort-merge join in which adaptive execution splits the partitions of hot keys over many tasks.
 
     Spark splits them only if both sides come straight from a shuffle and nothing later relies on that shuffle.
-    Comparing the keys as one struct sees to both: neither an earlier nor a later grouping has the same keys.
+    Comparing the keys as one struct sees to both: neither an earlier nor a later grouping has the same keys. It
+    also makes null a key like any other.
     """
     keys, packed = [on] if isinstance(on, str) else list(on), unused_name(rows, "key")
     right = table.withColumn(packed, F.struct(*keys)).drop(*keys).hint("merge")

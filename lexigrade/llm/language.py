@@ -83,7 +83,8 @@ def fit_languages(
         for batch in batches:
             coded = batch["lang"].dictionary_encode()
             totals, row = np.zeros((len(coded.dictionary), encoder.dimensions), np.int64), 0
-            for profiles in (block for part in chunks(batch["text"]) for block in encoder.profiles(batch["text"][part])):
+            texts = batch["text"]
+            for profiles in (block for part in chunks(texts) for block in encoder.profiles(texts[part])):
                 for code, profile in zip(coded.indices[row : row + len(profiles)].to_pylist(), profiles):
                     totals[code] += profile.astype(np.int64)
                 row += len(profiles)

@@ -57,7 +57,8 @@ class UrlModel:
         distinct = events.groupBy("event").agg(F.count("*").alias("uses"))
         levels = Checkpoint(_suffixes(distinct, self.order)).rows
         counted = lookup(lookup(levels, self.grams, "gram"), self.contexts, "context")
-        by_length = F.array_sort(F.collect_list(F.struct("length", *self.grams.columns[1:], *self.contexts.columns[1:])))
+        counts = [*self.grams.drop("gram").columns, *self.contexts.drop("context").columns]
+        by_length = F.array_sort(F.collect_list(F.struct("length", *counts)))
         gathered = counted.groupBy("event", "uses").agg(by_length.alias("levels"))
         log_ratio = F.log(_chance(ALLOW, self.order)) - F.log(_chance(BLOCK, self.order))
         # Decimals add up to the same in any order, so a URL's verdict does not depend on the partitioning.
