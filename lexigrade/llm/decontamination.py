@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigrade.llm.columns import SPANS, span_total, utf8, with_computed
+from lexigrade.llm.columns import SPANS, span_total, unused_name, utf8, with_computed, with_fields
+from lexigrade.llm.joins import skewed_join
 from lexigrade.llm.ragged import Ragged, Words, byte_class, merge_ranges, owners_of, span_lists
 from lexigrade.runtime.storage import Checkpoint
 
@@ -18,6 +20,7 @@ from lexigrade.runtime.storage import Checkpoint
 WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_FINDINGS = ("hit_spans", "item_ids", "longest_match")
 
 
 class SuffixAutomaton:
@@ -127,28 +130,39 @@ def decontaminate(
     hits and they cover at least ``max_percent`` of the words.
 
     Null and wordless documents are clean, and such items match nothing. A repeated item id is listed once; a null
-    one is not listed, though its words are hit. One automaton holds about ``index_bytes`` of items, and a larger
-    benchmark takes one pass over the documents for each such part, with the same result.
+    one is not listed, though its words are hit. One automaton holds about ``index_bytes`` of items. A larger
+    benchmark takes one scan of the documents for each such part, with the same result; only the hits are stored.
     """
     items = benchmark.select("item_id", utf8("text").alias("text")).distinct()
     n_parts = math.ceil((items.agg(F.sum(F.length("text") + 8)).first()[0] or 1) / index_bytes)
     id_lists = f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
-    nothing = {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast(id_lists), "longest_match": F.lit(0)}
-    scanned, stored = documents.withColumns(nothing), None
-    for part in range(n_parts):
-        if part:
-            earlier, stored = stored, Checkpoint(scanned.drop("clean_text"))
-            scanned = stored.rows
-            if earlier:
-                earlier.delete()
+    nothing = dict(zip(_FINDINGS, (F.array().cast(SPANS), F.array().cast(id_lists), F.lit(0))))
+
+    def scan(rows: DataFrame, part: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).toArrow()
         index = BenchmarkIndex(own["item_id"].to_pylist(), own["text"].combine_chunks(), window)
-        scanned = _add_hits(scanned, index, id_lists, text)
+        return _add_hits(rows, index, id_lists, text)
+
+    so_far = documents.withColumns(nothing)
+    if n_parts > 1:
+        so_far = _with_earlier_hits(so_far, (scan(so_far, part) for part in range(1, n_parts)), text)
+    scanned = scan(so_far, 0)
     n_hit = F.col("n_hit")
     contaminated = (n_hit > 0) & (100 * n_hit >= max_percent * F.col("n_words"))
     return scanned.withColumn("n_hit", span_total("hit_spans")).withColumn("contaminated", contaminated)
 
 
+def _with_earlier_hits(documents: DataFrame, scans: Iterable[DataFrame], text: str) -> DataFrame:
+    """Gather what the scans found, by a digest of the text so that its copies count once, and join it back."""
+    key, earlier, digest = unused_name(documents, "digest"), unused_name(documents, "earlier"), F.sha2(utf8(text), 256)
+    hits = (scan.where(F.size("hit_spans") > 0).select(digest.alias(key), *_FINDINGS).distinct() for scan in scans)
+    stored = reduce(DataFrame.union, (Checkpoint(rows).rows for rows in hits))
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids"))
+    gathered = stored.groupBy(key).agg(F.struct(*lists, F.max("longest_match").alias("longest_match")).alias(earlier))
+    joined = skewed_join(documents.withColumn(key, digest), gathered, key).drop(key)
+    return with_fields(joined.withColumn(earlier, F.coalesce(earlier, F.struct(*_FINDINGS))), earlier)
+
+
 def _add_hits(documents: DataFrame, index: BenchmarkIndex, id_lists: str, text: str) -> DataFrame:
     def stream_texts(chunk: pa.Array, spans: pa.Array, item_ids: pa.Array, longest_match: pa.Array) -> dict:
         texts = Ragged.of(chunk)
@@ -172,8 +186,7 @@ def _add_hits(documents: DataFrame, index: BenchmarkIndex, id_lists: str, text:
         }
 
     schema = f"n_words bigint, hit_spans {SPANS}, item_ids {id_lists}, longest_match bigint, clean_text string"
-    so_far = map(F.col, ("hit_spans", "item_ids", "longest_match"))
-    return with_computed(documents, stream_texts, schema, utf8(text), *so_far)
+    return with_computed(documents, stream_texts, schema, utf8(text), *map(F.col, _FINDINGS))
 
 
 def _normalized_words(texts: Ragged) -> Words:
