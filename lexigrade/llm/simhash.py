@@ -85,7 +85,9 @@ def drop_near_duplicates(
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     """Masks that extend ``fixed``, such that any ``radius`` of its free bits lie outside at least one of them."""
-    free, vectors = [bit for bit in range(64) if not fixed >> bit & 1], range(1, 2 ** (radius + 1))
+    free = [bit for bit in range(64) if not fixed >> bit & 1]
+    # With the unit vectors first, every mask takes up some bit as long as more than ``radius`` are free.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     assigned = [(bit, vectors[place % len(vectors)]) for place, bit in enumerate(free)]
     return [fixed | sum(1 << bit for bit, own in assigned if (own & vector).bit_count() % 2) for vector in vectors]
 
@@ -102,7 +104,7 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_size: int) -> Da
         finer_masks = F.map_from_arrays(literal_array(masks, "bigint"), literal_array(families, "array<bigint>"))
         filed = by_document(members, "fingerprint").select("fingerprint", F.explode(finer_masks[F.col("mask")]))
         filed = filed.toDF("fingerprint", "mask").withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        can_split = 64 - F.bit_count("mask") >= 2**radius
+        can_split = 64 - F.bit_count("mask") > radius
         sizes = filed.groupBy(*_BUCKET).count()
         crowded = Checkpoint(sizes.where((F.col("count") > bucket_size) & can_split)).rows
         if masks := [row.mask for row in crowded.select("mask").distinct().collect()]:

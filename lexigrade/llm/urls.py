@@ -30,6 +30,8 @@ _ALPHABET = 256
 
 # One labelled URL in so many calibrates the ratio instead of being counted.
 _CALIBRATION_SHARE = 5
+
+# Their ratios are collected as a histogram. A mean of log-probabilities has a narrow range, which bounds its size.
 _CALIBRATION_DIGITS = 3
 
 
