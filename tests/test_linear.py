@@ -111,7 +111,7 @@ def test_smooth_losses_reach_the_optimum_of_each_task(spark, corpus, loss, head_
     ]
     with session_settings(spark, LARGE_TABLE_PATHS):
         fit = fit_linear(
-            small_table(spark, corpus, SCHEMA), tasks, loss, tolerance=1e-4, head_weights=head_weights
+            small_table(spark, corpus, SCHEMA), tasks, loss, tolerance=1e-5, head_weights=head_weights
         )
     for task, margins in zip(tasks, fitted_margins(fit), strict=True):
         np.testing.assert_allclose(margins, newton_margins(corpus, task, loss), atol=0.03)
