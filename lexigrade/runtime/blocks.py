@@ -32,6 +32,9 @@ FAN_IN = 16
 # Larger block counts are multiples of this, which divide evenly over the cores of most machines.
 _ROUND_COUNT = 8
 
+# With more sums side by side, the generated code is several times slower than a loop over the list.
+_MOST_AGGREGATES = 48
+
 _PICKLED = "block int, content binary"
 
 
@@ -147,17 +150,25 @@ class Blocks:
     ) -> Checkpoint:
         """A table of each ``key`` with its summed ``vector``, from the keys and vectors of ``send(block, *shared)``.
 
-        This is how parameters that grow with the data are kept: as rows. A hot key costs one vector per task.
+        This is how parameters that grow with the data are kept: as rows. A hot key costs one vector per block.
         """
 
         def keyed_vectors(block: Block) -> pa.Table:
             keys, vectors = send(block, *broadcast.value)
-            return pa.table({"key": keys.astype(np.int64), "vector": as_lists(vectors)})
-
-        sums = ", ".join(f"{element}(sum(vector[{place}]))" for place in range(width))
+            lane = np.full(len(keys), block["number"] % lanes, np.int32)
+            return pa.table({"key": keys.astype(np.int64), "lane": lane, "vector": as_lists(vectors)})
+
+        total, lanes = f"array({', '.join(f'sum(vector[{place}])' for place in range(width))})", 1
+        if width > _MOST_AGGREGATES:
+            # A key's vectors are gathered and then added; with very many blocks, first within lanes of them.
+            add = "(so_far, next) -> zip_with(so_far, next, (a, b) -> a + b)"
+            total = f"aggregate(collect_list(vector), array_repeat(0D, {width}), {add})"
+            lanes = math.isqrt(self.count) if self.count > FAN_IN**2 else 1
+        summed = F.expr(total).cast(f"array<{element}>").alias("vector")
         with self._broadcast(shared) as broadcast:
-            sent = self.rows(keyed_vectors, f"key bigint, vector array<{element}>")
-            return Checkpoint(sent.groupBy("key").agg(F.expr(f"array({sums}) AS vector")), keep_layout=True)
+            sent = self.rows(keyed_vectors, f"key bigint, lane int, vector array<{element}>")
+            parts = sent.groupBy("key", "lane").agg(summed) if lanes > 1 else sent
+            return Checkpoint(parts.groupBy("key").agg(summed), keep_layout=True)
 
     def holders(self, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
         """Which ``block`` has which ``key`` at which ``place``, stored for any number of :meth:`with_vectors`."""

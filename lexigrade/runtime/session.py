@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A training loop comes back to more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,6 +30,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     sizing = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
     }
     return build_session(settings={**sizing, **(settings or {})})

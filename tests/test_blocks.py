@@ -37,6 +37,14 @@ def test_every_block_gets_the_sums_of_its_own_keys(spark):
     assert set(map(tuple, rows.collect())) == {(key - 3, 4 if key < 10 else 3) for key in range(30)}
 
 
+def test_wide_vectors_of_very_many_blocks_are_summed(spark):
+    def send(block):
+        return block["ids"] % 2, np.outer(block["ids"], np.arange(100)).astype(np.float32)
+
+    sums = dict(packed(spark, 1000, FAN_IN**2 + 1).sum_by_key(send, 100).rows.collect())
+    assert sums == {key: [sum(range(key, 1000, 2)) * place for place in range(100)] for key in (0, 1)}
+
+
 def test_new_states_neither_move_nor_rewrite_the_packed_data(spark):
     first = packed(spark, 100, 20).with_state(lambda block: 0)
     stored = len(os.listdir(urlparse(shared_folder(spark)).path))
