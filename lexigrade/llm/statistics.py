@@ -6,8 +6,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigrade.functions.arrays import seeded_uniform
 from lexigrade.llm.columns import utf8, with_computed
 from lexigrade.llm.ragged import Ragged, Words, byte_class, count_by_row, offsets_of, owners_of, row_numbers, row_sizes
+from lexigrade.runtime.storage import Checkpoint
 
 # What each feature divides by what; the first is a plain count.
 FEATURES = {
@@ -71,15 +73,18 @@ def labelled_sample(
     """
     usable = labels.select(F.col(key).alias("id"), F.col(label).cast("double").alias("y")).where(F.col("y").isin(0, 1))
     texts = documents.select(F.col(key).alias("id"), utf8(text).alias("text"))
-    known = usable.groupBy("id").agg(F.avg("y").alias("y")).join(texts.select("id").distinct(), "id", "left_semi")
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    means = usable.groupBy("id").agg(F.avg("y").alias("y"))
+    known = Checkpoint(means.join(texts.select("id").distinct(), "id", "left_semi")).rows
+    # Thinning comes first, or every partition would send its own ``max_rows`` to the task that picks the least.
+    draw = seeded_uniform(0, "id")
+    chosen = known.where(draw * known.count() < 2 * max_rows + 100).orderBy(draw, "id").limit(max_rows)
 
     def measure_texts(chunk: pa.Array) -> dict:
         return dict(zip(FEATURES, feature_matrix(text_counts(chunk)).T))
 
     schema = ", ".join(f"{name} double" for name in FEATURES)
     measured = with_computed(texts.join(F.broadcast(chosen), "id"), measure_texts, schema, F.col("text"))
-    sample = measured.drop("text").orderBy(F.xxhash64("id"), "id", *FEATURES).limit(max_rows).toArrow()
+    sample = measured.drop("text").orderBy(draw, "id", *FEATURES).limit(max_rows).toArrow()
     return np.column_stack([sample[name].to_numpy() for name in FEATURES]), sample["y"].to_numpy()
 
 
