@@ -38,9 +38,12 @@ class Encoder:
     def profiles(self, chunk: pa.Array) -> Iterator[np.ndarray]:
         """The profiles of UTF-8 texts, a block of rows at a time. A text without letters has the zero vector."""
         for start in range(0, len(chunk), _TEXTS_AT_ONCE):
-            yield self._bundle(_letters(chunk[start : start + _TEXTS_AT_ONCE], self.order))
+            texts = chunk[start : start + _TEXTS_AT_ONCE]
+            yield self.bundle(texts, np.arange(len(texts)))
 
-    def _bundle(self, letters: Ragged) -> np.ndarray:
+    def bundle(self, texts: pa.Array, groups: np.ndarray) -> np.ndarray:
+        """The summed profile of each group of texts; ``groups`` numbers them from 0."""
+        letters, n_groups = _letters(texts, self.order), int(groups.max()) + 1
         alphabet, symbols = _numbered(letters.values)
         rows = row_numbers(letters.offsets)
         starts = np.flatnonzero(rows[: len(rows) - self.order + 1] == rows[self.order - 1 :])
@@ -53,13 +56,13 @@ class Encoder:
         # As packed bits, the product of signs is an exclusive or.
         bits = keyed_uniform(alphabet, self.dimensions, self.seed) < 0.5
         rotated = [np.packbits(np.roll(bits, place, axis=1), axis=1) for place in range(self.order)]
-        cells = np.sort(grams * len(letters) + rows[starts])
-        profiles = np.zeros((len(letters), self.dimensions))
+        cells = np.sort(grams * n_groups + groups[rows[starts]])
+        profiles = np.zeros((n_groups, self.dimensions))
         for first in range(0, len(spellings), _GRAMS_AT_ONCE):
             block = spellings[first : first + _GRAMS_AT_ONCE]
             bound = np.bitwise_xor.reduce([vectors[column] for vectors, column in zip(rotated, block.T)])
-            low, high = np.searchsorted(cells, np.array([first, first + len(block)]) * len(letters))
-            counts = np.bincount(cells[low:high] - first * len(letters), minlength=len(block) * len(letters))
+            low, high = np.searchsorted(cells, np.array([first, first + len(block)]) * n_groups)
+            counts = np.bincount(cells[low:high] - first * n_groups, minlength=len(block) * n_groups)
             counts = counts.reshape(len(block), -1).T.astype(np.float32)
             negatives = counts @ np.unpackbits(bound, axis=1, count=self.dimensions).astype(np.float32)
             profiles += counts.sum(axis=1, keepdims=True) - 2 * negatives
@@ -82,12 +85,10 @@ def fit_languages(
     def bundle_languages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             coded = batch["lang"].dictionary_encode()
-            totals, row = np.zeros((len(coded.dictionary), encoder.dimensions), np.int64), 0
-            texts = batch["text"]
-            for profiles in (block for part in chunks(texts) for block in encoder.profiles(texts[part])):
-                for code, profile in zip(coded.indices[row : row + len(profiles)].to_pylist(), profiles):
-                    totals[code] += profile.astype(np.int64)
-                row += len(profiles)
+            totals = np.zeros((len(coded.dictionary), encoder.dimensions), np.int64)
+            for part in chunks(batch["text"]):
+                present, groups = np.unique(coded.indices[part], return_inverse=True)
+                totals[present] += encoder.bundle(batch["text"][part], groups).astype(np.int64)
             vectors = pa.ListArray.from_arrays(np.arange(len(totals) + 1) * encoder.dimensions, totals.ravel())
             yield pa.record_batch({"lang": coded.dictionary, "vector": vectors}).filter(totals.any(axis=1))
 
