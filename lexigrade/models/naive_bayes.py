@@ -60,7 +60,8 @@ class ClassTotals:
     def log_priors(self, smoothing: Smoothing) -> list[float | None]:
         """None for a class without training documents, which can never win."""
         shares = [min(n, 1) for n in self.documents] if smoothing.prior_kind == EQUAL else self.documents
-        return [math.log(share / sum(shares)) if share else None for share in shares]
+        total = sum(shares)
+        return [math.log(share / total) if share else None for share in shares]
 
     def log_denominators(self, smoothing: Smoothing) -> list[float]:
         """What every known term costs a class, before its own mass there counts for it."""
@@ -98,7 +99,7 @@ class NaiveBayes:
     ) -> "NaiveBayes":
         """Fit, for each fold from 0 to ``folds - 1``, the model of all other folds, in a single pass.
 
-        Masses add up, so a fold's model is the total less the fold's own part, and its vocabulary is all
+        Masses add up, so a fold's model is the sum of the other folds' parts, and its vocabulary is all
         terms but those that only the fold has.
         """
         own = materialize(_masses(features, label, fold))

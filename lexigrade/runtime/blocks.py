@@ -17,7 +17,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -158,13 +158,9 @@ class Blocks:
             lane = np.full(len(keys), block["number"] % lanes, np.int32)
             return pa.table({"key": keys.astype(np.int64), "lane": lane, "vector": as_lists(vectors)})
 
-        total, lanes = f"array({', '.join(f'sum(vector[{place}])' for place in range(width))})", 1
-        if width > _MOST_AGGREGATES:
-            # A key's vectors are gathered and then added; with very many blocks, first within lanes of them.
-            add = "(so_far, next) -> zip_with(so_far, next, (a, b) -> a + b)"
-            total = f"aggregate(collect_list(vector), array_repeat(0D, {width}), {add})"
-            lanes = math.isqrt(self.count) if self.count > FAN_IN**2 else 1
-        summed = F.expr(total).cast(f"array<{element}>").alias("vector")
+        # Wide vectors are gathered before they are added; with very many blocks, first within lanes of them.
+        lanes = math.isqrt(self.count) if width > _MOST_AGGREGATES and self.count > FAN_IN**2 else 1
+        summed = _vector_sum(width).cast(f"array<{element}>").alias("vector")
         with self._broadcast(shared) as broadcast:
             sent = self.rows(keyed_vectors, f"key bigint, lane int, vector array<{element}>")
             parts = sent.groupBy("key", "lane").agg(summed) if lanes > 1 else sent
@@ -203,6 +199,13 @@ class Blocks:
             broadcast.destroy()
 
 
+def _vector_sum(width: int) -> Column:
+    if width <= _MOST_AGGREGATES:
+        return F.expr(f"array({', '.join(f'sum(vector[{place}])' for place in range(width))})")
+    add = "(so_far, next) -> zip_with(so_far, next, (a, b) -> a + b)"
+    return F.expr(f"aggregate(collect_list(vector), array_repeat(0D, {width}), {add})")
+
+
 def _stored_by_block(rows: DataFrame, partitions: int) -> Checkpoint:
     return Checkpoint(rows.repartitionById(partitions, "block").sortWithinPartitions("block"), keep_layout=True)
 

@@ -109,11 +109,11 @@ def test_a_perceptron_on_many_blocks_learns_like_a_sequential_one(spark, large_d
 
 
 @pytest.mark.slow
-def test_the_compound_network_still_learns_on_many_blocks(spark, data_dir, tmp_path):
+def test_the_compound_network_learns_on_many_blocks_in_half_its_epochs(spark, data_dir, tmp_path):
     tables = inputs.compounds(spark, data_dir), read_table(spark, data_dir, "word_vectors")
     started, rows = compounds.train(*tables, str(tmp_path), epochs=1)
     examples = Examples.pack(rows.where(in_train()), "line_id", started.examples.width, n_blocks=32)
-    scores = train_network(started.network, examples, compounds.EPOCHS, compounds.BATCH_SIZE).scores
+    scores = train_network(started.network, examples, compounds.EPOCHS // 2, compounds.BATCH_SIZE).scores
     assert scores[-1][0] < scores[0][0]
     assert scores[-1][3] >= max(0.5, max(examples.class_sizes.values()) / examples.n_train + 0.3)
 
