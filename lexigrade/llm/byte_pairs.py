@@ -8,6 +8,7 @@ table. Nothing is shuffled, and the database lives in the task's memory.
 import base64
 import heapq
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -26,6 +27,15 @@ from lexigrade.llm.ragged import Ragged, byte_class, chunks, offsets_of, row_num
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The letters and numbers that were added after Unicode 16.0. tiktoken splits by that version, so they are neither.
+LATER_CODE_POINTS = """
+0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 # The query's work grows with the square of a piece's length. Longer pieces get the same contractions from a heap.
 LONGEST_QUERY_PIECE = 1024
 
@@ -139,8 +149,15 @@ def _distinct_stretches(texts: Ragged) -> tuple[pa.Array, Ragged]:
     return coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(bounds, texts.offsets))
 
 
+def _splitter() -> Callable[[str], list[str]]:
+    """``SPLIT_PATTERN`` without the ``LATER_CODE_POINTS`` in its classes. ASCII is tried first, which is faster."""
+    later = regex.sub(r"\s*([0-9A-F]+)\s*", lambda point: chr(int(point[1], 16)), LATER_CODE_POINTS)
+    letter, number = rf"[a-zA-Z[\p{{L}}--[{later}]]]", rf"[0-9[\p{{N}}--[{later}]]]"
+    return regex.compile(SPLIT_PATTERN.replace(r"\p{L}", letter).replace(r"\p{N}", number), regex.VERSION1).findall
+
+
 def _distinct_pieces(stretches: pa.Array) -> tuple[pa.Array, Ragged]:
-    split, strings = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.string())
+    split, strings = _splitter(), pa.list_(pa.string())
     found = [
         pa.array([split(raw.decode(errors="replace")) for raw in stretches[part].to_numpy(False)], strings)
         for part in chunks(stretches, _QUERY_ROWS)

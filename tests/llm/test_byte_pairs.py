@@ -2,8 +2,10 @@
 
 import os
 import random
+import sys
 
 import pytest
+import regex
 from pyspark.errors import PythonException
 
 from lexigrade.llm.byte_pairs import LONGEST_QUERY_PIECE, Vocabulary, decode, encode
@@ -31,6 +33,15 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, name):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_characters_at_the_edge_of_every_class_are_split_as_by_the_library(spark):
+    everything = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF)
+    runs = regex.findall(r"\p{L}+|\p{N}+|\s+|[^\s\p{L}\p{N}]+", everything)
+    # After a letter or a number, 's is one token. After any other character, its apostrophe joins that character.
+    texts = [f"{run[0]}'s {run[-1]}'s" for run in runs]
+    rows, library = in_order(encode(documents(spark, texts), Vocabulary.read())), plain.library_tokenizer()
+    assert [row["text"] for row in rows if row["token_ids"] != library.encode_ordinary(row["text"])] == []
+
+
 def test_the_least_rank_goes_first_and_then_the_leftmost(spark):
     vocabulary = Vocabulary.of([*SINGLE_BYTES, b"bc", b"ab", b"aa", b"xyz"])
     rows = in_order(encode(documents(spark, ["abc", "aaa", "xyz", "xyzz"]), vocabulary))
