@@ -11,9 +11,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigrade.llm.bloom import BloomFilter
 from lexigrade.llm.columns import SPANS, span_total, unused_name, utf8, with_computed, with_fields
 from lexigrade.llm.joins import skewed_join
-from lexigrade.llm.ragged import Ragged, Words, byte_class, merge_ranges, owners_of, span_lists
+from lexigrade.llm.ragged import (
+    Ragged,
+    Words,
+    byte_class,
+    expand_ranges,
+    merge_ranges,
+    offsets_of,
+    owners_of,
+    rolling_hashes,
+    span_lists,
+)
+from lexigrade.operators.joins import Lookup
 from lexigrade.runtime.storage import Checkpoint
 
 # A word is a run of ASCII letters and digits and of anything beyond ASCII, after A to Z have been lower-cased.
@@ -79,7 +91,7 @@ class BenchmarkIndex:
         words = _normalized_words(Ragged.of(texts))
         coded = words.strings().dictionary_encode()
         items = [tokens.tolist() for tokens in np.split(coded.indices.to_numpy(), words.offsets[1:-1])]
-        self.vocabulary, self.automaton = coded.dictionary, SuffixAutomaton(items)
+        self.window, self.vocabulary, self.automaton = window, coded.dictionary, SuffixAutomaton(items)
         self.shortest_window = min([window, *(len(tokens) for tokens in items if tokens)])
 
         link, longest = self.automaton.link, self.automaton.longest
@@ -110,7 +122,7 @@ class BenchmarkIndex:
                 while state := self.nearest_marked[state]:
                     for size, items in self.owners[state].items():
                         if size <= length:
-                            yield end - size, end, length, items
+                            yield end - size, end, length if size == self.window else size, items
                     state = self.automaton.link[state]
 
 
@@ -130,8 +142,9 @@ def decontaminate(
     hits and they cover at least ``max_percent`` of the words.
 
     Null and wordless documents are clean, and such items match nothing. A repeated item id is listed once; a null
-    one is not listed, though its words are hit. One automaton holds about ``index_bytes`` of items. A larger
-    benchmark takes one scan of the documents for each such part, with the same result; only the hits are stored.
+    one is not listed, though its words are hit. One automaton holds about ``index_bytes`` of items, which does not
+    change the result. However many automata a benchmark needs, the documents are scanned at most twice: all but
+    the first read only the distinct texts that a Bloom filter of the items' windows could not clear.
     """
     items = benchmark.select("item_id", utf8("text").alias("text")).distinct()
     n_parts = math.ceil((items.agg(F.sum(F.length("text") + 8)).first()[0] or 1) / index_bytes)
@@ -145,22 +158,57 @@ def decontaminate(
 
     so_far = documents.withColumns(nothing)
     if n_parts > 1:
-        so_far = _with_earlier_hits(so_far, (scan(so_far, part) for part in range(1, n_parts)), text)
+        suspects = Checkpoint(suspect_texts(documents, items, window, text))
+        unscanned = suspects.rows.withColumns(nothing)
+        so_far = _with_earlier_hits(so_far, (scan(unscanned, part) for part in range(1, n_parts)), text)
+        suspects.delete()
     scanned = scan(so_far, 0)
     n_hit = F.col("n_hit")
     contaminated = (n_hit > 0) & (100 * n_hit >= max_percent * F.col("n_words"))
     return scanned.withColumn("n_hit", span_total("hit_spans")).withColumn("contaminated", contaminated)
 
 
+def suspect_texts(documents: DataFrame, benchmark: DataFrame, window: int, text: str = "text") -> DataFrame:
+    """The bytes of every distinct ``text`` that holds a window of the benchmark, and of a few that do not."""
+
+    def hash_windows(chunk: pa.Array) -> dict:
+        words = _normalized_words(Ragged.of(chunk))
+        symbols, n_words = words.symbols(), np.diff(words.offsets)
+        sizes = np.clip(n_words, 1, window)
+        counts = n_words - sizes + 1
+        starts, widths = expand_ranges(words.offsets[:-1], words.offsets[:-1] + counts), np.repeat(sizes, counts)
+        hashes = np.empty(len(starts), np.uint64)
+        for width in np.unique(widths):
+            hashes[widths == width] = rolling_hashes(symbols, width)[starts[widths == width]]
+        return {"size": sizes, "hashes": pa.ListArray.from_arrays(offsets_of(counts), hashes.view(np.int64))}
+
+    windows = with_computed(benchmark.select("text"), hash_windows, "size int, hashes array<bigint>", utf8("text"))
+    known, used_sizes = BloomFilter.of(windows, "hashes"), [row[0] for row in windows.groupBy("size").count().collect()]
+
+    def sift_texts(chunk: pa.Array) -> dict:
+        words = _normalized_words(Ragged.of(chunk))
+        symbols, suspect = words.symbols(), np.zeros(len(chunk), bool)
+        for size in used_sizes:
+            suspect[owners_of(known.passing(rolling_hashes(symbols, size)), words.offsets)] = True
+        return {"suspect": suspect}
+
+    sifted = with_computed(documents.select(utf8(text).alias("text")), sift_texts, "suspect boolean", F.col("text"))
+    return sifted.where("suspect").select(F.col("text").alias(text)).distinct()
+
+
 def _with_earlier_hits(documents: DataFrame, scans: Iterable[DataFrame], text: str) -> DataFrame:
-    """Gather what the scans found, by a digest of the text so that its copies count once, and join it back."""
+    """Gather what the scans of distinct texts found, and join it back by a digest of the text."""
     key, earlier, digest = unused_name(documents, "digest"), unused_name(documents, "earlier"), F.sha2(utf8(text), 256)
-    hits = (scan.where(F.size("hit_spans") > 0).select(digest.alias(key), *_FINDINGS).distinct() for scan in scans)
-    stored = reduce(DataFrame.union, (Checkpoint(rows).rows for rows in hits))
+    hits = (scan.where(F.size("hit_spans") > 0).select(digest.alias(key), *_FINDINGS) for scan in scans)
+    parts = [Checkpoint(rows) for rows in hits]
+    stored = reduce(DataFrame.union, (part.rows for part in parts))
     lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids"))
     gathered = stored.groupBy(key).agg(F.struct(*lists, F.max("longest_match").alias("longest_match")).alias(earlier))
-    joined = skewed_join(documents.withColumn(key, digest), gathered, key).drop(key)
-    return with_fields(joined.withColumn(earlier, F.coalesce(earlier, F.struct(*_FINDINGS))), earlier)
+    found, keyed = Lookup(Checkpoint(gathered).rows, key), documents.withColumn(key, digest)
+    for part in parts:
+        part.delete()
+    joined = found.join(keyed) if found.is_small else skewed_join(keyed, found.table, key)
+    return with_fields(joined.drop(key).withColumn(earlier, F.coalesce(earlier, F.struct(*_FINDINGS))), earlier)
 
 
 def _add_hits(documents: DataFrame, index: BenchmarkIndex, id_lists: str, text: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Benchmark matches, against looking up every window."""
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from lexigrade.llm.decontamination import SuffixAutomaton, decontaminate
+from lexigrade.llm import bloom
+from lexigrade.llm.decontamination import SuffixAutomaton, decontaminate, suspect_texts
 from lexigrade.sources.tables import small_table
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, documents, in_order, patchwork, prose
+from tests.support import LARGE_TABLE_PATHS, session_settings
 
 
 def benchmark_of(spark, items):
@@ -47,6 +51,43 @@ def test_length_and_coverage_limits(spark):
     assert rows[2]["clean_text"] == prose(1, 248)
 
 
+@pytest.mark.parametrize("overrides", [{}, LARGE_TABLE_PATHS], ids=["broadcast", "shuffled"])
+def test_a_benchmark_in_many_parts_takes_two_scans_and_gives_the_same(spark, overrides):
+    items = [*((number, prose(number, 20)) for number in range(8)), (8, " ".join(prose(0, 9).split()[-2:])), (9, None)]
+    texts = [*(f"{prose(50 + number, 40)} {prose(number, 9 + number)}" for number in range(8)), *ODD_TEXTS]
+    theirs = dict.fromkeys(["suspect", "hashes", "_digest0", "_salt", "a.b"], F.lit("theirs"))
+    rows, n_read = documents(spark, texts * 2), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    counted = rows.mapInArrow(count_rows, rows.schema).withColumns(theirs)
+    with session_settings(spark, overrides):
+        in_parts = in_order(decontaminate(counted, benchmark_of(spark, items), index_bytes=250))
+    assert n_read.value == 2 * len(in_parts)
+    assert in_parts == in_order(decontaminate(rows.withColumns(theirs), benchmark_of(spark, items)))
+    assert [row["longest_match"] for row in in_parts[:8]] == [2, 0, 0, 0, 13, 14, 15, 16]
+
+
+def test_only_texts_with_a_window_are_suspect(spark):
+    items = benchmark_of(spark, [(1, prose(1, 300)), (2, "Short, item!"), (3, "?"), (4, None)])
+    guilty = [f"{prose(2, 30)} {prose(1, 13)} {prose(3, 30)}", "a SHORT item here"]
+    rows = documents(spark, [*guilty * 3, f"{prose(1, 12)} end", "short", *ODD_TEXTS])
+    assert sorted(row.text.decode() for row in suspect_texts(rows, items, 13).collect()) == sorted(guilty)
+
+
+@pytest.mark.parametrize("max_bits, most_others", [(bloom.MAX_BITS, 5), (2**15, 10_000)])
+def test_the_bloom_filter_is_bounded_and_loses_no_hash(spark, monkeypatch, max_bits, most_others):
+    monkeypatch.setattr(bloom, "MAX_BITS", max_bits)
+    held, others = np.split(np.random.default_rng(0).integers(2**64, size=105_000, dtype=np.uint64), [5000])
+    lists = small_table(spark, zip(held.view(np.int64).reshape(50, -1).tolist()), "hashes array<bigint>")
+    known = bloom.BloomFilter.of(lists, "hashes")
+    assert known.cells.value.nbytes * 8 <= max_bits
+    assert len(known.passing(held)) == len(held) and len(known.passing(others)) <= most_others
+
+
 def test_an_empty_benchmark_leaves_everything_clean(spark):
     rows = in_order(decontaminate(documents(spark, ODD_TEXTS), benchmark_of(spark, [])))
     assert [(row["clean_text"], row["contaminated"]) for row in rows] == [(text or "", False) for text in ODD_TEXTS]
