@@ -6,9 +6,11 @@ and the raw ``http_headers``. Only their headers are grouped by payload digest,
 
 import base64
 import gzip
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ from lexigrade.llm import warc_format
 from lexigrade.llm.columns import utf8, with_computed
 from lexigrade.llm.joins import skewed_join
 from lexigrade.operators.joins import lookup
+from lexigrade.runtime.partitioning import concurrently
 from lexigrade.runtime.storage import Checkpoint, matching_paths, rename
 
 RECORDS = (
@@ -35,6 +38,7 @@ DEFAULT_HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf
 
 _HEADER = ("capture_id", "url", "captured_at", "http_headers")
 _RECORDS_AT_ONCE = 256
+_RENAMES_PER_THREAD = 32
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
@@ -86,8 +90,7 @@ def write_archives(captures: DataFrame, folder: str, min_bytes: int = 0, records
     records = with_computed(planned, format_records, "record binary", F.col("payload"), header)
     writer = records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", records_per_file)
     writer.text(folder, compression="none", lineSep="\0")
-    for path in matching_paths(captures.sparkSession, f"{folder}/part-*.txt"):
-        rename(captures.sparkSession, path, f"{path.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(captures.sparkSession, folder)
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
@@ -135,6 +138,18 @@ def restore_captures(records: DataFrame) -> DataFrame:
     return responses.unionByName(restored).select(*_HEADER, "payload")
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files just written their extension, several at a time, since an object store renames slowly."""
+
+    def rename_files(paths: tuple[str, ...]) -> None:
+        for path in paths:
+            rename(spark, path, f"{path.removesuffix('.txt')}.warc.gz")
+
+    # Unescaped, a folder name with pattern characters would match the files of other folders.
+    written = matching_paths(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/part-*.txt")
+    concurrently(spark, *(partial(rename_files, paths) for paths in batched(written, _RENAMES_PER_THREAD)))
+
+
 def _format_record(header: dict, payload: bytes, run: uuid.UUID) -> bytes:
     # A shared payload's response is named after its digest, so that its revisits can name it without asking.
     shared_id, original = uuid.uuid5(run, header["digest"]), header["original"]
