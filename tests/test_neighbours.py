@@ -36,6 +36,35 @@ def exact_neighbours(spark, documents, n_train, k):
     return [row[2] for row in found], brute_force.nearest(matrix[n_train:], matrix[:n_train], k).ravel().tolist()
 
 
+def approximate_recalls(spark, documents, n_train, k):
+    """Per query, the share of its k nearest that the approximate search finds if no term is rare."""
+    assert min(Counter(term for document in documents[:n_train] for term in document).values()) > 10
+    search, matrix = search_of(spark, documents, n_train, k, signature_size=10)
+    cosines = matrix[n_train:] @ matrix[:n_train].T
+    bars, hits = np.sort(cosines)[:, -k] - 1e-9, np.zeros(len(cosines))
+    for key, neighbour, cosine in tuples(search.approximate(), "id", "neighbour_id", "similarity"):
+        assert cosine == pytest.approx(cosines[key - n_train, neighbour])
+        hits[key - n_train] += cosine >= bars[key - n_train]
+    return hits / k
+
+
+def test_approximate_recall_holds_with_many_common_terms(spark):
+    """Most queries of 40 terms are outside the measured sample, and those of 200 are too few to move a mean."""
+    generator = random.Random(0)
+    lengths = [40] * 1_000 + [200] * 20 + [40] * 1_500 + [200] * 20
+    documents = [Counter(generator.choices(range(600), k=length)) for length in lengths]
+    recalls = approximate_recalls(spark, documents, 1_020, 8)
+    assert recalls[:-20].mean() >= 0.9
+    assert recalls[-20:].mean() >= 0.9
+
+
+def test_queries_of_one_or_two_common_terms_get_their_neighbours(spark):
+    generator = random.Random(0)
+    training = [Counter(generator.choices(range(600), k=40)) for _ in range(1_000)]
+    queries = [Counter(generator.sample(range(600), length)) for length in [1, 2] * 300]
+    assert approximate_recalls(spark, training + queries, 1_000, 8).min() == 1
+
+
 def test_candidates_per_query_grow_slower_than_the_root_of_the_corpus(spark):
     """The vocabulary is fixed, so the documents of every single term grow in proportion to the corpus."""
     generator, candidates = random.Random(0), []
