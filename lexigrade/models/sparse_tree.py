@@ -1,0 +1,93 @@
+"""A Gini tree for any number of labels, grown from only those counts of a node, label and test that are not zero."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lexigrade.functions.arrays import literal_array
+from lexigrade.runtime.storage import Checkpoint
+
+# A test that every document passes, so that its counts are the totals of a node.
+_ALWAYS = -1
+
+# A gain per document below this is a rounding error.
+_ROUNDING = 1e-12
+
+
+@dataclass(frozen=True)
+class SparseTree:
+    """Nodes are numbered level by level. Each has a test and the number of its first child, or, as a leaf, neither.
+
+    Test ``term * steps + step`` asks if a term's weight is above ``step / steps`` of its ceiling, the greatest in
+    training. Weights are not negative, so step 0 tests for presence. Documents that pass go to the second child.
+    """
+
+    ceilings: list[float | None]
+    steps: int
+    tests: list[int | None]
+    children: list[int | None]
+    depth: int = 0
+
+    @classmethod
+    def fit(cls, documents: DataFrame, n_features: int, min_leaf: int, steps: int) -> "SparseTree":
+        """Split until no node gains by it. Depth has no limit, since every label may need a level of its own."""
+        entries = documents.select(F.inline(F.arrays_zip("term_ids", "weights")))
+        greatest = dict(entries.groupBy("term_ids").agg(F.max("weights")).collect())
+        tree = cls([greatest.get(term) for term in range(n_features)], steps, [None], [None])
+        level = Checkpoint(documents.select(F.lit(0).alias("node"), "gold", tree._passed().alias("_passed")))
+        while splits := sorted(_best_tests(level.rows, min_leaf).collect()):
+            tree, parents = tree._with_splits(splits), level
+            level = Checkpoint(parents.rows.withColumn("node", tree._child(F.col("node"))).dropna(subset="node"))
+            parents.delete()
+        level.delete()
+        return tree
+
+    def with_leaf(self, documents: DataFrame) -> DataFrame:
+        """Add the ``leaf_id`` that each document reaches."""
+        levels = F.array_repeat(F.lit(0), self.depth)
+        leaf = F.aggregate(levels, F.lit(0), lambda node, _: F.coalesce(self._child(node), node))
+        return documents.withColumn("_passed", self._passed()).withColumn("leaf_id", leaf.cast("long")).drop("_passed")
+
+    def _with_splits(self, splits: list[tuple[int, int]]) -> "SparseTree":
+        leaves = [None] * (2 * len(splits))
+        tests, children = self.tests + leaves, self.children + leaves
+        for place, (node, test) in enumerate(splits):
+            tests[node], children[node] = test, len(self.tests) + 2 * place
+        return replace(self, tests=tests, children=children, depth=self.depth + 1)
+
+    def _passed(self) -> Column:
+        """The tests that a document passes."""
+
+        def of_term(term: Column, weight: Column) -> Column:
+            stride = F.get(literal_array(self.ceilings, "double"), term.cast("int")) / self.steps
+            below = F.filter(literal_array(range(self.steps), "bigint"), lambda step: step * stride < weight)
+            return F.transform(below, lambda step: term * self.steps + step)
+
+        return F.flatten(F.zip_with("term_ids", "weights", of_term))
+
+    def _child(self, node: Column) -> Column:
+        """Where a document goes from ``node``; null from a leaf."""
+        passes = F.array_contains("_passed", F.get(literal_array(self.tests, "bigint"), node))
+        return F.get(literal_array(self.children, "int"), node) + passes.cast("int")
+
+
+def _best_tests(rows: DataFrame, min_leaf: int) -> DataFrame:
+    """Each ``node`` that a split makes purer, with the ``test`` that gains most; ties go to the smallest."""
+    passing = rows.select("node", "gold", F.explode(F.array_append("_passed", _ALWAYS)).alias("test"))
+    counts = passing.groupBy("node", "gold", "test").count()
+    count, total = F.col("count"), F.max("count").over(Window.partitionBy("node", "gold"))
+    by_test = counts.withColumn("total", total).groupBy("node", "test")
+    sums = by_test.agg(
+        F.sum(count).alias("n"),
+        F.sum(count * count).alias("squares"),
+        F.sum(count * F.col("total")).alias("products"),
+    )
+    n, squares, node = F.col("n"), F.col("squares"), Window.partitionBy("node")
+    n_all, squares_all = F.max(n).over(node), F.max(squares).over(node)
+    n_failing, squares_failing = n_all - n, squares_all - 2 * F.col("products") + squares
+    # The Gini impurity of n documents, times n, is n less the sum of their squared label counts over n.
+    gain = (squares / n + F.try_divide(squares_failing, n_failing) - squares_all / n_all) / n_all
+    scored = sums.withColumns({"gain": gain, "smaller": F.least(n, n_failing)})
+    allowed = scored.where((F.col("smaller") >= min_leaf) & (F.col("gain") > _ROUNDING))
+    return allowed.groupBy("node").agg(F.min_by("test", F.struct(-F.col("gain"), "test")).alias("test"))
