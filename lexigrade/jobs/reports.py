@@ -12,12 +12,8 @@ Tables = dict[str, DataFrame]
 
 
 def stored_cells(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The confusion cells of a job's few models and folds, computed once for all the reports that follow.
-
-    There is one cell per pair of classes, however many rows were scored. As one partition they need no
-    further shuffle.
-    """
-    return materialize(metrics.confusion_cells(predictions, by)).coalesce(1)
+    """The confusion cells of a job's models and folds, computed once for all the reports that follow."""
+    return materialize(metrics.confusion_cells(predictions, by))
 
 
 def cells_beside_baseline(predictions: DataFrame, name: str, baseline: Column) -> DataFrame:

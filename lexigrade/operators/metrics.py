@@ -14,6 +14,8 @@ from lexigrade.functions.arrays import literal_array
 
 SCORES = ("precision_score", "recall_score", "f1")
 
+MATRIX_STRIPES = 32
+
 
 def confusion_cells(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the predictions that have both labels."""
@@ -107,14 +109,14 @@ def confusion_matrix(cells: DataFrame, by: Sequence[str] = (), labels: Sequence[
 
     With ``labels``, rows whose gold or predicted label is not listed are left out.
     """
-    if labels is not None:
+    if labels is None:
+        grid = _own_label_pairs(cells, by)
+    else:
         listed = literal_array(labels, "string")
         cells = cells.where(F.array_contains(listed, F.col("gold")) & F.array_contains(listed, F.col("predicted")))
-    own = F.array("gold", "predicted") if labels is None else listed
-    # As a struct, a group also matches itself where one of its columns is null.
-    axes = cells.select(*by, F.explode(own).alias("gold")).distinct().withColumn("_group", F.struct(F.lit(0), *by))
-    zeros = axes.join(axes.select("_group", F.col("gold").alias("predicted"), F.lit(0).alias("n")), "_group")
-    return cells.unionByName(zeros.drop("_group")).groupBy(*by, "gold", "predicted").agg(F.sum("n").alias("n"))
+        grid = cells.select(*by, F.explode(listed).alias("gold")).distinct().withColumn("predicted", F.explode(listed))
+    filled = cells.unionByName(grid.withColumn("n", F.lit(0)))
+    return filled.groupBy(*by, "gold", "predicted").agg(F.sum("n").alias("n"))
 
 
 def with_gold_share(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -149,6 +151,16 @@ def majority_vote(votes: DataFrame, by: Sequence[str], label: str, tie_break: st
     )
 
 
+def _own_label_pairs(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every pair of a group's labels. The rows of its matrix are hashed into stripes, which different tasks fill."""
+    own = cells.select(*by, F.explode(F.array("gold", "predicted")).alias("gold")).distinct()
+    # Inside a struct, a group also matches itself where one of its columns is null.
+    key = F.struct("_stripe", *by).alias("_key")
+    rows = own.withColumn("_stripe", F.pmod(F.hash("gold"), F.lit(MATRIX_STRIPES))).select(key, *by, "gold")
+    repeated = own.withColumn("_stripe", F.explode(F.sequence(F.lit(0), F.lit(MATRIX_STRIPES - 1))))
+    return rows.join(repeated.select(key, F.col("gold").alias("predicted")), "_key").drop("_key")
+
+
 def _correct() -> Column:
     return F.when(F.col("gold") == F.col("predicted"), F.col("n")).otherwise(0)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexigrade.operators import metrics, selection
 from lexigrade.sources.tables import small_table
-from tests.support import tuples
+from tests.support import LARGE_TABLE_PATHS, physical_plan, session_settings, tuples
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,17 @@ def test_confusion_matrix_has_zeros_and_no_share_without_gold(pooled):
     assert tuples(metrics.confusion_matrix(pooled, labels=["b", "c"]), "n") == [(0,), (0,), (0,), (1,)]
 
 
+@pytest.mark.parametrize(
+    "by, labels, n_cells", [([], None, 16), ([], "abz", 9), (["fold_no"], None, 1 + 16), (["fold_no"], "abz", 9 + 9)]
+)
+def test_no_confusion_matrix_needs_a_join_without_keys(spark, cells, pooled, by, labels, n_cells):
+    own = cells.withColumn("fold_no", F.nullif("fold_no", F.lit(1))) if by else pooled
+    with session_settings(spark, LARGE_TABLE_PATHS):
+        matrix = metrics.confusion_matrix(own, by, labels)
+        assert not [node for node in ("Cartesian", "NestedLoop") if node in physical_plan(matrix)]
+        assert matrix.count() == n_cells
+
+
 @pytest.mark.parametrize(
     "options, left", [({}, 16), ({"zeros": True}, 5), ({"diagonal": True}, 12), ({"threshold": 1}, 1)]
 )
