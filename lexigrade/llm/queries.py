@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigrade.functions.arrays import first_argmax
 from lexigrade.llm import byte_pairs, warc
 from lexigrade.llm.additive_model import fit_quality_classifier, score_quality
 from lexigrade.llm.decontamination import decontaminate
 from lexigrade.llm.language import fit_languages, identify_language
+from lexigrade.llm.periodic_runs import collapse_runs
 from lexigrade.llm.prefix_free import remove_repeated_bytes
 from lexigrade.llm.quality_rules import REPORTED_COUNTS, apply_quality_rules, fit_quality_rules
 from lexigrade.llm.simhash import near_duplicate_groups
+from lexigrade.llm.sketch_search import Bm25, SketchIndex
 from lexigrade.llm.suffix_trees import remove_repeated_passages
 from lexigrade.llm.urls import ALLOW, BLOCK, Rule, filter_urls
 from lexigrade.runtime.partitioning import use_all_cores
@@ -42,8 +45,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 or more words that occur twice."""
     cut = remove_repeated_passages(_documents(spark, data_dir), window=35)
-    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _words_digest("kept_text").alias("kept_sha256"))
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +102,32 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best under BM25."""
+    index = SketchIndex.build(_documents(spark, data_dir), scoring=Bm25(k1=20, b=50))
+    return index.search(_table(spark, data_dir, "benchmark"), k=50)
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs, the longest of them (the first among equals), and what collapsing them leaves."""
+    collapsed = collapse_runs(documents.select("doc_id", "text"), min_length=6, min_exponent=4)
+    longest = F.get("runs", first_argmax(F.col("runs.length")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return collapsed.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _words_digest("collapsed_text").alias("collapsed_sha256"),
+    )
+
+
+def _words_digest(text: str) -> Column:
+    """The SHA-256 of a text's words, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")), 256)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

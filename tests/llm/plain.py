@@ -2,12 +2,14 @@
 
 import base64
 import hashlib
+import math
 import os
 import re
 from collections import Counter
 from itertools import combinations, groupby
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 import xxhash
 
@@ -126,3 +128,53 @@ def library_tokenizer(name="byte_bpe_50k.tiktoken"):
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def rankings(documents, queries, k):
+    """BM25 over pairs of an id and a text: each query's id with the rank, id and score of its best documents."""
+
+    def terms(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(text))
+
+    counted = [(key, counts) for key, text in documents if (counts := Counter(terms(text)))]
+    n, total, asked = len(counted), sum(counts.total() for _, counts in counted), {}
+    df = Counter(term for _, counts in counted for term in counts)
+    for query, text in queries:
+        asked.setdefault(query, set()).update(terms(text))
+    for query, own in asked.items():
+        weights, hits = {term: math.floor(1000 * math.log((2 * n + 2) / (2 * df[term] + 1))) for term in own}, []
+        for key, counts in counted:
+            norm, shared = 50 + 50 * counts.total() * n // total, own & counts.keys()
+            score = sum(weights[term] * (10**9 * counts[term] // (1000 * counts[term] + 20 * norm)) for term in shared)
+            hits += [(-score, key is None, key or 0, key)] * (score > 0)
+        yield from ((query, rank, hit[3], -hit[0]) for rank, hit in enumerate(sorted(hits)[:k], 1))
+
+
+def runs(sequence, min_length=6, min_exponent=4):
+    """Every run as its start, length and period, by start and then period, from trying each period in turn."""
+    symbols, found = np.unique(np.array(list(sequence), object), return_inverse=True)[1], {}
+    for period in range(1, len(symbols) // min_exponent + 1):
+        edges = np.flatnonzero(np.diff(symbols[period:] == symbols[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        long_enough = lengths >= max(min_length, min_exponent * period)
+        for start, length in zip(starts[long_enough].tolist(), lengths[long_enough].tolist()):
+            found.setdefault((start, length), period)
+    return sorted(((*place, period) for place, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def run_mask(size, found):
+    dropped = {place for start, length, period in found for place in range(start + period, start + length)}
+    return [place in dropped for place in range(size)]
+
+
+def conversations(rows):
+    """From rows of id, turn, role and text: each conversation's roles and texts in order."""
+    ordered = {}
+    for key, turn, role, text in rows:
+        ordered.setdefault(key, []).append((turn is None, turn or 0, role or "", text or ""))
+    return {key: [turn[2:] for turn in sorted(turns)] for key, turns in ordered.items()}
+
+
+def chat_digests(turns):
+    learned = "".join(text for role, text in turns if role == "assistant")
+    return len(turns), sha256("".join(f"{role}\n{text}\n" for role, text in turns)), len(learned), sha256(learned)

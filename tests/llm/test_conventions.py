@@ -7,6 +7,7 @@ from lexigrade.llm import byte_pairs
 from lexigrade.llm.additive_model import fit_quality_classifier, score_quality
 from lexigrade.llm.decontamination import decontaminate
 from lexigrade.llm.language import fit_languages, identify_language
+from lexigrade.llm.periodic_runs import collapse_runs
 from lexigrade.llm.prefix_free import remove_repeated_bytes
 from lexigrade.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from lexigrade.llm.queries import URL_RULES
@@ -33,6 +34,7 @@ OPERATORS = {
     "tokens": lambda rows: byte_pairs.decode(byte_pairs.encode(rows, VOCABULARY), VOCABULARY),
     "urls": lambda rows: filter_urls(rows, URL_RULES, url="text"),
     "fingerprint": with_fingerprint,
+    "loops": collapse_runs,
 }
 
 
@@ -47,7 +49,7 @@ def test_other_columns_change_nothing_and_empty_tables_stay_empty(spark, odd_row
     usual = OPERATORS[name](odd_rows)
     added = [column for column in usual.columns if column not in odd_rows.columns]
     crowded = OPERATORS[name](odd_rows.withColumns(dict.fromkeys(added + WORKING_NAMES, F.lit("theirs"))))
-    assert in_order(crowded) == [row | dict.fromkeys(WORKING_NAMES, "theirs") for row in in_order(usual)]
+    assert in_order(crowded) == [dict.fromkeys(WORKING_NAMES, "theirs") | row for row in in_order(usual)]
     assert in_order(usual.select(*odd_rows.columns)) == in_order(odd_rows)
 
     empty = OPERATORS[name](documents(spark, []))

@@ -11,7 +11,7 @@ import corpus_pipeline
 from lexigrade.llm import queries
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, documents, prose
-from tests.support import stored_rows
+from tests.support import stored_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -114,6 +114,10 @@ def test_near_duplicates(per_document, texts):
         assert (row["fingerprint"], row["component_id"]) == (f"{bits:016x}", ids[min(map(prints.index, groups[bits]))])
 
 
+def test_benchmark_rankings(spark, data_dir, texts, items):
+    assert tuples(queries.benchmark_rankings(spark, data_dir)) == sorted(plain.rankings(texts.items(), items, 50))
+
+
 def test_each_pipeline_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path, per_document, texts, items):
     result = corpus_pipeline.run(spark, data_dir, str(tmp_path))
     tables = [stored_rows(tmp_path, name) for name, _ in corpus_pipeline.STAGES[:-1]]
