@@ -12,6 +12,7 @@ from lexigrade.jobs.reports import Tables, cells_beside_baseline, score_tables,
 from lexigrade.models.baseline import stratified_guess
 from lexigrade.models.naive_bayes import EQUAL, FITTED, NaiveBayes, Smoothing, posterior_rows
 from lexigrade.operators import metrics
+from lexigrade.operators.classes import class_counts
 from lexigrade.operators.selection import first_best, mean_accuracies
 from lexigrade.operators.splits import contiguous_folds, ordered_split, stratified_folds
 from lexigrade.operators.terms import analyze, term_counts, term_occurrences
@@ -38,10 +39,15 @@ def run(lines: DataFrame, output: str, target: str = "sentiment", tfidf: bool =
     trains = F.col("side") == "train"
     features = _tfidf_features(documents) if tfidf else token_features(documents, "line_id")
     model = NaiveBayes.fit(features.where(trains), documents.where(trains))
-    scored = materialize(model.predict(features, ["line_id", "side", "gold"], Smoothing(1.0, prior_kind)))
+    keep, smoothing = ["line_id", "side", "gold"], Smoothing(1.0, prior_kind)
+    scored, class_sizes = concurrently(
+        lines.sparkSession,
+        lambda: materialize(model.predict(features, keep, smoothing, posteriors=True)),
+        lambda: class_counts(documents.where(trains), "gold"),
+    )
 
     held_out = scored.where(~trains)
-    cells = cells_beside_baseline(held_out, "bayes", stratified_guess(model.class_sizes, "line_id", seed))
+    cells = cells_beside_baseline(held_out, "bayes", stratified_guess(class_sizes, "line_id", seed))
     model_cells = cells.where(F.col("model") == "bayes").drop("model")
     shares = metrics.class_shares(held_out.select(F.col("gold").alias(target)), [target])
     tables = {
@@ -60,13 +66,17 @@ def run(lines: DataFrame, output: str, target: str = "sentiment", tfidf: bool =
     return write_tables(tables | score_tables(cells, ["model"]), output)
 
 
-def hold_out_predictions(documents: DataFrame, key: str, both_sides: bool = False) -> DataFrame:
-    """Fit on the first three quarters of any table of ``gold`` and ``text``; score the rest, or all of it."""
+def hold_out_predictions(documents: DataFrame, key: str, posteriors: bool = False) -> DataFrame:
+    """Fit on the first three quarters of any table of ``gold`` and ``text``, and label the rest.
+
+    With ``posteriors``, both sides are scored for every class.
+    """
     sides = ordered_split(documents, key)
     trains = F.col("side") == "train"
     features = token_features(sides, key)
     model = NaiveBayes.fit(features.where(trains), sides.where(trains))
-    return model.predict(features if both_sides else features.where(~trains), [key, "side", "gold"])
+    scored = features if posteriors else features.where(~trains)
+    return model.predict(scored, [key, "side", "gold"], posteriors=posteriors)
 
 
 def cross_validate(
@@ -75,7 +85,7 @@ def cross_validate(
     """Per contiguous fold: its accuracy, its model's vocabulary size, and the plain mean over the folds."""
     model, cells = _fold_cells(contiguous_folds(documents, key, folds), key, folds, [smoothing])
     per_fold = metrics.accuracy(cells, ["fold_no"])
-    n_terms = F.get(literal_array((totals.n_terms for totals in model.totals), "bigint"), "fold_no")
+    n_terms = F.get(literal_array(model.n_terms, "bigint"), "fold_no")
     mean = per_fold.agg(F.avg("accuracy")).scalar()
     described = per_fold.withColumns({"n_terms": n_terms, "mean_accuracy": mean})
     return described.select("fold_no", "n", "n_correct", "n_terms", "accuracy", "mean_accuracy")

@@ -6,35 +6,39 @@ training terms. The model stores only masses, so smoothing and prior are chosen
 search over them needs no second fit. It has a row only for the pairs of term and class that occur, so
 stray labels cost no more than their own few terms.
 
+The classes are a table too. They are hashed into pages, and a document is scored only on the pages in which one of its
+terms occurs. All other classes take part through the bounded summaries of ``class_lines``.
+
 Features are a term table with a ``weight`` column; without one, every row counts once.
 """
 
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lexigrade.functions.arrays import first_argmax, literal_array, sum_to_one
-from lexigrade.operators.classes import class_counts, class_name, per_class
+from lexigrade.functions.arrays import literal_array, sum_to_one
+from lexigrade.models.class_lines import SERIES, Line, exponential_series, sum_of_exponentials, upper_envelope
 from lexigrade.operators.joins import Lookup
 from lexigrade.runtime.partitioning import concurrently
 from lexigrade.runtime.storage import materialize
-from lexigrade.sources.tables import small_table, write_tables
+from lexigrade.sources.tables import write_tables
 
 # Scores this close count as tied, and the smallest label wins, whatever order the terms were summed in.
 TIE = 1e-9
 
 EQUAL, FITTED = "equal", "fitted"
 
-# Scoring adds up the evidence for this many classes side by side; more classes take further pages.
-PAGE = 48
+# Scoring adds up the evidence for about this many classes side by side.
+PAGE = 32
 
-_TERMS = "term string, label string, mass double, uses bigint"
+_MASSES = "label string, mass double, uses bigint"
 _CLASSES = "label string, documents bigint, mass double, n_terms bigint"
+_LINES = "array<struct<slope: double, height: double, label: string>>"
 
 
 @dataclass(frozen=True)
@@ -49,49 +53,27 @@ class Smoothing:
             raise ValueError(f"alpha must be positive and prior_kind {EQUAL!r} or {FITTED!r}: {self}")
 
 
-@dataclass(frozen=True)
-class ClassTotals:
-    """The training documents and feature mass of each class, and the size of the vocabulary."""
-
-    documents: Sequence[int]
-    masses: Sequence[float]
-    n_terms: int
-
-    def log_priors(self, smoothing: Smoothing) -> list[float | None]:
-        """None for a class without training documents, which can never win."""
-        shares = [min(n, 1) for n in self.documents] if smoothing.prior_kind == EQUAL else self.documents
-        total = sum(shares)
-        return [math.log(share / total) if share else None for share in shares]
-
-    def log_denominators(self, smoothing: Smoothing) -> list[float]:
-        """What every known term costs a class, before its own mass there counts for it."""
-        return [math.log(mass / smoothing.alpha + self.n_terms) if self.n_terms else 0.0 for mass in self.masses]
-
-
 @dataclass(frozen=True)
 class NaiveBayes:
-    """A table of ``terms`` with their ``mass`` and ``uses`` under each ``label``, and the totals that go with it.
+    """``terms`` has their ``mass`` and ``uses`` under each ``label``; ``classes`` has its ``documents`` and ``mass``.
 
-    A model fitted with :meth:`fit_held_out` is one model per value of the column ``fold``.
+    A model fitted with :meth:`fit_held_out` is one model per value of the column ``fold``. The column ``model`` of the
+    classes, and the place of the vocabulary's size in ``n_terms``, is that value, and otherwise 0.
     """
 
     terms: DataFrame
-    classes: Sequence[str]
-    totals: Sequence[ClassTotals]
+    classes: DataFrame
+    n_terms: Sequence[int]
     fold: str | None = None
 
     @classmethod
     def fit(cls, features: DataFrame, documents: DataFrame, label: str = "gold") -> "NaiveBayes":
         """Fit on the training ``features``; ``documents`` has one row per training document, for the priors."""
         terms = materialize(_masses(features, label))
-        counts, masses, n_terms = concurrently(
-            terms.sparkSession,
-            lambda: class_counts(documents, label),
-            lambda: dict(terms.groupBy("label").sum("mass").collect()),
-            terms.select("term").distinct().count,
-        )
-        totals = ClassTotals(list(counts.values()), [masses.get(name, 0.0) for name in counts], n_terms)
-        return cls(terms, list(counts), [totals])
+        classes = _class_totals(_class_parts(terms, documents, label).withColumn("model", F.lit(0)))
+        distinct = terms.select("term").distinct()
+        stored, n_terms = concurrently(terms.sparkSession, lambda: materialize(classes), distinct.count)
+        return cls(terms, stored, [n_terms])
 
     @classmethod
     def fit_held_out(
@@ -105,44 +87,22 @@ class NaiveBayes:
         own = materialize(_masses(features, label, fold))
         holders = own.groupBy("term").agg(F.collect_set(fold).alias("folds"))
         only_fold = F.when(F.size("folds") == 1, F.col("folds")[0])
-        outside = [F.col(fold) != held_out for held_out in range(folds)]
-        sizes, masses, vocabulary = concurrently(
+        others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col(fold).cast("int"))
+        parts = _class_parts(own, documents, label, fold).withColumn("model", F.explode(others))
+        classes, vocabulary = concurrently(
             own.sparkSession,
-            lambda: per_class(documents, label, *map(F.count_if, outside)),
-            lambda: per_class(own, "label", *(F.sum(F.when(other, F.col("mass")).otherwise(0.0)) for other in outside)),
+            lambda: materialize(_class_totals(parts)),
             lambda: Counter(dict(holders.groupBy(only_fold).count().collect())),
         )
-        classes, mass_of = [row[0] for row in sizes], {row[0]: row[1:] for row in masses}
-        totals = [
-            ClassTotals(
-                [row[1 + held_out] for row in sizes],
-                [mass_of[name][held_out] if name in mass_of else 0.0 for name in classes],
-                vocabulary.total() - vocabulary[held_out],
-            )
-            for held_out in range(folds)
-        ]
         # A fold needs the other folds' masses only for the terms that it has itself.
         lent = own.join(holders, "term").withColumn(fold, F.explode(F.array_remove("folds", F.col(fold))))
-        return cls(lent.withColumn("uses", F.ceil(F.col("uses") / folds)).drop("folds"), classes, totals, fold)
-
-    @property
-    def class_sizes(self) -> dict[str, int]:
-        """The number of training documents per class."""
-        return dict(zip(self.classes, self.totals[0].documents))
+        terms = lent.withColumn("uses", F.ceil(F.col("uses") / folds)).drop("folds")
+        return cls(terms, classes, [vocabulary.total() - vocabulary[held_out] for held_out in range(folds)], fold)
 
-    def merge_classes(self, rename: Callable[[str], str]) -> "NaiveBayes":
+    def merge_classes(self, rename: Callable[[Column], Column]) -> "NaiveBayes":
         """The model that fitting on the renamed labels would have given."""
-        names = [rename(name) for name in self.classes]
-        classes = sorted(set(names))
-        members = [[number for number, name in enumerate(names) if name == merged] for merged in classes]
-
-        def merge(values: Sequence) -> list:
-            return [sum(values[number] for number in numbers) for numbers in members]
-
-        renaming = small_table(self.terms.sparkSession, zip(self.classes, names), "label string, merged string")
-        terms = self.terms.join(renaming, "label", "left").withColumn("label", F.col("merged")).drop("merged")
-        totals = [ClassTotals(merge(each.documents), merge(each.masses), each.n_terms) for each in self.totals]
-        return NaiveBayes(terms, classes, totals, self.fold)
+        terms, classes = (table.withColumn("label", rename(F.col("label"))) for table in (self.terms, self.classes))
+        return replace(self, terms=terms, classes=_class_totals(classes))
 
     def save(self, path: str) -> None:
         write_tables(self.tables(), path)
@@ -151,100 +111,167 @@ class NaiveBayes:
         """What :meth:`save` writes and :meth:`load` reads."""
         if self.fold:
             raise ValueError("held-out models serve their own folds only; fit on all rows to save a model")
-        totals = self.totals[0]
-        rows = [(*row, totals.n_terms) for row in zip(self.classes, totals.documents, totals.masses)]
-        return {"terms": self.terms, "classes": small_table(self.terms.sparkSession, rows, _CLASSES)}
+        classes = self.classes.drop("model").withColumn("n_terms", F.lit(self.n_terms[0]).cast("long"))
+        return {"terms": self.terms, "classes": classes}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "NaiveBayes":
-        rows = sorted(spark.read.schema(_CLASSES).parquet(f"{path}/classes").collect())
-        n_terms = rows[0].n_terms if rows else 0
-        totals = ClassTotals([row.documents for row in rows], [row.mass for row in rows], n_terms)
-        return cls(spark.read.schema(_TERMS).parquet(f"{path}/terms"), [row.label for row in rows], [totals])
+    def load(cls, spark: SparkSession, path: str, term_type: str = "string") -> "NaiveBayes":
+        classes = spark.read.schema(_CLASSES).parquet(f"{path}/classes")
+        terms = spark.read.schema(f"term {term_type}, {_MASSES}").parquet(f"{path}/terms")
+        n_terms = [row.n_terms for row in classes.head(1)] or [0]
+        return cls(terms, classes.drop("n_terms").withColumn("model", F.lit(0)), n_terms)
 
     def predict(
-        self, features: DataFrame, keep: Sequence[str], smoothing: Smoothing = Smoothing(), small_batch: bool = False
+        self,
+        features: DataFrame,
+        keep: Sequence[str],
+        smoothing: Smoothing = Smoothing(),
+        small_batch: bool = False,
+        posteriors: bool = False,
     ) -> DataFrame:
-        """One row per document, identified by its columns ``keep``.
+        """One row per document, identified by its columns ``keep``: the ``predicted`` class and its ``probability``.
 
-        ``predicted`` is the winning class, ``probability`` its posterior, and ``posteriors`` maps every
-        class to its own. For a ``small_batch``, a model too large to broadcast is first cut down to its terms.
+        With ``posteriors`` every class is scored, and a column of that name maps each to its own probability. For a
+        ``small_batch``, a model too large to broadcast is first cut down to the batch's terms.
         """
-        return self.predict_each(features, keep, [smoothing], small_batch).drop("candidate")
+        return self.predict_each(features, keep, [smoothing], small_batch, posteriors).drop("candidate")
 
     def predict_each(
-        self, features: DataFrame, keep: Sequence[str], candidates: Sequence[Smoothing], small_batch: bool = False
+        self,
+        features: DataFrame,
+        keep: Sequence[str],
+        candidates: Sequence[Smoothing],
+        small_batch: bool = False,
+        posteriors: bool = False,
     ) -> DataFrame:
         """Like :meth:`predict`, with one row per document and ``candidate`` number, from a single join."""
         names = {alpha: f"logs{number}" for number, alpha in enumerate({each.alpha for each in candidates})}
-        width, by = self._page_width, list(dict.fromkeys([*keep, *self._keys[1:]]))
-        logs = (
-            _array(f"coalesce(sum(weight * ln(1 + masses[slot * {width} + {{}}] / {alpha}D)), 0)", width).alias(name)
-            for alpha, name in names.items()
-        )
-        pages = self._pages.narrowed_to(features) if small_batch else self._pages
-        entries = pages.join(_weighted(features)).select("*", F.posexplode_outer("pages").alias("slot", "page"))
-        known = F.sum(F.when(F.col("slot") == 0, F.col("weight")).otherwise(0.0)).alias("known")
-        evidence = entries.fillna({"page": 0}).groupBy(*by, "page").agg(known, *logs)
-        if len(self.classes) > width:
-            evidence = self._all_pages(evidence, by, names.values())
-        scores = F.array(*(self._scores(F.col(names[each.alpha]), each) for each in candidates))
-        return self._decide(evidence.select(*keep, F.posexplode(scores).alias("candidate", "scores")), keep)
+        evidence = self._evidence(features, keep, names, small_batch, all_pages=posteriors)
+        has_unmet = self._n_pages > 1 and not posteriors
+        contests = F.array(*(self._contest(F.col(names[each.alpha]), each, has_unmet) for each in candidates))
+        rows = evidence.select(*keep, F.posexplode(contests).alias("candidate", "contest"))
+        decided = _decide(rows.select(*keep, "candidate", "contest.*"), [*keep, "candidate"])
+        return decided if posteriors else decided.drop("posteriors")
 
     @property
     def _keys(self) -> list[str]:
         return ["term", self.fold] if self.fold else ["term"]
 
     @property
+    def _model(self) -> Column:
+        return F.col(self.fold).cast("int") if self.fold else F.lit(0)
+
+    @cached_property
+    def _sizes(self) -> list[list[Row]]:
+        """Per model, a row for each number of ``documents`` that a class has: fewer than sqrt(2N) for N documents.
+
+        Of the classes of one size, only the ``lightest`` and the ``first`` by label can win without evidence.
+        """
+        lightest = F.min(F.struct(F.round("mass", 10).alias("mass"), "label")).alias("lightest")
+        first = F.min(F.struct("label", "mass")).alias("first")
+        rows = self.classes.groupBy("model", "documents").agg(F.count("*").alias("n"), lightest, first).collect()
+        return [[row for row in rows if row.model == model] for model in range(len(self.n_terms))]
+
+    @property
+    def _n_pages(self) -> int:
+        return math.ceil(max(sum(size.n for size in sizes) for sizes in self._sizes) / PAGE) or 1
+
+    @cached_property
+    def _class_pages(self) -> Lookup:
+        """The ``members`` of each page of each model."""
+        page = F.pmod(F.xxhash64("label"), F.lit(self._n_pages)).cast("int").alias("page")
+        members = F.sort_array(F.collect_list(F.struct("label", "documents", "mass"))).alias("members")
+        return Lookup(materialize(self.classes.groupBy("model", page).agg(members)), ["model", "page"])
+
+    @cached_property
     def _page_width(self) -> int:
-        return min(len(self.classes), PAGE)
+        if self._n_pages == 1:
+            return max(sum(size.n for size in sizes) for sizes in self._sizes)
+        return self._class_pages.table.agg(F.max(F.size("members"))).first()[0]
 
     @cached_property
-    def _pages(self) -> Lookup:
+    def _term_pages(self) -> Lookup:
         """One row per term, with the ``pages`` of classes on which it has any mass, and their ``masses`` in a row."""
-        places = ((name, *divmod(number, PAGE)) for number, name in enumerate(self.classes))
-        classes = small_table(self.terms.sparkSession, places, "label string, page int, place int")
-        placed = self.terms.join(classes, "label", "left").fillna({"page": 0}).repartition("term")
+        places = self._class_pages.table.select("model", "page", F.posexplode("members.label").alias("place", "label"))
+        places = F.broadcast(places) if self._class_pages.is_small else places
+        placed = self.terms.withColumn("model", self._model).join(places, ["model", "label"], "left")
         masses = _array("sum(if(place = {}, mass, 0D))", self._page_width)
-        pages = placed.groupBy(*self._keys, "page").agg(masses.alias("masses"), F.sum("uses").alias("uses"))
+        by_page = placed.fillna({"page": 0}).repartition("term").groupBy(*self._keys, "page")
+        pages = by_page.agg(masses.alias("masses"), F.sum("uses").alias("uses"))
         own = F.collect_list(F.struct("page", "masses"))
         columns = own["page"].alias("pages"), F.flatten(own["masses"]).alias("masses"), F.sum("uses").alias("uses")
         return Lookup(materialize(pages.groupBy(*self._keys).agg(*columns)), self._keys, "uses")
 
-    def _all_pages(self, evidence: DataFrame, by: Sequence[str], logs: Iterable[str]) -> DataFrame:
-        """Join each document's pages into lists over all classes, with zeros for the pages that it has not met."""
-        numbers, blank = F.sequence(F.lit(0), F.lit(len(self.classes) // PAGE)), F.array_repeat(F.lit(0.0), PAGE)
-
-        def in_class_order(name: str) -> Column:
-            pages = F.transform(numbers, lambda page: F.coalesce(F.try_element_at(name, page), blank))
-            return F.slice(F.flatten(pages), 1, len(self.classes))
-
-        maps = (F.map_from_entries(F.collect_list(F.struct("page", name))).alias(name) for name in logs)
-        gathered = evidence.groupBy(*by).agg(F.sum("known").alias("known"), *maps)
-        return gathered.withColumns({name: in_class_order(name) for name in logs})
-
-    def _scores(self, logs: Column, smoothing: Smoothing) -> Column:
-        def of_own_fold(per_fold: Iterable[list]) -> Column:
-            return F.get(literal_array(per_fold, "array<double>"), self.fold or 0)
-
-        priors = of_own_fold(totals.log_priors(smoothing) for totals in self.totals)
-        denominators = of_own_fold(totals.log_denominators(smoothing) for totals in self.totals)
-        return F.transform(logs, lambda log, number: priors[number] + log - F.col("known") * denominators[number])
-
-    def _decide(self, scored: DataFrame, keep: Sequence[str]) -> DataFrame:
-        # Subtracting the top score first keeps the exponentials of very long documents from vanishing.
-        behind = F.zip_with("scores", F.array_repeat(F.array_max("scores"), len(self.classes)), lambda a, b: a - b)
-        odds = F.transform("behind", lambda gap: F.coalesce(F.exp(gap), F.lit(0.0)))
-        winner = first_argmax(F.transform("behind", lambda gap: gap >= -TIE))
-        decided = scored.withColumn("behind", behind).withColumns({"winner": winner, "shares": sum_to_one(odds)})
-        return decided.select(
-            *keep,
-            "candidate",
-            class_name(F.col("winner"), self.classes).alias("predicted"),
-            F.get("shares", "winner").alias("probability"),
-            F.map_from_arrays(literal_array(self.classes, "string"), "shares").alias("posteriors"),
+    def _evidence(
+        self, features: DataFrame, keep: Sequence[str], names: dict[float, str], small_batch: bool, all_pages: bool
+    ) -> DataFrame:
+        """Per document: its ``known`` weight, the ``members`` of its pages, and their evidence under each alpha."""
+        width, by = self._page_width, list(dict.fromkeys([*keep, *self._keys[1:]]))
+        logs = (
+            _array(f"coalesce(sum(weight * ln(1 + masses[slot * {width} + {{}}] / {alpha}D)), 0)", width).alias(name)
+            for alpha, name in names.items()
+        )
+        pages = self._term_pages.narrowed_to(features) if small_batch else self._term_pages
+        entries = pages.join(_weighted(features)).select("*", F.posexplode_outer("pages").alias("slot", "page"))
+        if all_pages and self._n_pages > 1:
+            every_page = F.explode(F.sequence(F.lit(0), F.lit(self._n_pages - 1)))
+            entries = entries.unionByName(features.select(*by).distinct().withColumn("page", every_page), True)
+        known = F.sum(F.when(F.col("slot") == 0, F.col("weight")).otherwise(0.0)).alias("known")
+        per_page = entries.fillna({"page": 0}).groupBy(*by, "page").agg(known, *logs)
+        evidence = self._class_pages.join(per_page.withColumn("model", self._model))
+        if self._n_pages == 1:
+            return evidence
+        lists = F.struct("members", *(F.slice(name, 1, F.size("members")).alias(name) for name in names.values()))
+        met = F.collect_list(F.when(F.isnotnull("members"), lists))
+        joined = (F.flatten(met[name]).alias(name) for name in ("members", *names.values()))
+        return evidence.groupBy(*by, "model").agg(F.sum("known").alias("known"), *joined)
+
+    def _contest(self, logs: Column, smoothing: Smoothing, has_unmet: bool) -> Column:
+        """The ``rivals`` that a document has met, the ``outsiders`` that might beat them, and :meth:`_all_lines`.
+
+        Beside its ``score``, a class has the one with which it is already ``counted`` among all the lines.
+        """
+        known = F.col("known")
+
+        def rival(member: Column, place: Column) -> Column:
+            line = _height(member["documents"], smoothing) - known * self._slope(member["mass"], smoothing)
+            counted = (line if has_unmet else F.lit(-math.inf)).alias("counted")
+            return F.struct((line + logs[place]).alias("score"), member["label"].alias("label"), counted)
+
+        def outsider(line: Column) -> Column:
+            score = line["height"] - known * line["slope"]
+            return F.struct(score.alias("score"), line["label"].alias("label"), score.alias("counted"))
+
+        envelopes = (self._envelope(model, smoothing) if has_unmet else [] for model in range(len(self.n_terms)))
+        return F.struct(
+            F.transform("members", rival).alias("rivals"),
+            F.transform(_of_own_model(envelopes, _LINES), outsider).alias("outsiders"),
+            (self._all_lines(smoothing) if has_unmet else F.lit(-math.inf)).alias("all_lines"),
         )
 
+    def _slope(self, mass: Column, smoothing: Smoothing) -> Column:
+        """What every unit of known weight costs a class, before its own mass in the term counts for it."""
+        return F.log(mass / smoothing.alpha + _of_own_model((max(n, 1) for n in self.n_terms), "bigint"))
+
+    def _envelope(self, model: int, smoothing: Smoothing) -> list[dict]:
+        def line(size: Row, member: Row) -> Line:
+            slope = math.log(member.mass / smoothing.alpha + max(self.n_terms[model], 1))
+            return Line(slope, math.log(size.documents) if smoothing.prior_kind == FITTED else 0.0, member.label)
+
+        sizes = self._sizes[model]
+        firsts = sorted((line(size, size.first) for size in sizes), key=lambda own: (-own.height, own.label))
+        envelope = upper_envelope((line(size, size.lightest) for size in sizes), 2 * TIE)
+        return [own._asdict() for own in envelope + firsts[:1]]
+
+    def _all_lines(self, smoothing: Smoothing) -> Column:
+        """The logarithm of what the odds of all classes would add up to, had the document no evidence in any."""
+        least_masses = (min((size.lightest.mass for size in sizes), default=0.0) for sizes in self._sizes)
+        least_slope = self._slope(_of_own_model(least_masses, "double"), smoothing)
+        excess = self._slope(F.col("mass"), smoothing) - least_slope
+        lines = self.classes.withColumns({"height": _height(F.col("documents"), smoothing), "excess": excess})
+        series = _of_own_model(exponential_series(lines, len(self.n_terms)), SERIES)
+        return F.log(sum_of_exponentials(series, F.col("known"))) - F.col("known") * least_slope
+
 
 def posterior_rows(predictions: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per document and ``label``. Probabilities below 1e-300, where precision runs out, become 0."""
@@ -252,6 +279,52 @@ def posterior_rows(predictions: DataFrame, keep: Sequence[str]) -> DataFrame:
     return rows.withColumn("probability", F.when(F.col("probability") >= 1e-300, F.col("probability")).otherwise(0.0))
 
 
+def vector_features(vectors: DataFrame, *keep: str) -> DataFrame:
+    """The term table of sparse vectors, whose terms are the ``term_ids``."""
+    entries = F.arrays_zip(F.col("term_ids").alias("term"), F.col("weights").alias("weight"))
+    return vectors.select(*keep, F.inline_outer(entries))
+
+
+def _decide(contests: DataFrame, keep: Sequence[str]) -> DataFrame:
+    # Subtracting the top score first keeps the exponentials of very long documents from vanishing.
+    def odds(score: Column) -> Column:
+        return F.exp(score - F.col("top"))
+
+    def with_rival(total: Column, rival: Column) -> Column:
+        return total + odds(rival["score"]) - odds(rival["counted"])
+
+    field = F.concat("rivals", "outsiders")
+    tied = F.filter(field, lambda rival: rival["score"] - F.col("top") >= -TIE)
+    by_label = F.transform(tied, lambda rival: F.struct(rival["label"].alias("label"), rival["score"].alias("score")))
+    decided = contests.withColumn("top", F.array_max(field["score"])).withColumn("winner", F.array_min(by_label))
+    all_odds = F.aggregate("rivals", odds(F.col("all_lines")), with_rival)
+    return decided.select(
+        *keep,
+        F.col("winner.label").alias("predicted"),
+        (odds(F.col("winner.score")) / all_odds).alias("probability"),
+        F.map_from_arrays("rivals.label", sum_to_one(F.transform("rivals.score", odds))).alias("posteriors"),
+    )
+
+
+def _height(documents: Column, smoothing: Smoothing) -> Column:
+    """The log prior, up to a constant that all classes share."""
+    return F.log(documents) if smoothing.prior_kind == FITTED else F.lit(0.0)
+
+
+def _of_own_model(values: Iterable, kind: str) -> Column:
+    return F.get(literal_array(values, kind), "model")
+
+
+def _class_parts(terms: DataFrame, documents: DataFrame, label: str, *by: str) -> DataFrame:
+    counted = documents.select(F.col(label).alias("label"), *by, F.lit(1).alias("documents"), F.lit(0.0).alias("mass"))
+    return counted.unionByName(terms.select("label", *by, F.lit(0).alias("documents"), "mass"))
+
+
+def _class_totals(parts: DataFrame) -> DataFrame:
+    totals = parts.groupBy("model", "label").agg(*(F.sum(name).alias(name) for name in ("documents", "mass")))
+    return totals.where("documents > 0 AND label IS NOT NULL")
+
+
 def _weighted(features: DataFrame) -> DataFrame:
     return features if "weight" in features.columns else features.withColumn("weight", F.lit(1.0))
 

@@ -32,7 +32,7 @@ def review_sentiment_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_bayes_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's probability for each topic, under a model of the first three quarters."""
     reviews = inputs.reviews(spark, data_dir).select("line_id", F.col("genre").alias("gold"), "text")
-    scored = review_bayes.hold_out_predictions(reviews, "line_id", both_sides=True)
+    scored = review_bayes.hold_out_predictions(reviews, "line_id", posteriors=True)
     return posterior_rows(scored, ["line_id", "side"]).select("line_id", "label", "side", "probability")
 
 

@@ -1,10 +1,14 @@
 """Naive Bayes on eight tiny reviews, with posteriors worked out by hand."""
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from lexigrade.models import naive_bayes
 from lexigrade.models.baseline import stratified_guess
+from lexigrade.models.class_lines import Line, upper_envelope
 from lexigrade.models.naive_bayes import EQUAL, FITTED, NaiveBayes, Smoothing, posterior_rows
 from lexigrade.models.tagger import ContextTagger
 from lexigrade.operators.terms import term_occurrences
@@ -45,13 +49,13 @@ def test_held_out_models_equal_separate_fits(documents):
     separate = []
     for fold in range(3):
         model = fit(folded.where(F.col("fold_no") != fold))
-        assert model.totals[0].n_terms == together.totals[fold].n_terms
+        assert model.n_terms[0] == together.n_terms[fold]
         separate += predictions(model, folded.where(F.col("fold_no") == fold), smoothing)
     assert predictions(together, folded, smoothing) == sorted(separate)
 
 
 def test_merged_classes_equal_a_fit_on_merged_labels(documents):
-    merged = fit(documents).merge_classes(lambda label: label.replace("odd", "neg"))
+    merged = fit(documents).merge_classes(lambda label: F.regexp_replace(label, "odd", "neg"))
     refitted = fit(documents.replace("odd", "neg", "gold"))
     assert predictions(merged, documents) == predictions(refitted, documents)
 
@@ -66,8 +70,33 @@ def test_pages_of_classes_and_cutting_the_model_down_change_nothing(spark, docum
         assert tuples(batch, "id", "predicted", F.round("probability", 9)) == expected[6:]
 
 
+def test_the_envelope_has_the_highest_line_everywhere_and_little_else():
+    generator = random.Random(0)
+    lines = [Line(math.log(50 + size * generator.uniform(5, 50)), math.log(size), str(size)) for size in range(1, 500)]
+    envelope = upper_envelope(lines, 1e-9)
+    assert len(envelope) < 20
+    for known in (1.1**power for power in range(-60, 60)):
+        assert max(lines, key=lambda line: line.height - known * line.slope) in envelope
+
+
+def test_classes_that_share_no_term_with_a_document_can_win(spark, monkeypatch):
+    """The only class that has a document's words is so heavy that a light one without them fits better."""
+    monkeypatch.setattr(naive_bayes, "PAGE", 1)
+    light = [(f"light{number % 23}", [f"own{number % 23}"] * (number % 23 % 5)) for number in range(60)]
+    rows = [("heavy", ["rare", *["filler"] * 9_000])] * 3 + light + [("heavy", ["rare"] * n) for n in (0, 1, 1, 4)]
+    numbered = [(key, key % 3, *row) for key, row in enumerate(rows)]
+    folded = small_table(spark, numbered, "id bigint, fold_no int, gold string, tokens array<string>")
+    model, grid = NaiveBayes.fit_held_out(term_occurrences(folded), folded, 3), [Smoothing(), Smoothing(0.5, EQUAL)]
+    sparse, dense = (
+        tuples(model.predict_each(term_occurrences(folded), ["id"], grid, posteriors=every).drop("posteriors"))
+        for every in (False, True)
+    )
+    assert sparse == [(*row[:3], pytest.approx(row[3], rel=1e-9)) for row in dense]
+    assert all(row[2].startswith("light") for row in sparse[-6:])
+
+
 def test_a_very_long_document_still_gets_probabilities(spark, documents):
-    scored = fit(documents).predict(term_occurrences(documents_of(spark, ["bad " * 5000])), ["id"])
+    scored = fit(documents).predict(term_occurrences(documents_of(spark, ["bad " * 5000])), ["id"], posteriors=True)
     assert tuples(posterior_rows(scored, [])) == [("neg", 1), ("odd", 0), ("pos", 0)]
 
 

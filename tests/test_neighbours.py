@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexigrade.models.neighbours import NeighbourSearch
+from lexigrade.models.neighbours import NeighbourIndex, NeighbourSearch, rare_sets
 from lexigrade.operators import similarity
+from lexigrade.operators.block_max import BlockMaxIndex
 from lexigrade.sources.tables import small_table
 from tests import brute_force
 from tests.support import LARGE_TABLE_PATHS, session_settings, tuples
@@ -16,7 +17,7 @@ from tests.support import LARGE_TABLE_PATHS, session_settings, tuples
 VECTORS = "id bigint, gold string, term_ids array<bigint>, dfs array<bigint>, weights array<double>"
 
 
-def search_of(spark, documents, n_train, k, **options):
+def search_of(spark, documents, n_train, k, probing=None, **options):
     """The search, and all the vectors as a dense matrix."""
     df = Counter(term for document in documents[:n_train] for term in document)
     vectors = [brute_force.tfidf(document, df, n_train) for document in documents]
@@ -25,13 +26,14 @@ def search_of(spark, documents, n_train, k, **options):
         for key, vector in enumerate(vectors)
     ]
     training, queries = (small_table(spark, side, VECTORS) for side in (rows[:n_train], rows[n_train:]))
-    return NeighbourSearch(training, queries, "id", k, **options), brute_force.dense(vectors, df)
+    index = NeighbourIndex.build(training, "id", k, **options)
+    return NeighbourSearch(index, queries, "id", **(probing or {})), brute_force.dense(vectors, df)
 
 
 def exact_neighbours(spark, documents, n_train, k):
     """What the search finds and what comparing all pairs finds, as lists of neighbour ids per query."""
-    small = {"first_postings": 1, "signature_size": 10, "postings_per_cell": 200, "tile": (16, 24)}
-    search, matrix = search_of(spark, documents, n_train, k, **small)
+    probing = {"first_postings": 1, "tile_queries": 16}
+    search, matrix = search_of(spark, documents, n_train, k, probing, signature_size=10, tile_postings=24)
     found = tuples(search.exact(), "id", "place", "neighbour_id")
     return [row[2] for row in found], brute_force.nearest(matrix[n_train:], matrix[:n_train], k).ravel().tolist()
 
@@ -39,7 +41,7 @@ def exact_neighbours(spark, documents, n_train, k):
 def approximate_recalls(spark, documents, n_train, k):
     """Per query, the share of its k nearest that the approximate search finds if no term is rare."""
     assert min(Counter(term for document in documents[:n_train] for term in document).values()) > 10
-    search, matrix = search_of(spark, documents, n_train, k, signature_size=10)
+    search, matrix = search_of(spark, documents, n_train, k, with_sets=False)
     cosines = matrix[n_train:] @ matrix[:n_train].T
     bars, hits = np.sort(cosines)[:, -k] - 1e-9, np.zeros(len(cosines))
     for key, neighbour, cosine in tuples(search.approximate(), "id", "neighbour_id", "similarity"):
@@ -71,8 +73,10 @@ def test_candidates_per_query_grow_slower_than_the_root_of_the_corpus(spark):
     for n_train in (600, 4_800):
         shares = [1 / (rank + 20) for rank in range(300)]
         documents = [Counter(generator.choices(range(300), shares, k=10)) for _ in range(n_train + 100)]
-        search, matrix = search_of(spark, documents, n_train, 8, signature_size=30)
-        asked, filed = (side.select(F.explode("entries.signature")) for side in search.signatures())
+        search, matrix = search_of(spark, documents, n_train, 8, with_sets=False)
+        signatures = F.concat(F.filter("entries", lambda entry: entry["size"] <= 30), rare_sets(n_train, 30))
+        sides = search.probes, search.index.documents
+        asked, filed = (side.select(F.explode(signatures["signature"])) for side in sides)
         candidates.append(asked.join(filed, "col").count())
         best = np.sort(matrix[n_train:] @ matrix[:n_train].T)[:, -8:].sum()
         assert search.approximate().agg(F.sum("similarity")).first()[0] >= 0.9 * best
@@ -92,6 +96,16 @@ def test_pruning_loses_no_neighbour(spark, n_empty):
     assert found == expected
 
 
+def test_a_query_visits_exactly_the_tiles_that_can_reach_its_bar(spark):
+    """One signature fills ten tiles, whose maxima are 1.0, 0.9 and so on; another shares the eleventh."""
+    entries = "entries array<struct<signature: bigint, rest: double>>"
+    filed = [(key, [(7, key / 100), *[(8, 0.5)] * (key < 3)]) for key in range(1, 101)]
+    index = BlockMaxIndex.build(small_table(spark, filed, f"id bigint, {entries}"), tile_postings=10)
+    asking = [(0, 0.75, [(7, 1.0), (8, 1.0)]), (1, 0.42, [(7, 0.5), (8, 0.9), (9, 1.0)]), (2, 0.6, [(7, 0.5)])]
+    visits = index.route(small_table(spark, asking, f"id bigint, bar double, {entries}"))
+    assert tuples(visits, "id", "bucket") == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 10)]
+
+
 def test_fewer_training_documents_than_neighbours(spark):
     found, expected = exact_neighbours(spark, [Counter([1]), Counter([2]), Counter([2, 3])], 2, 8)
     assert found == expected == [1, 0]

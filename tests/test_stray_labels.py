@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lexigrade.jobs.review_bayes import SMOOTHING_GRID, token_features
 from lexigrade.models.baseline import guess_at_random, stratified_guess
+from lexigrade.models.naive_bayes import NaiveBayes
 from lexigrade.operators import metrics
-from lexigrade.plans import bayes, bayes_sql, features, features_sql, splits, splits_sql, topics
-from lexigrade.sources.tables import small_table
+from lexigrade.plans import bayes, bayes_sql, features, features_sql, inputs, splits, splits_sql, topics
+from lexigrade.sources.tables import in_test, in_train, small_table
 from tests import brute_force
 from tests.support import assert_same_table, run_sql, tuples
 
@@ -45,6 +47,24 @@ def test_results_equal_their_sql(spark, stray_dir, query, statement):
     assert_same_table(query(spark, stray_dir).toArrow(), run_sql(statement, stray_dir))
 
 
+def test_winners_equal_the_dense_ones_and_no_class_list_is_collected(spark, stray_dir, monkeypatch):
+    reviews = inputs.reviews(spark, stray_dir).select("line_id", "corpus", F.col("genre").alias("gold"), "text")
+    terms, frames, collected = token_features(reviews, "line_id"), type(reviews), []
+
+    def counted_collect(frame, collect=frames.collect):
+        collected.append(len(rows := collect(frame)))
+        return rows
+
+    monkeypatch.setattr(frames, "collect", counted_collect)
+    model = NaiveBayes.fit(terms.where(in_train()), reviews.where(in_train()))
+    sparse, dense = (
+        model.predict_each(terms.where(in_test()), ["line_id"], SMOOTHING_GRID, posteriors=every).drop("posteriors")
+        for every in (False, True)
+    )
+    assert_same_table(sparse.toArrow(), dense.toArrow())
+    assert max(collected) < 20
+
+
 def test_tree_leaves_keep_their_majority(run, stray_dir):
     training = [row for row in run(topics.decision_tree, stray_dir) if row["corpus"] == "train"]
     for leaf, predicted in {(row["leaf_id"], row["predicted"]) for row in training}:
