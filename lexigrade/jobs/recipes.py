@@ -1,7 +1,5 @@
 """The text preparations that several jobs share."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,8 +65,7 @@ def topic_terms(reviews: DataFrame, pruning: Pruning = TOPIC_PRUNING) -> tuple[D
     counts, n_documents = concurrently(
         reviews.sparkSession, lambda: stem_counts(by_document(documents, "line_id")), documents.where(in_train()).count
     )
-    if pruning.bounds_cross(n_documents):
-        pruning = replace(pruning, max_df=None)
+    pruning = pruning.satisfiable(n_documents)
     return counts, Vocabulary.fit(counts.where(in_train()), n_documents, pruning, numbered=True)
 
 

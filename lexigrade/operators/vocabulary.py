@@ -5,16 +5,17 @@ A vocabulary is a table of any size. It is never collected, and never cut short
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexigrade.functions.arrays import unit_length
 from lexigrade.operators.joins import lookup
 from lexigrade.operators.ordering import with_position
 from lexigrade.runtime.storage import materialize
+from lexigrade.sources.tables import small_table
 
 COUNT, TFIDF = "count", "tfidf"
 
@@ -39,6 +40,10 @@ class Pruning:
             return False
         return _documents(self.min_df, n_documents) > _documents(self.max_df, n_documents)
 
+    def satisfiable(self, n_documents: int) -> "Pruning":
+        """These bounds, without the upper one in a corpus so large that the lower one passes it."""
+        return replace(self, max_df=None) if self.bounds_cross(n_documents) else self
+
     def apply(self, terms: DataFrame, n_documents: int) -> DataFrame:
         if self.min_df is not None:
             terms = terms.where(F.col("df") >= math.ceil(_documents(self.min_df, n_documents)))
@@ -67,6 +72,15 @@ class Vocabulary:
         terms = pruning.apply(term_frequencies(counts), n_documents)
         return cls(with_position(terms, ["term"], "term_id") if numbered else materialize(terms), n_documents)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """What :meth:`load` reads."""
+        corpus = small_table(self.terms.sparkSession, [(self.n_documents,)], "n_documents bigint")
+        return {"terms": self.terms, "corpus": corpus}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
+        return cls(spark.read.parquet(f"{path}/terms"), spark.read.parquet(f"{path}/corpus").first().n_documents)
+
     def known_counts(self, counts: DataFrame) -> DataFrame:
         """The rows of a term table whose term is in the vocabulary, with the vocabulary's columns."""
         return lookup(counts, self.terms, "term", "inner", demand="df")

@@ -5,6 +5,7 @@ handled through Hadoop's file system layer, so local disks, HDFS and object stor
 """
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -83,6 +84,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def literal_pattern(location: str) -> str:
+    """The glob pattern that matches only ``location``, whatever characters that has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.getFileStatus(path).isDirectory()
