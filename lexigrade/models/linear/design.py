@@ -15,7 +15,7 @@ by *kind* of feature.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigrade.models.linear import sparse
+from lexigrade.models.linear.families import Families
 from lexigrade.models.linear.tasks import LinearTask
 from lexigrade.operators.joins import lookup
 from lexigrade.operators.ordering import with_position
+from lexigrade.operators.terms import term_occurrences
 from lexigrade.operators.vocabulary import TFIDF
 from lexigrade.runtime.blocks import Block, Blocks
 from lexigrade.runtime.partitioning import concurrently
@@ -59,6 +61,13 @@ class Layout:
         splits = self.splits
         return [splits.index(task.parts) for task in self.tasks]
 
+    @property
+    def leaders(self) -> np.ndarray:
+        """For each model, the one with the least cost among those that differ from it in nothing else."""
+        paths = [replace(task, cost=1) for task in self.tasks]
+        by_cost = sorted(range(len(paths)), key=lambda model: self.tasks[model].cost)
+        return np.array([next(model for model in by_cost if paths[model] == path) for path in paths])
+
     def n_documents(self, split: tuple[int, ...]) -> int:
         return sum(self.part_sizes.get(part, 0) for part in split)
 
@@ -84,15 +93,26 @@ def repeated_terms(occurrences: DataFrame) -> DataFrame:
 
 
 def pack_texts(
-    documents: DataFrame, occurrences: DataFrame, terms: DataFrame, layout: Layout, count: int
+    documents: DataFrame,
+    texts: DataFrame,
+    families: DataFrame,
+    terms: DataFrame,
+    ngrams: tuple[int, int],
+    layout: Layout,
+    count: int,
 ) -> tuple[Blocks, DataFrame]:
     """The texts in ``count`` blocks, scaled for every model, and the table of which block holds which tail term."""
+
+    def with_family(rows: DataFrame) -> DataFrame:
+        return rows.join(families, TEXT_KEY, "left").withColumn("_family", F.coalesce("_family", F.xxhash64(*TEXT_KEY)))
+
+    occurrences = term_occurrences(with_family(texts.drop("trains")), ngrams).dropna(subset="term").drop("n_words")
     numbers = terms.select("term", "uses", F.col("term_id").alias("_term_id"))
-    entries = lookup(occurrences.select(*TEXT_KEY, "term"), numbers, "term", demand="uses").drop("term", "uses")
+    entries = lookup(occurrences, numbers, "term", demand="uses").drop("term", "uses")
     labels = sorted({task.label for task in layout.tasks})
     tallies = documents.groupBy(*TEXT_KEY, "part", *labels).agg(F.count("*").alias("_copies"))
-    rows = tallies.unionByName(entries, allowMissingColumns=True)
-    counted = Blocks.pack(rows, TEXT_KEY, count, partial(_count_terms, layout=layout))
+    rows = with_family(tallies).unionByName(entries, allowMissingColumns=True)
+    counted = Blocks.pack(rows, TEXT_KEY, count, partial(_count_terms, layout=layout), by="_family")
     holders, frequencies = concurrently(
         counted.spark,
         lambda: counted.holders(_term_ids),
@@ -124,6 +144,21 @@ def to_terms(block: Block, group: str, coefficients: np.ndarray, power: int = 1)
     return sums * _model_scale(block, group, power)
 
 
+def member_squares(block: Block, group: str, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """Like :func:`to_documents` with squared features, for the rest and for the shared part of each family member."""
+    factors = weights * _model_scale(block, group, 2)
+    return Families(*block["families"]).squares(block[group]["by_member"], factors, block["scale"])
+
+
+def of_models(block: Block, models: np.ndarray) -> Block:
+    """The block as if it had been packed for only some of its models."""
+    chosen = {name: block[name].take(models, axis=1) for name in ("scale", "positives", "negatives")}
+    chosen["split_of_model"] = np.take(block["split_of_model"], models)
+    chosen["squares"] = {group: values.take(models, axis=1) for group, values in block["squares"].items()}
+    chosen["dense"] = [(np.flatnonzero(np.isin(models, own)), features) for own, features in block["dense"]]
+    return block | chosen
+
+
 def _model_scale(block: Block, group: str, power: int) -> np.ndarray:
     return (term_scale(block, block[group]["df"]) ** power).take(block["split_of_model"], axis=1)
 
@@ -153,11 +188,13 @@ def _count_terms(table: pa.Table, layout: Layout) -> Block:
         "negatives": sparse.compact(copies([~is_positive & counts for is_positive, counts in by_model])),
         "private_terms": np.bincount(rows[term_ids < 0], minlength=len(texts)),
     }
-    in_tail = term_ids >= layout.head_size
+    in_tail, families = term_ids >= layout.head_size, Families.of(table["_family"].to_numpy()[opens_run])
+    block["families"] = families.members, families.sizes
     for group, chosen in zip(GROUPS, ((term_ids >= 0) & ~in_tail, in_tail)):
         ids, columns = np.unique(term_ids[chosen], return_inverse=True)
         by_document, by_term = sparse.count_pairs(rows[chosen], columns), sparse.count_pairs(columns, rows[chosen])
         block[group] = {"ids": ids, "by_document": by_document, "by_term": by_term}
+        block[group]["by_member"] = families.split_counts(rows[chosen], columns, len(texts))
     return block
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigrade.models.linear.design import TEXT_KEY, Layout, distinct_texts, pack_texts, repeated_terms, with_text_key
+from lexigrade.models.linear.families import find_families
 from lexigrade.models.linear.kernel import LANDMARK_TERMS, GaussianMap, gaussian_maps, with_kernel_features
 from lexigrade.models.linear.losses import Loss
 from lexigrade.models.linear.objective import Objective, head_margins
@@ -134,11 +135,12 @@ def fit_linear(
     max_sweeps = max_sweeps or int(spark.conf.get(MAX_SWEEPS, str(DEFAULT_MAX_SWEEPS)))
     texts = Checkpoint(by_document(distinct_texts(stored, tasks), *TEXT_KEY), keep_layout=True).rows
     labelled, occurrences = stored.drop("tokens"), term_occurrences(texts, ngrams).dropna(subset="term")
-    part_sizes, (n_texts, n_tokens), terms = concurrently(
+    part_sizes, (n_texts, n_tokens), terms, families = concurrently(
         spark,
         labelled.groupBy("part").count().collect,
         texts.agg(F.count("*"), F.zeroifnull(F.sum(F.size("tokens")))).first,
         lambda: repeated_terms(occurrences),
+        lambda: find_families(texts.where("trains"), TEXT_KEY),
     )
     layout = Layout(tasks, dict(part_sizes))
     weights_per_term = len(tasks) * len(layout.kinds)
@@ -152,7 +154,8 @@ def fit_linear(
         dense_width = 1 + len(landmark_keys)
     per_token = (ngrams[1] - ngrams[0] + 1) * (16 + weights_per_term // 4)
     size = n_tokens * per_token + n_texts * (16 * len(tasks) + (n_gaussian + 8) * dense_width)
-    blocks, holders = pack_texts(labelled, occurrences, terms, layout, block_count(size, SMALLEST_BLOCK, LARGEST_BLOCK))
+    n_blocks = block_count(size, SMALLEST_BLOCK, LARGEST_BLOCK)
+    blocks, holders = pack_texts(labelled, texts, families, terms, ngrams, layout, n_blocks)
 
     head = {
         "terms": np.zeros((head_size, len(tasks), len(layout.kinds)), np.float32),
@@ -164,5 +167,5 @@ def fit_linear(
             kernels = gaussian_maps(blocks, layout, landmark_keys)
             blocks = with_kernel_features(blocks, layout, kernels)
         objective = Objective(loss, np.array([task.cost for task in tasks], float))
-        solution = solve(blocks, holders, objective, head, tolerance, max_sweeps)
+        solution = solve(blocks, holders, objective, head, layout.leaders, tolerance, max_sweeps)
     return LinearFit(labelled, texts, ngrams, terms, layout, solution, kernels)

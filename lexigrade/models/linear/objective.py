@@ -10,20 +10,24 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lexigrade.models.linear.design import to_documents, to_terms
+from lexigrade.models.linear.design import GROUPS, member_squares, of_models, to_documents, to_terms
+from lexigrade.models.linear.families import Families
 from lexigrade.models.linear.losses import Loss
 from lexigrade.runtime.blocks import Block
 
 # Under hinge loss many texts lie just inside the margin, and slightly longer weights may cost far less.
 STRETCHES = np.array([1, 1.001, 1.002, 1.004, 1.008])
 
+_MOVING = ("coefficients", "margins", "anchor", "anchor_margins")
+
 
 @dataclass(frozen=True)
 class Objective:
     """The models' loss and costs.
 
     A *head* is a dictionary of ``terms`` (term, model, kind) and ``dense`` (feature, model), whose last row is
-    the intercept. A *point* is a head together with the number of the ``sweep``.
+    the intercept. A *point* is a head together with the number of the ``sweep``, the numbers of the ``models`` that
+    it is for, and those of the ``sources`` whose coefficients they go on from. No other model is computed.
     """
 
     loss: Loss
@@ -31,55 +35,67 @@ class Objective:
 
     def evaluate(self, block: Block, point: dict) -> dict:
         """The block's share of the objective and of its gradient in the head."""
-        response = self._respond(block, _state(block), point)
+        block = _active(block, point)
+        response = self._respond(block, point)
         return {"value": response["value"], **_to_head(block, point, "gradient", -response["coefficients"])}
 
     def take_stock(self, block: Block, point: dict) -> dict:
         """Like :meth:`evaluate`, with the curvature and the last sweep's measures of progress."""
-        state = _state(block)
-        response = self._respond(block, state, point)
+        progress, block = block.get("state", {}).get("progress", {}), _active(block, point)
+        response = self._respond(block, point)
         return {
             "value": response["value"],
             **_to_head(block, point, "gradient", -response["coefficients"]),
             **_to_head(block, point, "curvature", response["slope"], power=2),
-            **state["progress"],
+            **progress,
         }
 
     def send_tail(self, block: Block, point: dict) -> tuple[np.ndarray, np.ndarray]:
-        weights = to_terms(block, "tail", self._respond(block, _state(block), point)["coefficients"])
+        block = _active(block, point)
+        weights = to_terms(block, "tail", self._respond(block, point)["coefficients"])
         return block["tail"]["ids"], weights.reshape(len(weights), block["scale"][0].size)
 
     def next_state(self, block: Block, point: dict) -> dict:
-        """The state after a sweep, from the summed tail weights in the block's ``vectors``."""
-        state = _state(block)
-        response = self._respond(block, state, point)
+        """The state of all models after a sweep, from the summed tail weights in the block's ``vectors``."""
+        whole = _state(block)
+        block = _active(block | {"state": whole}, point)
+        response, state = self._respond(block, point), block["state"]
         coefficients = response["coefficients"].astype(np.float32)
         margins = to_documents(block, "tail", block["vectors"].reshape(-1, *block["scale"].shape[1:]))
         margins += block["squares"]["private"] * coefficients
 
-        true_margins, weights = response["head_margins"] + margins, self._weights(block)
+        true_margins, weights = response["head_margins"] + margins, self._weights(block, point)
         losses = [self.loss.of_copies(stretch * true_margins, *weights).sum(0) for stretch in STRETCHES]
         tail_norm, momentum = (coefficients * margins).sum(0, float), point["momentum"].astype(np.float32)
-        return {
-            "progress": {"losses": np.array(losses), "tail_norm": tail_norm, "gain": response["gain"]},
-            "bound": state["bound"],
-            "coefficients": coefficients,
-            "margins": margins,
-            "anchor": coefficients + momentum * (coefficients - state["coefficients"]),
-            "anchor_margins": margins + momentum * (margins - state["margins"]),
-        }
-
-    def _weights(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        return self.costs * block["positives"], self.costs * block["negatives"]
-
-    def _respond(self, block: Block, state: dict, point: dict) -> dict:
+        anchor = coefficients + momentum * (coefficients - state["coefficients"])
+        anchor_margins = margins + momentum * (margins - state["margins"])
+        for name, values in zip(_MOVING, (coefficients, margins, anchor, anchor_margins)):
+            whole[name] = whole[name].copy()
+            whole[name][:, point["models"]] = values
+        return whole | {"progress": {"losses": np.array(losses), "tail_norm": tail_norm, "gain": response["gain"]}}
+
+    def _weights(self, block: Block, point: dict) -> tuple[np.ndarray, np.ndarray]:
+        costs = self.costs[point["models"]]
+        return costs * block["positives"], costs * block["negatives"]
+
+    def _respond(self, block: Block, point: dict) -> dict:
         """Each text's best coefficient under this head. Its ``gain`` is its share of the dual objective."""
-        from_head, (up, down), anchor = head_margins(block, point), self._weights(block), state["anchor"]
-        margin, stiffness = from_head + state["anchor_margins"], state["bound"] + self._smoothing(block, point)
-        coefficients, slope = self.loss.step(margin - stiffness * anchor, stiffness, up, down)
-        expected = margin + stiffness * (coefficients - anchor)
+        from_head, (up, down), state = head_margins(block, point), self._weights(block, point), block["state"]
+        anchor, margin = state["anchor"], from_head + state["anchor_margins"]
+        stiffness, shared_stiffness = self._stiffness(block, point)
+        families, members, pulled = Families(*block["families"]), block["families"][0], margin.copy()
+
+        def step_of_members(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            base = margin[members] + pull - stiffness[members] * anchor[members]
+            return self.loss.step(base, stiffness[members], up[members], down[members])
+
+        pull, damping = families.balance(step_of_members, anchor[members], shared_stiffness)
+        pulled[members] += pull
+        coefficients, slope = self.loss.step(pulled - stiffness * anchor, stiffness, up, down)
+        slope[members] /= damping
+        expected = pulled + stiffness * (coefficients - anchor)
         gain = self.loss.of_copies(expected, up, down) + coefficients * expected
-        value = gain - coefficients * margin - stiffness / 2 * (coefficients - anchor) ** 2
+        value = gain - coefficients * margin - (expected - margin) * (coefficients - anchor) / 2
         return {
             "head_margins": from_head,
             "coefficients": coefficients,
@@ -88,15 +104,18 @@ class Objective:
             "value": value.sum(0),
         }
 
-    def _smoothing(self, block: Block, point: dict) -> np.ndarray | float:
-        """Extra stiffness that takes the corner off plain hinge loss without moving the fixed point.
+    def _stiffness(self, block: Block, point: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of the texts and of their families' shared parts.
 
-        It fades with the sweeps to a small share of the text's squared length.
+        Plain hinge loss gets some more, which takes its corner off without moving the fixed point. That fades with the
+        sweeps to a small share of the squared length.
         """
+        state = block["state"]
         if self.loss.smooth:
-            return 0.0
+            return state["bound"], state["shared_bound"]
         share = max(0.1 * 0.6 ** point["sweep"], 0.03)
-        return share * sum(block["squares"].values()) + 0.25 / np.maximum(sum(self._weights(block)), self.costs)
+        floor = 0.25 / np.maximum(sum(self._weights(block, point)), self.costs[point["models"]])
+        return state["bound"] + share * state["square"] + floor, state["shared_bound"] + share * state["shared_square"]
 
 
 def head_margins(block: Block, head: dict) -> np.ndarray:
@@ -116,15 +135,34 @@ def _to_head(block: Block, head: dict, name: str, coefficients: np.ndarray, powe
     return {(name, "terms"): terms, (name, "dense"): dense}
 
 
+def _active(block: Block, point: dict) -> Block:
+    """The block and its state for the point's models. One that goes on from another takes none of its momentum."""
+    narrowed = of_models(block, point["models"])
+    if "state" not in block:
+        return narrowed | {"state": _state(narrowed)}
+    stored = block["state"]
+    state = {name: stored[name].take(point["sources"], axis=1) for name in stored.keys() - {"progress"}}
+    if (point["sources"] != point["models"]).any():
+        state |= {"anchor": state["coefficients"], "anchor_margins": state["margins"]}
+    return narrowed | {"state": state}
+
+
 def _state(block: Block) -> dict:
-    """The block's coefficients and tail margins, or their starting values.
+    """The block's coefficients and tail margins, or their starting values, and the sizes behind their stiffness.
 
     By Cauchy-Schwarz, counting each squared tail feature once for every text that has it bounds the effect of all
-    texts moving at once.
+    texts moving at once. Splitting a family member in two doubles that, and the members share one of the halves.
     """
     if "state" in block:
         return block["state"]
-    n_texts = block["tail"]["n_texts"].take(block["split_of_model"], axis=1)[:, :, None]
-    bound = to_documents(block, "tail", n_texts, power=2) + block["squares"]["private"]
-    zeros = dict.fromkeys(("coefficients", "margins", "anchor", "anchor_margins"), np.zeros_like(bound))
-    return {"bound": bound, "progress": {}, **zeros}
+    n_texts, private = block["tail"]["n_texts"].take(block["split_of_model"], axis=1), block["squares"]["private"]
+    bound, square = to_documents(block, "tail", n_texts[:, :, None], power=2) + private, sum(block["squares"].values())
+    families = Families(*block["families"])
+    members = families.members
+    rest_bound, shared_bound = 2 * member_squares(block, "tail", n_texts[:, :, None])
+    rest_square, shared_square = sum(member_squares(block, group) for group in GROUPS)
+    bound[members], square[members] = rest_bound + private[members], rest_square + private[members]
+    trains = (block["positives"][members] > 0) | (block["negatives"][members] > 0)
+    shared_bound /= np.maximum(families.reduce(np.add, trains.astype(np.float32)), 1)
+    sizes = {"bound": bound, "square": square, "shared_bound": shared_bound, "shared_square": shared_square}
+    return sizes | dict.fromkeys(_MOVING, np.zeros_like(bound))

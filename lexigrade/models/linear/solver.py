@@ -2,7 +2,9 @@
 
 A head step is one map over the blocks. A *sweep* is a few such steps followed by one aggregation by term that brings
 the tail up to date. After each sweep the dual objective is known, and no weights can do better than that, so the
-search ends only once every model is provably near its minimum.
+work on a model ends as soon as it is provably near its minimum.
+
+Of models that differ only in their cost, one *leader* is fitted first, and the others start from its solution.
 """
 
 import logging
@@ -23,6 +25,9 @@ HISTORY = 6
 # Head steps end once they promise less than this share of what the last sweep gained.
 WORTHWHILE_SHARE = 0.02
 
+# A model that starts from a solution is smoothed as little as one that has had this many sweeps.
+_WARM_SWEEP = 10
+
 _TINY = 1e-20
 
 
@@ -39,38 +44,68 @@ class Solution(NamedTuple):
 
 
 def solve(
-    blocks: Blocks, tail_holders: DataFrame, objective: Objective, head: dict, tolerance: float, max_sweeps: int
+    blocks: Blocks,
+    tail_holders: DataFrame,
+    objective: Objective,
+    head: dict,
+    leaders: np.ndarray,
+    tolerance: float,
+    max_sweeps: int,
 ) -> Solution:
     """From a starting ``head``, bring every model's objective within the share ``tolerance`` of its minimum."""
-    search, (_, n_models, n_kinds) = _HeadSearch(head, objective.loss.penalised_intercept), head["terms"].shape
-    search.restart(blocks.total(objective.take_stock, {**search.head(), "sweep": 0}))
-    dual, progress, run_up = np.zeros(n_models), search.value, np.zeros(n_models)
+    solution, leads = Solution(blocks, head, np.ones(len(leaders))), leaders == np.arange(len(leaders))
+    for models in filter(len, (np.flatnonzero(leads), np.flatnonzero(~leads))):
+        solution = _converge(solution, tail_holders, objective, models, leaders[models], tolerance, max_sweeps)
+    return solution
+
+
+def _converge(
+    start: Solution,
+    tail_holders: DataFrame,
+    objective: Objective,
+    models: np.ndarray,
+    sources: np.ndarray,
+    tolerance: float,
+    max_sweeps: int,
+) -> Solution:
+    """Fit some ``models``, going on from where their ``sources`` stand, and retire each as it gets near enough."""
+    blocks, stretch, head = start.blocks, start.stretch.copy(), {part: own.copy() for part, own in start.head.items()}
+    search = _HeadSearch({part: own[:, sources] for part, own in head.items()}, objective.loss.penalised_intercept)
+    stage = {"models": models, "sources": sources, "sweep": _WARM_SWEEP * (sources != models).any()}
+    search.restart(blocks.total(objective.take_stock, search.head() | stage))
+    dual, progress, run_up = np.zeros(len(models)), search.value, np.zeros(len(models))
     for sweep in range(max_sweeps):
         for _ in range(MAX_STEPS_PER_SWEEP):
             trial = search.propose()
-            search.consider(trial, blocks.total(objective.evaluate, {**search.head(trial), "sweep": sweep}))
+            search.consider(trial, blocks.total(objective.evaluate, search.head(trial) | stage))
             if np.all(search.promise() <= WORTHWHILE_SHARE * progress):
                 break
 
-        point = {**search.head(), "sweep": sweep, "momentum": run_up / (run_up + 3)}
-        tail = blocks.sum_by_key(objective.send_tail, n_models * n_kinds, point)
+        point = search.head() | stage | {"momentum": run_up / (run_up + 3)}
+        tail = blocks.sum_by_key(objective.send_tail, len(models) * head["terms"].shape[2], point)
         blocks = blocks.with_vectors(tail.rows, tail_holders).with_state(objective.next_state, point)
         tail.delete()
 
-        totals = blocks.total(objective.take_stock, {**search.head(), "sweep": sweep + 1})
+        stage |= {"sources": models, "sweep": stage["sweep"] + 1}
+        totals = blocks.total(objective.take_stock, point | stage)
         primals = totals["losses"] + STRETCHES[:, None] ** 2 * (search.penalty() + totals["tail_norm"] / 2)
         earlier, dual = dual, totals["gain"] - totals["tail_norm"] / 2 - search.dual_penalty()
-        gap = primals.min(axis=0) - dual
+        gap, stretch[models] = primals.min(axis=0) - dual, STRETCHES[primals.argmin(axis=0)]
+        for part, own in head.items():
+            own[:, models] = point[part]
         # The minimum of a model with only one class is 0, of which no share can be reached.
-        excess = gap / np.maximum(dual, 1e-3 * objective.costs)
-        log.info("after sweep %d, the objectives are at most %.2g above their minimum", sweep + 1, excess.max())
-        if excess.max() <= tolerance:
-            return Solution(blocks, search.head(), STRETCHES[primals.argmin(axis=0)])
+        excess = gap / np.maximum(dual, 1e-3 * objective.costs[models])
+        log.info("after sweep %d, %d models are at most %.2g above their minimum", sweep + 1, len(models), excess.max())
+        if not (unfinished := ~(excess <= tolerance)).any():
+            return Solution(blocks, head, stretch)
 
         # Momentum starts again for a model that it has carried too far (O'Donoghue and Candes, 2015).
         run_up = np.where((dual < earlier) & (sweep > 0), 0, run_up + 1)
-        progress = np.where(excess <= tolerance, np.inf, np.minimum(gap, np.abs(dual - earlier)))
+        progress = np.minimum(gap, np.abs(dual - earlier))
         search.restart(totals)
+        search.keep(unfinished)
+        models, dual, progress, run_up = (values[unfinished] for values in (models, dual, progress, run_up))
+        stage |= {"models": models, "sources": models}
     raise NotConverged(f"linear models are not within {tolerance:.2%} of their minimum after {max_sweeps} sweeps")
 
 
@@ -87,7 +122,7 @@ class _HeadSearch:
 
     def head(self, position: np.ndarray | None = None) -> dict:
         """A position, by default the current one, in the layout that blocks use."""
-        n_terms, n_models, n_kinds = self.term_shape
+        (n_terms, _, n_kinds), n_models = self.term_shape, len(self.position)
         terms, dense = np.hsplit(self.position if position is None else position, [n_terms * n_kinds])
         return {"terms": terms.reshape(n_models, n_kinds, n_terms).transpose(2, 0, 1).copy(), "dense": dense.T.copy()}
 
@@ -112,6 +147,12 @@ class _HeadSearch:
             # The objective is never negative, which bounds the first step.
             self.stretch = np.minimum(_ratio(self.value, 2 * self.promise()), 1)[:, None]
 
+    def keep(self, models: np.ndarray) -> None:
+        """Go on with only some of the models."""
+        for name in ("position", "value", "gradient", "preconditioner", "damping", "stretch"):
+            setattr(self, name, getattr(self, name)[models])
+        self.history = deque(([part[models] for part in step] for step in self.history), HISTORY)
+
     def promise(self) -> np.ndarray:
         """What each model would gain if its head weights were independent.
 

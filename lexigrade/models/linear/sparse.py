@@ -18,7 +18,11 @@ def compact(counts: np.ndarray) -> np.ndarray:
 
 def count_pairs(rows: np.ndarray, columns: np.ndarray) -> Matrix:
     """The matrix that counts how often each pair of a row and a column number occurs."""
-    cells, counts = np.unique(rows.astype(np.int64) << 32 | columns, return_counts=True)
+    return of_cells(*np.unique(rows.astype(np.int64) << 32 | columns, return_counts=True))
+
+
+def of_cells(cells: np.ndarray, counts: np.ndarray) -> Matrix:
+    """The matrix with these counts in rising ``cells``, each with its row in the high half and column in the low."""
     columns, counts = compact(cells & 0xFFFFFFFF), compact(counts)
     present, starts, lengths = np.unique(cells >> 32, return_index=True, return_counts=True)
     widths = np.ceil(_LENGTH_STEP ** np.ceil(np.log(lengths) / np.log(_LENGTH_STEP))).astype(int)

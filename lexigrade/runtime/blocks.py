@@ -86,15 +86,22 @@ class Blocks:
     vectors: DataFrame | None = None
 
     @classmethod
-    def pack(cls, rows: DataFrame, key: Sequence[str], count: int, build: Callable[[pa.Table], Block]) -> "Blocks":
-        """Hash ``rows`` by their key into ``count`` blocks; ``build`` gets each one sorted by key."""
+    def pack(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        count: int,
+        build: Callable[[pa.Table], Block],
+        by: str | None = None,
+    ) -> "Blocks":
+        """Deal ``rows`` into ``count`` blocks ``by`` a number, or by their key's hash; ``build`` gets them sorted."""
         order, partitions = [(column, "ascending") for column in key], min(count, task_count(rows.sparkSession))
 
         def build_block(group: pa.Table) -> pa.Table:
             block = build(group.drop_columns("_block").sort_by(order))
             return pa.Table.from_batches([_pickled(group["_block"][0].as_py(), block)])
 
-        numbered = rows.withColumn("_block", F.pmod(F.xxhash64(*key), F.lit(count)).cast("int"))
+        numbered = rows.withColumn("_block", F.pmod(by or F.xxhash64(*key), F.lit(count)).cast("int"))
         built = numbered.repartitionById(partitions, "_block").groupBy("_block").applyInArrow(build_block, _PICKLED)
         return cls(_stored_by_block(built, partitions), count, partitions)
 

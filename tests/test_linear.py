@@ -143,6 +143,23 @@ def test_hinge_loss_leaves_the_intercept_free(spark, corpus):
         )
 
 
+def test_long_near_copies_with_opposite_labels_converge_in_thirty_sweeps(spark, corpus):
+    generator, rows = random.Random(2), list(corpus)
+    for number in range(5):
+        tokens = [f"w{int(generator.paretovariate(0.2))}" for _ in range(1_500)]
+        for copy, gold in enumerate("aba"[: 2 + number % 2]):
+            rows.append((len(rows), 0, gold, [*tokens[:700], f"only{number}.{copy}", *tokens[701:]]))
+    task = LinearTask("gold", "a", 5, BOTH, parts=(0, 1))
+    fit = fit_linear(small_table(spark, rows, SCHEMA), [task], HINGE, max_sweeps=30)
+
+    features, trains, signs = feature_matrix(rows, task)
+    gram = features[trains] @ features[trains].T
+    best = pairwise_solution(gram, signs, task.cost)[0]
+    weights = np.array([row.weight for row in fit.model().weights().collect() if row.block in BOTH])
+    reached = weights @ weights / 2 + task.cost * HINGE.value(signs * fitted_margins(fit)[0, trains]).sum()
+    assert reached < 1.01 * (signs @ best - best @ gram @ best / 2)
+
+
 def test_gaussian_kernel_is_close_to_the_exact_one(spark, corpus):
     tasks = [LinearTask("gold", "a", 5, BOTH, (0, 1), gamma) for gamma in ("scale", "auto", 0.004)]
     fit = fit_linear(small_table(spark, corpus, SCHEMA), tasks, HINGE)
