@@ -9,6 +9,7 @@ import io
 import lzma
 from collections.abc import Iterator
 from itertools import batched, chain, islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lexigrade.sources.tables import Parsed
 
 REQUIRED_COLUMNS = ("id", "hyperp", "bias", "text")
+OPTIONAL_COLUMNS = ("publisher", "title")
 
 # The spellings of a missing cell.
 MISSING = {
@@ -40,6 +42,9 @@ MISSING = {
     "-1.#QNAN",
 }
 
+# A cell of more characters is taken for an unclosed quote, before it has swallowed the rest of a large file.
+LONGEST_CELL = 2**26
+
 RECORD_COLUMNS = ("file_id", "record_no", "corpus", "article_id", "hyperp", "bias", "text", "complete")
 
 _DECODED = pa.schema(
@@ -57,6 +62,7 @@ _DECODED = pa.schema(
     }
 )
 _RECORDS_IN_MEMORY = 2_000
+_READ_BYTES = 2**16
 _FLAGS = {"true": True, "false": False}
 
 # Lone surrogates cannot come out of valid UTF-8, so they can stand for a bare CR and for the end of a file.
@@ -93,6 +99,23 @@ def file_ledger(decoded: DataFrame) -> DataFrame:
     )
 
 
+def read_records(compressed: BinaryIO) -> Iterator[dict]:
+    """The records of one file, as they are read. :class:`UnreadableFile` may be raised after any number of them."""
+    rows = _cell_rows(compressed)
+    names = next(rows, [])[1:]
+    if lacking := [name for name in REQUIRED_COLUMNS if name not in names]:
+        raise UnreadableFile(f"header lacks {', '.join(lacking)}")
+    places = {name: names.index(name) for name in (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS) if name in names}
+    for _, *cells in rows:
+        if len(cells) > len(names):
+            raise UnreadableFile("record longer than the header")
+        values = [None if cell in MISSING else cell for cell in cells] + [None] * (len(names) - len(cells))
+        record = {name: values[place] for name, place in places.items()}
+        article_id, hyperp = record.pop("id"), _FLAGS.get((record["hyperp"] or "").lower())
+        complete = hyperp is not None and None not in values
+        yield record | {"article_id": article_id, "hyperp": hyperp, "complete": complete}
+
+
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
     for rows in batched(chain.from_iterable(map(_file_rows, files)), _RECORDS_IN_MEMORY):
@@ -103,40 +126,49 @@ def _file_rows(file: dict) -> Iterator[dict]:
     """A fault anywhere voids the whole file, so a long file is checked to its end and then read again."""
     payload = file.pop("payload")
     try:
-        records = _records(payload)
+        if payload is None:
+            raise UnreadableFile("no content")
+        records = read_records(io.BytesIO(payload))
         first = list(islice(records, _RECORDS_IN_MEMORY))
         remaining = sum(1 for _ in records)
     except UnreadableFile as fault:
         yield {**file, "reason": str(fault)}
         return
     yield file
-    for record_no, record in enumerate(_records(payload) if remaining else first):
+    for record_no, record in enumerate(read_records(io.BytesIO(payload)) if remaining else first):
         yield {**file, "record_no": record_no, **record}
 
 
-def _records(payload: bytes | None) -> Iterator[dict]:
-    rows = _cell_rows(payload)
-    names = next(rows, [])[1:]
-    if lacking := [name for name in REQUIRED_COLUMNS if name not in names]:
-        raise UnreadableFile(f"header lacks {', '.join(lacking)}")
-    places = [names.index(name) for name in REQUIRED_COLUMNS]
-    for _, *cells in rows:
-        if len(cells) > len(names):
-            raise UnreadableFile("record longer than the header")
-        values = [None if cell in MISSING else cell for cell in cells] + [None] * (len(names) - len(cells))
-        article_id, flag, bias, text = (values[place] for place in places)
-        hyperp = _FLAGS.get(flag.lower()) if flag else None
-        complete = hyperp is not None and None not in values
-        yield {"article_id": article_id, "hyperp": hyperp, "bias": bias, "text": text, "complete": complete}
+class _Decompressed(io.RawIOBase):
+    """The content of any number of xz streams. ``lzma.open`` would end silently at padding or at a damaged one."""
+
+    def __init__(self, compressed: BinaryIO) -> None:
+        self._compressed, self._stream = compressed, lzma.LZMADecompressor(lzma.FORMAT_XZ)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            if self._stream.eof:
+                following = chain([self._stream.unused_data], iter(lambda: self._compressed.read(_READ_BYTES), b""))
+                if not (data := next(filter(None, (part.lstrip(b"\0") for part in following)), None)):
+                    return 0
+                self._stream = lzma.LZMADecompressor(lzma.FORMAT_XZ)
+            elif not self._stream.needs_input:
+                data = b""
+            elif not (data := self._compressed.read(_READ_BYTES)):
+                raise EOFError
+            if content := self._stream.decompress(data, len(buffer)):
+                buffer[: len(content)] = content
+                return len(content)
 
 
-def _cell_rows(payload: bytes | None) -> Iterator[list[str]]:
+def _cell_rows(compressed: BinaryIO) -> Iterator[list[str]]:
     """The cells of every non-empty record. An open quote is found by its swallowing the end mark."""
-    if payload is None:
-        raise UnreadableFile("no content")
-    csv.field_size_limit(2**31 - 1)
+    csv.field_size_limit(LONGEST_CELL)
     try:
-        with lzma.open(io.BytesIO(payload), "rt", format=lzma.FORMAT_XZ, encoding="utf-8", newline="\n") as text:
+        with io.TextIOWrapper(io.BufferedReader(_Decompressed(compressed)), "utf-8", newline="\n") as text:
             lines = (line.replace("\r", _BARE_RETURN).replace(_BARE_RETURN + "\n", "\r\n") for line in text)
             for cells in csv.reader(chain(lines, [f"\t{_END}"]), delimiter="\t"):
                 if cells == ["", _END]:
@@ -147,4 +179,6 @@ def _cell_rows(payload: bytes | None) -> Iterator[list[str]]:
         raise UnreadableFile("damaged xz data") from error
     except UnicodeDecodeError as error:
         raise UnreadableFile("not UTF-8") from error
+    except csv.Error as error:
+        raise UnreadableFile("unclosed quote") from error
     raise UnreadableFile("unclosed quote")

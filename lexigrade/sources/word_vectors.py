@@ -1,6 +1,8 @@
 """Word vectors: JSON deliveries, and the dictionary table that they are merged into."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigrade.operators.ordering import latest
@@ -17,25 +19,38 @@ def parse_vector_files(files: DataFrame, width: int | None = None) -> Parsed:
     Within a file the last entry of a word wins, even if it is invalid. Files that are not valid JSON from
     end to end are rejected whole, with a null ``word``.
     """
+    file = ["file_id", "file_name"]
+    checked = winning_entries(json_entries(files, file), file, F.col("entry_no"), width)
+    return Parsed(
+        checked.where(F.col("reason").isNull() & F.col("word").isNotNull()).select("file_id", "word", "vector"),
+        checked.where(F.col("reason").isNotNull()).select(*file, "word", "reason"),
+    )
+
+
+def json_entries(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each ``payload``'s entries as ``entry_no``, ``word`` and ``vector``, which is null unless it is all numbers.
+
+    A payload without entries keeps one row of nulls, and is ``readable`` if it is an empty object.
+    """
     # Spark stops reading after a complete value. Parsing the payload as the first element of an array, with
     # its own digest as the second, also exposes trailing text and truncation.
     digest = F.md5("payload")
     wrapped = F.concat(F.lit("["), "payload", F.lit(',{"'), digest, F.lit('":0}]'))
     objects = F.from_json(wrapped, "array<map<string,variant>>", _STRICT_JSON)
-    parsed = files.select("file_id", "file_name", digest.alias("digest"), objects.alias("objects"))
+    parsed = files.select(*keep, digest.alias("digest"), objects.alias("objects"))
     whole = (F.size("objects") == 2) & F.array_contains(F.map_keys(F.get("objects", 1)), F.col("digest"))
-    dictionaries = parsed.select("file_id", "file_name", F.when(whole, F.get("objects", 0)).alias("entries"))
-    entries = dictionaries.select(
-        "file_id",
-        "file_name",
-        F.col("entries").isNotNull().alias("readable"),
-        F.posexplode_outer("entries").alias("entry_no", "word", "value"),
-    )
-
+    dictionaries = parsed.select(*keep, F.when(whole, F.get("objects", 0)).alias("entries"))
+    readable = F.col("entries").isNotNull().alias("readable")
+    entries = dictionaries.select(*keep, readable, F.posexplode_outer("entries").alias("entry_no", "word", "value"))
     only_numbers = F.to_json("value").rlike(r"^\[[-+.,0-9eE]*+\]$")
     vector = F.when(only_numbers, F.try_variant_get("value", "$", "array<double>"))
-    entry_key = ["file_id", "file_name", "readable", "word"]
-    winners = materialize(latest(entries.withColumn("vector", vector), entry_key, "entry_no", ["vector"]))
+    return entries.withColumn("vector", vector).drop("value")
+
+
+def winning_entries(entries: DataFrame, file: Sequence[str], order: Column, width: int | None) -> DataFrame:
+    """Per file and word, its ``n_entries`` and the last ``vector`` in that order, with a ``reason`` if it is faulty."""
+    last = F.max_by(F.struct("vector"), order)["vector"].alias("vector")
+    winners = materialize(entries.groupBy(*file, "readable", "word").agg(last, F.count("*").alias("n_entries")))
     wrong_width = F.size("vector") != width if width else F.size("vector") == 0
     reason = (
         F.when(~F.col("readable"), "not one JSON object")
@@ -43,11 +58,7 @@ def parse_vector_files(files: DataFrame, width: int | None = None) -> Parsed:
         .when(F.col("vector").isNull(), "not a list of finite numbers")
         .when(wrong_width, "wrong number of values")
     )
-    checked = winners.withColumn("reason", reason)
-    return Parsed(
-        checked.where(F.col("reason").isNull() & F.col("word").isNotNull()).select("file_id", "word", "vector"),
-        checked.where(F.col("reason").isNotNull()).select("file_id", "file_name", "word", "reason"),
-    )
+    return winners.withColumn("reason", reason)
 
 
 def dictionary_table(spark: SparkSession, path: str) -> MergeTable:
