@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigrade.functions.text import normalized_tokens, pattern_tokens, treebank_tokens, word_tokens
+from lexigrade.jobs import sentence_corpus
 from lexigrade.jobs.recipes import NGRAMS, article_tokens, stemmed_tokens, tagged_tokens
+from lexigrade.models.sequence_tagger import SequenceTagger
 from lexigrade.models.tagger import ContextTagger
 from lexigrade.operators.splits import ordered_split
 from lexigrade.operators.tagging import fit_lexicon
@@ -39,6 +41,12 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined_tokens(analyze(use_all_cores(sentences, "line_id"), treebank_tokens))
 
 
+def sentence_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokenised sentences of the sentence lines and of the documents, each cut by their own abbreviations."""
+    tables = inputs.tables(spark, data_dir, "sentence_lines", "documents")
+    return sentence_corpus.run(*tables, scratch_folder(spark, "sentence-corpus"))["sentences"]
+
+
 def stem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Porter stems of each normalised review."""
     return joined_tokens(stemmed_tokens(inputs.reviews(spark, data_dir).select("line_id", "text")), "stems", "n_stems")
@@ -64,6 +72,15 @@ def train_context_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ContextTagger.fit(sides.where(trains)).tag(sides.where(~trains), "sentence_id").dropna(subset="gold")
 
 
+def tag_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how tags follow one another from three quarters of the sentences, and decode each of the rest whole."""
+    sentences, _ = check_tagged_sentences(read_table(spark, data_dir, "tagged_sentences"))
+    sides, trains = ordered_split(sentences, "sentence_id"), F.col("side") == "train"
+    tagger = SequenceTagger.fit(use_all_cores(sides.where(trains), "sentence_id"))
+    write_table(tagger.transitions(), scratch_folder(spark, "tag-transitions"))
+    return tagger.tag(sides.where(~trains), "sentence_id")
+
+
 def ngram_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each 1- to 3-gram occurs in each complete article, after the stop list."""
     articles = use_all_cores(inputs.complete_articles(spark, data_dir).select("row_id", "text"), "row_id")
