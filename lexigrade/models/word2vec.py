@@ -3,6 +3,9 @@
 MLlib's Word2Vec holds the whole vocabulary on one machine. Here the vectors are a table with one row per word. For
 each pass a block of sentences is joined to the rows of its own words, and its results are averaged by word, weighted
 by how often the block saw it. The vocabulary can therefore be of any size, and no word is too rare to keep.
+
+Noise words come from the whole corpus. Every word gets *tickets* in proportion to its count to the power 0.75, the
+tickets are dealt round the blocks, and a block draws from its own. It thus also meets words that its text lacks.
 """
 
 from dataclasses import dataclass
@@ -12,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigrade.functions.arrays import seeded_uniform
 from lexigrade.runtime.blocks import Block, Blocks, block_count, flat_values, parent_rows
 from lexigrade.runtime.randomness import keyed_uniform
 from lexigrade.runtime.storage import materialize
 
 MIN_BLOCK_TOKENS, MAX_BLOCK_TOKENS = 20_000, 500_000
 
+NOISE_POWER = 0.75
+
 # A gradient step covers this many consecutive tokens; each group of them shares its noise words.
 _STEP_TOKENS, _GROUP_TOKENS, _GROUP_NOISE = 512, 64, 16
 
@@ -35,52 +41,56 @@ class Word2Vec:
 
     def fit(self, sentences: DataFrame, key: str) -> DataFrame:
         """``word``, its occurrences ``n`` and its ``vector``, for every distinct one of the sentences' ``tokens``."""
-        stored = materialize(sentences.select(key, "tokens"))
-        n_tokens = stored.agg(F.sum(F.size("tokens") + 1)).first()[0] or 0
+        stored = materialize(sentences.select(F.col(key).alias("sentence"), "tokens"))
+        occurrences = stored.select(F.explode("tokens").alias("word"))
+        vocabulary = materialize(occurrences.groupBy("word").agg(F.count("*").alias("n")))
+        n_tokens, mass = vocabulary.agg(F.zeroifnull(F.sum("n")), F.sum(F.pow("n", NOISE_POWER))).first()
         count = block_count(n_tokens, MIN_BLOCK_TOKENS, MAX_BLOCK_TOKENS)
-        hashed = stored.withColumn("hashes", F.transform("tokens", lambda token: F.xxhash64(token)))
-        blocks = Blocks.pack(hashed, [key], count, self._build)
+        # There are as many tickets as a pass has draws. Rounding keeps the order of the sum from changing any.
+        rate = max(n_tokens, MIN_BLOCK_TOKENS) * _GROUP_NOISE / _GROUP_TOKENS / round(mass or 1)
+        hashes = F.transform("tokens", lambda token: F.xxhash64(token)).alias("hashes")
+        hashed = stored.select("sentence", F.xxhash64("sentence").alias("block"), hashes)
+        rows = hashed.unionByName(noise_tickets(vocabulary, rate, count, self.seed), allowMissingColumns=True)
+        blocks = Blocks.pack(rows, ["sentence", "noise"], count, self._build, by="block")
+
         holders, words = blocks.holders(lambda block: block["hashes"]), None
         for number in range(self.passes):
             current = blocks.with_vectors(words.rows, holders) if words else blocks
-            earlier, words = words, current.sum_by_key(self._train, 1 + 2 * (self.width + 1), number)
+            earlier, words = words, current.sum_by_key(self._train, 2 * (self.width + 2), number)
             if earlier:
                 earlier.delete()
-        spellings = blocks.rows(_spellings, "word string, key bigint, n bigint").groupBy("word", "key")
-        mean = F.transform(F.slice("vector", 2, self.width), lambda total: total / F.col("vector")[0])
-        return spellings.agg(F.sum("n").alias("n")).join(words.rows, "key").select("word", "n", mean.alias("vector"))
+        mean = F.transform(F.slice("vector", 2, self.width), lambda total: total / F.col("vector")[0]).alias("vector")
+        return vocabulary.withColumn("key", F.xxhash64("word")).join(words.rows, "key").select("word", "n", mean)
 
     def _build(self, table: pa.Table) -> Block:
-        encoded = flat_values(table["tokens"]).dictionary_encode()
-        tokens = encoded.indices.to_numpy()
-        _, first, counts = np.unique(tokens, return_index=True, return_counts=True)
+        in_text, noise = flat_values(table["hashes"]).to_numpy(), table.select(["noise", "tickets"]).drop_null()
+        hashes, numbers = np.unique(np.append(in_text, noise["noise"].to_numpy()), return_inverse=True)
+        tokens, noise_words = np.split(numbers.astype(np.int32), [len(in_text)])
         return {
-            "words": encoded.dictionary,
-            "hashes": flat_values(table["hashes"]).to_numpy()[first],
-            "counts": counts,
+            "hashes": hashes,
             "tokens": tokens,
-            "sentences": parent_rows(table["tokens"]),
+            "sentences": parent_rows(table["hashes"]),
+            "tickets": np.repeat(noise_words, noise["tickets"].to_numpy()) if len(noise) else tokens,
         }
 
     def _current_vectors(self, block: Block) -> np.ndarray:
         """A word's input and output rows, which end in its AdaGrad accumulator. Its hash seeds its start."""
         vectors = np.zeros((len(block["hashes"]), 2, self.width + 1), np.float32)
         if "vectors" in block:
-            sums = block["vectors"].reshape(len(vectors), 1 + 2 * (self.width + 1))
-            return (sums[:, 1:] / sums[:, :1]).reshape(vectors.shape)
+            sums = block["vectors"].reshape(len(vectors), 2, self.width + 2)
+            return sums[:, :, 1:] / sums[:, :, :1]
         vectors[:, 0, :-1] = (keyed_uniform(block["hashes"], self.width, self.seed) - 0.5) / self.width
         return vectors
 
     def _train(self, block: Block, pass_number: int) -> tuple[np.ndarray, np.ndarray]:
-        """One pass over the block. Returns each word's count and its vectors times that count."""
-        random = np.random.default_rng([self.seed, pass_number, block["number"]])
-        vectors, counts = self._current_vectors(block), block["counts"]
-        noise_ends = np.cumsum(counts**0.75)
+        """One pass over the block. Returns, for both rows of each word, a weight and the row times that weight."""
+        random, vectors = np.random.default_rng([self.seed, pass_number, block["number"]]), self._current_vectors(block)
         for start in random.permutation(np.arange(0, len(block["tokens"]), _STEP_TOKENS)):
-            draws = random.random((_STEP_TOKENS // _GROUP_TOKENS, _GROUP_NOISE)) * noise_ends[-1]
-            self._step(block, start, np.searchsorted(noise_ends, draws), vectors[:, 0], vectors[:, 1])
-        weight = counts[:, None].astype(np.float32)
-        return block["hashes"], np.hstack([weight, weight * vectors.reshape(len(counts), 2 * (self.width + 1))])
+            noise = random.choice(block["tickets"], (_STEP_TOKENS // _GROUP_TOKENS, _GROUP_NOISE))
+            self._step(block, start, noise, vectors[:, 0], vectors[:, 1])
+        counts, tickets = (np.bincount(block[name], minlength=len(vectors)) for name in ("tokens", "tickets"))
+        weights = np.stack([counts, counts + tickets], axis=1, dtype=np.float32)[:, :, None]
+        return block["hashes"], np.dstack([weights, weights * vectors]).reshape(len(vectors), 2 * (self.width + 2))
 
     def _step(self, block: Block, start: int, noise: np.ndarray, inputs: np.ndarray, outputs: np.ndarray) -> None:
         # The stretch is read with a margin, so that no context is cut off at its ends.
@@ -117,8 +127,17 @@ class Word2Vec:
         vectors[distinct] = rows
 
 
-def _spellings(block: Block) -> pa.Table:
-    return pa.table({"word": block["words"], "key": block["hashes"], "n": block["counts"]})
+def noise_tickets(vocabulary: DataFrame, rate: float, n_blocks: int, seed: int) -> DataFrame:
+    """How many ``tickets`` each ``block`` has for the word with the hash ``noise``.
+
+    A ``word`` seen ``n`` times gets ``rate * n ** NOISE_POWER`` in all, rounded at random, and they go to one block
+    after another from a random start. Every block thus expects the same share of every word.
+    """
+    total = F.floor(rate * F.pow("n", NOISE_POWER) + seeded_uniform(seed, "word")).alias("total")
+    totals = vocabulary.select(F.xxhash64("word").alias("noise"), total).where("total > 0")
+    dealt = totals.selectExpr("*", f"explode(sequence(0, least(total, {n_blocks}) - 1)) AS turn")
+    block, tickets = f"(pmod(noise, {n_blocks}) + turn) % {n_blocks}", f"(total - turn - 1) DIV {n_blocks} + 1"
+    return dealt.selectExpr(f"{block} AS block", "noise", f"{tickets} AS tickets")
 
 
 def _sigmoid(value: np.ndarray) -> np.ndarray:

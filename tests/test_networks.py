@@ -8,7 +8,7 @@ import pytest
 from lexigrade.jobs import compounds, entities
 from lexigrade.models.networks import DeepNetwork, Examples, Perceptron, train_network
 from lexigrade.models.networks.journal import Journal
-from lexigrade.models.word2vec import Word2Vec
+from lexigrade.models.word2vec import Word2Vec, noise_tickets
 from lexigrade.plans import inputs
 from lexigrade.runtime.blocks import Blocks
 from lexigrade.sources.tables import in_train, read_table, small_table
@@ -161,3 +161,13 @@ def test_word_vectors_cover_every_token_and_pair_those_used_alike(spark):
     for word, twin in (("cat", "dog"), ("runs", "eats")):
         assert max(set(unit) - {word}, key=lambda other: unit[word] @ unit[other]) == twin
     assert Word2Vec(passes=1).fit(documents_of(spark, [""]), "id").isEmpty()
+
+
+def test_every_block_draws_noise_by_the_counts_of_the_whole_corpus(spark):
+    """A rare word has a ticket in few blocks, so words are compared in classes of equal count."""
+    vocabulary = spark.range(20_101).selectExpr("string(id) AS word", "if(id = 0, 160000, if(id <= 100, 256, 1)) AS n")
+    counts = vocabulary.selectExpr("xxhash64(word) AS noise", "n")
+    tickets = noise_tickets(vocabulary, 0.5, 4, seed=0).join(counts, "noise")
+    dealt = {(block, n): total for block, n, total in tickets.groupBy("block", "n").sum("tickets").collect()}
+    expected = {n: 0.5 * n_words * n**0.75 / 4 for n, n_words in ((160_000, 1), (256, 100), (1, 20_000))}
+    assert dealt == {(block, n): pytest.approx(expected[n], rel=0.06) for block in range(4) for n in expected}
