@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lexigrade.functions.arrays import first_argmax
 from lexigrade.operators.joins import lookup
 from lexigrade.operators.ordering import latest
-from lexigrade.runtime.storage import materialize
+from lexigrade.runtime.storage import materialize, scratch_folder
 
 FLAG_TASK, BIAS_TASK = "hyperp", "bias"
 GUESS_KEY = ("run_id", "task", "row_id")
@@ -75,6 +75,8 @@ def attempts_in_turn(score_log: DataFrame) -> Iterator[DataFrame]:
     in_order = F.row_number().over(Window.partitionBy("run_id").orderBy("attempt"))
     attempts = materialize(score_log.groupBy("run_id", "attempt").count().withColumn("turn", in_order))
     scores = lookup(decoded_scores(score_log), attempts, ["run_id", "attempt"], "inner", demand="count")
-    deliveries = materialize(latest(scores, ["turn", "run_id", "line_id"], "score_id", ["attempt", "class_index"]))
+    current = latest(scores, ["turn", "run_id", "line_id"], "score_id", ["attempt", "class_index"])
+    current.write.partitionBy("turn").parquet(folder := scratch_folder(score_log.sparkSession, "attempts"))
+    deliveries = score_log.sparkSession.read.schema(current.schema).parquet(folder)
     for turn in range(attempts.agg(F.max("turn")).first()[0] or 1):
         yield deliveries.where(F.col("turn") == turn + 1).drop("turn")

@@ -12,6 +12,7 @@ from lexigrade.operators.guesses import (
     current_guesses,
     paired_guesses,
 )
+from lexigrade.operators.significance import compare_runs
 from lexigrade.plans import inputs
 from lexigrade.sources.tables import read_table
 
@@ -88,6 +89,12 @@ def accuracy_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy_by_attribute(guesses, read_table(spark, data_dir, "articles"), "publisher")
 
 
+def compare_runs_paired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For any two runs, their accuracy on the articles that both scored, and whether chance explains the difference."""
+    answered = current_guesses(_log(spark, data_dir), "gold", "guess").dropna(subset=["gold", "guess"])
+    return compare_runs(answered.withColumn("right", F.col("gold") == F.col("guess")))
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_guesses")
 

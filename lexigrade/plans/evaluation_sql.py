@@ -113,3 +113,20 @@ SELECT task, coalesce(publisher, '') AS publisher, count(*) AS n, count(DISTINCT
        {_SHARE_CORRECT} AS accuracy
 FROM answered JOIN articles USING (row_id)
 GROUP BY ALL"""
+
+PAIRED_RUNS = f"""
+WITH {CURRENT_GUESSES},
+outcomes AS (SELECT task, row_id, run_id, gold = guess AS hit FROM answered),
+counted AS (
+    SELECT task, a.run_id AS run_a, b.run_id AS run_b, count(*) AS n,
+           avg(a.hit::INT) AS accuracy_a, avg(b.hit::INT) AS accuracy_b,
+           count(*) FILTER (a.hit AND NOT b.hit) AS only_a, count(*) FILTER (b.hit AND NOT a.hit) AS only_b
+    FROM outcomes a JOIN outcomes b USING (task, row_id) WHERE a.run_id < b.run_id GROUP BY ALL),
+splits AS (
+    SELECT *, only_a + only_b AS tosses, unnest(range(least(only_a, only_b) + 1)) AS heads
+    FROM (SELECT DISTINCT only_a, only_b FROM counted)),
+tails AS (
+    SELECT only_a, only_b,
+           2 * sum(exp(lgamma(tosses + 1) - lgamma(heads + 1) - lgamma(tosses - heads + 1) - tosses * ln(2))) AS chance
+    FROM splits GROUP BY ALL)
+SELECT counted.*, if(chance < 1e-300, 0, least(chance, 1)) AS p_value FROM counted JOIN tails USING (only_a, only_b)"""

@@ -80,6 +80,7 @@ STATEMENTS = {
     evaluation.confusion_filtered: evaluation_sql.FREQUENT_MISTAKES,
     evaluation.majority_label: evaluation_sql.MAJORITY_LABELS,
     evaluation.accuracy_by_publisher: evaluation_sql.PUBLISHER_ACCURACY,
+    evaluation.compare_runs_paired: evaluation_sql.PAIRED_RUNS,
     streams.stream_review_scoring: streams_sql.TEST_TOPICS,
     streams.stream_bayes_model: streams_sql.SENTIMENT_LIKELIHOODS,
     streams.stream_current_guesses: streams_sql.LATEST_GUESSES,
