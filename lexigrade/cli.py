@@ -16,11 +16,15 @@ from lexigrade.jobs import (
     review_svm,
     review_topics,
     scoring,
+    sentence_corpus,
+    topic_labelling,
     word_similarity,
 )
 from lexigrade.runtime.session import build_session
 from lexigrade.sources import locations
-from lexigrade.sources.tables import write_table
+from lexigrade.sources.large_articles import read_large_articles
+from lexigrade.sources.large_vectors import read_large_vectors
+from lexigrade.sources.tables import land, write_table
 from lexigrade.streaming.articles import land_articles
 from lexigrade.streaming.batches import read_stream
 from lexigrade.streaming.guesses import track_current_guesses, track_daily_accuracy
@@ -66,6 +70,35 @@ def _review_topics(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return review_topics.run(_both_inputs(spark, arguments), arguments.output)["accuracy"]
 
 
+def _fit_topics(spark: SparkSession, arguments: Arguments) -> None:
+    """Fit the stem vocabulary and three topic classifiers, and save them for the label-topics command."""
+    topic_labelling.fit(locations.read_lines(spark, arguments.train, "train"), arguments.output)
+
+
+def _label_topics(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Give each line of unlabelled text its topic under each saved classifier."""
+    texts = locations.read_lines(spark, arguments.texts).withColumnRenamed("raw_line", "text")
+    return topic_labelling.label(arguments.model, texts, arguments.output).groupBy("bayes_label").count()
+
+
+def _sentences(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Learn abbreviations, cut running text into sentences and tokenise each."""
+    documents = spark.read.parquet(arguments.documents) if arguments.documents else None
+    lines = locations.read_lines(spark, arguments.lines)
+    return sentence_corpus.run(lines, documents, arguments.output)["abbreviations"]
+
+
+def _land_articles(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Turn compressed article files of any size into a table."""
+    return land(read_large_articles(spark, arguments.files), arguments.output, "articles").groupBy("file_name").count()
+
+
+def _land_vectors(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Turn JSON dictionaries of word vectors of any size into a table."""
+    parsed = read_large_vectors(spark, arguments.files, arguments.width)
+    return land(parsed, arguments.output, "vectors").groupBy("file_name").count()
+
+
 def _review_svm(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Cross-validate a support vector machine for review sentiment, then label the test input."""
     sentences = spark.read.parquet(arguments.tagged_sentences)
@@ -194,6 +227,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--tfidf", action="store_true", help="use TF-IDF weights instead of counts")
 
     job("review-topics", _review_topics, "train", "test")
+    job("fit-topics", _fit_topics, "train")
+    job("label-topics", _label_topics, "model", "texts")
+
+    job("sentences", _sentences, "lines").add_argument("--documents", help="a table of doc_id and text to cut as well")
+
+    job("land-articles", _land_articles, "files")
+    job("land-vectors", _land_vectors, "files").add_argument("--width", type=int, help="the length of a valid vector")
 
     for name, run in (("review-svm", _review_svm), ("review-context-svm", _review_context_svm)):
         job(name, run, "train", "test", "tagged_sentences").add_argument("--cost", type=float, default=review_svm.COST)
