@@ -1,13 +1,14 @@
 """Web archives in which each payload is stored once, and its other captures are revisit records.
 
 A table of *captures* has a numeric ``capture_id``, a ``url`` and a ``payload``, and may have the time ``captured_at``
-and the raw ``http_headers``. Only their headers are grouped by payload digest, never the payloads.
+and the raw ``http_headers``. Only their headers are grouped by payload digest, never the payloads: those are
+stored once where they are read, and the decisions come back to them as bitmaps.
 """
 
 import base64
 import gzip
-import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -23,12 +24,12 @@ from lexigrade.llm import warc_format
 from lexigrade.llm.columns import utf8, with_computed
 from lexigrade.llm.joins import skewed_join
 from lexigrade.operators.joins import lookup
-from lexigrade.runtime.partitioning import concurrently
-from lexigrade.runtime.storage import Checkpoint, matching_paths, rename
+from lexigrade.runtime.partitioning import concurrently, task_count
+from lexigrade.runtime.storage import Checkpoint, literal_pattern, matching_paths, rename, scratch_folder
 
 RECORDS = (
     "capture_id bigint, record_id string, record_type string, url string, captured_at string, payload_digest string,"
-    " refers_to_record string, http_headers binary, payload binary"
+    " refers_to_record string, http_headers binary, payload binary, archive string, fault string"
 )
 
 # An extension field that carries the capture's number through the archive.
@@ -38,6 +39,8 @@ DEFAULT_HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf
 
 _HEADER = ("capture_id", "url", "captured_at", "http_headers")
 _RECORDS_AT_ONCE = 256
+_BITMAP_BITS = 2**15
+_MOST_BUCKETS = 100_000
 _RENAMES_PER_THREAD = 32
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
@@ -47,15 +50,16 @@ def plan_records(captures: DataFrame, min_bytes: int = 0) -> DataFrame:
 
     Of the captures with equal payloads of at least ``min_bytes``, that with the greatest id is the response. A null
     id is the least, and exactly one of several equal rows is the response. A null payload is an empty one. A capture
-    without a time gets the present one.
+    without a time gets the present one. Very long payloads stay whole, and other columns are left out.
     """
     defaults = {"captured_at": F.lit(datetime.now(UTC)), "http_headers": F.lit(DEFAULT_HTTP_HEADERS)}
     filled = {name: F.coalesce(name, value) if name in captures.columns else value for name, value in defaults.items()}
     whole = captures.withColumns({**filled, "payload": utf8("payload")}).select(*_HEADER, "payload")
-    whole = whole.withColumn("digest", F.sha1("payload"))
+    described = whole.withColumns({"digest": F.sha1("payload"), "shared": F.length("payload") >= min_bytes})
+    n_buckets = min(max(task_count(captures.sparkSession), len(captures.inputFiles())), _MOST_BUCKETS)
+    stored = _stored_in_place(described, n_buckets)
 
-    eligible = whole.where(F.length("payload") >= min_bytes).drop("payload")
-    headers = Checkpoint(eligible.withColumn("serial", F.monotonically_increasing_id())).rows
+    headers = stored.where("shared").drop("payload")
     groups = headers.groupBy("digest").agg(F.max(F.struct(*_HEADER[:3], "serial")).alias("o"), F.count("*").alias("n"))
     named = (F.col("o")[name].alias(f"original_{name}") for name in (*_HEADER[:3], "serial"))
     originals = Checkpoint(groups.where(F.col("n") > 1).select("digest", "n", *named)).rows
@@ -64,10 +68,11 @@ def plan_records(captures: DataFrame, min_bytes: int = 0) -> DataFrame:
     others = lookup(headers, originals, "digest", "inner", demand="n").where("serial != original_serial")
     revisits = others.select(*_HEADER, "digest", F.lit(b"").alias("payload"), original.alias("original"))
 
-    marked = lookup(whole, originals, "digest", demand="n")
-    is_original = F.expr(" AND ".join(f"{name} <=> original_{name}" for name in _HEADER[:3]))
-    shared = marked.where(F.isnotnull("n") & is_original).dropDuplicates(["digest"])
-    responses = marked.where(F.isnull("n")).unionByName(shared).select(*whole.columns, F.isnotnull("n").alias("shared"))
+    bitmap = F.bitmap_construct_agg(F.col("serial") % _BITMAP_BITS).alias("revisits")
+    decisions = others.select("home", "serial").repartition(n_buckets, "home").groupBy("home").agg(bitmap)
+    own_byte = f"int(conv(hex(substring(revisits, int(serial % {_BITMAP_BITS} DIV 8) + 1, 1)), 16, 10))"
+    marked = stored.join(decisions.hint("shuffle_hash"), "home", "left")
+    responses = marked.where(f"NOT getbit({own_byte}, int(serial % 8)) <=> 1").select(*described.columns)
     return responses.unionByName(revisits, allowMissingColumns=True)
 
 
@@ -96,20 +101,25 @@ def write_archives(captures: DataFrame, folder: str, min_bytes: int = 0, records
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """The ``RECORDS`` of all plain or gzipped WARC files at a location. One task reads a file, of up to 2 GB.
 
-    ``payload_digest`` is the bare base32 SHA-1: computed from the payload, or for a revisit taken from its header.
+    ``payload_digest`` is the bare base32 SHA-1: computed from the payload, or for a revisit taken from its header. A
+    damaged ``archive`` gives its records up to the damage, and then one row that has nothing but the ``fault``.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archives = (content.as_py() for batch in batches for content in batch["content"])
-        records = (record for archive in archives for record in warc_format.parse_records(archive))
-        for rows in batched(map(_record_row, records), _RECORDS_AT_ONCE):
-            yield pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
+        archives = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+        for rows in batched((row for archive in archives for row in _archive_rows(**archive)), _RECORDS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-    files = spark.read.format("binaryFile").load(location).select("content")
+    files = spark.read.format("binaryFile").load(location).select("path", "content")
     return files.mapInArrow(parse_archives, RECORDS).withColumn("captured_at", F.try_to_timestamp("captured_at"))
 
 
+def damaged_archives(records: DataFrame) -> DataFrame:
+    """The quarantine: each ``archive`` that could not be read to its end, with the ``reason``."""
+    return records.where(F.isnotnull("fault")).select("archive", F.col("fault").alias("reason"))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The headers of all responses and revisits, with ``payload_bytes`` of the full payload and ``refers_to``.
 
@@ -138,6 +148,21 @@ def restore_captures(records: DataFrame) -> DataFrame:
     return responses.unionByName(restored).select(*_HEADER, "payload")
 
 
+def _stored_in_place(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """Store rows with a ``serial`` number, bucketed by ``home``: a stretch of one task's rows that fits a bitmap.
+
+    Each task writes its own rows, and a join on ``home`` finds them partitioned, so neither step shuffles them.
+    """
+    spark, name = rows.sparkSession, f"captures_{uuid.uuid4().hex}"
+    numbered = rows.withColumn("serial", F.monotonically_increasing_id())
+    writer = numbered.withColumn("home", F.expr(f"serial DIV {_BITMAP_BITS}")).write.bucketBy(n_buckets, "home")
+    writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "captures"))
+    stored = spark.table(name)
+    # The table is external, so this only takes its name out of the catalogue again.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
     """Give the files just written their extension, several at a time, since an object store renames slowly."""
 
@@ -145,13 +170,12 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
         for path in paths:
             rename(spark, path, f"{path.removesuffix('.txt')}.warc.gz")
 
-    # Unescaped, a folder name with pattern characters would match the files of other folders.
-    written = matching_paths(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/part-*.txt")
+    written = matching_paths(spark, f"{literal_pattern(folder)}/part-*.txt")
     concurrently(spark, *(partial(rename_files, paths) for paths in batched(written, _RENAMES_PER_THREAD)))
 
 
 def _format_record(header: dict, payload: bytes, run: uuid.UUID) -> bytes:
-    # A shared payload's response is named after its digest, so that its revisits can name it without asking.
+    # A response that may be shared is named after its digest, so that its revisits can name it without asking.
     shared_id, original = uuid.uuid5(run, header["digest"]), header["original"]
     fields = {
         "WARC-Type": "revisit" if original else "response",
@@ -180,18 +204,26 @@ def _target(capture: dict) -> str:
     return warc_format.escape_uri(capture["url"] or "about:blank")
 
 
-def _record_row(record: warc_format.Record) -> tuple:
+def _archive_rows(path: str, content: bytes) -> Iterator[dict]:
+    try:
+        for record in warc_format.parse_records(content):
+            yield _record_row(record) | {"archive": path}
+    except (ValueError, KeyError, EOFError, gzip.BadGzipFile, zlib.error) as fault:
+        yield {"archive": path, "fault": f"{type(fault).__name__}: {fault}"}
+
+
+def _record_row(record: warc_format.Record) -> dict:
     fields = record.fields
     number, kind = fields.get(CAPTURE_FIELD.lower()), fields.get("warc-type")
     declared = fields.get("warc-payload-digest", "").partition(":")[2].upper() or None
-    return (
-        int(number) if number else None,
-        fields.get("warc-record-id"),
-        kind,
-        fields.get("warc-target-uri"),
-        fields.get("warc-date"),
-        declared if kind == "revisit" else warc_format.sha1_base32(record.payload),
-        fields.get("warc-refers-to"),
-        record.http_headers,
-        record.payload,
-    )
+    return {
+        "capture_id": int(number) if number else None,
+        "record_id": fields.get("warc-record-id"),
+        "record_type": kind,
+        "url": fields.get("warc-target-uri"),
+        "captured_at": fields.get("warc-date"),
+        "payload_digest": declared if kind == "revisit" else warc_format.sha1_base32(record.payload),
+        "refers_to_record": fields.get("warc-refers-to"),
+        "http_headers": record.http_headers,
+        "payload": record.payload,
+    }

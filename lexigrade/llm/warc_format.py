@@ -44,7 +44,7 @@ def parse_records(archive: bytes) -> Iterator[Record]:
     """The records of a plain or gzipped archive. A cut-off record or a wrong SHA-1 block digest is an error."""
     stream = io.BytesIO(archive)
     if archive.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     while line := stream.readline():
         if line.isspace():
             continue
