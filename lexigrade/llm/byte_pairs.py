@@ -3,13 +3,19 @@
 A task cuts its texts into pieces by the split pattern and encodes each distinct piece once. The piece's bytes become
 token-position rows, and a recursive query contracts the leftmost pair of least rank until no pair is in the merge
 table. Nothing is shuffled, and the database lives in the task's memory.
+
+The query's work grows with the square of its input's length, so it is given overlapping windows of a piece; all but
+unusual pieces have just one. A list of tokens is an encoding exactly if every two neighbours are the encoding of their
+own bytes (Berglund and van der Merwe, 2023). Two windows can therefore be spliced at any token that they share.
 """
 
 import base64
-import heapq
 import os
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
@@ -36,8 +42,8 @@ LATER_CODE_POINTS = """
 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 
-# The query's work grows with the square of a piece's length. Longer pieces get the same contractions from a heap.
-LONGEST_QUERY_PIECE = 1024
+# A window has so many bytes, and the next begins so many bytes after it.
+WINDOW, STRIDE = 256, 224
 
 # Each row knows the token after it, so a contraction drops the pair's left row and rewrites the two rows around it.
 CONTRACTED_TOKENS = """
@@ -109,7 +115,11 @@ class Vocabulary:
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add ``token_ids``, the encoding of the whole text without special tokens. Null and empty texts have no ids."""
+    """Add ``token_ids``, the encoding of the whole text without special tokens.
+
+    Of equal pairs the leftmost is contracted first. Null and empty texts have no ids. Very long texts, even without a
+    single space, are encoded whole and by the same query.
+    """
 
     def encode_texts(chunk: pa.Array) -> dict:
         stretches, uses = _distinct_stretches(Ragged.of(chunk))
@@ -176,21 +186,55 @@ def _concatenate(lists: pa.ListArray, uses: Ragged) -> pa.ListArray:
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The tokens of each piece. A piece that is itself a token is not taken apart."""
     whole = pc.index_in(pieces, vocabulary.tokens).fill_null(-1).to_numpy()
-    is_long = row_sizes(pieces) > LONGEST_QUERY_PIECE
-    known, short, long = map(np.flatnonzero, (whole >= 0, (whole < 0) & ~is_long, (whole < 0) & is_long))
+    known, unknown = np.flatnonzero(whole >= 0), np.flatnonzero(whole < 0)
     byte_ranks = pc.index_in(pa.array([bytes([value]) for value in range(256)]), vocabulary.tokens).to_numpy()
+    spelled, sizes = Ragged.of(pieces.take(unknown)), row_sizes(vocabulary.tokens).tolist()
+    firsts = offsets_of(1 + np.maximum(spelled.lengths - WINDOW + STRIDE - 1, 0) // STRIDE)
+    owners, divided = row_numbers(firsts), np.flatnonzero(np.diff(firsts) > 1)
+    starts = spelled.offsets[owners] + STRIDE * (np.arange(len(owners)) - firsts[owners])
+
+    def contract(windows: pa.Array) -> pa.ChunkedArray:
+        parts = (Ragged.of(windows[part]) for part in chunks(windows, _QUERY_ROWS))
+        lists = [_contract(database, Ragged(byte_ranks[part.values], part.offsets)) for part in parts]
+        return pa.chunked_array(lists, pa.list_(pa.int32()))
+
+    @lru_cache(maxsize=4_096)
+    def contract_one(window: bytes) -> list[int]:
+        return contract(pa.array([window]))[0].as_py()
 
-    encoded = [pa.ListArray.from_arrays(np.arange(len(known) + 1), whole[known])]
     with _database(merges=vocabulary.merges) as database:
-        queried = pieces.take(short)
-        for part in chunks(queried, _QUERY_ROWS):
-            spelled = Ragged.of(queried[part])
-            encoded.append(_contract(database, Ragged(byte_ranks[spelled.values], spelled.offsets)))
-    if len(long):
-        merges = {(left, right): rank for left, right, rank in zip(*vocabulary.merges.to_pydict().values())}
-        spelled = (byte_ranks[np.frombuffer(piece, np.uint8)].tolist() for piece in pieces.take(long).to_pylist())
-        encoded.append(pa.array([_contract_by_heap(tokens, merges) for tokens in spelled], pa.list_(pa.int32())))
-    return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([known, short, long])))
+        windows = contract(spelled.slices(starts, np.minimum(starts + WINDOW, spelled.offsets[owners + 1])))
+        spliced = [
+            _splice(pieces[unknown[row]].as_py(), windows[firsts[row] : firsts[row + 1]], sizes, contract_one)
+            for row in divided
+        ]
+    places = np.empty(len(pieces), np.int64)
+    places[unknown] = firsts[:-1]
+    places[np.append(unknown[divided], known)] = len(windows) + np.arange(len(divided) + len(known))
+    as_they_are = pa.ListArray.from_arrays(np.arange(len(known) + 1), whole[known])
+    return pa.concat_arrays([*windows.chunks, pa.array(spliced, windows.type), as_they_are]).take(places)
+
+
+def _splice(piece: bytes, windows: pa.ChunkedArray, sizes: list[int], contract: Callable) -> list[int]:
+    """Join the encodings of a piece's windows.
+
+    In a long repetition, a window can be out of step with the tokens so far and share none of them. It is then
+    encoded again from the start of one of those, ever further back, and at worst from the start of the piece.
+    """
+    tokens, starts = [], []
+    for number, encoded in enumerate(windows):
+        window, start, back = encoded.as_py(), number * STRIDE, 2
+        while True:
+            own = list(accumulate((sizes[token] for token in window[:-1]), initial=start))
+            places = {pair: place for place, pair in enumerate(zip(own, window))}
+            overlap = ((at, (starts[at], tokens[at])) for at in range(bisect_left(starts, start), len(starts)))
+            if shared := [(at, places[pair]) for at, pair in overlap if pair in places] if start else [(0, 0)]:
+                break
+            start, back = starts[max(len(starts) - back, 0)], 2 * back
+            window = contract(piece[start : number * STRIDE + WINDOW])
+        kept, place = shared[0]
+        tokens[kept:], starts[kept:] = window[place:], own[place:]
+    return tokens
 
 
 def _contract(database: duckdb.DuckDBPyConnection, pieces: Ragged) -> pa.ListArray:
@@ -203,22 +247,6 @@ def _contract(database: duckdb.DuckDBPyConnection, pieces: Ragged) -> pa.ListArr
     return pa.ListArray.from_arrays(offsets, ordered)
 
 
-def _contract_by_heap(tokens: list[int | None], merges: dict[tuple[int, int], int]) -> list[int]:
-    tokens = [*tokens, None]
-    before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
-    pairs = sorted((merges[pair], place) for place, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges)
-    while pairs:
-        rank, left = heapq.heappop(pairs)
-        right = after[left]
-        if merges.get((tokens[left], tokens[right])) == rank:
-            tokens[left], tokens[right] = rank, None
-            after[left], before[after[right]] = after[right], left
-            for first, second in ((before[left], left), (left, after[left])):
-                if (pair := (tokens[first], tokens[second])) in merges:
-                    heapq.heappush(pairs, (merges[pair], first))
-    return [token for token in tokens if token is not None]
-
-
 def _spell(database: duckdb.DuckDBPyConnection, sequences: Ragged) -> pa.Array:
     _load(database, "sequence_tokens", _token_rows(sequences))
     piece, spelled = (column.combine_chunks() for column in pa.table(database.sql(DECODED_SEQUENCES)).columns)

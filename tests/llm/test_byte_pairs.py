@@ -4,11 +4,14 @@ import os
 import random
 import sys
 
+import pyarrow as pa
 import pytest
 import regex
+import tiktoken
 from pyspark.errors import PythonException
 
-from lexigrade.llm.byte_pairs import LONGEST_QUERY_PIECE, Vocabulary, decode, encode
+from lexigrade.llm import byte_pairs
+from lexigrade.llm.byte_pairs import WINDOW, Vocabulary, decode, encode
 from lexigrade.sources.tables import small_table
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, documents, in_order, prose
@@ -23,7 +26,7 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, name):
     unbroken = prose(1, 5000).replace(" ", "")
     texts = [
         *("".join(draw.choices(pieces, k=draw.randint(1, 30))) for _ in range(1500)),
-        *(unbroken[:size] for size in (LONGEST_QUERY_PIECE, LONGEST_QUERY_PIECE + 1, None)),
+        *(unbroken[:size] for size in (WINDOW, WINDOW + 1, 1024, 1025, None)),
         *("a" * 7, "a" * 30_001, " " * 3000 + "x", "=" * 100, prose(2, 60_000), *ODD_TEXTS),
     ]
     vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], name))
@@ -33,6 +36,21 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, name):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_windows_are_spliced_exactly_whatever_the_ranks(monkeypatch, seed):
+    """Windows are shorter than some tokens, and the repetitions put them out of step."""
+    monkeypatch.setattr(byte_pairs, "WINDOW", 7)
+    monkeypatch.setattr(byte_pairs, "STRIDE", 5)
+    draw = random.Random(seed)
+    merged = sorted({bytes(draw.choices(b"ab", k=draw.randint(2, 5))) for _ in range(40)} | {b"aa", b"aaaa", b"a" * 8})
+    tokens = [*SINGLE_BYTES, *draw.sample(merged, len(merged))]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("shuffled", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    pieces = [b"b" + b"a" * 99, b"aab" * 33, *(bytes(draw.choices(b"aab", k=size)) for size in range(1, 30))]
+    encoded = byte_pairs._encode_pieces(pa.array(pieces), Vocabulary.of(tokens))
+    assert encoded.to_pylist() == [library.encode_ordinary(piece.decode()) for piece in pieces]
+
+
 def test_characters_at_the_edge_of_every_class_are_split_as_by_the_library(spark):
     everything = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF)
     runs = regex.findall(r"\p{L}+|\p{N}+|\s+|[^\s\p{L}\p{N}]+", everything)
