@@ -1,31 +1,47 @@
 """Removing repeated passages of words with a prefix-partitioned suffix tree (Mansour et al., 2011).
 
-The tree is over words and is cut off below the depth of one window. It is never built whole: frequent prefixes are
+The tree is over the words of the segments that ``windows`` leaves open. It is never built whole: frequent prefixes are
 lengthened until the subtree below each one is small, subtrees are packed into groups that fit a task, and every
-group is built on its own.
+group is built on its own. An internal node at least one window deep spells a repeat that no word to the right extends.
+If its leaves do not all follow the same word, none to the left does either, and this *maximal repeat* is removed.
 
-On an edge, a word is one byte of its hash. A last edge of eight bytes, the hash of the whole window, parts the
-suffixes whose words only share those bytes. A suffix thus takes a fifth of the space of its text, and two different
-windows are confused only if all their word bytes and 64 further bits agree.
+Words are compared by hash: 128 bits for the first window of a suffix, above which no node matters, and 48 bits for
+each further word.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigrade.llm.ragged import Ragged, Words, owners_of, powers, rolling_hashes
-from lexigrade.llm.windows import KEY, Windows, as_runs, index_groups, places, text_chunks
+from lexigrade.llm.ragged import (
+    Ragged,
+    Words,
+    chunks,
+    expand_ranges,
+    offsets_of,
+    owners_of,
+    powers,
+    rolling_hashes,
+    row_numbers,
+    run_starts,
+)
+from lexigrade.llm.windows import KEY, LOW_HALF, RUNS, Windows, as_runs, index_groups, places, text_chunks
 
 # The most prefixes of one length that are lengthened. It bounds the plan that every task receives.
 MAX_CROWDED_PREFIXES = 2**20
 
-_PLACE = (*KEY, "start")
-_LEAVES = "id bigint, text_hash bigint, start bigint, single boolean, group int, path binary"
+# A segment of more windows, which only periodic text has, enters the tree as several strings. This bounds a suffix.
+LONGEST_STRING = 24
+
+_LEAVES = "id bigint, text_hash bigint, start bigint, single boolean, group int, before bigint, path binary"
+_WINDOW_BYTES, _WORD_BYTES = 16, 6
+_RUNS_AT_ONCE = 2**16
 _LAST_EDGE = 8
 _SUBTREES_PER_GROUP = 4
 
@@ -36,8 +52,8 @@ def remove_repeated_passages(
     """Remove every word under a ``window`` of words that also starts anywhere else, in any document or the same.
 
     Words are separated by ASCII white space and compared as they are. All occurrences go, so copies and repeated
-    rows of at least ``window`` words are emptied; shorter, empty and null texts lose nothing. A task holds about
-    ``group_size`` suffixes at a time, which does not change the result.
+    rows of at least ``window`` words are emptied; shorter, empty and null texts lose nothing, and very long ones
+    are searched whole. A task holds about ``group_size`` suffixes at a time, which does not change the result.
 
     Adds ``n_words``, ``removed_spans`` (the maximal repeats, joined where they touch, in word numbers from 0),
     ``n_removed`` and ``kept_text``, in which the remaining words keep their own white space.
@@ -49,7 +65,7 @@ def remove_repeated_passages(
         n_groups = max(math.ceil(n_suffixes / group_size), 1)
         limit = max(group_size / _SUBTREES_PER_GROUP, n_suffixes / MAX_CROWDED_PREFIXES, 1)
         plan = plan_prefixes(segments, windows, n_suffixes, limit) if n_groups > 1 else PrefixPlan(window)
-        return index_groups(_leaves(segments, windows, plan, n_groups), n_groups, _lone_leaves)
+        return _outside_repeats(index_groups(_leaves(segments, windows, plan, n_groups), n_groups, _report_subtrees))
 
     return windows.remove_repeated(documents, find_lone, "n_words bigint, kept_text string", key, text)
 
@@ -77,27 +93,62 @@ class PrefixPlan:
         return hashes, levels
 
 
+class Nodes(NamedTuple):
+    """Internal nodes, each at a ``depth`` and above the leaves from ``first`` up to ``stop``."""
+
+    first: np.ndarray
+    stop: np.ndarray
+    depth: np.ndarray
+
+
 @dataclass(frozen=True)
 class Subtrees:
-    """Subtrees in array form: the ``leaves`` from left to right, and the depth at which each parts from the last."""
+    """Subtrees in array form: the ``leaves`` from left to right, and the depth at which each parts from the last.
+
+    Depth is counted in windows, so a node of depth d spells a window and d - 1 further words.
+    """
 
     leaves: np.ndarray
     branch_depths: np.ndarray
 
     @classmethod
-    def build(cls, paths: np.ndarray) -> "Subtrees":
-        depth = paths.shape[1]
-        leaves = np.argsort(paths.view(f"S{depth}").ravel())
-        ordered = paths[leaves]
-        differs = ordered[1:] != ordered[:-1]
-        return cls(leaves, np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), depth)))
-
-    def under_deep_nodes(self, depth: int) -> np.ndarray:
-        """Whether each path passes an internal node at least ``depth`` deep. Such a node spells a repeat."""
-        deep_branch = self.branch_depths >= depth
-        under = np.empty(len(self.leaves), bool)
-        under[self.leaves] = deep_branch | np.roll(deep_branch, -1)
-        return under
+    def build(cls, paths: Ragged) -> "Subtrees":
+        """Sort the :func:`suffix_paths` of one group."""
+        columns, lengths = np.arange(paths.lengths.max() + 1), paths.lengths[:, None]
+        padded = np.zeros((len(paths), len(columns)), np.uint8)
+        padded[columns < lengths] = paths.values
+        leaves = np.argsort(padded.view(f"S{len(columns)}").ravel())
+        padded, lengths = padded[leaves], lengths[leaves]
+        shared = ((padded[1:] != padded[:-1]) | (columns >= np.minimum(lengths[1:], lengths[:-1]))).argmax(axis=1)
+        return cls(leaves, np.append(0, np.maximum((shared - _WINDOW_BYTES) // _WORD_BYTES + 1, 0)))
+
+    def deep_nodes(self) -> Nodes:
+        """Every internal node at least a window deep: a run of leaves that part no higher, and some just there."""
+        nodes = [np.empty((3, 0), np.int64)]
+        for depth in np.unique(self.branch_depths)[1:]:
+            first, last = np.flatnonzero(np.diff(self.branch_depths >= depth, append=False)).reshape(-1, 2).T
+            branches = np.cumsum(self.branch_depths == depth)
+            nodes.append(np.stack([first, last + 1, np.full_like(first, depth)])[:, branches[last] > branches[first]])
+        return Nodes(*np.hstack(nodes))
+
+    def maximal_repeats(self, before: np.ndarray) -> Nodes:
+        """The deep nodes whose leaves differ in the word ``before`` them, which is 0 at the start of a string."""
+        nodes, before = self.deep_nodes(), before[self.leaves]
+        changes = np.cumsum(before != np.roll(before, 1))
+        is_diverse = (changes[nodes.stop - 1] > changes[nodes.first]) | (before[nodes.first] == 0)
+        return Nodes(*(part[is_diverse] for part in nodes))
+
+
+def suffix_paths(symbols: np.ndarray, starts: np.ndarray, n_windows: np.ndarray, window: int) -> Ragged:
+    """The edge labels of the suffixes that begin at ``starts`` and hold ``n_windows`` windows."""
+    heads = np.column_stack([rolling_hashes(own, window)[starts] for own in (symbols, symbols.byteswap())])
+    further = symbols[expand_ranges(starts + window, starts + window + n_windows - 1)]
+    offsets = offsets_of(_WINDOW_BYTES + _WORD_BYTES * (n_windows - 1))
+    values, in_head = np.empty(offsets[-1], np.uint8), np.zeros(offsets[-1], bool)
+    in_head[offsets[:-1, None] + np.arange(_WINDOW_BYTES)] = True
+    values[in_head] = heads.view(np.uint8).ravel()
+    values[~in_head] = further.view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES].ravel()
+    return Ragged(values, offsets)
 
 
 def plan_prefixes(segments: DataFrame, windows: Windows, n_suffixes: int, limit: float) -> PrefixPlan:
@@ -111,7 +162,7 @@ def plan_prefixes(segments: DataFrame, windows: Windows, n_suffixes: int, limit:
         def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
                 words = Words.of(Ragged.of(chunk["text"]))
-                hashes, levels = plan.prefixes(_paths(words, windows.starts(words.offsets), windows.length))
+                hashes, levels = plan.prefixes(_tops(words.symbols(), windows.starts(words.offsets), windows.length))
                 prefixes, counts = np.unique(hashes[levels == len(plan.crowded)], return_counts=True)
                 frequent = counts > limit * len(hashes) / n_suffixes
                 yield pa.record_batch({"prefix": prefixes[frequent].view(np.int64), "n": counts[frequent]})
@@ -126,8 +177,8 @@ def plan_prefixes(segments: DataFrame, windows: Windows, n_suffixes: int, limit:
     return plan
 
 
-def _paths(words: Words, starts: np.ndarray, window: int) -> np.ndarray:
-    symbols = words.symbols()
+def _tops(symbols: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """The paths through the top of the tree, by which suffixes are grouped: a byte per word, then the window's hash."""
     edges = np.lib.stride_tricks.sliding_window_view(symbols.astype(np.uint8), window)[starts]
     return np.hstack([edges, rolling_hashes(symbols, window)[starts, None].view(np.uint8)])
 
@@ -136,27 +187,56 @@ def _leaves(segments: DataFrame, windows: Windows, plan: PrefixPlan, n_groups: i
     def list_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = Words.of(Ragged.of(chunk["text"]))
-            starts = windows.starts(words.offsets)
-            paths = _paths(words, starts, windows.length)
-            prefixes, levels = plan.prefixes(paths)
-            # A whole path that is crowded is a deep node in the top of the tree, and has no subtree left to build.
+            symbols, starts = words.symbols(), windows.starts(words.offsets)
+            prefixes, levels = plan.prefixes(_tops(symbols, starts, windows.length))
+            # A whole window that is crowded is a deep node in the top of the tree, and ends the string before it.
             below = levels < len(plan.lengths)
-            starts, paths = starts[below], paths[below]
-            single = chunk["copies"].to_numpy()[owners_of(starts, words.offsets)] == 1
+            starts, owners = starts[below], owners_of(starts[below], words.offsets)
+            strings = owners, starts - np.arange(len(starts)), (starts - words.offsets[owners]) // LONGEST_STRING
+            bounds = np.append(run_starts(*strings), len(starts))
+            n_windows, before = bounds[row_numbers(bounds) + 1] - np.arange(len(starts)), symbols[starts - 1]
+            before[bounds[:-1]] = 0
+            single = chunk["copies"].to_numpy()[owners] == 1
             yield pa.record_batch(
                 {
                     **{name: part * single for name, part in places(chunk, words.offsets, starts).items()},
                     "single": single,
                     "group": ((prefixes[below] >> np.uint64(32)) % np.uint64(n_groups)).astype(np.int32),
-                    "path": Ragged(paths.ravel(), np.arange(len(paths) + 1) * paths.shape[1]).to_binary(),
+                    "before": (before >> np.uint64(64 - 8 * _WORD_BYTES)).view(np.int64),
+                    "path": suffix_paths(symbols, starts, n_windows, windows.length).to_binary(),
                 }
             )
 
     return segments.mapInArrow(list_leaves, _LEAVES)
 
 
-def _lone_leaves(leaves: pa.RecordBatch) -> pa.Table:
-    paths = Ragged.of(leaves["path"]).values.reshape(len(leaves), -1)
-    repeated = Subtrees.build(paths).under_deep_nodes(paths.shape[1])
-    lone = leaves["single"].to_numpy(zero_copy_only=False) & ~repeated
-    return as_runs({name: leaves[name].to_numpy()[lone] for name in _PLACE})
+def _report_subtrees(leaves: pa.RecordBatch) -> pa.Table:
+    """As ``RUNS``, the strings that begin in this group and, negated, the longest maximal repeat at each leaf.
+
+    A segment with several copies is repeated as a whole, so nothing needs to be said about it.
+    """
+    paths, before, start = Ragged.of(leaves["path"]), leaves["before"].to_numpy(), leaves["start"].to_numpy() << 32
+    subtrees, longest = Subtrees.build(paths), np.zeros(len(leaves), np.int64)
+    first, stop, depth = subtrees.maximal_repeats(before)
+    np.maximum.at(longest, subtrees.leaves[expand_ranges(first, stop)], np.repeat(depth, stop - first))
+
+    single = leaves["single"].to_numpy(zero_copy_only=False)
+    strings, repeats = np.flatnonzero(single & (before == 0)), np.flatnonzero(single & (longest > 0))
+    n_windows = (paths.lengths - _WINDOW_BYTES) // _WORD_BYTES + 1
+    runs = np.append((start | n_windows)[strings], -(start | longest)[repeats])
+    return pa.table({**{name: leaves[name].take(np.append(strings, repeats)) for name in KEY}, "run": runs})
+
+
+def _outside_repeats(reports: DataFrame) -> DataFrame:
+    """The windows of each text's strings that lie in none of its maximal repeats."""
+
+    def subtract_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch[part] for batch in batches for part in chunks(batch["runs"], _RUNS_AT_ONCE)):
+            runs = Ragged.of(texts["runs"])
+            first = row_numbers(runs.offsets) << 32 | np.abs(runs.values) >> 32
+            stop, is_repeat = first + (np.abs(runs.values) & LOW_HALF), runs.values < 0
+            lone = np.setdiff1d(*(expand_ranges(first[kind], stop[kind]) for kind in (~is_repeat, is_repeat)))
+            keys = {name: texts[name].to_numpy()[lone >> 32] for name in KEY}
+            yield from as_runs({**keys, "start": lone & LOW_HALF}).to_batches()
+
+    return reports.groupBy(*KEY).agg(F.collect_list("run").alias("runs")).mapInArrow(subtract_repeats, RUNS)

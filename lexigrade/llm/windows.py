@@ -46,7 +46,9 @@ RUNS = "id bigint, text_hash bigint, run bigint"
 # The place of a segment means something only if there is a single copy.
 SEGMENTS = "id bigint, text_hash bigint, start bigint, copies bigint, anchor bigint, n_windows bigint, text binary"
 
-_LOW_HALF = 2**32 - 1
+LOW_HALF = 2**32 - 1
+
+_GROUPS_PER_TASK = 4
 _BLOCK = 2**15
 _PERIODIC_RUN = 2**10
 
@@ -159,7 +161,7 @@ class Windows:
         runs = Ragged.of(run_lists)
         run_firsts = offsets[row_numbers(runs.offsets)] + (runs.values >> 32)
         lows, highs = self._window_ranges(offsets)
-        first = np.sort(np.concatenate([lows, run_firsts + (runs.values & _LOW_HALF)]))
+        first = np.sort(np.concatenate([lows, run_firsts + (runs.values & LOW_HALF)]))
         stop = np.sort(np.concatenate([highs, run_firsts]))
         return first[stop > first], stop[stop > first] + self.length - 1
 
@@ -182,15 +184,15 @@ class Windows:
         for start in range(0, n_windows, _BLOCK):
             block = symbols[start : start + _BLOCK + self.length - 1]
             hashes = rolling_hashes(block, self.anchor_length).view(np.int64)
-            least, covered = hashes & ~_LOW_HALF | np.arange(len(hashes)), 1
+            least, covered = hashes & ~LOW_HALF | np.arange(len(hashes)), 1
             while covered < choices:
                 step = min(covered, choices - covered)
                 least, covered = np.minimum(least[:-step], least[step:]), covered + step
             moved = run_starts(least)
-            moved = moved[(least[moved] & _LOW_HALF) + start != previous]
+            moved = moved[(least[moved] & LOW_HALF) + start != previous]
             changes.append(moved + start)
-            anchors.append(hashes[least[moved] & _LOW_HALF])
-            previous = (least[-1] & _LOW_HALF) + start
+            anchors.append(hashes[least[moved] & LOW_HALF])
+            previous = (least[-1] & LOW_HALF) + start
         return np.concatenate(changes), np.concatenate(anchors)
 
 
@@ -224,7 +226,8 @@ def index_groups(rows: DataFrame, n_groups: int, find_lone: Callable[[pa.RecordB
     def index_group(group: pa.Table) -> pa.Table:
         return find_lone(group.combine_chunks().to_batches()[0])
 
-    spread = rows.repartitionById(min(n_groups, task_count(rows.sparkSession)), "group")
+    n_tasks = min(n_groups, max(task_count(rows.sparkSession), n_groups // _GROUPS_PER_TASK))
+    spread = rows.repartitionById(n_tasks, "group")
     return spread.groupBy("group").applyInArrow(index_group, RUNS)
 
 

@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lexigrade.llm.prefix_free import PrefixFreeParse, rank_strings, remove_repeated_bytes, split_crowded
-from lexigrade.llm.ragged import Bytes, Ragged, Words
-from lexigrade.llm.suffix_trees import Subtrees, plan_prefixes, remove_repeated_passages
+from lexigrade.llm.ragged import Bytes, Ragged, Words, owners_of
+from lexigrade.llm.suffix_trees import Subtrees, plan_prefixes, remove_repeated_passages, suffix_paths
 from lexigrade.llm.windows import SEGMENTS, Windows, distinct_segments
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, documents, in_order, patchwork, prose
@@ -77,10 +77,30 @@ def test_prefixes_grow_only_while_they_are_crowded(spark):
     assert list(map(len, plan_prefixes(segments, Windows(Words, 8, 3), 40, limit=10).crowded)) == [1, 1]
 
 
-def test_deep_nodes_are_those_with_two_leaves_at_full_depth():
-    paths = np.array([[3, 1, 2], [1, 1, 1], [3, 1, 0], [3, 1, 2]], np.uint8)
-    assert Subtrees.build(paths).under_deep_nodes(3).tolist() == [True, False, False, True]
-    assert Subtrees.build(paths).under_deep_nodes(2).tolist() == [True, False, True, True]
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("abc", min_size=3, max_size=16), min_size=1, max_size=5), st.integers(1, 3))
+def test_deep_nodes_give_the_maximal_repeats(strings, window):
+    surroundings = {}
+    for number, string in enumerate(strings):
+        marked = [number, *string, number]
+        for start in range(len(string)):
+            for stop in range(start + window, len(string) + 1):
+                surroundings.setdefault(string[start:stop], []).append((marked[start], marked[stop + 1]))
+
+    def varying(*sides):
+        varied = (own for own in surroundings.items() if all(len({at[side] for at in own[1]}) > 1 for side in sides))
+        return sorted((repeat, len(occurrences)) for repeat, occurrences in varied)
+
+    def spelled(nodes):
+        places = zip(starts[subtrees.leaves[nodes.first]], nodes.depth + window - 1, nodes.stop - nodes.first)
+        return sorted(("".join(strings)[start : start + length], n_leaves) for start, length, n_leaves in places)
+
+    words = Words.of(Ragged.of(pa.array([" ".join(string).encode() for string in strings])))
+    symbols, starts = words.symbols(), Windows(Words, window, 1).starts(words.offsets)
+    n_windows = words.offsets[owners_of(starts, words.offsets) + 1] - starts - window + 1
+    subtrees = Subtrees.build(suffix_paths(symbols, starts, n_windows, window))
+    assert spelled(subtrees.deep_nodes()) == varying(1)
+    assert spelled(subtrees.maximal_repeats(symbols[starts - 1] * ~np.isin(starts, words.offsets))) == varying(0, 1)
 
 
 def test_boilerplate_in_many_surroundings_overfills_no_shard(spark):
