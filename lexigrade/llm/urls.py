@@ -55,7 +55,9 @@ class UrlModel:
 
     def ratios(self, urls: DataFrame) -> DataFrame:
         """For each distinct ``url``, the ``ratio``: its mean log-likelihood per character, accepted less rejected."""
-        events = _events(by_document(urls.select("url").distinct(), "url"), self.order)
+        # An event carries a digest of its URL, or the join below would shuffle a URL once for each of its characters.
+        keyed = by_document(urls.select("url").distinct().withColumn("key", F.unhex(F.sha1("url"))), "key")
+        events = _events(keyed, self.order).select("key", "event")
         distinct = events.groupBy("event").agg(F.count("*").alias("uses"))
         levels = Checkpoint(_suffixes(distinct, self.order)).rows
         counted = lookup(lookup(levels, self.grams, "gram"), self.contexts, "context")
@@ -66,7 +68,8 @@ class UrlModel:
         # Decimals add up to the same in any order, so a URL's verdict does not depend on the partitioning.
         table = Checkpoint(gathered.select("event", "uses", log_ratio.cast("decimal(14, 9)").alias("log_ratio"))).rows
         scored = lookup(events, table, "event", "inner", demand="uses")
-        return scored.groupBy("url").agg((F.sum("log_ratio").cast("double") / F.count("*")).alias("ratio"))
+        means = scored.groupBy("key").agg((F.sum("log_ratio").cast("double") / F.count("*")).alias("ratio"))
+        return keyed.join(means.hint("merge"), "key").drop("key")
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -112,8 +115,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None
     """Add the columns of :func:`apply_rules` and ``allow_probability``, and give every page a ``verdict``.
 
     Where no rule fits, a URL is allowed if that probability is at least 0.5. Without a ``model``, one is learned
-    from the pages that the rules decide. A null URL is scored as an empty one. A model that has seen no URL allows
-    them all.
+    from the pages that the rules decide. A null URL is scored as an empty one, and a very long one whole. A model that
+    has seen no URL allows them all.
     """
     ruled = apply_rules(pages, rules, url)
     model = model or fit_url_model(ruled, url=url)

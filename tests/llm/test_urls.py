@@ -1,6 +1,7 @@
 """URL rules and character models. All addresses are made up for the tests."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,6 +11,7 @@ from lexigrade.llm.queries import URL_RULES
 from lexigrade.llm.urls import ALLOW, BLOCK, Rule, apply_rules, filter_urls, fit_url_model
 from lexigrade.sources.tables import small_table
 from tests.llm.samples import in_order, prose
+from tests.support import LARGE_TABLE_PATHS, session_settings
 
 
 def pages_of(spark, urls):
@@ -62,6 +64,15 @@ def test_ratios_follow_the_smoothed_counts(spark):
         assert ratios[url] == pytest.approx(accepted - rejected, abs=1e-7)
 
 
+def test_no_event_is_shuffled_together_with_its_url(spark, capsys):
+    pages = pages_of(spark, ["https://a.example/"])
+    model = fit_url_model(pages.withColumn("verdict", F.lit(ALLOW)))
+    with session_settings(spark, LARGE_TABLE_PATHS):
+        model.ratios(pages).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*event#.*)", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "url#" in columns]
+
+
 def test_the_models_decide_where_no_rule_does(spark):
     def addresses(host, letters, seeds):
         return [f"https://{host}/{prose(seed, 4, letters).replace(' ', '-')}" for seed in seeds]
