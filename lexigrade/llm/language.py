@@ -25,6 +25,8 @@ _SPACE = ord(" ")
 # The counts that are multiplied at once are those of so many texts and so many distinct n-grams.
 _TEXTS_AT_ONCE = 256
 _GRAMS_AT_ONCE = 2048
+# Texts are cut into slices of so many n-grams, and about so many slices' worth are bundled at once.
+_SLICE, _SLICES_AT_ONCE = 2**17, 8
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,21 @@ class Encoder:
 
     def bundle(self, texts: pa.Array, groups: np.ndarray) -> np.ndarray:
         """The summed profile of each group of texts; ``groups`` numbers them from 0."""
-        letters, n_groups = _letters(texts, self.order), int(groups.max()) + 1
+        profiles, slices, size = np.zeros((int(groups.max()) + 1, self.dimensions)), [], 0
+        for text, group in zip(texts, groups):
+            letters = _letters(text.as_py(), self.order)
+            for start in range(0, len(letters) - self.order + 1, _SLICE):
+                slices.append((letters[start : start + _SLICE + self.order - 1], group))
+                if (size := size + len(slices[-1][0])) >= _SLICES_AT_ONCE * _SLICE:
+                    self._add_slices(profiles, *zip(*slices))
+                    slices, size = [], 0
+        if slices:
+            self._add_slices(profiles, *zip(*slices))
+        return profiles
+
+    def _add_slices(self, profiles: np.ndarray, slices: tuple[str, ...], owners: tuple[int, ...]) -> None:
+        letters = Ragged(_code_points("".join(slices)), offsets_of(np.array(list(map(len, slices)))))
+        groups, n_groups = np.array(owners), len(profiles)
         alphabet, symbols = _numbered(letters.values)
         rows = row_numbers(letters.offsets)
         starts = np.flatnonzero(rows[: len(rows) - self.order + 1] == rows[self.order - 1 :])
@@ -57,7 +73,6 @@ class Encoder:
         bits = keyed_uniform(alphabet, self.dimensions, self.seed) < 0.5
         rotated = [np.packbits(np.roll(bits, place, axis=1), axis=1) for place in range(self.order)]
         cells = np.sort(grams * n_groups + groups[rows[starts]])
-        profiles = np.zeros((n_groups, self.dimensions))
         for first in range(0, len(spellings), _GRAMS_AT_ONCE):
             block = spellings[first : first + _GRAMS_AT_ONCE]
             bound = np.bitwise_xor.reduce([vectors[column] for vectors, column in zip(rotated, block.T)])
@@ -66,7 +81,6 @@ class Encoder:
             counts = counts.reshape(len(block), -1).T.astype(np.float32)
             negatives = counts @ np.unpackbits(bound, axis=1, count=self.dimensions).astype(np.float32)
             profiles += counts.sum(axis=1, keepdims=True) - 2 * negatives
-        return profiles
 
 
 @dataclass(frozen=True)
@@ -105,7 +119,8 @@ def identify_language(
 
     A negative cosine is reported as 0, and ties go to the first language by name. A text that is null or has no
     letter is ``und`` with score 0, as is every text if no language was learned. Tasks receive about
-    ``languages_at_once`` prototypes; more than that take further passes, with the same result.
+    ``languages_at_once`` prototypes; more than that take further passes, with the same result. A very long text is
+    bundled in overlapping slices, whose profiles add up exactly.
     """
     n_parts = math.ceil(model.prototypes.count() / model.encoder.dimensions / languages_at_once)
     best = documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(-np.inf)})
@@ -139,21 +154,22 @@ def _with_nearer(documents: DataFrame, prototypes: pa.Table, encoder: Encoder, t
     return with_computed(documents, compare_profiles, "lang_pred string, score double", *inputs)
 
 
-def _letters(chunk: pa.Array, order: int) -> Ragged:
-    """The lower-case letters of each text as code points, with a single space around every run of them.
+def _letters(raw: bytes, order: int) -> str:
+    """The lower-case letters of a text, with a single space around every run of them.
 
     A text with letters is padded to at least ``order`` symbols, and one without is empty.
     """
-    texts = [f" {raw.decode(errors='replace').lower()} " for raw in chunk.to_pylist()]
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-    is_letter = np.strings.isalpha(np.arange(points.max() + 1, dtype=np.uint32).view("U1"))[points]
-    offsets = offsets_of(np.array([len(text) for text in texts]))
-    kept = is_letter | np.roll(is_letter, 1)
-    kept[offsets[:-1]] = np.logical_or.reduceat(is_letter, offsets[:-1])
-    lengths = np.add.reduceat(kept, offsets[:-1], dtype=np.int64)
-    padding = np.where(lengths > 0, np.maximum(order - lengths, 0), 0)
-    symbols = np.insert(np.where(is_letter, points, _SPACE)[kept], np.repeat(np.cumsum(lengths), padding), _SPACE)
-    return Ragged(symbols.astype(np.int64), offsets_of(lengths + padding))
+    lowered, parts = f" {raw.decode(errors='replace').lower()} ", [" "]
+    for start in range(0, len(lowered) - 1, _SLICE):
+        points = _code_points(lowered[start : start + _SLICE + 1])
+        is_letter = np.strings.isalpha(points.view("U1"))
+        kept = np.where(is_letter, points, _SPACE)[1:][is_letter[1:] | is_letter[:-1]]
+        parts.append(kept.tobytes().decode("utf-32-le"))
+    return "".join(parts).ljust(order) if any(parts[1:]) else ""
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ the positions whose vector has an odd product with ``v``. Any ``radius`` vectors
 all, so two fingerprints within the radius agree under at least one mask: no link is left to chance.
 """
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
@@ -25,6 +26,8 @@ from lexigrade.runtime.storage import Checkpoint, materialize
 
 SHINGLE_SEED = 42
 
+_SLICE_BYTES = 2**20
+_SPACE_OR_END = re.compile(rb"\s|\Z")
 _BUCKET = ["mask", "masked"]
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -33,11 +36,12 @@ def with_fingerprint(documents: DataFrame, shingle: int = 3, text: str = "text")
     """Add the 64-bit ``fingerprint``, whose bits are those set in the XXH64 of over half of the text's shingles.
 
     A to Z are lower-cased and words are separated by ASCII white space. A text with fewer than ``shingle`` words is
-    one shingle, and a null or wordless text has fingerprint 0.
+    one shingle, and a null or wordless text has fingerprint 0. A bit that exactly half have is 0. A very long text is
+    hashed in overlapping slices, whose votes add up exactly.
     """
 
     def fingerprint_texts(chunk: pa.Array) -> dict:
-        packed = b"".join(_fingerprint(raw.lower().split(), shingle) for raw in chunk.to_pylist())
+        packed = b"".join(_fingerprint(raw, shingle) for raw in chunk.to_pylist())
         return {"fingerprint": np.frombuffer(packed, "<i8")}
 
     return with_computed(documents, fingerprint_texts, "fingerprint bigint", utf8(text))
@@ -135,11 +139,17 @@ def _spanning_forest(buckets: Ragged, radius: int) -> pa.RecordBatch:
     return pa.record_batch({"a": prints[linked], "b": prints[roots[linked]]})
 
 
-def _fingerprint(words: list[bytes], shingle: int) -> bytes:
-    shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
-    byte_counts = [np.bincount(column, minlength=256) for column in hashes.view(np.uint8).reshape(-1, 8).T]
-    return np.packbits(2 * (byte_counts @ _BYTE_BITS) > len(hashes), bitorder="little").tobytes()
+def _fingerprint(raw: bytes, shingle: int) -> bytes:
+    byte_counts, words, n_words, stop = np.zeros((8, 256)), [], 0, 0
+    while stop < len(raw):
+        start, stop = stop, _SPACE_OR_END.search(raw, stop + _SLICE_BYTES).end()
+        fresh = raw[start:stop].lower().split()
+        words, n_words = words[max(len(words) - shingle + 1, 0) :] + fresh, n_words + len(fresh)
+        size = shingle if stop < len(raw) else min(shingle, n_words)
+        shingles = map(b" ".join, zip(*(words[shift:] for shift in range(size))))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
+        byte_counts += [np.bincount(column, minlength=256) for column in hashes.view(np.uint8).reshape(-1, 8).T]
+    return np.packbits(2 * (byte_counts @ _BYTE_BITS) > byte_counts[0].sum(), bitorder="little").tobytes()
 
 
 def _signed(bits: int) -> int:

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 import regex
 
+from lexigrade.llm import language
 from lexigrade.llm.language import Encoder, fit_languages, identify_language
 from lexigrade.runtime.randomness import keyed_uniform
 from lexigrade.sources.tables import small_table
@@ -42,3 +43,10 @@ def test_unseen_texts_get_their_language_in_any_number_of_passes(spark):
 def test_without_training_texts_nothing_is_determined(spark):
     model = fit_languages(small_table(spark, [], "lang string, text string"))
     assert identify_language(documents(spark, ["some words"]), model).select("lang_pred", "score").first() == ("und", 0)
+
+
+def test_slices_of_a_long_text_add_up_to_its_profile(monkeypatch):
+    texts = pa.array([f"{prose(0, 50)} ΟΔΟΣ {'1' * 40} é", "a"]).cast(pa.binary())
+    [whole] = Encoder(64).profiles(texts)
+    monkeypatch.setattr(language, "_SLICE", 5)
+    assert next(Encoder(64).profiles(texts)).tolist() == whole.tolist()

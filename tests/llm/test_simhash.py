@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from lexigrade.llm import simhash
 from lexigrade.llm.components import connected_components
 from lexigrade.llm.simhash import covering_masks, drop_near_duplicates, near_duplicate_groups, spanning_links
 from lexigrade.sources.tables import small_table
@@ -57,3 +58,10 @@ def test_exactly_one_row_of_a_group_stays(spark):
     ids, texts = zip(*rows)
     kept = in_order(drop_near_duplicates(documents(spark, texts, ids)))
     assert [(row["doc_id"], row["text"]) for row in kept] == [(7, first), (7, second), (None, third), (9, fourth)]
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 20])
+def test_the_votes_of_slices_add_up(monkeypatch, slice_bytes):
+    monkeypatch.setattr(simhash, "_SLICE_BYTES", slice_bytes)
+    for text in (*ODD_TEXTS[1:], f"Two{' ' * 50}words{' ' * 50}", prose(0, 3), prose(1, 200)):
+        assert int.from_bytes(simhash._fingerprint(text.encode(), 3), "little") == plain.simhash(text)
