@@ -2,12 +2,14 @@
 
 Each stage takes the documents that the one before it kept, and a data folder with the tables ``labels`` and
 ``benchmark``. All but the last return the columns of their input, whatever those are. Null and empty texts go in the
-first stage and repeated rows in the second; an empty table passes through as one.
+first stage and repeated rows in the second; an empty table passes through as one. Very long texts are handled whole in
+every stage, and among near duplicates with the same id, the text with the least hash stays.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 import argparse
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from lexigrade.llm.simhash import drop_near_duplicates
 from lexigrade.llm.suffix_trees import remove_repeated_passages
 from lexigrade.runtime.partitioning import use_all_cores
 from lexigrade.runtime.session import build_session
-from lexigrade.runtime.storage import scratch_folder
+from lexigrade.runtime.storage import literal_pattern, matching_paths, scratch_folder
 from lexigrade.sources.tables import table_path
 
 
@@ -63,15 +65,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each writes a new table of its own name under ``output``."""
+    """Apply the stages to the table ``documents``. Each writes a new table of its own name under ``output``.
+
+    A run into the same ``output`` goes on after the last stage that was finished there. What a stopped stage left is
+    neither read nor removed: its next table has the number of the attempt in its name.
+    """
     output = output or scratch_folder(spark, "corpus")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(table_path(output, name))
-        docs = spark.read.parquet(table_path(output, name))
+        attempts = (table_path(output, f"{name}.{number}" if number > 1 else name) for number in count(1))
+        path = next(path for path in attempts if _exists(spark, f"{path}/_SUCCESS") or not _exists(spark, path))
+        if not _exists(spark, path):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
+def _exists(spark: SparkSession, location: str) -> bool:
+    return bool(matching_paths(spark, literal_pattern(location)))
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and the text beside the whole row, where no operator's result can replace one of its columns."""
     return use_all_cores(docs, "doc_id").select("doc_id", "text", F.struct("*").alias("document"))
@@ -87,6 +100,6 @@ def _rewritten(rows: DataFrame, changed: Column, text: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="a folder with the Parquet tables documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for the table of each stage")
+    parser.add_argument("output", help="a folder for the table of each stage; a stopped run resumes there")
     arguments = parser.parse_args()
     run(build_session("corpus-pipeline"), arguments.data, arguments.output)
