@@ -1,12 +1,13 @@
-"""Preparing a corpus for language-model training: filters, deduplication, decontamination and tokenising.
+"""Preparing a corpus for language-model training: filters, deduplication, search, formatting and tokenising.
 
-Every operator takes a DataFrame and returns one row for each of its rows, with the result in further columns.
-These rules hold for all of them:
+These rules hold for all operators:
 
 * A null text counts as an empty one. A null id is carried through like any other.
+* Texts are processed whole, however long they are.
 * Repeated rows stay repeated, and count as copies of each other.
-* Other columns are kept, except that a result column replaces an input column of the same name.
 * An empty table gives an empty table with the same result columns.
+* Most add columns to their input, where a result replaces a column of the same name. Those that return rows of their
+  own (groups, archive records, hits and conversations) leave the other columns out.
 
 Nothing else in the library imports this package.
 """

@@ -96,7 +96,8 @@ def fit_quality_classifier(
 ) -> AdditiveModel:
     """Learn a 0/1 ``label`` from the texts of at most ``max_rows`` labelled documents.
 
-    Null labels are ignored. Without any labelled document, the model scores every text 0.5.
+    Null labels are ignored. Without any labelled document, the model scores every text 0.5. Of cuts with equal gains
+    the lowest is taken, and of such pairs the first in the order of the features.
     """
     return AdditiveModel.fit(*labelled_sample(documents, labels, label, max_rows, key, text))
 
@@ -104,7 +105,8 @@ def fit_quality_classifier(
 def score_quality(documents: DataFrame, model: AdditiveModel, text: str = "text") -> DataFrame:
     """Add ``score``, the chance of label 1, and ``predicted``, which is 1 from a score of 0.5 on.
 
-    Only the whole text is an input. Null and empty texts are scored with all their statistics at 0.
+    Only the whole text is an input. Null and empty texts are scored with all their statistics at 0. A very long text
+    is measured whole, which takes about 25 times its size in memory.
     """
 
     def score_texts(chunk: pa.Array) -> dict:

@@ -93,7 +93,8 @@ def fit_quality_rules(
 ) -> BoostedTrees:
     """Learn a 0/1 ``label`` from the texts of at most ``max_rows`` labelled documents.
 
-    Null labels are ignored. Without any labelled document, the trees score every text 0.5 and so reject none.
+    Null labels are ignored. Without any labelled document, the trees score every text 0.5 and so reject none. Of
+    splits with equal gains, that on the first feature and then at the lowest cut is taken.
     """
     if unknown := monotone.keys() - FEATURES.keys():
         raise ValueError(f"no such features: {sorted(unknown)}")
@@ -108,7 +109,7 @@ def apply_quality_rules(
 
     A text fails the fixed rules with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of them
     inside recurring runs of three. It is kept if it passes them and scores at least 0.5. Null and empty texts have
-    all counts at 0.
+    all counts at 0. A very long text is measured whole, which takes about 25 times its size in memory.
     """
 
     def judge_texts(chunk: pa.Array) -> dict:

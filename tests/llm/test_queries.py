@@ -2,6 +2,7 @@
 
 from collections import Counter
 from statistics import mean
+from unittest.mock import patch
 from zlib import crc32
 
 import pytest
@@ -119,8 +120,18 @@ def test_benchmark_rankings(spark, data_dir, texts, items):
 
 
 def test_each_pipeline_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path, per_document, texts, items):
-    result = corpus_pipeline.run(spark, data_dir, str(tmp_path))
-    tables = [stored_rows(tmp_path, name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    """The first run is stopped on purpose while it writes its third stage, and a second one resumes."""
+    names, stages = map(list, zip(*corpus_pipeline.STAGES))
+
+    def stopping(spark, docs, folder):
+        return docs.where(F.assert_true(F.col("doc_id") < max(texts) / 2).isNull())
+
+    with patch.object(corpus_pipeline, "STAGES", list(zip(names, [*stages[:2], stopping]))):
+        with pytest.raises(Exception, match="is not true"):
+            corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    with patch.object(corpus_pipeline, "STAGES", list(zip(names, [None, None, *stages[2:]]))):
+        result = corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    tables = [stored_rows(tmp_path, name) for name in (*names[:2], f"{names[2]}.2", names[3])]
     columns = list(stored_rows(data_dir, "documents")[0])
     assert all(list(row) == columns and row["n_chars"] == len(row["text"]) for table in tables for row in table)
     good, distinct, cut, clean = (dict(sorted((row["doc_id"], row["text"]) for row in table)) for table in tables)
