@@ -96,6 +96,31 @@ def test_pruning_loses_no_neighbour(spark, n_empty):
     assert found == expected
 
 
+@pytest.mark.slow
+def test_work_grows_slower_than_all_pairs(spark, small_dir, data_dir, large_dir, record_property):
+    """On the largest reviews, the approximate search must also compare fewer pairs than the exact one."""
+    work = []
+    for folder in (small_dir, data_dir, large_dir):
+        reviews, kept = brute_force.topic_features(folder)
+        numbers = {stem: number for number, stem in enumerate(kept)}
+        train, test = ([row for row in reviews if row["corpus"] == corpus] for corpus in ("train", "test"))
+        documents = [Counter(numbers[stem] for stem in row["stems"] if stem in kept) for row in train + test]
+        search, matrix = search_of(spark, documents, len(train), 8)
+        search.exact()
+        rows, pairs = search.shuffled_rows.value, search.compared_pairs.value
+        found = tuples(search.approximate(), "id", "similarity")
+        further = search.shuffled_rows.value - rows, search.compared_pairs.value - pairs
+        work.append((len(train) * len(test), rows, pairs, *further))
+
+        matrix = matrix.astype(np.float32)
+        best = np.sort(matrix[len(train) :] @ matrix[: len(train)].T)[:, -8:]
+        recall = sum(cosine >= best[key - len(train), 0] - 1e-6 for key, cosine in found) / (best > 0).sum()
+        record_property("all pairs, exact rows and pairs, approximate rows and pairs, recall", (*work[-1], recall))
+        assert recall >= 0.9
+    all_pairs, *growths = np.divide(work[2], work[1])
+    assert max(growths) < all_pairs / 2 and work[2][4] < work[2][2]
+
+
 def test_a_query_visits_exactly_the_tiles_that_can_reach_its_bar(spark):
     """One signature fills ten tiles, whose maxima are 1.0, 0.9 and so on; another shares the eleventh."""
     entries = "entries array<struct<signature: bigint, rest: double>>"
