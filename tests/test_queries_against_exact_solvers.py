@@ -107,7 +107,8 @@ def test_saved_linear_models_score_every_document(run, data_dir):
     for task in ("hyperp", "sentiment"):
         assert all((row["predicted"] == row["label"]) == (row["margin"] > 0) for [row] in scores[task].values())
     for documents in scores.values():
-        assert advantage([rows[0] for rows in documents.values() if rows[0]["corpus"] == "test"]) > 0.05
+        held_out = [rows[0] for rows in documents.values() if rows[0]["corpus"] == "test"]
+        assert advantage(held_out) > (0.15 if len(documents) - len(held_out) >= 1_000 else 0.05)
 
 
 def test_gamma_search_cross_validates_its_winner(run, data_dir, reviews):
