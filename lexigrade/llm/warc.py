@@ -41,8 +41,8 @@ _HEADER = ("capture_id", "url", "captured_at", "http_headers")
 _RECORDS_AT_ONCE = 256
 _BITMAP_BITS = 2**15
 _MOST_BUCKETS = 100_000
-# Payloads are read back only once, so they are stored without encoding, and in row groups that need little memory.
-_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(2**21)}
+# Payloads are read back only once, so they are compressed lightly, and in row groups that need little memory.
+_LIGHT_PARQUET = {"compression": "snappy", "parquet.enable.dictionary": "false", "parquet.block.size": str(2**21)}
 _RENAMES_PER_THREAD = 32
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
@@ -158,7 +158,7 @@ def _stored_in_place(rows: DataFrame, n_buckets: int) -> DataFrame:
     spark, name = rows.sparkSession, f"captures_{uuid.uuid4().hex}"
     numbered = rows.withColumn("serial", F.monotonically_increasing_id())
     writer = numbered.withColumn("home", F.expr(f"serial DIV {_BITMAP_BITS}")).write.bucketBy(n_buckets, "home")
-    writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "captures"), **_PLAIN_PARQUET)
+    writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "captures"), **_LIGHT_PARQUET)
     stored = spark.table(name)
     # The table is external, so this only takes its name out of the catalogue again.
     spark.sql(f"DROP TABLE {name}")
