@@ -6,6 +6,7 @@ so the model has a fixed size however much text it has seen.
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -159,7 +160,9 @@ def _letters(raw: bytes, order: int) -> str:
 
     A text with letters is padded to at least ``order`` symbols, and one without is empty.
     """
-    lowered, parts = f" {raw.decode(errors='replace').lower()} ", [" "]
+    # Lower-casing takes twelve bytes a character and looks at neighbouring letters, so it is cut only at spaces.
+    stretches = re.findall(f"(?s).{{1,{_SLICE}}}[^ ]*", raw.decode(errors="replace"))
+    lowered, parts = "".join([" ", *map(str.lower, stretches), " "]), [" "]
     for start in range(0, len(lowered) - 1, _SLICE):
         points = _code_points(lowered[start : start + _SLICE + 1])
         is_letter = np.strings.isalpha(points.view("U1"))
