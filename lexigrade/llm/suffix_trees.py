@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,7 +115,7 @@ class Subtrees:
     @classmethod
     def build(cls, paths: Ragged) -> "Subtrees":
         """Sort the :func:`suffix_paths` of one group."""
-        columns, lengths = np.arange(paths.lengths.max() + 1), paths.lengths[:, None]
+        columns, lengths = np.arange(paths.lengths.max(initial=0) + 1), paths.lengths[:, None]
         padded = np.zeros((len(paths), len(columns)), np.uint8)
         padded[columns < lengths] = paths.values
         leaves = np.argsort(padded.view(f"S{len(columns)}").ravel())
@@ -213,14 +214,17 @@ def _leaves(segments: DataFrame, windows: Windows, plan: PrefixPlan, n_groups: i
 def _report_subtrees(leaves: pa.RecordBatch) -> pa.Table:
     """As ``RUNS``, the strings that begin in this group and, negated, the longest maximal repeat at each leaf.
 
-    A segment with several copies is repeated as a whole, so nothing needs to be said about it.
+    A segment with several copies is repeated as a whole, so nothing needs to be said about it. A subtree is therefore
+    expanded only below those windows that have several leaves, one of them from a single segment.
     """
     paths, before, start = Ragged.of(leaves["path"]), leaves["before"].to_numpy(), leaves["start"].to_numpy() << 32
-    subtrees, longest = Subtrees.build(paths), np.zeros(len(leaves), np.int64)
-    first, stop, depth = subtrees.maximal_repeats(before)
-    np.maximum.at(longest, subtrees.leaves[expand_ranges(first, stop)], np.repeat(depth, stop - first))
+    single, longest = leaves["single"].to_numpy(zero_copy_only=False), np.zeros(len(leaves), np.int64)
+    heads = pc.binary_slice(leaves["path"], 0, _WINDOW_BYTES).dictionary_encode().indices.to_numpy()
+    expanded = np.flatnonzero(((np.bincount(heads) > 1) & (np.bincount(heads, single) > 0))[heads])
+    subtrees = Subtrees.build(Ragged.of(leaves["path"].take(expanded)))
+    first, stop, depth = subtrees.maximal_repeats(before[expanded])
+    np.maximum.at(longest, expanded[subtrees.leaves[expand_ranges(first, stop)]], np.repeat(depth, stop - first))
 
-    single = leaves["single"].to_numpy(zero_copy_only=False)
     strings, repeats = np.flatnonzero(single & (before == 0)), np.flatnonzero(single & (longest > 0))
     n_windows = (paths.lengths - _WINDOW_BYTES) // _WORD_BYTES + 1
     runs = np.append((start | n_windows)[strings], -(start | longest)[repeats])
