@@ -18,6 +18,7 @@ from lexigrade.jobs import (
     scoring,
     sentence_corpus,
     topic_labelling,
+    word_labelling,
     word_similarity,
 )
 from lexigrade.runtime.session import build_session
@@ -142,6 +143,27 @@ def _compounds(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return tables["history"]
 
 
+def _fit_entities(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Train the entity network, and save it with its word vectors for the label-words command."""
+    lines = locations.read_lines(spark, arguments.entities)
+    vectors = locations.read_word_vectors(spark, arguments.vectors)
+    return word_labelling.fit_entities(lines, vectors, arguments.output, arguments.two_class)["history"]
+
+
+def _fit_compounds(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Train the compound network, and save it with its word vectors for the label-words command."""
+    lines = locations.read_lines(spark, arguments.train, "train")
+    vectors = locations.read_word_vectors(spark, arguments.vectors)
+    tables = word_labelling.fit_compounds(lines, vectors, arguments.output, arguments.epochs, arguments.batch_size)
+    return tables["history"]
+
+
+def _label_words(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Label entities or compounds, one per line, with a saved network."""
+    lines = locations.read_lines(spark, arguments.lines)
+    return word_labelling.label(arguments.model, lines, arguments.output)["summary"]
+
+
 def _similar_words(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """List similar words from saved vectors, after learning them if sentences are given."""
     if arguments.sentences:
@@ -250,14 +272,18 @@ def _parser() -> argparse.ArgumentParser:
 
     job("score", _score, "model", "input")
 
-    command = job("entities", _entities, "entities", "vectors")
-    command.add_argument("--two-class", action="store_true", help="only tell locations from other entities")
+    for name, run in (("entities", _entities), ("fit-entities", _fit_entities)):
+        command = job(name, run, "entities", "vectors")
+        command.add_argument("--two-class", action="store_true", help="only tell locations from other entities")
 
     command = job("compounds", _compounds, "train", "test", "vectors")
     command.add_argument("--run", dest="run_id", type=int, default=0, help="the number to store the results under")
-    command.add_argument("--epochs", type=int, default=compounds.EPOCHS)
-    command.add_argument("--batch-size", type=int, default=compounds.BATCH_SIZE)
     command.add_argument("--confusion-matrix", action="store_true", help="also write the development set's matrix")
+    for training in (command, job("fit-compounds", _fit_compounds, "train", "vectors")):
+        training.add_argument("--epochs", type=int, default=compounds.EPOCHS)
+        training.add_argument("--batch-size", type=int, default=compounds.BATCH_SIZE)
+
+    job("label-words", _label_words, "model", "lines")
 
     command = job("similar-words", _similar_words)
     command.add_argument("--sentences", help="learn the vectors from these lines first")

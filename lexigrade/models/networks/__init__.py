@@ -1,6 +1,7 @@
-"""The two feed-forward networks over word vectors, and their data-parallel training."""
+"""The two feed-forward networks over word vectors, their data-parallel training and their saved form."""
 
 from lexigrade.models.networks.architectures import DeepNetwork, Perceptron
+from lexigrade.models.networks.saved import WordClassifier
 from lexigrade.models.networks.training import Examples, TrainedNetwork, train_network
 
-__all__ = ["DeepNetwork", "Examples", "Perceptron", "TrainedNetwork", "train_network"]
+__all__ = ["DeepNetwork", "Examples", "Perceptron", "TrainedNetwork", "WordClassifier", "train_network"]

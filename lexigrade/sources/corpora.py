@@ -29,6 +29,11 @@ def parse_entities(lines: DataFrame) -> Parsed:
     return _parse(lines, _has_two_fields(), "fewer than two fields", word=_field(0), tag=_field(1))
 
 
+def parse_words(lines: DataFrame) -> Parsed:
+    """Entities that are still to be tagged: a ``word``, after which everything is ignored."""
+    return _parse(lines, F.col("raw_line").rlike(_OTHER), "no word", word=_field(0))
+
+
 def parse_compounds(lines: DataFrame) -> Parsed:
     """``word1``, ``word2`` and, in the ``train`` corpus only, ``label``, separated by tabs and never quoted."""
     fields = F.split(trim_white_space(F.col("raw_line")), "\t")
