@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigrade.llm.columns import utf8, with_computed
-from lexigrade.llm.ragged import Ragged, Words, byte_class, expand_ranges, offsets_of, row_numbers, row_sizes
+from lexigrade.llm.ragged import Ragged, Words, byte_class, chunks, expand_ranges, offsets_of, row_numbers, row_sizes
 from lexigrade.operators.joins import lookup
 from lexigrade.operators.ordering import top_k, with_offset
 from lexigrade.runtime.storage import materialize, scratch_folder
@@ -39,7 +39,11 @@ _LOOKUPS_AT_ONCE = 2**22
 # No task merges the hits of many more tasks than this for one query.
 _MERGE_FAN_IN = 1_024
 
-_INDEX = "doc_id bigint, sketch binary, terms array<binary>, impacts array<int>"
+# Document frequencies are added up over so many bytes of terms before they leave the task.
+_COUNTED_AT_ONCE = 2**23
+
+_SEPARATOR, _IMPACT = b" ", "<i4"
+_INDEX = "doc_id bigint, sketch binary, terms binary, impacts binary"
 _HITS = "query bigint, doc_id bigint, score bigint"
 
 
@@ -60,7 +64,11 @@ class Bm25:
 
 @dataclass(frozen=True)
 class SketchIndex:
-    """A stored table with each document's ``sketch``, and its distinct ``terms`` with their ``impacts``."""
+    """A stored table with each document's ``sketch``, and its distinct ``terms`` with their ``impacts``.
+
+    The terms are joined by spaces and the impacts are little-endian 32-bit integers, so that Spark writes, reads and
+    hands over three values for a document instead of two for each of its terms.
+    """
 
     documents: DataFrame
 
@@ -89,10 +97,11 @@ class SketchIndex:
             terms, counts = _term_counts(chunk)
             impacts = Ragged(scoring.impacts(counts, n_documents, n_terms), counts.offsets)
             hashes = _hashes(terms.dictionary)[:, terms.indices.to_numpy()]
+            listed = pa.ListArray.from_arrays(counts.offsets, terms.dictionary_decode())
             return {
                 "sketch": fold(hashes, impacts, coordinates_per_term).to_binary(),
-                "terms": pa.ListArray.from_arrays(counts.offsets, terms.dictionary_decode()),
-                "impacts": pa.ListArray.from_arrays(counts.offsets, impacts.values),
+                "terms": pc.binary_join(listed, _SEPARATOR),
+                "impacts": Ragged(impacts.values.astype(_IMPACT), impacts.offsets).to_binary(),
             }
 
         spark = documents.sparkSession
@@ -101,7 +110,7 @@ class SketchIndex:
         n_documents, n_terms = lengths.agg(F.count_if(F.col("n") > 0), F.zeroifnull(F.sum("n"))).first()
         indexed = with_computed(texts, index_texts, _INDEX.partition(", ")[2], F.col("text")).drop("text")
         path = path or scratch_folder(spark, "sketch-index")
-        indexed.where(F.size("terms") > 0).write.parquet(path, compression="zstd")
+        indexed.where(F.length("terms") > 0).write.parquet(path, compression="zstd")
         return cls.read(spark, path)
 
     @classmethod
@@ -133,12 +142,18 @@ class SketchIndex:
             terms, counts = _term_counts(chunk)
             return {"terms": pa.ListArray.from_arrays(counts.offsets, terms.dictionary_decode())}
 
-        term = F.explode("terms").alias("term")
+        def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in chunks(batch["terms"], _COUNTED_AT_ONCE):
+                    terms = pc.split_pattern(batch["terms"][part], _SEPARATOR).flatten()
+                    yield pa.record_batch(terms.value_counts().flatten(), ["term", "n"])
+
         listed = with_computed(queries, list_terms, "terms array<binary>", F.col("text"))
-        asked = materialize(listed.select("id", term).distinct())
+        asked = materialize(listed.select("id", F.explode("terms").alias("term")).distinct())
         wanted = materialize(asked.groupBy("term").agg(F.count("*").alias("uses")))
-        frequencies = lookup(self.documents.select("doc_id", term), wanted, "term", "inner").groupBy("term", "uses")
-        weight = F.floor(1000 * F.log((2.0 * self.documents.count() + 2) / (2 * F.count("*") + 1)))
+        held = self.documents.select("terms").mapInArrow(count_holders, "term binary, n bigint")
+        frequencies = lookup(held, wanted, "term", "inner").groupBy("term", "uses")
+        weight = F.floor(1000 * F.log((2.0 * self.documents.count() + 2) / (2 * F.sum("n") + 1)))
         weights = materialize(frequencies.agg(weight.alias("weight")).where(F.col("weight") > 0))
         entries = F.collect_list(F.struct("term", "weight"))
         columns = entries["term"].alias("terms"), entries["weight"].alias("weights"), F.count("*").alias("n_terms")
@@ -192,10 +207,11 @@ class QueryBatch:
 
     def impacts(self, documents: pa.RecordBatch) -> np.ndarray:
         """The true impact of every distinct term in each of some documents."""
-        places = pc.index_in(documents["terms"].flatten(), self.terms).fill_null(-1).to_numpy()
-        own, asked = Ragged.of(documents["impacts"]), places >= 0
+        terms = pc.split_pattern(documents["terms"], _SEPARATOR)
+        places = pc.index_in(terms.flatten(), self.terms).fill_null(-1).to_numpy()
+        own, asked = Ragged.of(documents["impacts"]).values.view(_IMPACT), places >= 0
         impacts = np.zeros((len(documents), len(self.terms)), np.int32)
-        impacts[row_numbers(own.offsets)[asked], places[asked]] = own.values[asked]
+        impacts[terms.value_parent_indices().to_numpy()[asked], places[asked]] = own[asked]
         return impacts
 
     def scores(self, queries: np.ndarray, rows: np.ndarray, impacts: np.ndarray) -> np.ndarray:
