@@ -11,6 +11,7 @@ from lexigrade.models.linear import HINGE, fit_model
 from lexigrade.plans import inputs, linear
 from lexigrade.sources.tables import in_train
 from tests import brute_force
+from tests.exact_folds import Terms, logistic_solution, nested_folds, squared_hinge_bound
 from tests.support import advantage, session_settings
 from tests.test_linear import pairwise_solution
 
@@ -29,6 +30,7 @@ class Reviews:
         self.trains = np.array([row["corpus"] == "train" for row in rows])
         self.signs = np.array([1.0 if row["sentiment"].lower() == "pos" else -1.0 for row in rows])
         df = Counter(term for document, trains in zip(counts, self.trains) if trains for term in document)
+        self.training_terms = Terms([document for document, trains in zip(counts, self.trains) if trains])
         postings = defaultdict(list)
         for number, document in enumerate(counts):
             for term, weight in brute_force.tfidf(document, df, self.trains.sum()).items():
@@ -43,6 +45,16 @@ class Reviews:
         coefficients, intercept = pairwise_solution(kernel[self.trains][:, self.trains], self.signs[self.trains], cost)
         return kernel[:, self.trains] @ coefficients + intercept
 
+    def exact_accuracies(self, trains, tests, settings):
+        """For each pair of gamma and kernel, the accuracy on one fold of the training reviews."""
+        gram, signs, accuracies = self.training_terms.gram(trains, with_tfidf=True), self.signs[self.trains], {}
+        for gamma in {gamma if kernel == "rbf" else None for gamma, kernel in settings}:
+            kernel = np.exp(-gamma * (np.diag(gram)[:, None] + np.diag(gram) - 2 * gram)) if gamma else gram
+            coefficients, intercept = pairwise_solution(kernel[np.ix_(trains, trains)], signs[trains], 1)
+            margins = kernel[np.ix_(tests, trains)] @ coefficients + intercept
+            accuracies[gamma] = np.mean((margins > 0) == (signs[tests] > 0))
+        return [accuracies[gamma if kernel == "rbf" else None] for gamma, kernel in settings]
+
     def gaussian_kernel(self):
         squares, cells = np.diag(self.gram), len(self.features) * self.trains.sum()
         mean = sum(values[self.trains[holders]].sum() for holders, values in self.features.values()) / cells
@@ -59,6 +71,13 @@ def margins_of(rows):
     return np.array([row["margin"] for row in sorted(rows, key=lambda row: row["line_id"])])
 
 
+def exact_logistic_accuracy(gram, labels, trains, tests, cost):
+    """One regression for each class against the rest, with the intercept as one more feature."""
+    classes, own = np.unique(labels[trains]), gram[np.ix_(trains, trains)] + 1
+    models = [logistic_solution(own, np.where(labels[trains] == label, 1, -1), cost) for label in classes]
+    return np.mean(classes[((gram[np.ix_(tests, trains)] + 1) @ np.transpose(models)).argmax(axis=1)] == labels[tests])
+
+
 def by_trial(rows):
     trials = defaultdict(list)
     for row in rows:
@@ -120,11 +139,20 @@ def test_gamma_search_cross_validates_its_winner(run, data_dir, reviews):
     assert {row["fold_no"]: row["n"] for row in trials[0]} == sizes
     assert {sum(row["n"] for row in trials[trial]) for trial in range(1, 7)} == {sizes.total() - sizes[0]}
 
+    (outer, inner), tried = nested_folds(reviews.signs[reviews.trains], 10, 5), [pair for [pair] in settings]
+    exact = [
+        *np.mean([reviews.exact_accuracies(*fold, tried[:1]) for fold in outer], axis=0),
+        *np.mean([reviews.exact_accuracies(*fold, tried[1:]) for fold in inner], axis=0),
+    ]
+    for trial, (_, kernel) in enumerate(tried):
+        assert means[trial] == pytest.approx(exact[trial], abs=0.02 if kernel == "linear" else 0.1)
+
 
 def test_article_search_cross_validates_its_winners(run, data_dir):
     rows = run(linear.article_grid_search_job, data_dir)
     training = [row for row in brute_force.articles(data_dir) if row["corpus"] == "train"]
-    sizes = Counter(brute_force.contiguous_folds(training, 5))
+    training.sort(key=lambda row: row["row_id"])
+    sizes, terms = Counter(brute_force.contiguous_folds(training, 5)), Terms([row["counts"] for row in training])
     for task in ("hyperp", "bias"):
         trials, means, winner = by_trial(row for row in rows if row["task"] == task)
         costs = [{row["c_value"] for row in trials[trial]} for trial in range(4)]
@@ -133,6 +161,12 @@ def test_article_search_cross_validates_its_winners(run, data_dir):
         assert sum(row["n"] for row in trials[1]) == sizes.total() - sizes[0]
         assert means[0] > max(Counter(row[task] for row in training).values()) / len(training) + 0.1
 
+        labels = np.array([row[task] for row in training])
+        outer, inner = ([(terms.gram(fold[0]), labels, *fold) for fold in kind] for kind in nested_folds(labels, 5, 5))
+        for trial, [cost] in enumerate(costs):
+            exact = [exact_logistic_accuracy(*fold, cost) for fold in (inner if trial else outer)]
+            assert means[trial] == pytest.approx(np.mean(exact), abs=0.05)
+
 
 def test_context_tags_vary_and_serve_the_sentiment_model(run, data_dir):
     rows, tags = run(linear.review_context_svm_job, data_dir), brute_force.lexicon(brute_force.tagged_pairs(data_dir))
@@ -143,3 +177,13 @@ def test_context_tags_vary_and_serve_the_sentiment_model(run, data_dir):
     assert np.mean([tags[word] == tag for word, tag in pairs if word in tags]) >= 0.85
     assert len(set(pairs)) > len(dict(pairs))
     assert advantage([row for row in rows if row["corpus"] == "test"]) > 0.2
+
+    # The weights are a sum of training reviews, so their margins fix the squared length in the objective.
+    training = [row for row in rows if row["corpus"] == "train"]
+    terms = Terms([brute_force.ngram_counts(row["tagged"].split()) for row in training])
+    kernel = terms.gram(np.ones(len(training), bool), with_tfidf=True) + 1
+    margins, signs = np.array([(row["margin"], 1 if row["gold"] == "pos" else -1) for row in training]).T
+    squared_length = margins @ np.linalg.pinv(kernel, 1e-12, hermitian=True) @ margins
+    reached = squared_length / 2 + review_svm.COST * (np.maximum(1 - signs * margins, 0) ** 2).sum()
+    lower_bound = squared_hinge_bound(kernel, signs, review_svm.COST)
+    assert lower_bound <= reached <= 1.01 * lower_bound
