@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lexigrade.jobs import (
+    annotation,
     articles,
     compounds,
     entities,
@@ -21,6 +22,7 @@ from lexigrade.jobs import (
     word_labelling,
     word_similarity,
 )
+from lexigrade.jobs.recipes import TAGGERS
 from lexigrade.runtime.session import build_session
 from lexigrade.sources import locations
 from lexigrade.sources.large_articles import read_large_articles
@@ -89,6 +91,18 @@ def _sentences(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return sentence_corpus.run(lines, documents, arguments.output)["abbreviations"]
 
 
+def _fit_annotator(spark: SparkSession, arguments: Arguments) -> None:
+    """Learn abbreviations and a sequence tagger, and save them for the annotate command."""
+    lines = locations.read_lines(spark, arguments.lines)
+    annotation.fit(lines, spark.read.parquet(arguments.tagged_sentences), arguments.output)
+
+
+def _annotate(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Cut running text into sentences and give each token its word class, with a saved annotator."""
+    lines = locations.read_lines(spark, arguments.lines)
+    return annotation.annotate(arguments.model, lines, arguments.output)["summary"]
+
+
 def _land_articles(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Turn compressed article files of any size into a table."""
     return land(read_large_articles(spark, arguments.files), arguments.output, "articles").groupBy("file_name").count()
@@ -109,7 +123,8 @@ def _review_svm(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _review_context_svm(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Learn review sentiment from n-grams whose word classes come from a context tagger."""
     lines, sentences = _both_inputs(spark, arguments), spark.read.parquet(arguments.tagged_sentences)
-    return review_svm.run_with_context_tags(lines, sentences, arguments.output, arguments.cost)["accuracy"]
+    tables = review_svm.run_with_context_tags(lines, sentences, arguments.output, arguments.cost, arguments.tagger)
+    return tables["accuracy"]
 
 
 def _tune_svm(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -254,11 +269,17 @@ def _parser() -> argparse.ArgumentParser:
 
     job("sentences", _sentences, "lines").add_argument("--documents", help="a table of doc_id and text to cut as well")
 
+    job("fit-annotator", _fit_annotator, "lines", "tagged_sentences")
+    job("annotate", _annotate, "model", "lines")
+
     job("land-articles", _land_articles, "files")
     job("land-vectors", _land_vectors, "files").add_argument("--width", type=int, help="the length of a valid vector")
 
     for name, run in (("review-svm", _review_svm), ("review-context-svm", _review_context_svm)):
-        job(name, run, "train", "test", "tagged_sentences").add_argument("--cost", type=float, default=review_svm.COST)
+        command = job(name, run, "train", "test", "tagged_sentences")
+        command.add_argument("--cost", type=float, default=review_svm.COST)
+        if run is _review_context_svm:
+            command.add_argument("--tagger", choices=TAGGERS, default="context")
 
     command = job("tune-svm", _tune_svm, "train", "tagged_sentences")
     command.add_argument("--search", choices=SVM_SEARCHES, required=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigrade.functions.text import normalized_tokens, word_tokens
+from lexigrade.models.sequence_tagger import SequenceTagger
 from lexigrade.models.tagger import ContextTagger
 from lexigrade.operators.stems import stem_counts, stem_lists
 from lexigrade.operators.tagging import DEFAULT_TAG, TAG_SEPARATOR, fit_lexicon, tag_tokens
@@ -14,6 +15,9 @@ from lexigrade.runtime.storage import materialize
 from lexigrade.sources.corpora import check_tagged_sentences
 from lexigrade.sources.tables import in_train
 
+# The first tags each token by the words beside it, and the second chooses the tags of a whole text together.
+TAGGERS = {"context": ContextTagger, "sequence": SequenceTagger}
+
 NGRAMS = (1, 3)
 
 # The topic features: stems in at least 0.1% and at most 1,000 of the reviews, the 3,000 commonest of them,
@@ -45,10 +49,10 @@ def lexicon_tokens(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     return tag_tokens(_normalized(reviews), lexicon)
 
 
-def context_tokens(reviews: DataFrame, tagged_sentences: DataFrame) -> DataFrame:
-    """Like :func:`tagged_tokens`, but a tagger chooses each word class from the token's spelling and neighbours."""
+def context_tokens(reviews: DataFrame, tagged_sentences: DataFrame, tagger: str = "context") -> DataFrame:
+    """Like :func:`tagged_tokens`, but one of the ``TAGGERS`` chooses each word class from spelling and neighbours."""
     documents = _normalized(reviews)
-    tags = ContextTagger.fit(check_tagged_sentences(tagged_sentences).rows).tag(documents, "line_id")
+    tags = TAGGERS[tagger].fit(check_tagged_sentences(tagged_sentences).rows).tag(documents, "line_id")
     tagged = in_token_order(F.concat("token", F.lit(TAG_SEPARATOR), F.coalesce("predicted", F.lit(DEFAULT_TAG))))
     lists = tags.withColumnRenamed("pos", "token_no").groupBy("line_id").agg(tagged.alias("_tagged"))
     joined = documents.join(lists, "line_id", "left")

@@ -103,6 +103,12 @@ def review_context_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_svm.run_with_context_tags(*_review_tables(spark, data_dir), output)["predictions"]
 
 
+def review_sequence_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment job with the best whole sequence of word classes for each review."""
+    output = scratch_folder(spark, "review-sequence")
+    return review_svm.run_with_context_tags(*_review_tables(spark, data_dir), output, tagger="sequence")["predictions"]
+
+
 def score_saved_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the flag, bias and sentiment models, and score all articles and reviews from the reloaded copies."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigrade.functions.text import normalized_tokens, pattern_tokens, treebank_tokens, word_tokens
-from lexigrade.jobs import sentence_corpus
+from lexigrade.jobs import annotation, sentence_corpus
 from lexigrade.jobs.recipes import NGRAMS, article_tokens, stemmed_tokens, tagged_tokens
 from lexigrade.models.sequence_tagger import SequenceTagger
 from lexigrade.models.tagger import ContextTagger
@@ -81,6 +81,14 @@ def tag_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagger.tag(sides.where(~trains), "sentence_id")
 
 
+def text_annotation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a sentence splitter and a tagger, then cut, tokenise and tag every sentence line from the reloaded copy."""
+    lines, tagged_sentences = inputs.tables(spark, data_dir, "sentence_lines", "tagged_sentences")
+    fitted = scratch_folder(spark, "annotator")
+    annotation.fit(lines, tagged_sentences, fitted)
+    return annotation.annotate(fitted, lines, scratch_folder(spark, "annotations"))["sentences"]
+
+
 def ngram_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each 1- to 3-gram occurs in each complete article, after the stop list."""
     articles = use_all_cores(inputs.complete_articles(spark, data_dir).select("row_id", "text"), "row_id")
