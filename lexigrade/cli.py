@@ -104,12 +104,12 @@ def _annotate(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _land_articles(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Turn compressed article files of any size into a table."""
+    """Turn compressed article files of any size into a folder that every article command can read."""
     return land(read_large_articles(spark, arguments.files), arguments.output, "articles").groupBy("file_name").count()
 
 
 def _land_vectors(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Turn JSON dictionaries of word vectors of any size into a table."""
+    """Turn JSON dictionaries of word vectors of any size into a folder that the network commands can read."""
     parsed = read_large_vectors(spark, arguments.files, arguments.width)
     return land(parsed, arguments.output, "vectors").groupBy("file_name").count()
 
@@ -188,8 +188,9 @@ def _similar_words(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _articles(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Learn the articles' one-sidedness and bias, and write the test input's prediction lines."""
-    files = locations.read_both(spark, locations.read_article_files, arguments.train, arguments.test, "file_id")
-    return articles.run(files, locations.read_stop_words(spark, arguments.stop_words), arguments.output)["accuracy"]
+    decoded = locations.read_both(spark, locations.read_decoded_articles, arguments.train, arguments.test, "file_id")
+    stop_words = locations.read_stop_words(spark, arguments.stop_words)
+    return articles.run_decoded(decoded, stop_words, arguments.output)["accuracy"]
 
 
 def _article_folds(spark: SparkSession, arguments: Arguments) -> DataFrame:

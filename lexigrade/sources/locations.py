@@ -3,6 +3,9 @@
 A location named ``*.parquet`` is a table. Any other is a plain file, a folder of files or a glob pattern.
 Where a reader takes a ``corpus``, it labels the rows with it; from a table that already has that column it
 takes only the rows of that corpus.
+
+Articles and word vectors may also come from the folder that they were landed in, which is how files of over 2 GB
+reach a job, and lets many jobs share one decompression.
 """
 
 from collections.abc import Callable
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lexigrade.operators.joins import lookup
 from lexigrade.operators.ordering import with_position
-from lexigrade.runtime.storage import materialize
+from lexigrade.runtime.partitioning import use_all_cores
+from lexigrade.runtime.storage import is_folder, literal_pattern, matching_paths, materialize
 from lexigrade.sources.articles import article_records, decode_article_files
 from lexigrade.sources.lines import plain_path, read_text_files
 from lexigrade.sources.tables import small_table
@@ -32,17 +36,29 @@ def read_article_files(spark: SparkSession, location: str, corpus: str) -> DataF
     return _of_corpus(files, corpus, "file_id", "file_name", "payload")
 
 
+def read_decoded_articles(spark: SparkSession, location: str, corpus: str) -> DataFrame:
+    """What :func:`article_records` takes apart into records and unreadable files, stored for several readings."""
+    if _is_landed(spark, location, "articles"):
+        records, unreadable = (spark.read.parquet(f"{location}/{name}") for name in ("articles", "quarantine"))
+        both = records.drop("publisher", "title").unionByName(unreadable, allowMissingColumns=True)
+        return _with_file_ids(both).withColumn("corpus", F.lit(corpus))
+    return materialize(decode_article_files(use_all_cores(read_article_files(spark, location, corpus), "file_id")))
+
+
 def read_articles(spark: SparkSession, location: str, corpus: str) -> DataFrame:
-    """The complete articles with a ``row_id``, from a table of articles or from compressed files."""
+    """The complete articles with a ``row_id``, from a table of articles or from compressed or landed files."""
     columns = ("row_id", "article_id", "hyperp", "bias", "text")
     if _is_table(location) and "payload" not in (table := spark.read.parquet(location)).columns:
         return _of_corpus(table.dropna(), corpus, *columns)
-    records, _ = article_records(materialize(decode_article_files(read_article_files(spark, location, corpus))))
+    records, _ = article_records(read_decoded_articles(spark, location, corpus))
     return with_position(records.where("complete"), ["file_id", "record_no"], "row_id").select(*columns, "corpus")
 
 
 def read_word_vectors(spark: SparkSession, location: str) -> DataFrame:
-    """``word`` and ``vector``. JSON files must be faultless, and the last one by name wins a word."""
+    """``word`` and ``vector``. The last file by name wins a word; files that were not landed must be faultless."""
+    if _is_landed(spark, location, "vectors"):
+        landed = _with_file_ids(spark.read.parquet(f"{location}/vectors"))
+        return materialize(newest_vectors(landed).select("word", "vector"))
     if _is_table(location):
         return spark.read.parquet(location).select("word", "vector")
     files = _whole_files(spark, location).withColumn("payload", F.col("payload").cast("string"))
@@ -66,7 +82,7 @@ def read_both(spark: SparkSession, read: Callable[..., DataFrame], train: str, t
     training ids. Their order is kept.
     """
     training, testing = read(spark, train, "train"), read(spark, test, "test")
-    if not testing.join(training, key, "left_semi").isEmpty():
+    if not testing.select(key).distinct().join(training.select(key).distinct(), key, "left_semi").isEmpty():
         shift = training.agg(F.max(key)).first()[0] + 1 - testing.agg(F.min(key)).first()[0]
         testing = testing.withColumn(key, F.col(key) + shift)
     return training.unionByName(testing)
@@ -76,6 +92,28 @@ def _is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def _is_landed(spark: SparkSession, location: str, table: str) -> bool:
+    """Whether ``table`` was landed in this folder. One that a stopped run left unfinished is an error."""
+
+    def exists(path: str) -> bool:
+        return bool(matching_paths(spark, literal_pattern(path)))
+
+    tables = [f"{location}/{name}" for name in (table, "quarantine")]
+    if not all(exists(path) and is_folder(spark, path) for path in (location, tables[0])):
+        return False
+    if not all(exists(f"{path}/_SUCCESS") for path in tables):
+        raise FileNotFoundError(f"the {table} under {location} were not landed completely")
+    return True
+
+
+def _with_file_ids(rows: DataFrame) -> DataFrame:
+    """Number the files by name, like :func:`_whole_files`. One of them may hold all the ``rows``."""
+    files = rows.groupBy("file_name").agg(F.count("*").alias("_rows"))
+    numbered = with_position(files.withColumn("_path", plain_path(F.col("file_name"))), ["_path"], "file_id")
+    joined = lookup(rows, numbered, "file_name", "inner", demand="_rows")
+    return joined.withColumn("file_name", F.col("_path")).drop("_rows", "_path")
+
+
 def _whole_files(spark: SparkSession, location: str) -> DataFrame:
     """Each file as one row, numbered by name. The numbering reads only the listing."""
     files = spark.read.format("binaryFile").load(location).select(
