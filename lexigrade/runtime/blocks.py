@@ -17,7 +17,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -167,11 +167,10 @@ class Blocks:
 
         # Wide vectors are gathered before they are added; with very many blocks, first within lanes of them.
         lanes = math.isqrt(self.count) if width > _MOST_AGGREGATES and self.count > FAN_IN**2 else 1
-        summed = _vector_sum(width).cast(f"array<{element}>").alias("vector")
         with self._broadcast(shared) as broadcast:
             sent = self.rows(keyed_vectors, f"key bigint, lane int, vector array<{element}>")
-            parts = sent.groupBy("key", "lane").agg(summed) if lanes > 1 else sent
-            return Checkpoint(parts.groupBy("key").agg(summed), keep_layout=True)
+            parts = _summed(sent.groupBy("key", "lane"), width, element) if lanes > 1 else sent
+            return Checkpoint(_summed(parts.groupBy("key"), width, element), keep_layout=True)
 
     def holders(self, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
         """Which ``block`` has which ``key`` at which ``place``, stored for any number of :meth:`with_vectors`."""
@@ -206,11 +205,15 @@ class Blocks:
             broadcast.destroy()
 
 
-def _vector_sum(width: int) -> Column:
+def _summed(groups: GroupedData, width: int, element: str) -> DataFrame:
+    """Each group's ``vector``, added up in double precision."""
     if width <= _MOST_AGGREGATES:
-        return F.expr(f"array({', '.join(f'sum(vector[{place}])' for place in range(width))})")
+        sums = F.expr(f"array({', '.join(f'sum(vector[{place}])' for place in range(width))})")
+        return groups.agg(sums.cast(f"array<{element}>").alias("vector"))
+    # Lambdas are interpreted. Starting from the first vector spares them for the many keys that only one block has.
     add = "(so_far, next) -> zip_with(so_far, next, (a, b) -> a + b)"
-    return F.expr(f"aggregate(collect_list(vector), array_repeat(0D, {width}), {add})")
+    total = F.expr(f"aggregate(slice(vector, 2, size(vector)), cast(vector[0] AS array<double>), {add})")
+    return groups.agg(F.collect_list("vector").alias("vector")).withColumn("vector", total.cast(f"array<{element}>"))
 
 
 def _stored_by_block(rows: DataFrame, partitions: int) -> Checkpoint:
