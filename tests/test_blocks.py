@@ -83,3 +83,20 @@ def test_keyed_draws_are_normal_and_depend_only_on_the_key():
     draws = keyed_normal(np.arange(-500, 500), 100, seed=1)
     np.testing.assert_allclose([draws.mean(), draws.std(), (draws**4).mean() / 3], [0, 1, 1], atol=0.03)
     np.testing.assert_array_equal(keyed_normal(np.array([7]), 100, seed=1)[0], draws[507])
+
+
+@pytest.mark.parametrize("tasks", [8, 2 * FAN_IN])
+def test_the_driver_receives_one_copy_of_a_large_total(spark, monkeypatch, tasks):
+    frame, received = type(spark.range(0)), []
+    to_arrow, weights = frame.toArrow, np.arange(600_000, dtype=np.float32).reshape(-1, 3) % 1000
+
+    def measure(block, factors):
+        return {("sum", "terms"): factors * np.float32(len(block["ids"])), "none": np.zeros((0, 2)), "n": 1}
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        blocks = packed(spark, 1000, 40)
+        monkeypatch.setattr(frame, "toArrow", lambda rows: received.append(to_arrow(rows)) or received[-1])
+        totals = blocks.total(measure, weights)
+    np.testing.assert_array_equal(totals["sum", "terms"], weights * 1000)
+    assert totals["n"] == 40 and totals["none"].shape == (0, 2)
+    assert weights.nbytes <= sum(table.nbytes for table in received) < 1.1 * weights.nbytes
