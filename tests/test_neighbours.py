@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lexigrade.models import document_scan, neighbours
 from lexigrade.models.neighbours import NeighbourIndex, NeighbourSearch, rare_sets
 from lexigrade.operators import similarity
 from lexigrade.operators.block_max import BlockMaxIndex
@@ -131,6 +132,26 @@ def test_a_query_visits_exactly_the_tiles_that_can_reach_its_bar(spark):
     assert tuples(visits, "id", "bucket") == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 10)]
 
 
+@pytest.fixture
+def common_terms(monkeypatch):
+    """Documents that count as a large corpus: 600 to train on, with copies and empty ones, and 104 queries."""
+    monkeypatch.setattr(neighbours, "MAX_TILED_POSTINGS", 1_000)
+    monkeypatch.setattr(document_scan, "DOCUMENT_POSTINGS", 1_000)
+    monkeypatch.setattr(document_scan, "QUERY_POSTINGS", 1_500)
+    generator, shares = random.Random(0), [1 / (rank + 3) for rank in range(400)]
+    documents = [Counter(generator.choices(range(400), shares, k=generator.randint(1, 50))) for _ in range(640)]
+    training = [*documents[:540], *[documents[0]] * 56, *[Counter()] * 3, Counter([-1])]
+    return [*training, *documents[540:], documents[0], Counter(), Counter([-1]), Counter([-2])]
+
+
+def test_a_large_corpus_is_searched_exactly_without_a_copy_per_term(spark, common_terms):
+    search, matrix = search_of(spark, common_terms, 600, 8, tile_postings=24)
+    found = [row[2] for row in tuples(search.exact(), "id", "place", "neighbour_id")]
+    assert found == brute_force.nearest(matrix[600:], matrix[:600], 8).ravel().tolist()
+    assert sum(table.count() for table in search.index.tables().values()) <= 600
+    assert search.shuffled_rows.value < 4 * len(common_terms)
+
+
 def test_fewer_training_documents_than_neighbours(spark):
     found, expected = exact_neighbours(spark, [Counter([1]), Counter([2]), Counter([2, 3])], 2, 8)
     assert found == expected == [1, 0]
