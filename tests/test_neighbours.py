@@ -11,7 +11,7 @@ from lexigrade.models import document_scan, neighbours
 from lexigrade.models.neighbours import NeighbourIndex, NeighbourSearch, rare_sets
 from lexigrade.operators import similarity
 from lexigrade.operators.block_max import BlockMaxIndex
-from lexigrade.sources.tables import small_table
+from lexigrade.sources.tables import small_table, write_tables
 from tests import brute_force
 from tests.support import LARGE_TABLE_PATHS, session_settings, tuples
 
@@ -152,6 +152,13 @@ def test_a_large_corpus_is_searched_exactly_without_a_copy_per_term(spark, commo
     assert search.shuffled_rows.value < 4 * len(common_terms)
 
 
+def test_thirty_neighbours_of_a_large_corpus_need_no_tiles(spark, common_terms):
+    search, matrix = search_of(spark, common_terms, 600, 30)
+    found = [row[2] for row in tuples(search.exact(), "id", "place", "neighbour_id")]
+    assert found == brute_force.nearest(matrix[600:], matrix[:600], 30).ravel().tolist()
+    assert search.index.terms is None
+
+
 def test_fewer_training_documents_than_neighbours(spark):
     found, expected = exact_neighbours(spark, [Counter([1]), Counter([2]), Counter([2, 3])], 2, 8)
     assert found == expected == [1, 0]
