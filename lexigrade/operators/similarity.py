@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexigrade.functions.arrays import seeded_uniform
+from lexigrade.functions.arrays import literal_array, seeded_uniform
+from lexigrade.operators.block_scan import contenders, scan_blocks
 from lexigrade.operators.bucket_search import DECIMALS, TILE, least_per_row, search_buckets
 from lexigrade.operators.ordering import top_k
-from lexigrade.runtime.blocks import as_matrix
+from lexigrade.runtime.blocks import Block, Blocks, as_matrix
+from lexigrade.runtime.partitioning import concurrently
 from lexigrade.runtime.storage import materialize
 
 # Up to this many probes travel with the tasks that scan the dictionary; more are searched in tiles.
@@ -25,6 +29,12 @@ WORDS_PER_CELL, BROADCAST_CENTRES = 256, 4_096
 SAMPLE_PER_CELL = 32
 CALIBRATION_WORDS = 300
 
+# The second level sends a copy of a word to every cell that it visits, so it is used only for at most so many.
+MAX_SHUFFLED_VISITS = 24
+
+# About so many numbers are in a block of queries, and in a block of cells.
+_QUERY_VALUES, _CELL_VALUES = 2**19, 2**21
+
 _PAIRS = "id string, neighbour string, similarity double"
 
 
@@ -53,7 +63,8 @@ def approximate_neighbours(
 
     Words are filed under their nearest k-means centre and search only the few cells nearest to them. How
     many cells that takes is measured on a sample of words whose true neighbours are found by a scan. The number
-    of cells grows with the dictionary, in a second level once the first has ``broadcast_centres``.
+    of cells grows with the dictionary, in a second level once the first has ``broadcast_centres``, provided that
+    the words are clustered well enough to need only a few visits.
     """
     words = _directed(dictionary)
     # Of any number of words with one vector, only the first k + 1 can ever be neighbours.
@@ -61,7 +72,7 @@ def approximate_neighbours(
     total = candidates.count()
     n_cells = min(total // words_per_cell, broadcast_centres)
     if n_cells < 2:
-        queries, filed = (side.withColumn("bucket", F.lit(0)) for side in (words, candidates))
+        pairs = _search(*(side.withColumn("bucket", F.lit(0)) for side in (words, candidates)), k, tile)
     else:
         two_levels = total // words_per_cell > n_cells
         sample = candidates.where(seeded_uniform(seed, "id") < SAMPLE_PER_CELL * n_cells / total)
@@ -70,13 +81,15 @@ def approximate_neighbours(
         probes = filed.orderBy(F.xxhash64(F.lit(seed + 1), "id")).limit(CALIBRATION_WORDS).toArrow()
         truth = materialize(_ranked(_scan(filed, probes, k), k).select("id", "neighbour"))
         needed = _cells_needed(filed, centres, probes, truth, math.sqrt(recall) if two_levels else recall)
-        cells = _cells_to_visit(centres, needed, _cell_sizes(filed, centres), k + 1)
-        visits = materialize(words.withColumn("cells", cells("vector")))
-        queries = visits.select("id", "vector", F.explode("cells").alias("bucket"))
-        if two_levels:
+        sizes, divided = _cell_sizes(filed, centres), None
+        reach = partial(_reach, count=needed, sizes=sizes, min_words=k + 1)
+        if two_levels and needed <= MAX_SHUFFLED_VISITS:
+            visits = materialize(words.withColumn("cells", _cells_to_visit(centres, reach)("vector")))
+            queries = visits.select("id", "vector", F.explode("cells").alias("bucket"))
             is_centre = seeded_uniform(seed + 2, "id") < 1 / words_per_cell
-            queries, filed = _divide_cells(words, queries, filed, is_centre, truth, k, recall, tile)
-    nearest = _ranked(_search(queries, filed, k, tile), k)
+            divided = _divide_cells(words, queries, filed, is_centre, truth, k, recall, tile)
+        pairs = _search(*divided, k, tile) if divided else _scan_cells(words, filed, centres, sizes, reach, k, tile)
+    nearest = _ranked(pairs, k)
     return nearest.select(F.col("id").alias("word"), "neighbour", "place", "similarity")
 
 
@@ -140,18 +153,77 @@ def _home_cell(centres: np.ndarray) -> Callable[[str], Column]:
     return _by_closeness(centres, "int", lambda closeness: pa.array(closeness.argmax(axis=1), pa.int32()))
 
 
-def _cells_to_visit(centres: np.ndarray, count: int, sizes: np.ndarray, min_words: int) -> Callable[[str], Column]:
-    """A vector's ``count`` nearest cells, and further ones until they hold ``min_words``."""
+def _reach(closeness: np.ndarray, count: int, sizes: np.ndarray, min_words: int) -> np.ndarray:
+    """The closeness that takes in a vector's ``count`` nearest cells, and more until they hold ``min_words``."""
+    reach = np.partition(closeness, -count, axis=1)[:, -count]
+    for row in np.flatnonzero((closeness >= reach[:, None]) @ sizes < min_words):
+        order = np.argsort(-closeness[row])
+        reach[row] = closeness[row, order[np.cumsum(sizes[order]) - sizes[order] < min_words][-1]]
+    # The closeness is computed again where the cells are, and may then differ in its last bits.
+    return reach - 1e-12
+
 
+def _cells_to_visit(centres: np.ndarray, reach: Callable[[np.ndarray], np.ndarray]) -> Callable[[str], Column]:
     def choose(closeness: np.ndarray) -> pa.Array:
-        order = np.argsort(-closeness, axis=1).astype(np.int32)
-        words_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-        wanted = (np.arange(len(centres)) < count) | (words_before < min_words)
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(wanted.sum(axis=1))).astype(np.int32), order[wanted])
+        wanted = closeness >= reach(closeness)[:, None]
+        offsets = np.append(0, np.cumsum(wanted.sum(axis=1)))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(wanted)[1].astype(np.int32))
 
     return _by_closeness(centres, "array<int>", choose)
 
 
+def _scan_cells(
+    words: DataFrame,
+    filed: DataFrame,
+    centres: np.ndarray,
+    sizes: np.ndarray,
+    reach: Callable[[np.ndarray], np.ndarray],
+    k: int,
+    tile: tuple[int, int],
+) -> DataFrame:
+    """Compare each word with the cells within its ``reach``. It is stored once, however many those are."""
+
+    def query_block(table: pa.Table) -> Block:
+        vectors = _unit(table["vector"])
+        reaches = [reach(stretch @ centres.T) for stretch in np.split(vectors, range(256, len(vectors), 256))]
+        return {"ids": table["id"].combine_chunks(), "vectors": vectors, "reach": np.concatenate(reaches)}
+
+    def cell_block(table: pa.Table) -> Block:
+        cells, starts = np.unique(table["bucket"].to_numpy(), return_index=True)
+        own = {"centres": centres[cells], "bounds": np.append(starts, len(table))}
+        return own | {"ids": table["id"].combine_chunks(), "vectors": _unit(table["vector"])}
+
+    def closest(asking: Block, cells: Block, bars: np.ndarray) -> pa.Table:
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        visits = cells["centres"] @ asking["vectors"].T >= asking["reach"]
+        for visitors, (start, stop) in zip(map(np.flatnonzero, visits), pairwise(cells["bounds"])):
+            step = max(1, tile[0] * tile[1] // (stop - start))
+            for few in (visitors[first : first + step] for first in range(0, len(visitors), step)):
+                cosines, own_bars = asking["vectors"][few] @ cells["vectors"][start:stop].T, bars[few]
+                rows, columns = contenders(cosines, own_bars, k + 1, 2 * 10.0**-DECIMALS)
+                # No bar separates words that tie.
+                if len(rows) > 4 * (k + 1) * len(few):
+                    rows, columns = least_per_row(-np.clip(cosines, -1, 1), k + 1)
+                bars[few] = own_bars
+                found.append((few[rows], start + columns, np.clip(cosines[rows, columns], -1, 1)))
+        rows, columns, cosines = map(np.concatenate, zip(*found))
+        high = cosines >= bars[rows]
+        return pa.table({"row": rows[high], "neighbour": cells["ids"].take(columns[high]), "similarity": cosines[high]})
+
+    # A cell stays in one block, unless it is so large that it has to be dealt over several.
+    pieces = F.get(literal_array(np.ceil(sizes / tile[1]).astype(int).tolist(), "int"), "bucket")
+    dealt = filed.withColumn("piece", F.col("bucket") + F.pmod(F.xxhash64("id"), pieces))
+    width, cores = centres.shape[1], words.sparkSession.sparkContext.defaultParallelism
+    n_asking = max(math.ceil(words.count() * width / _QUERY_VALUES), cores)
+    n_filed = math.ceil(sizes.sum() * width / _CELL_VALUES)
+    asking, cells = concurrently(
+        words.sparkSession,
+        lambda: Blocks.pack(words, ["id"], n_asking, query_block),
+        lambda: Blocks.pack(dealt, ["bucket", "id"], n_filed, cell_block, by="piece"),
+    )
+    return scan_blocks(asking, cells, closest, np.negative, k + 1, _PAIRS)
+
+
 def _by_closeness(
     centres: np.ndarray, result_type: str, choose: Callable[[np.ndarray], pa.Array]
 ) -> Callable[[str], Column]:
@@ -188,8 +260,11 @@ def _divide_cells(
     k: int,
     recall: float,
     tile: tuple[int, int],
-) -> tuple[DataFrame, DataFrame]:
-    """The queries and the filed words in smaller cells, around some words of each cell and always its first."""
+) -> tuple[DataFrame, DataFrame] | None:
+    """The queries and the filed words in smaller cells, around some words of each cell and always its first.
+
+    There are none if a query would have to visit too many of them.
+    """
     centres = materialize(filed.where(is_centre).union(top_k(filed, "bucket", ["id"], 1).drop("place")).distinct())
 
     def nearest_cells(rows: DataFrame, count: int) -> DataFrame:
@@ -200,5 +275,6 @@ def _divide_cells(
     homes, n_centres = materialize(_homes(refiled, truth)), centres.count()
     wanted, needed = recall * truth.count(), k + 1
     while needed < n_centres and nearest_cells(probes, needed).join(homes, ["id", "bucket"]).count() < wanted:
-        needed *= 2
+        if (needed := 2 * needed) > MAX_SHUFFLED_VISITS:
+            return None
     return words.join(materialize(nearest_cells(queries, needed)), "id"), refiled

@@ -159,6 +159,22 @@ def test_thirty_neighbours_of_a_large_corpus_need_no_tiles(spark, common_terms):
     assert search.index.terms is None
 
 
+def test_a_large_corpus_is_saved_once_and_searched_again(spark, common_terms, tmp_path):
+    search, _ = search_of(spark, common_terms, 600, 8)
+    assert set(write_tables(search.index.tables(), str(tmp_path))) == {"documents", "summary"}
+    queries = search.probes.withColumn("dfs", F.col("term_ids"))
+    again = NeighbourSearch(NeighbourIndex.load(spark, str(tmp_path)), queries, "id")
+    assert tuples(again.exact()) == tuples(search.exact())
+
+
+def test_the_approximate_search_meets_each_pair_of_a_large_corpus_once(spark, common_terms):
+    search, matrix = search_of(spark, common_terms, 600, 8, tile_postings=24, with_sets=False)
+    cosines, found = matrix[600:] @ matrix[:600].T, tuples(search.approximate(), "id", "neighbour_id", "similarity")
+    assert [row[2] for row in found] == pytest.approx([cosines[key - 600, other] for key, other, _ in found])
+    assert sum(row[2] for row in found) == pytest.approx(np.sort(cosines)[:, -8:].sum())
+    assert min(row[2] for row in found) > 0 and search.compared_pairs.value <= np.count_nonzero(cosines)
+
+
 def test_fewer_training_documents_than_neighbours(spark):
     found, expected = exact_neighbours(spark, [Counter([1]), Counter([2]), Counter([2, 3])], 2, 8)
     assert found == expected == [1, 0]
@@ -209,3 +225,15 @@ def test_approximate_search_calibrates_itself_to_the_recall(spark, words, broadc
     tenth = {word: true_neighbours(words, word)[-1][1] for word, vector in words.items() if vector.any()}
     assert Counter(row[0] for row in rows) == dict.fromkeys(tenth, 10)
     assert np.mean([cosine >= tenth[word] - 1e-9 for word, _, _, cosine in rows]) >= 0.9
+
+
+def test_words_that_visit_many_cells_are_not_copied_to_each(spark, monkeypatch):
+    """Without clusters, and in so many dimensions, a word's neighbours lie in most of the cells."""
+    words = {f"w{number:04}": row for number, row in enumerate(np.random.default_rng(1).normal(size=(1_200, 48)))}
+    monkeypatch.setattr(similarity, "search_buckets", lambda *_: pytest.fail("words were shuffled to their cells"))
+    options = {"words_per_cell": 8, "tile": (64, 16), "broadcast_centres": 100}
+    rows = tuples(similarity.approximate_neighbours(dictionary_of(spark, words), **options))
+    unit = np.array([vector / np.linalg.norm(vector) for vector in words.values()])
+    tenth = dict(zip(words, np.sort(unit @ unit.T)[:, -11]))
+    assert Counter(row[0] for row in rows) == dict.fromkeys(words, 10)
+    assert np.mean([cosine >= tenth[word] - 1e-9 for word, _, _, cosine in rows]) >= 0.9
