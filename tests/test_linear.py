@@ -225,3 +225,11 @@ def test_degenerate_corpora(spark, loss, rows, signs):
 def test_senseless_tasks_are_refused(settings):
     with pytest.raises(ValueError):
         LinearTask("gold", "a", **settings)
+
+
+def test_vanishing_kernel_features_take_no_storage(spark):
+    """Under so narrow a kernel, long texts of their own words are far from the origin and from every landmark."""
+    rows = [(key, 0, "ab"[key % 2], [f"w{key}_{place}" for place in range(80)]) for key in range(300)]
+    fit = fit_linear(small_table(spark, rows, SCHEMA), [LinearTask("gold", "a", gamma=1.0)], HINGE)
+    assert all((margins[0] > 0) == (gold == "a") for gold, margins in tuples(fit.margins(), "gold", "margins"))
+    assert fit.solution.blocks.packed.rows.agg(F.sum(F.length("content"))).first()[0] < 300 * 256
