@@ -16,7 +16,9 @@ from lexigrade.models.linear import (
     fit_linear,
     load_model,
     model,
+    validation,
 )
+from lexigrade.plans import linear
 from lexigrade.sources.tables import small_table
 from tests import brute_force
 from tests.support import LARGE_TABLE_PATHS, session_settings, tuples
@@ -233,3 +235,22 @@ def test_vanishing_kernel_features_take_no_storage(spark):
     fit = fit_linear(small_table(spark, rows, SCHEMA), [LinearTask("gold", "a", gamma=1.0)], HINGE)
     assert all((margins[0] > 0) == (gold == "a") for gold, margins in tuples(fit.margins(), "gold", "margins"))
     assert fit.solution.blocks.packed.rows.agg(F.sum(F.length("content"))).first()[0] < 300 * 256
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        linear.article_grid_search_job,
+    ],
+)
+def test_a_second_fit_waits_for_the_first(spark, small_dir, monkeypatch, query):
+    started = []
+
+    def stopped(documents, tasks, *_):
+        started.append(tasks)
+        raise NotConverged
+
+    monkeypatch.setattr(validation, "fit_linear", stopped)
+    with pytest.raises(NotConverged):
+        query(spark, small_dir)
+    assert len(started) == 1
