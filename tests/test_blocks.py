@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from lexigrade.runtime.blocks import FAN_IN, Blocks, block_count
 from lexigrade.runtime.randomness import keyed_normal
@@ -100,3 +101,10 @@ def test_the_driver_receives_one_copy_of_a_large_total(spark, monkeypatch, tasks
     np.testing.assert_array_equal(totals["sum", "terms"], weights * 1000)
     assert totals["n"] == 40 and totals["none"].shape == (0, 2)
     assert weights.nbytes <= sum(table.nbytes for table in received) < 1.1 * weights.nbytes
+
+
+def test_a_task_gathers_the_vectors_of_one_block_only(spark):
+    blocks = packed(spark, 1000, 20)
+    sums = blocks.sum_by_key(lambda block: (block["ids"], np.ones((len(block["ids"]), 1), np.float32)), 1)
+    joined = blocks.with_vectors(sums.rows, blocks.holders(lambda block: block["ids"]))
+    assert [size for _, size in joined.table.groupBy(F.spark_partition_id()).count().collect()] == [1] * 20
