@@ -42,6 +42,22 @@ def test_a_tag_depends_on_the_one_before_and_nulls_are_passed_over(spark):
     assert tuples(SequenceTagger.fit(training.limit(0)).tag(later, "id"), "predicted") == [(None,)] * 4
 
 
+def test_scores_travel_once_per_chunk_and_not_with_every_token(spark, monkeypatch):
+    rows = [(["the", "fish"], ["DT", "NN"]), (["they", "fish"], ["PRP", "VB"])]
+    tagger = SequenceTagger.fit(small_table(spark, rows * 3, "tokens array<string>, tags array<string>"))
+    lookup, scored = sequence_tagger.lookup, []
+
+    def recorded(asking, table, *arguments, **options):
+        if "token_scores" in table.columns:
+            scored.append(asking.count())
+        return lookup(asking, table, *arguments, **options)
+
+    monkeypatch.setattr(sequence_tagger, "lookup", recorded)
+    later = small_table(spark, ((key or None, rows[key % 2][0]) for key in range(500)), "id int, tokens array<string>")
+    assert [row[2] for row in tuples(tagger.tag(later, "id"), "id", "pos", "predicted")] == "DT NN PRP VB".split() * 250
+    assert 0 < sum(scored) < 100
+
+
 def test_held_out_sentences_get_their_best_sequence(spark, run, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(text, "scratch_folder", lambda *_: str(tmp_path / "transitions"))
     rows = sorted(run(text.tag_sequences, data_dir), key=itemgetter("sentence_id", "pos"))
