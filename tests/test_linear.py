@@ -237,6 +237,18 @@ def test_vanishing_kernel_features_take_no_storage(spark):
     assert fit.solution.blocks.packed.rows.agg(F.sum(F.length("content"))).first()[0] < 300 * 256
 
 
+def test_head_weights_leave_the_driver_in_few_rows(spark, corpus, monkeypatch):
+    create, sizes = spark.createDataFrame, []
+    fit = fit_linear(small_table(spark, corpus, SCHEMA), [LinearTask("gold", corpus[0][2])], LOGISTIC)
+    monkeypatch.setattr(spark, "createDataFrame", lambda rows, *rest: sizes.append(len(rows)) or create(rows, *rest))
+    head = fit.solution.head["terms"][:, 0] * fit.solution.stretch
+    saved = fit.model().terms.where(F.col("term_id") < len(head))
+    assert tuples(saved, "term_id", "count_weights") == list(enumerate(head.tolist()))
+    assert sizes == [1] and len(head) > 1
+    weights = np.arange(7_500.0).reshape(-1, 3)
+    assert tuples(model.head_table(spark, weights)) == list(enumerate(weights.tolist()))
+
+
 @pytest.mark.parametrize(
     "query",
     [
