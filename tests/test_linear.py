@@ -253,6 +253,7 @@ def test_head_weights_leave_the_driver_in_few_rows(spark, corpus, monkeypatch):
     "query",
     [
         linear.article_grid_search_job,
+        linear.score_saved_linear_model,
     ],
 )
 def test_a_second_fit_waits_for_the_first(spark, small_dir, monkeypatch, query):
