@@ -27,6 +27,8 @@ NOISE_POWER = 0.75
 # A gradient step covers this many consecutive tokens; each group of them shares its noise words.
 _STEP_TOKENS, _GROUP_TOKENS, _GROUP_NOISE = 512, 64, 16
 
+_SEEDED_AT_ONCE = 2_048
+
 
 @dataclass(frozen=True)
 class Word2Vec:
@@ -74,23 +76,30 @@ class Word2Vec:
         }
 
     def _current_vectors(self, block: Block) -> np.ndarray:
-        """A word's input and output rows, which end in its AdaGrad accumulator. Its hash seeds its start."""
-        vectors = np.zeros((len(block["hashes"]), 2, self.width + 1), np.float32)
+        """A word's input and output rows, between room for a weight and its accumulator. Its hash seeds its start."""
+        shape = len(block["hashes"]), 2, self.width + 2
         if "vectors" in block:
-            sums = block["vectors"].reshape(len(vectors), 2, self.width + 2)
-            return sums[:, :, 1:] / sums[:, :, :1]
-        vectors[:, 0, :-1] = (keyed_uniform(block["hashes"], self.width, self.seed) - 0.5) / self.width
-        return vectors
+            rows = block["vectors"].reshape(shape)
+            rows /= rows[:, :, :1].copy()
+            return rows
+        rows = np.zeros(shape, np.float32)
+        for start in range(0, len(rows), _SEEDED_AT_ONCE):
+            some = slice(start, start + _SEEDED_AT_ONCE)
+            rows[some, 0, 1:-1] = (keyed_uniform(block["hashes"][some], self.width, self.seed) - 0.5) / self.width
+        return rows
 
     def _train(self, block: Block, pass_number: int) -> tuple[np.ndarray, np.ndarray]:
         """One pass over the block. Returns, for both rows of each word, a weight and the row times that weight."""
-        random, vectors = np.random.default_rng([self.seed, pass_number, block["number"]]), self._current_vectors(block)
+        random, rows = np.random.default_rng([self.seed, pass_number, block["number"]]), self._current_vectors(block)
+        vectors = rows[:, :, 1:]
         for start in random.permutation(np.arange(0, len(block["tokens"]), _STEP_TOKENS)):
             noise = random.choice(block["tickets"], (_STEP_TOKENS // _GROUP_TOKENS, _GROUP_NOISE))
             self._step(block, start, noise, vectors[:, 0], vectors[:, 1])
         counts, tickets = (np.bincount(block[name], minlength=len(vectors)) for name in ("tokens", "tickets"))
         weights = np.stack([counts, counts + tickets], axis=1, dtype=np.float32)[:, :, None]
-        return block["hashes"], np.dstack([weights, weights * vectors]).reshape(len(vectors), 2 * (self.width + 2))
+        rows[:, :, 0] = 1
+        rows *= weights
+        return block["hashes"], rows.reshape(len(rows), 2 * (self.width + 2))
 
     def _step(self, block: Block, start: int, noise: np.ndarray, inputs: np.ndarray, outputs: np.ndarray) -> None:
         # The stretch is read with a margin, so that no context is cut off at its ends.

@@ -1,8 +1,11 @@
 """What one task holds follows from the size of the data, whatever number of partitions the session has."""
 
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from lexigrade.models.word2vec import Word2Vec
 from lexigrade.operators.joins import BROADCAST_BYTES, lookup
 from lexigrade.runtime.partitioning import ROWS_PER_TASK
 from tests.support import assert_same_table, run_sql, session_settings
@@ -17,3 +20,15 @@ def test_a_shuffled_dictionary_is_joined_in_bounded_tasks(spark):
     with session_settings(spark, {ROWS_PER_TASK: 250, BROADCAST_BYTES: -1}):
         joined = lookup(rows, table, "id")
         assert largest_task(joined) < 400 and joined.where("value = id + 1").count() == 6_000
+
+
+def test_a_block_trains_its_word_vectors_without_copying_them():
+    words, model = np.arange(30_000, dtype=np.int32), Word2Vec()
+    block = {"number": 0, "hashes": words.astype(np.int64), "tokens": words, "sentences": words // 10, "tickets": words}
+    for number in range(2):
+        tracemalloc.start()
+        _, sums = model._train(block, number)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 1.5 * sums.nbytes
+        block["vectors"] = sums.ravel()
