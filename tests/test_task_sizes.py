@@ -3,8 +3,10 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from lexigrade.jobs.recipes import topic_terms
 from lexigrade.models.word2vec import Word2Vec
 from lexigrade.operators.joins import BROADCAST_BYTES, lookup
 from lexigrade.runtime.partitioning import ROWS_PER_TASK
@@ -15,6 +17,13 @@ def largest_task(rows):
     return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1], ids=["broadcast", "shuffled"])
+def test_stems_are_counted_in_bounded_tasks(spark, broadcast_bytes):
+    reviews = spark.range(2_000).selectExpr("id AS line_id", "'train' AS corpus", "'a' AS genre", "'a b c' AS text")
+    with session_settings(spark, {ROWS_PER_TASK: 250, BROADCAST_BYTES: broadcast_bytes}):
+        assert largest_task(topic_terms(reviews)[0]) < 400
+
+
 def test_a_shuffled_dictionary_is_joined_in_bounded_tasks(spark):
     rows, table = spark.range(6_000), spark.range(6_000).withColumn("value", F.col("id") + 1)
     with session_settings(spark, {ROWS_PER_TASK: 250, BROADCAST_BYTES: -1}):
