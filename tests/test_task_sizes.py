@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lexigrade.jobs.recipes import topic_terms
 from lexigrade.models.word2vec import Word2Vec
 from lexigrade.operators.joins import BROADCAST_BYTES, lookup
+from lexigrade.plans import bayes, bayes_sql, features, features_sql
 from lexigrade.runtime.partitioning import ROWS_PER_TASK
 from tests.support import assert_same_table, run_sql, session_settings
 
@@ -31,6 +32,29 @@ def test_a_shuffled_dictionary_is_joined_in_bounded_tasks(spark):
         assert largest_task(joined) < 400 and joined.where("value = id + 1").count() == 6_000
 
 
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        pytest.param(features.feature_union, features_sql.COUNTS_BESIDE_TFIDF, id="union"),
+    ],
+)
+def test_many_terms_get_more_tasks_and_the_same_result(spark, small_dir, monkeypatch, query, statement):
+    frames, partitions = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recorded(frame, **options):
+        stored = checkpoint(frame, **options)
+        if "term" in stored.columns:
+            partitions.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(frames, "checkpoint", recorded)
+    settings = {"spark.sql.shuffle.partitions": 2, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with session_settings(spark, settings | {ROWS_PER_TASK: 2_000, BROADCAST_BYTES: -1}, cores=2):
+        assert_same_table(query(spark, small_dir).toArrow(), run_sql(statement, small_dir))
+        assert max(partitions) > 2 and spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_a_block_trains_its_word_vectors_without_copying_them():
     words, model = np.arange(30_000, dtype=np.int32), Word2Vec()
     block = {"number": 0, "hashes": words.astype(np.int64), "tokens": words, "sentences": words // 10, "tickets": words}
