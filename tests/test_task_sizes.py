@@ -35,6 +35,7 @@ def test_a_shuffled_dictionary_is_joined_in_bounded_tasks(spark):
 @pytest.mark.parametrize(
     "query, statement",
     [
+        pytest.param(features.build_vocabulary, features_sql.ARTICLE_VOCABULARY, id="vocabulary"),
         pytest.param(features.feature_union, features_sql.COUNTS_BESIDE_TFIDF, id="union"),
     ],
 )
