@@ -15,9 +15,9 @@ from lexigrade.operators import metrics
 from lexigrade.operators.classes import class_counts
 from lexigrade.operators.selection import first_best, mean_accuracies
 from lexigrade.operators.splits import contiguous_folds, ordered_split, stratified_folds
-from lexigrade.operators.terms import analyze, term_counts, term_occurrences
+from lexigrade.operators.terms import analyze, estimated_occurrences, term_counts, term_occurrences
 from lexigrade.operators.vocabulary import Vocabulary
-from lexigrade.runtime.partitioning import concurrently, use_all_cores
+from lexigrade.runtime.partitioning import by_document, concurrently, use_all_cores
 from lexigrade.runtime.storage import materialize
 from lexigrade.sources.corpora import parse_reviews
 from lexigrade.sources.tables import empty_leftovers, small_table, write_tables
@@ -120,7 +120,8 @@ def token_features(documents: DataFrame, key: str) -> DataFrame:
 
 def _tfidf_features(documents: DataFrame) -> DataFrame:
     trains = F.col("side") == "train"
-    counts = term_counts(analyze(use_all_cores(documents, "line_id"), whitespace_tokens))
+    spread = by_document(documents, "line_id", n_rows=estimated_occurrences(documents))
+    counts = term_counts(analyze(spread, whitespace_tokens))
     vocabulary = Vocabulary.fit(counts.where(trains), documents.where(trains).count())
     weighted = vocabulary.tfidf(counts, "line_id", keep_unknown=True)
     return materialize(weighted.select("line_id", "side", "gold", "term", "weight"))
