@@ -36,6 +36,7 @@ def test_a_shuffled_dictionary_is_joined_in_bounded_tasks(spark):
     "query, statement",
     [
         pytest.param(features.build_vocabulary, features_sql.ARTICLE_VOCABULARY, id="vocabulary"),
+        pytest.param(features.tfidf_vectorize, features_sql.ARTICLE_TFIDF, id="tfidf"),
         pytest.param(features.feature_union, features_sql.COUNTS_BESIDE_TFIDF, id="union"),
         pytest.param(bayes.joint_classification_bayes, bayes_sql.PAIRED_ARTICLE_LABELS, id="article_bayes"),
         pytest.param(bayes.review_sentiment_tfidf_job, bayes_sql.HELD_OUT_SENTIMENTS_BY_TFIDF, id="review_bayes"),
