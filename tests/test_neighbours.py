@@ -13,7 +13,7 @@ from lexigrade.operators import similarity
 from lexigrade.operators.block_max import BlockMaxIndex
 from lexigrade.sources.tables import small_table, write_tables
 from tests import brute_force
-from tests.support import LARGE_TABLE_PATHS, session_settings, tuples
+from tests.support import LARGE_TABLE_PATHS, physical_plan, session_settings, tuples
 
 VECTORS = "id bigint, gold string, term_ids array<bigint>, dfs array<bigint>, weights array<double>"
 
@@ -159,6 +159,16 @@ def test_thirty_neighbours_of_a_large_corpus_need_no_tiles(spark, common_terms):
     assert search.index.terms is None
 
 
+def test_votes_for_every_k_take_one_shuffle_of_the_neighbours(spark):
+    generator, sizes = random.Random(0), {None: 30, 1: 1, 2: 7} | dict.fromkeys(range(3, 20), 30)
+    labels = {key: generator.choices("abcd", k=size) for key, size in sizes.items()}
+    rows = [(key, place, label) for key, own in labels.items() for place, label in enumerate(own, start=1)]
+    votes = neighbours.running_votes(small_table(spark, rows, "id bigint, place int, label string"), "id", 30)
+    assert physical_plan(votes).count("Exchange") == 1
+    expected = [(key, k, brute_force.commonest(own[:k])) for key, own in labels.items() for k in range(1, 31)]
+    assert tuples(votes) == expected
+
+
 def test_a_large_corpus_is_saved_once_and_searched_again(spark, common_terms, tmp_path):
     search, _ = search_of(spark, common_terms, 600, 8)
     assert set(write_tables(search.index.tables(), str(tmp_path))) == {"documents", "summary"}
