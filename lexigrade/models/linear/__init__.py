@@ -1,8 +1,8 @@
 """Logistic regression and support vector machines over an unpruned vocabulary.
 
 MLlib keeps all weights in one array on one machine, which rules out an n-gram vocabulary of any real
-size. Here only a fixed number of frequent terms, the *head*, is broadcast. The weights of all other
-terms, the *tail*, are never gathered anywhere; they are rows that Spark sums by term.
+size. Here only a fixed number of frequent terms, the *head*, goes to every task. The weights of all
+other terms, the *tail*, are never gathered anywhere; they are rows that Spark sums by term.
 
 Many models are fitted in the same passes over the data: classes, folds, costs and kernels.
 """

@@ -1,6 +1,7 @@
 """The distributed solver against exact dual solvers on dense matrices."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -16,6 +17,7 @@ from lexigrade.models.linear import (
     fit_linear,
     load_model,
     model,
+    search,
     validation,
 )
 from lexigrade.plans import linear
@@ -267,3 +269,49 @@ def test_a_second_fit_waits_for_the_first(spark, small_dir, monkeypatch, query):
     with pytest.raises(NotConverged):
         query(spark, small_dir)
     assert len(started) == 1
+
+
+def search_in_slices(monkeypatch, slice_weights):
+    monkeypatch.setattr(search, "MAX_DRIVER_WEIGHTS", 0)
+    monkeypatch.setattr(search, "SLICE_WEIGHTS", slice_weights)
+
+
+def test_the_search_for_a_large_head_stays_off_the_driver(spark, monkeypatch):
+    words = "array_append(transform(sequence(0, 1999), place -> concat(id % 10, '_', place)), string(id)) AS tokens"
+    documents = spark.range(60).selectExpr("id", "0 AS part", "string(id % 10) AS gold", words)
+    frame, solve, received, peaks = type(documents), model.solve, [], []
+    to_arrow = frame.toArrow
+
+    def counted(rows):
+        received.append((table := to_arrow(rows)).nbytes)
+        return table
+
+    def traced(*arguments):
+        tracemalloc.start()
+        solution = solve(*arguments)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return solution
+
+    monkeypatch.setattr(model, "SMALLEST_BLOCK", 2**20)
+    monkeypatch.setattr(model, "solve", traced)
+    monkeypatch.setattr(frame, "toArrow", counted)
+    fit = fit_linear(documents, [LinearTask("gold", str(label)) for label in range(60)], LOGISTIC, tolerance=np.inf)
+    head_bytes = fit.solution.head["terms"].nbytes
+    assert head_bytes == 20_000 * 60 * 4
+    assert peaks[0] < 10 * head_bytes and sum(received) < 1.5 * head_bytes
+
+
+@pytest.mark.parametrize(
+    "loss, tasks",
+    [
+        pytest.param(SQUARED_HINGE, [LinearTask("gold", "a", 0.02, BOTH, (0, 1))], id="squared_hinge"),
+        pytest.param(LOGISTIC, [LinearTask("gold", "a", 0.1), LinearTask("gold", "b", 0.001)], id="classes"),
+    ],
+)
+def test_slices_take_the_same_steps_as_the_driver(spark, corpus, monkeypatch, loss, tasks):
+    documents = small_table(spark, corpus, SCHEMA)
+    expected = fitted_margins(fit_linear(documents, tasks, loss))
+    search_in_slices(monkeypatch, 30)
+    with session_settings(spark, {}, cores=1):
+        np.testing.assert_allclose(fitted_margins(fit_linear(documents, tasks, loss)), expected, atol=1e-4)
