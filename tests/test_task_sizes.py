@@ -1,6 +1,7 @@
 """What one task holds follows from the size of the data, whatever number of partitions the session has."""
 
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from lexigrade.models.word2vec import Word2Vec
 from lexigrade.operators.joins import BROADCAST_BYTES, lookup
 from lexigrade.plans import bayes, bayes_sql, features, features_sql
 from lexigrade.runtime.partitioning import ROWS_PER_TASK
-from tests.support import assert_same_table, run_sql, session_settings
+from lexigrade.runtime.storage import shared_folder
+from tests.support import assert_same_table, run_sql, session_settings, tuples
 
 
 def largest_task(rows):
@@ -25,6 +27,18 @@ def test_stems_are_counted_in_bounded_tasks(spark, broadcast_bytes):
         assert largest_task(topic_terms(reviews)[0]) < 400
 
 
+def test_stored_topic_tokens_take_little_more_room_than_their_text(spark):
+    text = "if(id > 0, repeat('The cats sat.  ', 100), NULL) AS text"
+    reviews = spark.range(1_000).selectExpr("id AS line_id", "'train' AS corpus", "'a' AS genre", text)
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.iterdir())
+    counts, _ = topic_terms(reviews)
+    stored = sum(file.stat().st_size for table in set(folder.iterdir()) - earlier for file in table.iterdir())
+    assert 0 < stored < 1.5 * 1_000 * 1_500
+    expected = [(0, None, 1), (1, "cat", 100), (1, "sat", 100), (1, "the", 100)]
+    assert tuples(counts.where("line_id < 2"), "line_id", "term", "n") == expected
+
+
 def test_a_shuffled_dictionary_is_joined_in_bounded_tasks(spark):
     rows, table = spark.range(6_000), spark.range(6_000).withColumn("value", F.col("id") + 1)
     with session_settings(spark, {ROWS_PER_TASK: 250, BROADCAST_BYTES: -1}):
