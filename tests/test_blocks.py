@@ -108,3 +108,12 @@ def test_a_task_gathers_the_vectors_of_one_block_only(spark):
     sums = blocks.sum_by_key(lambda block: (block["ids"], np.ones((len(block["ids"]), 1), np.float32)), 1)
     joined = blocks.with_vectors(sums.rows, blocks.holders(lambda block: block["ids"]))
     assert [size for _, size in joined.table.groupBy(F.spark_partition_id()).count().collect()] == [1] * 20
+
+
+def test_a_block_gathers_its_vectors_in_few_entries(spark):
+    blocks = packed(spark, 6_000, 2)
+    table = spark.range(6_000).selectExpr("id AS key", "array(id, -id) AS vector")
+    given = blocks.with_vectors(table, blocks.holders(lambda block: block["ids"]))
+    assert given.vectors.selectExpr("max(size(vectors))").first()[0] < 20
+    right = given.total(lambda block: {"n": (block["vectors"] == np.outer(block["ids"], [1, -1]).ravel()).sum()})
+    assert right == {"n": 12_000}
