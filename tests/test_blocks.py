@@ -117,3 +117,15 @@ def test_a_block_gathers_its_vectors_in_few_entries(spark):
     assert given.vectors.selectExpr("max(size(vectors))").first()[0] < 20
     right = given.total(lambda block: {"n": (block["vectors"] == np.outer(block["ids"], [1, -1]).ravel()).sum()})
     assert right == {"n": 12_000}
+
+
+def test_size_estimates_do_not_square_from_pass_to_pass(spark):
+    blocks = packed(spark, 10, 2)
+    holders = blocks.holders(lambda block: block["ids"])
+    for _ in range(3):
+        sums = blocks.sum_by_key(lambda block: (block["ids"], np.ones((len(block["ids"]), 1), np.float32)), 1)
+        given = blocks.with_vectors(sums.rows, holders)
+        blocks = given.with_state(lambda block: block.get("state", 0) + block["vectors"].sum())
+    assert int(str(blocks.states.rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2**63
+    assert "Exchange" not in physical_plan(blocks.table)
+    assert blocks.total(lambda block: {"sum": block["state"]}) == {"sum": 30}
