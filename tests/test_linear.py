@@ -315,3 +315,15 @@ def test_slices_take_the_same_steps_as_the_driver(spark, corpus, monkeypatch, lo
     search_in_slices(monkeypatch, 30)
     with session_settings(spark, {}, cores=1):
         np.testing.assert_allclose(fitted_margins(fit_linear(documents, tasks, loss)), expected, atol=1e-4)
+
+
+def assert_same_first_sweep_in_slices(documents, tasks, monkeypatch):
+    expected = fitted_margins(fit_linear(documents, tasks, HINGE, tolerance=np.inf))
+    search_in_slices(monkeypatch, 60)
+    found = fitted_margins(fit_linear(documents, tasks, HINGE, tolerance=np.inf))
+    np.testing.assert_allclose(found, expected, atol=1e-3)
+
+
+def test_slices_keep_kernel_features_and_a_free_intercept(spark, corpus, monkeypatch):
+    tasks = [LinearTask("gold", "a", 1, BOTH, gamma="scale")]
+    assert_same_first_sweep_in_slices(small_table(spark, corpus, SCHEMA), tasks, monkeypatch)
