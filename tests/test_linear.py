@@ -327,3 +327,8 @@ def assert_same_first_sweep_in_slices(documents, tasks, monkeypatch):
 def test_slices_keep_kernel_features_and_a_free_intercept(spark, corpus, monkeypatch):
     tasks = [LinearTask("gold", "a", 1, BOTH, gamma="scale")]
     assert_same_first_sweep_in_slices(small_table(spark, corpus, SCHEMA), tasks, monkeypatch)
+
+
+def test_slices_start_a_higher_cost_from_the_lowest(spark, corpus, monkeypatch):
+    tasks = [LinearTask("gold", "a", cost, BOTH) for cost in (0.1, 0.3, 0.5)]
+    assert_same_first_sweep_in_slices(small_table(spark, corpus, SCHEMA), tasks, monkeypatch)
