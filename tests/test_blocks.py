@@ -1,6 +1,7 @@
 """Blocks with more partitions than one task may add up."""
 
 import os
+from collections import Counter
 from urllib.parse import urlparse
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from lexigrade.runtime.blocks import FAN_IN, Blocks, block_count
 from lexigrade.runtime.randomness import keyed_normal
 from lexigrade.runtime.storage import shared_folder
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan, session_settings, tuples
 
 
 def packed(spark, rows, count):
@@ -129,3 +130,22 @@ def test_size_estimates_do_not_square_from_pass_to_pass(spark):
     assert int(str(blocks.states.rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2**63
     assert "Exchange" not in physical_plan(blocks.table)
     assert blocks.total(lambda block: {"sum": block["state"]}) == {"sum": 30}
+
+
+@pytest.mark.parametrize("n_blocks", [1, 5])
+def test_blocks_exchange_their_sums_in_a_row_per_task(spark, n_blocks):
+    def send(block, modulus):
+        keys, counts = np.unique(block["ids"][: 0 if block["number"] == 3 else None] % modulus - 3, return_counts=True)
+        return keys[::-1], np.outer(counts[::-1], np.arange(100))
+
+    def table(keys, vectors):
+        return pa.table({"key": keys, "n": vectors.reshape(-1, 100)[:, 99]})
+
+    blocks, schema, sums = packed(spark, 6_000, n_blocks), "key bigint, n bigint", Counter()
+    sent = tuples(blocks.rows(lambda block: table(*send(block, 700)), schema))
+    for key, n in sent:
+        sums[key] += n
+    with blocks.with_sums(send, 700) as summed:
+        received = tuples(summed.rows(lambda block: table(send(block, 700)[0], block["vectors"]), schema))
+        assert summed.vectors.selectExpr("max(size(sums))").first()[0] == n_blocks
+    assert received == [(key, sums[key]) for key, _ in sent]

@@ -332,3 +332,15 @@ def test_slices_keep_kernel_features_and_a_free_intercept(spark, corpus, monkeyp
 def test_slices_start_a_higher_cost_from_the_lowest(spark, corpus, monkeypatch):
     tasks = [LinearTask("gold", "a", cost, BOTH) for cost in (0.1, 0.3, 0.5)]
     assert_same_first_sweep_in_slices(small_table(spark, corpus, SCHEMA), tasks, monkeypatch)
+
+
+def test_only_the_commonest_terms_of_a_large_vocabulary_are_broadcast(spark, corpus, monkeypatch):
+    documents, tasks = small_table(spark, corpus, SCHEMA), [LinearTask("gold", "a", 0.1, BOTH, (0, 1))]
+    whole = fit_linear(documents, tasks, HINGE, ngrams=(1, 2), tolerance=np.inf)
+    broadcast, sizes = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
+    monkeypatch.setattr("lexigrade.models.linear.design.MAX_BROADCAST_BYTES", 1_000)
+    monkeypatch.setattr("lexigrade.models.linear.design.BROADCAST_TERMS", 10)
+    divided = fit_linear(documents, tasks, HINGE, ngrams=(1, 2), tolerance=np.inf)
+    assert sizes == [10]
+    np.testing.assert_array_equal(fitted_margins(divided), fitted_margins(whole))
