@@ -344,3 +344,20 @@ def test_only_the_commonest_terms_of_a_large_vocabulary_are_broadcast(spark, cor
     divided = fit_linear(documents, tasks, HINGE, ngrams=(1, 2), tolerance=np.inf)
     assert sizes == [10]
     np.testing.assert_array_equal(fitted_margins(divided), fitted_margins(whole))
+
+
+def test_the_last_models_go_on_without_slices_and_tail(spark, corpus, monkeypatch):
+    tasks = [LinearTask("gold", "a", 0.001, BOTH, gamma="scale"), LinearTask("gold", "b", 0.1, BOTH)]
+    documents, step, tails = small_table(spark, corpus, SCHEMA), search.DriverSearch.step, []
+    expected = fit_linear(documents, tasks, SQUARED_HINGE, landmarks=4)
+
+    def watched(self, blocks, stage):
+        tails.append(blocks.total(lambda block: {"n": "tail" in block or bool(block["dense"])})["n"])
+        step(self, blocks, stage)
+
+    search_in_slices(monkeypatch, 60)
+    monkeypatch.setattr(search, "MAX_DRIVER_WEIGHTS", sum(part.size for part in expected.solution.head.values()) // 2)
+    monkeypatch.setattr(search.DriverSearch, "step", watched)
+    found = fit_linear(documents, tasks, SQUARED_HINGE, landmarks=4)
+    assert tails and not any(tails)
+    np.testing.assert_allclose(fitted_margins(found), fitted_margins(expected), atol=1e-3)
