@@ -149,3 +149,11 @@ def test_blocks_exchange_their_sums_in_a_row_per_task(spark, n_blocks):
         received = tuples(summed.rows(lambda block: table(send(block, 700)[0], block["vectors"]), schema))
         assert summed.vectors.selectExpr("max(size(sums))").first()[0] == n_blocks
     assert received == [(key, sums[key]) for key, _ in sent]
+
+
+def test_a_task_joins_a_bounded_size_of_blocks_and_states(spark, monkeypatch):
+    monkeypatch.setattr("lexigrade.runtime.blocks.JOINED_BYTES", 350_000)
+    blocks = packed(spark, 1000, 12).with_state(lambda block: np.ones(100_000, np.uint8))
+    with session_settings(spark, {}, cores=2):
+        by_task = blocks.total(lambda block: {TaskContext.get().partitionId(): block["state"].sum()})
+    assert sum(by_task.values()) == 1_200_000 and max(by_task.values()) <= 350_000

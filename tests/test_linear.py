@@ -361,3 +361,12 @@ def test_the_last_models_go_on_without_slices_and_tail(spark, corpus, monkeypatc
     found = fit_linear(documents, tasks, SQUARED_HINGE, landmarks=4)
     assert tails and not any(tails)
     np.testing.assert_allclose(fitted_margins(found), fitted_margins(expected), atol=1e-3)
+
+
+def test_the_driver_receives_the_landmarks_once(spark, corpus, monkeypatch):
+    documents, received = small_table(spark, corpus, SCHEMA), []
+    to_arrow = type(documents).toArrow
+    monkeypatch.setattr(type(documents), "toArrow", lambda rows: received.append(to_arrow(rows)) or received[-1])
+    fit = fit_linear(documents, [LinearTask("gold", "a", 1, BOTH, gamma="scale")], HINGE, tolerance=np.inf)
+    assert fit.solution.blocks.count > 1
+    assert max(table.nbytes for table in received) < 1.1 * 4 * fit.kernels[0].landmarks.size
