@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -185,6 +186,30 @@ def test_the_approximate_search_meets_each_pair_of_a_large_corpus_once(spark, co
     assert min(row[2] for row in found) > 0 and search.compared_pairs.value <= np.count_nonzero(cosines)
 
 
+def test_sketches_rule_out_most_pairs_of_a_large_corpus_but_no_neighbour(spark, monkeypatch):
+    """Nearly all pairs share a common word, and each document has some rarer ones of its subject."""
+    monkeypatch.setattr(neighbours, "MAX_TILED_POSTINGS", 1_000)
+    generator, shares = random.Random(0), [1 / (rank + 3) for rank in range(400)]
+    subjects = [range(400 + 20 * number, 420 + 20 * number) for number in generator.choices(range(100), k=16_100)]
+    documents = [Counter(generator.choices(range(400), shares, k=20) + generator.sample(own, 8)) for own in subjects]
+    search, matrix = search_of(spark, documents, 16_000, 8, with_sets=False)
+    found = [row[2] for row in tuples(search.approximate(), "id", "place", "neighbour_id")]
+    assert found == brute_force.nearest(matrix[16_000:], matrix[:16_000], 8).ravel().tolist()
+    assert search.compared_pairs.value < np.count_nonzero(matrix[16_000:] @ matrix[:16_000].T) / 2
+
+
+def test_a_coarse_sketch_of_narrow_stripes_keeps_ties_and_adds_no_stranger(spark, common_terms):
+    search, matrix = search_of(spark, common_terms, 600, 8)
+    sides = (side.where("size(term_ids) > 0").orderBy("id") for side in (search.probes, search.index.documents))
+    (queries, documents), unused = (side.toArrow() for side in sides), spark.sparkContext.accumulator(0)
+    with patch.multiple(document_scan, STRIPE_DOCUMENTS=50, SKETCH_GROUPS=2, SKETCH_SHARE=1, _PRODUCTS_AT_ONCE=999):
+        asking, filed = document_scan._vector_block(queries), document_scan._document_block(documents)
+        found = document_scan._closest(8, unused, unused, asking, filed, np.zeros(len(queries)))
+    cosines, nearest = matrix[600:] @ matrix[:600].T, brute_force.nearest(matrix[600:], matrix[:600], 600)
+    expected = [other for own, row in zip(cosines, nearest) for other in row[own[row] > 0][:8]]
+    assert found["neighbour_id"].to_pylist() == expected
+
+
 def test_fewer_training_documents_than_neighbours(spark):
     found, expected = exact_neighbours(spark, [Counter([1]), Counter([2]), Counter([2, 3])], 2, 8)
     assert found == expected == [1, 0]
