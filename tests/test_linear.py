@@ -21,6 +21,7 @@ from lexigrade.models.linear import (
     validation,
 )
 from lexigrade.plans import linear
+from lexigrade.runtime.blocks import Blocks
 from lexigrade.sources.tables import small_table
 from tests import brute_force
 from tests.support import LARGE_TABLE_PATHS, session_settings, tuples
@@ -370,3 +371,23 @@ def test_the_driver_receives_the_landmarks_once(spark, corpus, monkeypatch):
     fit = fit_linear(documents, [LinearTask("gold", "a", 1, BOTH, gamma="scale")], HINGE, tolerance=np.inf)
     assert fit.solution.blocks.count > 1
     assert max(table.nbytes for table in received) < 1.1 * 4 * fit.kernels[0].landmarks.size
+
+
+def test_a_long_search_leaves_the_driver_for_good(spark, corpus, monkeypatch):
+    tasks = [LinearTask("gold", "a", 0.1, BOTH), LinearTask("gold", "b", 0.3, BOTH)]
+    documents, total, passes = small_table(spark, corpus, SCHEMA), Blocks.total, []
+
+    def watched(blocks, measure, point, large=False):
+        passes.append((point["sweep"], large))
+        return total(blocks, measure, point, large=large)
+
+    monkeypatch.setattr(Blocks, "total", watched)
+    expected = fitted_margins(fit_linear(documents, tasks, LOGISTIC))
+    first_sweep = [sweep for sweep, _ in passes].count(0)
+    assert passes[-1][0] > 1
+    passes.clear()
+    for allowance in ("MAX_RECEIVED_BYTES", "MAX_UNSUMMED_BYTES"):
+        monkeypatch.setattr(search, allowance, 0, raising=False)
+    monkeypatch.setattr(search, "SLICE_WEIGHTS", 60)
+    np.testing.assert_allclose(fitted_margins(fit_linear(documents, tasks, LOGISTIC)), expected, atol=1e-4)
+    assert passes == [(0, False), *[(0, True)] * (first_sweep - 1), (1, True)]
